@@ -37,7 +37,7 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
 
 def assert_same_rows(actual, expected) -> None:
     """Equal rows in any order. Doubles may differ by floating-point error, but not by a cent."""
-    actual, expected = (_in_order(rows.collect() if isinstance(rows, DataFrame) else rows) for rows in (actual, expected))
+    actual, expected = _in_order(actual), _in_order(expected)
     for got, wanted in zip(actual, expected):
         assert got == wanted or (len(got) == len(wanted) and all(map(_close, got, wanted))), f"{got} != {wanted}"
     assert len(actual) == len(expected)
@@ -47,7 +47,7 @@ def _in_order(rows) -> list[tuple]:
     def key(row: tuple) -> list:
         return [(value is None, f"{value + 0.0:.6g}" if isinstance(value, float) else value) for value in row]
 
-    return sorted(map(tuple, rows), key=key)
+    return sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=key)
 
 
 def _close(got, wanted) -> bool:

@@ -36,7 +36,7 @@ def fit_classifier(rows: DataFrame, features: Mapping[str, Column], label: Colum
     columns = [value.alias(name) for name, value in _as_text(features).items()]
     examples = rows.groupBy(*columns, label.cast("long").alias("label")).agg(F.count("*").alias("weight"))
     # One featureless observation of each class acts as a prior: no class is ever impossible.
-    prior = rows.sparkSession.range(classes, numPartitions=1).select(F.col("id").alias("label"), F.lit(1).alias("weight"))
+    prior = rows.sparkSession.range(classes, numPartitions=1).toDF("label").withColumn("weight", F.lit(1))
     training = materialize(examples.unionByName(prior, allowMissingColumns=True), "training")
     regression = LogisticRegression(weightCol="weight", regParam=RIDGE, maxIter=ITERATIONS)
     return Classifier(features, regression.fit(_hashed(training, features)))

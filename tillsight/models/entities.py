@@ -75,10 +75,11 @@ def resolve_merchant_entities(
     components = connected_components(links).withColumnRenamed("node", "merchant_id")
     members = materialize(profiles.join(components, "merchant_id").join(evidence, "merchant_id"), "members")
     prominence = F.struct(~F.col("listed"), F.isnull("merchant_name"), -F.col("transactions"), "merchant_id")
-    heads = members.groupBy("component").agg(F.min_by(F.struct("merchant_id", "merchant_name"), prominence).alias("head"))
+    identity = F.struct("merchant_id", "merchant_name")
+    heads = members.groupBy("component").agg(F.min_by(identity, prominence).alias("head"))
     merged = lookup(members, heads, ["component"]).select("merchant_id", "head", "size", "evidence")
 
-    head = F.coalesce("head", F.struct("merchant_id", "merchant_name"))
+    head = F.coalesce("head", identity)
     return profiles.join(merged, "merchant_id", "left").select(
         "merchant_id",
         "merchant_name",
@@ -93,7 +94,8 @@ def resolve_merchant_entities(
 def _profiles(purchases: DataFrame, merchants: DataFrame) -> DataFrame:
     """What is known of each id, from its best record and from where and what it mostly sells."""
     known_city = F.when(is_known_place("city_id"), F.col("city_id"))
-    outlets = tally(purchases.where(present("merchant_id")), "merchant_id", known_city.alias("city"), "merchant_category_id")
+    identified = purchases.where(present("merchant_id"))
+    outlets = tally(identified, "merchant_id", known_city.alias("city"), "merchant_category_id")
 
     def busiest(column: str) -> Column:
         return F.min_by(column, F.struct(F.isnull(column), -F.col("transactions"), column))

@@ -36,16 +36,16 @@ def forecast_city_transactions(purchases: DataFrame, *, month: date) -> DataFram
     # One row for each of the last 392 days at most.
     recent = past.where(F.col("purchase_day") >= days[0] - YEAR - timedelta(LEVEL_DAYS))
     market = dict(recent.groupBy("purchase_day").agg(F.sum("transactions")).collect())
-    weight = F.sum(F.col("transactions") * F.pow(0.5, F.datediff(F.lit(days[0]), "purchase_day") / SHARE_HALF_LIFE_DAYS))
+    half_lives = F.datediff(F.lit(days[0]), "purchase_day") / SHARE_HALF_LIFE_DAYS
+    weight = F.sum(F.col("transactions") * F.pow(0.5, half_lives))
     market_weight = past.agg(weight).first()[0] or 1.0
 
     outlook = [
         F.struct(F.lit(day).alias("purchase_day"), (F.col("share") * expected).alias("forecast"))
         for day, expected in zip(days, forecast_market(market, days))
     ]
-    forecasts = (
-        past.groupBy("city_id").agg((weight / market_weight).alias("share")).select("city_id", F.inline(F.array(*outlook)))
-    )
+    shares = past.groupBy("city_id").agg((weight / market_weight).alias("share"))
+    forecasts = shares.select("city_id", F.inline(F.array(*outlook)))
     actuals = counts.where(F.col("purchase_day").between(days[0], days[-1]))
     return forecasts.join(actuals, ["city_id", "purchase_day"], "left").select(
         "city_id", "purchase_day", F.coalesce("transactions", F.lit(0)).alias("actual"), "forecast"

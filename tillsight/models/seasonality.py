@@ -47,7 +47,9 @@ def like_for_like_seasonality(purchases: DataFrame) -> DataFrame:
     return purchases.sparkSession.createDataFrame(list(rows), schema)
 
 
-def _fit_indexes(month_totals: np.ndarray, lifetime_totals: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+def _fit_indexes(
+    month_totals: np.ndarray, lifetime_totals: np.ndarray, starts: np.ndarray, stops: np.ndarray
+) -> np.ndarray:
     """Match the merchants' totals and the months' totals in turn, until the indexes stop moving."""
     indexes = np.ones(len(month_totals))
     for _ in range(MAX_ITERATIONS):

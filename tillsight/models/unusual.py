@@ -86,18 +86,20 @@ def _facets() -> dict[str, Column]:
 def _surprises(described: DataFrame, merchants: DataFrame) -> DataFrame:
     """The ``surprise`` beyond the usual of every value that each seller has shown."""
     seen = described.select("_seller", F.inline("_facets")).groupBy("_seller", "facet", "context", "value").count()
-    subsectors = merchant_attributes(merchants, "subsector_id").select(F.struct("merchant_id").alias("_seller"), "subsector_id")
+    records = merchant_attributes(merchants, "subsector_id")
+    subsectors = records.select(F.struct("merchant_id").alias("_seller"), "subsector_id")
     own = materialize(seen.join(subsectors, "_seller", "left").withColumn("peers", F.struct("subsector_id")), "habits")
 
     def total(value: Column, *group: str) -> Column:
         return F.sum(value).over(Window.partitionBy(*group))
 
-    count = F.col("count")
+    count, bits = F.col("count"), F.col("bits")
     peer_habits = (
         own.groupBy("peers", "facet", "context", "value")
         .agg(F.sum("count").alias("count"))
         .withColumn("peer_chance", (count - 1 + NOVELTY) / total(count, "peers", "facet", "context"))
-        .withColumn("peer_usual", total(-count * F.log2("peer_chance"), "peers", "facet") / total(count, "peers", "facet"))
+        .withColumn("bits", -F.log2("peer_chance"))
+        .withColumn("peer_usual", total(count * bits, "peers", "facet") / total(count, "peers", "facet"))
         .select("peers", "value", "peer_chance", "peer_usual")
     )
 
@@ -105,7 +107,6 @@ def _surprises(described: DataFrame, merchants: DataFrame) -> DataFrame:
         return (own_total + PEER_WEIGHT * F.col(peer_mean)) / (own_count - 1 + PEER_WEIGHT)
 
     chance = blend(count - 1, total(count, "_seller", "facet", "context"), "peer_chance")
-    bits = F.col("bits")
     usual = blend(total(count * bits, "_seller", "facet") - bits, total(count, "_seller", "facet"), "peer_usual")
     return (
         lookup(own, materialize(peer_habits, "peer-habits"), ["peers", "value"])

@@ -42,7 +42,11 @@ def merchant_history(merchants: DataFrame, updates: DataFrame, *, window_rows: i
     states = versions.select("merchant_id", "valid_from", F.struct(*TRACKED_COLUMNS).alias("state"))
     changes = in_time_order(states, "state").where(~F.col("state").eqNullSafe(F.col("previous")))
     return in_time_order(changes.select(*states.columns), "valid_from").select(
-        "merchant_id", F.col("position").cast("int").alias("version"), "state.*", "valid_from", F.col("next").alias("valid_to")
+        "merchant_id",
+        F.col("position").cast("int").alias("version"),
+        "state.*",
+        "valid_from",
+        F.col("next").alias("valid_to"),
     )
 
 

@@ -14,8 +14,8 @@ from tillsight.sources.scratch import materialize
 def similar_merchant_names(merchants: DataFrame) -> DataFrame:
     """The pairs of names that differ only in case and spacing (distance 0) or by one more edit (1)."""
     names = merchants.select(F.col("merchant_name").alias("name")).distinct()
-    spellings = materialize(names.select(plain_form("name").alias("text"), "name"), "spellings").where(F.col("text") != "")
-    forms = spellings.groupBy("text").count()
+    spellings = materialize(names.select(plain_form("name").alias("text"), "name"), "spellings")
+    forms = spellings.where(F.col("text") != "").groupBy("text").count()
     respelt = forms.where(F.col("count") > 1).select(F.col("text").alias("text_a"), F.col("text").alias("text_b"))
     differ = F.col("text_a") != F.col("text_b")
     return (

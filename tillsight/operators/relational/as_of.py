@@ -43,4 +43,5 @@ def join_as_of(
 def _pick_from_page(rows: DataFrame, versions: DataFrame, page: list[str], time: str, value: str) -> DataFrame:
     pages = versions.groupBy(*page).agg(F.sort_array(F.collect_list(F.struct("valid_from", value))).alias("_entries"))
     begun = F.filter("_entries", lambda entry: entry["valid_from"].isNull() | (entry["valid_from"] <= F.col(time)))
-    return lookup(rows, pages, page).withColumn(value, F.try_element_at(begun, F.lit(-1))[value]).drop("_entries", "_page")
+    in_force = F.try_element_at(begun, F.lit(-1))
+    return lookup(rows, pages, page).withColumn(value, in_force[value]).drop("_entries", "_page")

@@ -53,9 +53,8 @@ def rolling_active_merchants(sketches: DataFrame, *, days: int = 30) -> DataFram
     """Estimate each category's merchants over the ``days`` that end with each of its trading days."""
     span = Window.partitionBy("category").orderBy(F.unix_date("purchase_day")).rangeBetween(1 - days, 0)
     merged = sketches.groupBy("category", "purchase_day").agg(F.hll_union_agg("sketch").alias("sketch"))
-    return merged.select(
-        "category", "purchase_day", F.hll_sketch_estimate(F.hll_union_agg("sketch").over(span)).alias("approx_merchants")
-    )
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch").over(span))
+    return merged.select("category", "purchase_day", estimate.alias("approx_merchants"))
 
 
 def ticket_quantiles(purchases: DataFrame, *, by: str = "city_id", percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
@@ -76,18 +75,18 @@ def frequent_merchants(purchases: DataFrame, *, min_share: float = 0.005) -> Dat
         raise ValueError(f"shares of {3 * error:.3%} and less are lost in the error of the sketch")
     most_possible = int(1 / (min_share - 2 * error)) + 1
     tracked = F.lit(TRACKED_MERCHANTS)
-    partial = (
+    sketch = F.call_function("approx_top_k_accumulate", "merchant_id", tracked)
+    merged = F.call_function("approx_top_k_combine", "sketch", tracked)
+    candidates = F.call_function("approx_top_k_estimate", "sketch", F.lit(most_possible))
+    return (
         purchases.where(present("merchant_id"))
         .select("merchant_id", (F.spark_partition_id() % MERGE_TASKS).alias("merge_task"))
         .groupBy("merge_task")
-        .agg(F.count("*").alias("rows"), F.call_function("approx_top_k_accumulate", "merchant_id", tracked).alias("sketch"))
-    )
-    merged = partial.agg(
-        F.sum("rows").alias("total_transactions"), F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch")
-    )
-    candidates = F.call_function("approx_top_k_estimate", "sketch", F.lit(most_possible))
-    return (
-        merged.select(F.inline(candidates).alias("merchant_id", "approx_transactions"), "total_transactions")
+        .agg(F.count("*").alias("transactions"), sketch.alias("sketch"))
+        # Merging no sketches is an error, so the last merge has a group, which empty input lacks.
+        .groupBy(F.lit("all"))
+        .agg(F.sum("transactions").alias("total_transactions"), merged.alias("sketch"))
+        .select(F.inline(candidates).alias("merchant_id", "approx_transactions"), "total_transactions")
         .where(F.col("approx_transactions") >= F.col("total_transactions") * (min_share - error))
     )
 

@@ -99,7 +99,9 @@ def opening_hours(purchases: DataFrame, *, coverage_pct: int = 80) -> DataFrame:
     """
     hours = tally(purchases.where(present("city_id")), "city_id", "category", "hour").where(present("hour"))
     # The purchases before each full hour of two days in a row. An opening is the difference of two.
-    before_hour = [F.sum(F.when(F.col("hour") < hour, F.col("transactions")).otherwise(0)) for hour in range(HOURS_PER_DAY)]
+    before_hour = [
+        F.sum(F.when(F.col("hour") < hour, F.col("transactions")).otherwise(0)) for hour in range(HOURS_PER_DAY)
+    ]
     days = hours.groupBy("city_id", "category").agg(
         F.array(*before_hour).alias("before"), F.sum("transactions").alias("transactions")
     )
@@ -108,7 +110,8 @@ def opening_hours(purchases: DataFrame, *, coverage_pct: int = 80) -> DataFrame:
     def openings_at(start: Column) -> Column:
         def opening(length: Column) -> Column:
             covered = F.col("before")[start + length] - F.col("before")[start]
-            return F.struct(length.alias("length"), (F.col("transactions") - covered).alias("missed"), start.alias("start"))
+            missed = F.col("transactions") - covered
+            return F.struct(length.alias("length"), missed.alias("missed"), start.alias("start"))
 
         return F.transform(F.sequence(F.lit(1), F.lit(HOURS_PER_DAY)), opening)
 

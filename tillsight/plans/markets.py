@@ -50,9 +50,9 @@ def merchant_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.merchant_monthly_growth(purchases(spark, data_dir))
 
 
-def merchant_trailing_activity(spark: SparkSession, data_dir: str, *, last_month: date = LAST_REPORTED_MONTH) -> DataFrame:
-    """Each listed merchant's actual activity over the last 3, 6 and 12 months."""
-    return trends.merchant_trailing_activity(purchases(spark, data_dir), merchants(spark, data_dir), last_month=last_month)
+def merchant_trailing_activity(spark: SparkSession, data_dir: str, *, month: date = LAST_REPORTED_MONTH) -> DataFrame:
+    """Each listed merchant's actual activity in the 3, 6 and 12 months that end with ``month``."""
+    return trends.merchant_trailing_activity(purchases(spark, data_dir), merchants(spark, data_dir), last_month=month)
 
 
 def daily_city_spikes(spark: SparkSession, data_dir: str) -> DataFrame:

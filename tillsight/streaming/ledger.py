@@ -67,9 +67,8 @@ def _latest_versions(candidates: DataFrame) -> DataFrame:
         F.first(F.when(F.isnull("is_delivery"), version), ignorenulls=True).alias("stored"),
     )
     fresh = ~F.col("latest.received_at").eqNullSafe(F.col("stored.received_at"))
-    return records.select(
-        "record_id", "latest.*", "first_received_at", fresh.alias("fresh"), F.when(fresh, F.col("stored")).alias("replaced")
-    )
+    notes = fresh.alias("fresh"), F.when(fresh, F.col("stored")).alias("replaced")
+    return records.select("record_id", "latest.*", "first_received_at", *notes)
 
 
 def _changes(rewritten: DataFrame) -> DataFrame:

@@ -42,7 +42,8 @@ class MaintainedTable(ABC):
         ``trigger`` goes to ``DataStreamWriter.trigger``; without one, batches follow back to back.
         """
         # The stream's checkpoint lives inside the store, because its batch numbers mean nothing elsewhere.
-        writer = stream.writeStream.foreachBatch(self.merge).option("checkpointLocation", f"{self.store.root.path}/stream")
+        checkpoint = self.store.root / "stream"
+        writer = stream.writeStream.foreachBatch(self.merge).option("checkpointLocation", checkpoint.path)
         return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

@@ -85,7 +85,13 @@ class TopMerchants(LedgerTable):
     GRAIN = ("month_start", "city_id", "merchant_id")
 
     def __init__(
-        self, spark: SparkSession, path: str, merchants: DataFrame, layout: LedgerLayout = LedgerLayout(), *, top: int = 5
+        self,
+        spark: SparkSession,
+        path: str,
+        merchants: DataFrame,
+        layout: LedgerLayout = LedgerLayout(),
+        *,
+        top: int = 5,
     ) -> None:
         super().__init__(spark, path, layout, top=top)
         self._directory = materialize(merchant_directory(merchants), "merchant-directory")

@@ -28,7 +28,12 @@ class TradingSessions(LedgerTable):
     GRAIN = ("merchant_id", "purchase_time")
 
     def __init__(
-        self, spark: SparkSession, path: str, layout: LedgerLayout = LedgerLayout(), *, gap_minutes: int = SESSION_GAP_MINUTES
+        self,
+        spark: SparkSession,
+        path: str,
+        layout: LedgerLayout = LedgerLayout(),
+        *,
+        gap_minutes: int = SESSION_GAP_MINUTES,
     ) -> None:
         super().__init__(spark, path, layout, gap_minutes=gap_minutes)
         self._gap_minutes = gap_minutes
