@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, connect
-from tillsight.operators import sketches
+from tillsight.operators import sampling, sketches
 from tillsight.operators.sampling import stratified_sample
 from tillsight.plans import estimates, folders
 
@@ -121,6 +121,13 @@ def test_sample_depends_on_the_seed_but_not_on_the_layout(spark, odd_data):
     assert Counter(stratified_sample(purchases, ["category"], seed=1).collect()) != Counter(sample)
 
 
+def test_sample_is_the_same_when_the_strata_are_too_many_to_broadcast(spark, odd_data, without_broadcasts, monkeypatch):
+    purchases = folders.purchases(spark, odd_data)
+    sample = stratified_sample(purchases, ["category"]).collect()
+    monkeypatch.setattr(sampling, "BROADCAST_STRATA", 0)
+    assert_same_rows(stratified_sample(purchases, ["category"]), sample)
+
+
 def test_identical_rows_get_their_share_of_the_sample(spark):
     rows = spark.range(6000).select(F.greatest("id", F.lit(1999)).alias("value"), F.lit("only").alias("stratum"))
     values = Counter(row.value for row in stratified_sample(rows, ["stratum"], copies_per_chunk=7).collect())

@@ -14,7 +14,9 @@ from tillsight.jobs import report_catalog as catalog
 from tillsight.jobs.reporting import publish_reports, run_report_suite
 from tillsight.plans import folders
 from tillsight.plans.sql import duckdb_sql
+from tillsight.sources import scratch
 from tillsight.sources.csv_files import ReportLayout, read_report, write_report
+from tillsight.sources.filesystem import TemporaryFolder
 from tillsight.sources.readers import read_merchants_csv, read_purchases
 from tillsight.sources.schemas import MERCHANTS, MissingColumnsError
 
@@ -26,8 +28,19 @@ def lines_of(folder: Path) -> list[str]:
     return file.read_text().splitlines()
 
 
-def nothing_is_cached(spark) -> bool:
-    return spark._jsparkSession.sharedState().cacheManager().isEmpty()
+@pytest.fixture
+def working_folders(monkeypatch) -> list[TemporaryFolder]:
+    """The folders that the test's jobs make for their shared tallies."""
+    made = []
+
+    def make(spark, parent, prefix):
+        folder = TemporaryFolder(spark, parent, prefix)
+        if prefix.endswith("sales"):
+            made.append(folder)
+        return folder
+
+    monkeypatch.setattr(scratch, "TemporaryFolder", make)
+    return made
 
 
 @pytest.fixture
@@ -40,7 +53,7 @@ def inputs(tmp_path) -> tuple[str, str]:
     return folders.table_path(data_dir, "purchases"), str(tmp_path / "merchants.csv")
 
 
-def test_suite_publishes_sorted_headed_files_and_replaces_stale_ones(spark, inputs, tmp_path):
+def test_suite_publishes_sorted_headed_files_and_replaces_stale_ones(spark, inputs, tmp_path, working_folders):
     output = tmp_path / "reports"
     (output / "question_1").mkdir(parents=True)
     (output / "question_1" / "part-from-a-stopped-run.csv").write_text("stale\n")
@@ -69,7 +82,7 @@ def test_suite_publishes_sorted_headed_files_and_replaces_stale_ones(spark, inpu
         "Merchant City,Category,Transaction Count,% of City Total",
         ",A,1,",
     ]
-    assert nothing_is_cached(spark)
+    assert [folder.names() for folder in working_folders] == [[]]
 
 
 def test_reports_from_shared_tallies_match_their_sql(spark, odd_data, tmp_path):
@@ -80,14 +93,14 @@ def test_reports_from_shared_tallies_match_their_sql(spark, odd_data, tmp_path):
         assert_matches_sql(written, duckdb_sql(report.build.__name__), odd_data)
 
 
-def test_shared_tallies_are_released_when_a_report_fails(spark, odd_data, tmp_path):
+def test_shared_tallies_are_released_when_a_report_fails(spark, odd_data, tmp_path, working_folders):
     def fail(sales):
         raise RuntimeError("no report today")
 
     purchases, merchants = folders.purchases(spark, odd_data), folders.merchants(spark, odd_data)
     with pytest.raises(RuntimeError, match="no report today"):
         publish_reports([catalog.Report(fail, ("hour",), LAYOUT)], purchases, merchants, str(tmp_path))
-    assert nothing_is_cached(spark)
+    assert [folder.names() for folder in working_folders] == [[]]
 
 
 def test_names_and_amounts_survive_the_file(spark, tmp_path):

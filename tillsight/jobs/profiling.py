@@ -1,40 +1,49 @@
 """The profiling job: everything worth knowing about a delivery of raw data, in one run."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillsight.concurrency import run_together
 from tillsight.operators import profiling, purchase_profiles
-from tillsight.operators.sales import tally
-from tillsight.sources.scratch import write_table
+from tillsight.operators.purchase_profiles import SALES_GRAIN, SELLERS_GRAIN
+from tillsight.operators.sales import tally_at_grains
+from tillsight.sources.scratch import working_table, write_table
 
 
 def publish_profiles(purchases: DataFrame, merchants: DataFrame, output_dir: str) -> dict[str, DataFrame]:
-    """Store every profile of the uncleaned inputs as a Parquet table, and return the tables by name."""
-    spark = purchases.sparkSession
-    sales = tally(purchases, *purchase_profiles.PROFILE_GRAIN).persist()
-    try:
-        sales.count()
-        profiles = _profiles(purchases, merchants, sales)
-        stored = run_together(spark, lambda name: write_table(profiles[name], f"{output_dir}/{name}"), list(profiles))
-        return dict(zip(profiles, stored))
-    finally:
-        sales.unpersist()
-
-
-def _profiles(purchases: DataFrame, merchants: DataFrame, sales: DataFrame) -> dict[str, DataFrame]:
+    """Store every profile of the uncleaned inputs as a Parquet table, and return the tables by name.
+
+    All profiles that group the purchases are served by one pass, which tallies them at two grains.
+    """
+    tallies = tally_at_grains(purchases, [SALES_GRAIN, SELLERS_GRAIN])
+    with working_table(tallies, "profile", partition_by=("grain",)) as stored:
+        sales, sellers = (stored.where(F.col("grain") == grain) for grain in range(2))
+        profiles = _profiles(purchases, merchants, sales, sellers)
+
+        def publish(name: str) -> tuple[str, DataFrame]:
+            return name, write_table(profiles[name](), f"{output_dir}/{name}")
+
+        return dict(run_together(purchases.sparkSession, publish, list(profiles)))
+
+
+def _profiles(
+    purchases: DataFrame, merchants: DataFrame, sales: DataFrame, sellers: DataFrame
+) -> dict[str, Callable[[], DataFrame]]:
     return {
-        "checklist": purchase_profiles.checklist(purchases, merchants, sales),
-        "cardinalities": purchase_profiles.key_cardinalities(purchases, merchants),
-        "columns": purchase_profiles.column_profiles(purchases, merchants),
-        "states": purchase_profiles.state_profile(purchases),
-        "purchase_sample": profiling.sample_rows(purchases),
-        "merchant_sample": profiling.sample_rows(merchants),
-        "amounts": profiling.summary_stats(purchases, "purchase_amount"),
-        "categories": profiling.frequencies(purchases, "category"),
-        "hours": purchase_profiles.hour_histogram(sales),
-        "months": purchase_profiles.monthly_trend(sales),
-        "installments": purchase_profiles.installment_distribution(sales),
-        "installment_flags": purchase_profiles.installment_flag_comparison(sales),
-        "cities": purchase_profiles.top_purchase_cities(sales),
-        "city_categories": purchase_profiles.top_city_category_pairs(sales),
+        "checklist": lambda: purchase_profiles.checklist(purchases, merchants, sales, sellers),
+        "cardinalities": lambda: purchase_profiles.key_cardinalities(merchants, sales, sellers),
+        "columns": lambda: purchase_profiles.column_profiles(purchases, merchants),
+        "purchase_sample": lambda: profiling.sample_rows(purchases),
+        "merchant_sample": lambda: profiling.sample_rows(merchants),
+        "amounts": lambda: profiling.summary_stats(purchases, "purchase_amount"),
+        "states": lambda: purchase_profiles.state_profile(sellers),
+        "categories": lambda: purchase_profiles.category_frequency(sales),
+        "hours": lambda: purchase_profiles.hour_histogram(sales),
+        "months": lambda: purchase_profiles.monthly_trend(sales),
+        "installments": lambda: purchase_profiles.installment_distribution(sales),
+        "installment_flags": lambda: purchase_profiles.installment_flag_comparison(sales),
+        "cities": lambda: purchase_profiles.top_purchase_cities(sales),
+        "city_categories": lambda: purchase_profiles.top_city_category_pairs(sales),
     }

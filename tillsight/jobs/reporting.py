@@ -14,6 +14,7 @@ from tillsight.operators.relational.combining import stack
 from tillsight.operators.sales import merchant_directory, tally, tally_at_grains, with_merchants
 from tillsight.sources.csv_files import read_report, write_report
 from tillsight.sources.readers import read_merchants_csv, read_purchases
+from tillsight.sources.scratch import working_table
 
 
 def run_report_suite(
@@ -34,10 +35,17 @@ def run_report_suite(
     merchants = read_merchants_csv(spark, merchants_csv_path, multi_line=multi_line)
     reports = [report.under(terms) for report in catalog.ALL_REPORTS]
     published = publish_reports(reports, purchases, merchants, output_dir)
-    return stack(
-        _describe(report, read_report(spark, report.layout, output_dir, published[report.name].schema))
-        for report in reports
-    )
+
+    def describe(report: Report) -> DataFrame:
+        written = read_report(spark, report.layout, output_dir, published[report.name].schema)
+        transactions = F.coalesce(F.sum(report.counted_in), F.lit(0)) if report.counted_in else F.lit(None)
+        return written.agg(
+            F.lit(report.name).alias("report"),
+            F.count("*").alias("row_count"),
+            transactions.cast("long").alias("transactions"),
+        )
+
+    return stack(run_together(spark, describe, reports))
 
 
 def publish_advice(
@@ -78,35 +86,23 @@ def publish_reports(
     """Publish several reports from a single pass over each input, and return them by name.
 
     The purchases are cleaned once and tallied at two grains: one for the reports about merchants,
-    and a far smaller one for the rest. Only those tallies are joined, cached and finally released.
+    and a far smaller one for the rest. Only those tallies are joined, stored and finally released.
     """
     grain_of = {report.name: _shared_grain(report, reports) for report in reports}
     grains = sorted(set(grain_of.values()))
-    sales = tally_at_grains(purchases, grains)
+    tallies = tally_at_grains(purchases, grains)
     if any(report.needs_merchants for report in reports):
-        sales = with_merchants(sales, merchant_directory(merchants))
+        tallies = with_merchants(tallies, merchant_directory(merchants))
 
-    def publish(report: Report) -> tuple[str, DataFrame]:
-        own_sales = sales.where(F.col("grain") == grains.index(grain_of[report.name]))
-        return report.name, write_report(report.build(own_sales), report.layout, output_dir)
+    with working_table(tallies, "sales", partition_by=("grain",)) as sales:
+
+        def publish(report: Report) -> tuple[str, DataFrame]:
+            own_sales = sales.where(F.col("grain") == grains.index(grain_of[report.name]))
+            return report.name, write_report(report.build(own_sales), report.layout, output_dir)
 
-    sales.persist()
-    try:
-        sales.count()
         return dict(run_together(purchases.sparkSession, publish, reports))
-    finally:
-        sales.unpersist()
 
 
 def _shared_grain(report: Report, reports: Sequence[Report]) -> tuple[str, ...]:
     alike = [other for other in reports if other.needs_merchants == report.needs_merchants]
     return tuple(sorted({column for other in alike for column in other.grain}))
-
-
-def _describe(report: Report, written: DataFrame) -> DataFrame:
-    transactions = F.coalesce(F.sum(report.counted_in), F.lit(0)) if report.counted_in else F.lit(None)
-    return written.agg(
-        F.lit(report.name).alias("report"),
-        F.count("*").alias("row_count"),
-        transactions.cast("long").alias("transactions"),
-    )

@@ -1,51 +1,56 @@
-"""Logistic regression on discrete features, trained on counts instead of rows."""
+"""Logistic regression on discrete features, trained and applied per combination instead of per row."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.operators.relational.combining import stack
+from tillsight.operators.relational.lookup import lookup
 from tillsight.sources.scratch import materialize
 
 HASHED_FEATURES = 2**13
-ITERATIONS = 20
+ITERATIONS = 15
 RIDGE = 1e-3
 
 
-@dataclass(frozen=True)
-class Classifier:
-    features: Mapping[str, Column]
-    model: LogisticRegressionModel
+def classify(
+    rows: DataFrame, features: Mapping[str, Column], label: Column, *, classes: int, learn_from: Column, score: Column
+) -> DataFrame:
+    """Return the ``score`` rows with the ``probabilities`` of each class, as learnt from the ``learn_from`` rows.
 
-    def with_probabilities(self, rows: DataFrame) -> DataFrame:
-        """Add the array ``probabilities``, one per class. Null and unseen feature values are fine."""
-        scored = self.model.transform(_hashed(rows.withColumns(_as_text(self.features)), self.features))
-        return scored.select(*rows.columns, vector_to_array("probability").alias("probabilities"))
+    ``label`` numbers the classes from 0, and is never looked at outside ``learn_from``. Null and
+    unseen feature values carry no evidence.
 
+    Rows that agree in all features become one weighted example. The iterations and the model
+    itself thus run over a table that stops growing with the rows, which only look their result up.
+    """
+    combination = F.struct(*[value.alias(name) for name, value in features.items()]).alias("_combination")
+    known_label = F.when(learn_from, label.cast("long")).alias("label")
+    counted = rows.groupBy(combination, known_label).agg(F.count("*").alias("weight"))
+    examples = materialize(counted, "examples")
 
-def fit_classifier(rows: DataFrame, features: Mapping[str, Column], label: Column, classes: int) -> Classifier:
-    """Learn ``label``, a class number from 0, from the values of the features.
+    hasher = FeatureHasher(inputCols=list(features), categoricalCols=list(features), outputCol="features")
+    hasher.setNumFeatures(HASHED_FEATURES)
+
+    def hashed(combinations: DataFrame) -> DataFrame:
+        return hasher.transform(combinations.select("*", "_combination.*"))
 
-    Rows that agree in all features and the label become one weighted example, so the rows are read
-    once and the iterations run over a table that stops growing with them.
-    """
-    columns = [value.alias(name) for name, value in _as_text(features).items()]
-    examples = rows.groupBy(*columns, label.cast("long").alias("label")).agg(F.count("*").alias("weight"))
     # One featureless observation of each class acts as a prior: no class is ever impossible.
     prior = rows.sparkSession.range(classes, numPartitions=1).toDF("label").withColumn("weight", F.lit(1))
-    training = materialize(examples.unionByName(prior, allowMissingColumns=True), "training")
-    regression = LogisticRegression(weightCol="weight", regParam=RIDGE, maxIter=ITERATIONS)
-    return Classifier(features, regression.fit(_hashed(training, features)))
-
+    training = stack([examples.where(F.isnotnull("label")), prior])
+    model = LogisticRegression(weightCol="weight", regParam=RIDGE, maxIter=ITERATIONS).fit(hashed(training))
+    _drop_training_summary(model)
 
-def _as_text(features: Mapping[str, Column]) -> dict[str, Column]:
-    return {f"_{name}": value.cast("string") for name, value in features.items()}
+    scored = model.transform(hashed(examples.select("_combination").distinct()))
+    probabilities = vector_to_array("probability").alias("probabilities")
+    answers = materialize(scored.select("_combination", probabilities), "answers")
+    return lookup(rows.where(score).select("*", combination), answers, ["_combination"]).drop("_combination")
 
 
-def _hashed(rows: DataFrame, features: Mapping[str, Column]) -> DataFrame:
-    hasher = FeatureHasher(inputCols=list(_as_text(features)), outputCol="features", numFeatures=HASHED_FEATURES)
-    return hasher.transform(rows)
+def _drop_training_summary(model: LogisticRegressionModel) -> None:
+    """The summary holds the session, which tasks cannot receive once anyone has used ``observe`` on it."""
+    model._java_obj.setSummary(SparkSession.active()._jvm.scala.Option.empty())

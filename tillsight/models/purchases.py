@@ -13,7 +13,7 @@ from tillsight.functions.codes import CATEGORIES, position_in
 from tillsight.functions.credit import has_usable_installments, is_plan
 from tillsight.functions.dates import day_of, purchase_time
 from tillsight.functions.money import amount_band
-from tillsight.models.classifier import fit_classifier
+from tillsight.models.classifier import classify
 
 
 def predict_missing_category(purchases: DataFrame, *, cutoff: date) -> DataFrame:
@@ -25,15 +25,17 @@ def predict_missing_category(purchases: DataFrame, *, cutoff: date) -> DataFrame
         "subsector": F.col("subsector_id"),
         "amount": amount_band(resolution=1),
     }
-    training = purchases.where(labelled & (day < cutoff))
-    classifier = fit_classifier(training, features, position_in(CATEGORIES, "category") - 1, len(CATEGORIES))
-
+    scored = classify(
+        purchases,
+        features,
+        label=position_in(CATEGORIES, "category") - 1,
+        classes=len(CATEGORIES),
+        learn_from=labelled & (day < cutoff),
+        score=F.isnull("category") | (labelled & (day >= cutoff)),
+    )
     confidence = F.array_max("probabilities")
     likeliest = F.element_at(F.lit(list(CATEGORIES)), F.array_position("probabilities", confidence).cast("int"))
-    wanted = purchases.where(F.isnull("category") | (labelled & (day >= cutoff)))
-    return classifier.with_probabilities(wanted).select(
-        *purchases.columns, likeliest.alias("predicted_category"), confidence.alias("confidence")
-    )
+    return scored.select(*purchases.columns, likeliest.alias("predicted_category"), confidence.alias("confidence"))
 
 
 def installment_propensity(purchases: DataFrame, *, cutoff: date) -> DataFrame:
@@ -45,6 +47,5 @@ def installment_propensity(purchases: DataFrame, *, cutoff: date) -> DataFrame:
         "subsector": F.col("subsector_id"),
         "amount": amount_band(resolution=2),
     }
-    classifier = fit_classifier(usable.where(day < cutoff), features, is_plan(), classes=2)
-    scored = classifier.with_probabilities(usable.where(day >= cutoff))
+    scored = classify(usable, features, label=is_plan(), classes=2, learn_from=day < cutoff, score=day >= cutoff)
     return scored.select(*purchases.columns, F.col("probabilities")[1].alias("plan_probability"))

@@ -7,44 +7,59 @@ then fitted to them by iterative proportional fitting.
 """
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.columns import present
 from tillsight.functions.dates import month_number, year_month
+from tillsight.operators.relational.combining import stack
 from tillsight.operators.sales import tally
 
 TOLERANCE = 1e-13
 MAX_ITERATIONS = 50_000
 
+RESULT = pa.schema(
+    {
+        "year_month": pa.string(),
+        "transactions": pa.int64(),
+        "open_merchants": pa.int64(),
+        "seasonal_index": pa.float64(),
+    }
+)
+
 
 def like_for_like_seasonality(purchases: DataFrame) -> DataFrame:
     """Each month's purchases, open merchants and seasonal index. The indexes average 1."""
-    active = tally(purchases.where(present("merchant_id")), "merchant_id", "month_start").where(present("month_start"))
-    active = active.select("merchant_id", "month_start", month_number("month_start").alias("month"), "transactions")
-    active.persist()
-    try:
-        months = sorted(active.groupBy("month", year_month()).agg(F.sum("transactions")).collect())
-        lifetimes = (
-            active.groupBy("merchant_id")
-            .agg(F.min("month").alias("first"), F.max("month").alias("last"), F.sum("transactions").alias("total"))
-            .groupBy("first", "last")
-            .agg(F.count("*"), F.sum("total"))
-            .collect()
-        )
-    finally:
-        active.unpersist()
+    months, lifetimes = _counts_by_month_and_lifetime(purchases)
+    rows = []
+    if months:
+        numbers, labels, month_totals = zip(*months)
+        first, last, merchants, lifetime_totals = np.array(lifetimes).T
+        starts, stops = np.searchsorted(numbers, first), np.searchsorted(numbers, last) + 1
+        open_merchants = _sum_over_open(merchants, starts, stops).astype(np.int64)
+        indexes = _fit_indexes(np.array(month_totals), lifetime_totals, starts, stops)
+        rows = [dict(zip(RESULT.names, row)) for row in zip(labels, month_totals, open_merchants, indexes)]
+    return purchases.sparkSession.createDataFrame(pa.Table.from_pylist(rows, RESULT))
 
-    schema = "year_month string, transactions long, open_merchants long, seasonal_index double"
-    if not months:
-        return purchases.sparkSession.createDataFrame([], schema)
-    numbers, labels, month_totals = zip(*months)
-    first, last, merchants, lifetime_totals = np.array(lifetimes, dtype=np.int64).T
-    starts, stops = np.searchsorted(numbers, first), np.searchsorted(numbers, last) + 1
-    open_merchants = _sum_over_open(merchants, starts, stops).astype(np.int64)
-    indexes = _fit_indexes(np.array(month_totals), lifetime_totals, starts, stops)
-    rows = zip(labels, month_totals, open_merchants.tolist(), indexes.tolist())
-    return purchases.sparkSession.createDataFrame(list(rows), schema)
+
+def _counts_by_month_and_lifetime(purchases: DataFrame) -> tuple[list[tuple], list[tuple]]:
+    """``(month, label, purchases)`` and ``(first month, last month, merchants, purchases)``, in order."""
+    active = tally(purchases.where(present("merchant_id")), "merchant_id", "month_start").where(present("month_start"))
+    month, total = month_number("month_start"), F.sum("transactions").alias("transactions")
+    months = active.groupBy(month.alias("month"), year_month().alias("label")).agg(total)
+    lifetimes = (
+        active.groupBy("merchant_id")
+        .agg(F.min(month).alias("first"), F.max(month).alias("last"), total)
+        .groupBy("first", "last")
+        .agg(F.count("*").alias("merchants"), total)
+    )
+    # Fetched as one table, the two summaries share a single scan.
+    counts = stack([months, lifetimes]).collect()
+    return (
+        sorted((row.month, row.label, row.transactions) for row in counts if row.label),
+        sorted((row.first, row.last, row.merchants, row.transactions) for row in counts if row.merchants),
+    )
 
 
 def _fit_indexes(

@@ -15,9 +15,10 @@ from tillsight.functions.dates import purchase_time
 from tillsight.functions.money import amount_band
 from tillsight.operators.merchants import merchant_attributes
 from tillsight.operators.relational.lookup import lookup
-from tillsight.operators.relational.ordered import with_position
 from tillsight.sources.scratch import materialize
 
+FACETS = ("amount", "installments", "hour", "city")
+
 # The subsector's habits weigh as much as this many of the merchant's own purchases.
 PEER_WEIGHT = 20
 
@@ -28,34 +29,28 @@ NOVELTY = 0.1
 def score_unusual_purchases(purchases: DataFrame, merchants: DataFrame) -> DataFrame:
     """Every purchase with the surprise of each facet, their sum ``score``, the ``main_reason`` and a rank.
 
-    ``review_rank`` 1 is the most unusual. Purchases without a merchant id are compared with each other.
+    ``review_rank`` is 1 plus the number of purchases with a higher score. Purchases without a
+    merchant id are compared with each other.
     """
     facets = _facets()
-    # As a struct, a null id joins like any other.
-    described = purchases.withColumns({"_seller": F.struct("merchant_id"), "_facets": F.array(*facets.values())})
-    surprises = materialize(_surprises(described, merchants), "surprises")
-    value_of = {name: F.col("_facets")[at]["value"] for at, name in enumerate(facets)}
+    surprises = materialize(_surprises(purchases, merchants, list(facets.values())), "surprises")
 
     # Bands, payments and hours are few enough to travel as one map per merchant. Cities may not be.
-    is_city = F.col("facet") == "city"
-    habits = surprises.where(~is_city).groupBy("_seller").agg(
-        F.map_from_entries(F.collect_list(F.struct("value", "surprise"))).alias("_habits")
-    )
-    outlets = surprises.where(is_city).select("_seller", F.col("value").alias("_city"), "surprise")
-    keyed = described.withColumns({f"_{name}": value for name, value in value_of.items()}).drop("_facets")
-    parts = {f"{name}_surprise": F.col("_habits")[F.col(f"_{name}")] for name in facets if name != "city"}
-    rated = lookup(lookup(keyed, habits, ["_seller"]).withColumns(parts).drop("_habits"), outlets, ["_seller", "_city"])
-
-    bits = {name: F.round(f"{name}_surprise", 6) for name in facets}
-    reasons = [F.struct(value.alias("bits"), F.lit(name).alias("facet")) for name, value in bits.items()]
-    scored = rated.withColumnRenamed("surprise", "city_surprise").select(
-        *purchases.columns,
-        *[value.alias(f"{name}_surprise") for name, value in bits.items()],
-        sum(bits.values()).alias("score"),
-        F.greatest(*reasons)["facet"].alias("main_reason"),
+    is_city = F.col("facet") == FACETS.index("city")
+    outlets = surprises.where(is_city).select("_seller", "value", "surprise").toDF("_seller", "_city", "city_surprise")
+    entries = F.collect_list(F.struct("value", "surprise"))
+    habits = surprises.where(~is_city).groupBy("_seller").agg(F.map_from_entries(entries).alias("_habits"))
+    keyed = purchases.withColumns({"_seller": _seller(), "_city": facets["city"]["value"]})
+    from_habits = {f"{name}_surprise": F.col("_habits")[facets[name]["value"]] for name in FACETS if name != "city"}
+    rated = lookup(materialize(lookup(keyed, outlets, ["_seller", "_city"]), "located"), habits, ["_seller"])
+
+    parts = [F.col(f"{name}_surprise") for name in FACETS]
+    largest = F.greatest(*parts)
+    main_reason = F.coalesce(*[F.when(part == largest, name) for name, part in zip(FACETS, parts)])
+    scored = rated.withColumns(from_habits).select(
+        *purchases.columns, *parts, _in_hundredths(sum(parts)).alias("score"), main_reason.alias("main_reason")
     )
-    ranked = with_position(scored, order=[F.desc("score"), *purchases.columns])
-    return ranked.withColumnRenamed("position", "review_rank")
+    return _ranked(materialize(scored, "scored"))
 
 
 def _facets() -> dict[str, Column]:
@@ -68,27 +63,27 @@ def _facets() -> dict[str, Column]:
         .otherwise("invalid")
     )
 
-    def facet(name: str, value: Column, *context: Column) -> Column:
-        return F.struct(
-            F.lit(name).alias("facet"),
-            F.xxhash64(F.lit(name), *context).alias("context"),
-            F.xxhash64(F.lit(name), *context, value).alias("value"),
-        )
-
-    return {
-        "amount": facet("amount", band),
-        "installments": facet("installments", payment, band),
-        "hour": facet("hour", F.hour(purchase_time())),
-        "city": facet("city", F.col("city_id")),
-    }
+    def facet(name: str, value: Column, *context: Column) -> tuple[str, Column]:
+        number = F.lit(FACETS.index(name))
+        fingerprints = F.xxhash64(number, *context).alias("context"), F.xxhash64(number, *context, value).alias("value")
+        return name, F.struct(number.alias("facet"), *fingerprints)
+
+    return dict(
+        [
+            facet("amount", band),
+            facet("installments", payment, band),
+            facet("hour", F.hour(purchase_time())),
+            facet("city", F.col("city_id")),
+        ]
+    )
 
 
-def _surprises(described: DataFrame, merchants: DataFrame) -> DataFrame:
+def _surprises(purchases: DataFrame, merchants: DataFrame, facets: list[Column]) -> DataFrame:
     """The ``surprise`` beyond the usual of every value that each seller has shown."""
-    seen = described.select("_seller", F.inline("_facets")).groupBy("_seller", "facet", "context", "value").count()
-    records = merchant_attributes(merchants, "subsector_id")
-    subsectors = records.select(F.struct("merchant_id").alias("_seller"), "subsector_id")
-    own = materialize(seen.join(subsectors, "_seller", "left").withColumn("peers", F.struct("subsector_id")), "habits")
+    shown = purchases.select(_seller().alias("_seller"), F.inline(F.array(*facets)))
+    records = merchant_attributes(merchants, "subsector_id").select(_seller().alias("_seller"), "subsector_id")
+    seen = shown.groupBy(*shown.columns).count().join(records, "_seller", "left")
+    own = materialize(seen.withColumn("peers", F.xxhash64("subsector_id")).drop("subsector_id"), "habits")
 
     def total(value: Column, *group: str) -> Column:
         return F.sum(value).over(Window.partitionBy(*group))
@@ -112,5 +107,22 @@ def _surprises(described: DataFrame, merchants: DataFrame) -> DataFrame:
         lookup(own, materialize(peer_habits, "peer-habits"), ["peers", "value"])
         .repartition("_seller")
         .withColumn("bits", -F.log2(chance))
-        .select("_seller", "facet", "value", (bits - usual).alias("surprise"))
+        .select("_seller", "facet", "value", _in_hundredths(bits - usual).alias("surprise"))
     )
+
+
+def _ranked(scored: DataFrame) -> DataFrame:
+    """Scores in hundredths of a bit take some thousand values, so counting them replaces a global sort."""
+    higher = Window.orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, -1)
+    rank = F.coalesce(F.sum("count").over(higher), F.lit(0)) + 1
+    ranks = materialize(scored.groupBy("score").count().select("score", rank.alias("review_rank")), "ranks")
+    return lookup(scored, ranks, ["score"]).select(*scored.columns, "review_rank")
+
+
+def _seller() -> Column:
+    """A compact stand-in for the merchant id. A null id has one too."""
+    return F.xxhash64("merchant_id")
+
+
+def _in_hundredths(bits: Column) -> Column:
+    return F.rint(bits * 100) / 100

@@ -50,9 +50,5 @@ def fill_category(purchases: DataFrame, label: str = UNKNOWN_CATEGORY) -> DataFr
 def enrich(purchases: DataFrame, merchants: DataFrame) -> Enriched:
     """Apply all cleaning steps to the raw inputs. Every purchase stays exactly one row."""
     deduplicated = dedup_merchants(merchants)
-    # The calendar columns come after the join so that they are never shuffled.
-    joined = join_merchants(purchases, deduplicated)
-    cleaned = joined.transform(fill_merchant_name).transform(fill_category).transform(with_calendar)
-    leading = with_calendar(purchases).columns
-    attributes = [name for name in cleaned.columns if name not in leading]
-    return Enriched(cleaned.select(*leading, *attributes), deduplicated)
+    cleaned = purchases.transform(with_calendar).transform(fill_category)
+    return Enriched(fill_merchant_name(join_merchants(cleaned, deduplicated)), deduplicated)

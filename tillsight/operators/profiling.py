@@ -41,11 +41,6 @@ def cardinality(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.agg(*counts).unpivot([], list(columns), "column_name", "distinct_count")
 
 
-def frequencies(rows: DataFrame, *columns: str) -> DataFrame:
-    """How often each value, or combination of values, occurs; the most frequent first."""
-    return rows.groupBy(*columns).count().orderBy(F.desc("count"), *map(F.asc_nulls_last, columns))
-
-
 def summary_stats(rows: DataFrame, column: str) -> DataFrame:
     """Count, mean, sample standard deviation and extremes of a numeric column, as numbers."""
     return rows.agg(

@@ -1,6 +1,6 @@
 """Profiles of the raw purchases and merchants: nothing is deduplicated, filled in or left out.
 
-Functions whose argument is called ``sales`` take tallies, so that one scan can serve them all.
+Arguments called ``sales`` or ``sellers`` are tallies, so that one scan can serve many profiles.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,12 +11,11 @@ from tillsight.functions.dates import month_label, year_month
 from tillsight.functions.money import from_cents, mean_amount
 from tillsight.operators import profiling
 from tillsight.operators.relational.combining import side_by_side
-from tillsight.operators.sales import roll_up, summed_measures, tally
+from tillsight.operators.sales import roll_up, summed_measures
 
-# A grain that is fine enough for every function here that takes tallies.
-PROFILE_GRAIN = ("month_start", "hour", "raw_category", "installments", "city_id")
-
-KEY_COLUMNS = {"purchases": ("merchant_id", "city_id", "state_id", "category"), "merchants": ("merchant_id",)}
+# Grains that are fine enough for every ``sales`` argument and every ``sellers`` argument here.
+SALES_GRAIN = ("month_start", "hour", "raw_category", "installments", "city_id")
+SELLERS_GRAIN = ("merchant_id", "state_id")
 
 
 def row_counts(purchases: DataFrame, merchants: DataFrame) -> DataFrame:
@@ -31,9 +30,12 @@ def column_profiles(purchases: DataFrame, merchants: DataFrame) -> DataFrame:
     )
 
 
-def key_cardinalities(purchases: DataFrame, merchants: DataFrame) -> DataFrame:
-    tables = {"purchases": purchases, "merchants": merchants}
-    return profiling.per_table({name: profiling.cardinality(rows, KEY_COLUMNS[name]) for name, rows in tables.items()})
+def key_cardinalities(merchants: DataFrame, sales: DataFrame, sellers: DataFrame) -> DataFrame:
+    """The number of different values of the columns that reports join and group by."""
+    goods = sales.select("city_id", F.col("raw_category").alias("category"))
+    of_purchases = profiling.cardinality(sellers, SELLERS_GRAIN).union(profiling.cardinality(goods, goods.columns))
+    of_merchants = profiling.cardinality(merchants, ["merchant_id"])
+    return profiling.per_table({"purchases": of_purchases, "merchants": of_merchants})
 
 
 def purchase_date_range(purchases: DataFrame) -> DataFrame:
@@ -52,6 +54,12 @@ def missing_merchant_names(merchants: DataFrame) -> DataFrame:
     return merchants.agg(F.count_if(F.isnull("merchant_name")).alias("null_names"))
 
 
+def category_frequency(sales: DataFrame) -> DataFrame:
+    """The rows of every raw category value, the most frequent first."""
+    counts = sales.groupBy(F.col("raw_category").alias("category")).agg(F.sum("transactions").alias("count"))
+    return counts.orderBy(F.desc("count"), F.asc_nulls_last("category"))
+
+
 def distinct_months(sales: DataFrame) -> DataFrame:
     """The month labels that occur, in alphabetical order; null stands for undated purchases."""
     return sales.select("month_start").distinct().select(month_label().alias("month")).orderBy("month")
@@ -89,10 +97,10 @@ def top_city_category_pairs(sales: DataFrame, *, top: int = 30) -> DataFrame:
     return pairs.orderBy(F.desc("count"), F.asc_nulls_last("city_id"), F.asc_nulls_last("category")).limit(top)
 
 
-def state_profile(purchases: DataFrame) -> DataFrame:
+def state_profile(sellers: DataFrame) -> DataFrame:
     """Purchases, distinct merchant ids and average amount of each purchase state, the busiest first."""
     return (
-        tally(purchases, "state_id", "merchant_id")
+        roll_up(sellers, *SELLERS_GRAIN)
         .groupBy("state_id")
         .agg(*summed_measures(), F.count("merchant_id").alias("unique_merchants"))
         .select("state_id", "transactions", "unique_merchants", mean_amount().alias("avg_amount"))
@@ -100,7 +108,7 @@ def state_profile(purchases: DataFrame) -> DataFrame:
     )
 
 
-def checklist(purchases: DataFrame, merchants: DataFrame, sales: DataFrame) -> DataFrame:
+def checklist(purchases: DataFrame, merchants: DataFrame, sales: DataFrame, sellers: DataFrame) -> DataFrame:
     """One row with the figures that tell whether a delivery of raw data is fit to report on."""
     undated = F.when(F.isnull("month_start"), F.col("transactions"))
     calendar = roll_up(sales, "month_start").agg(
@@ -111,7 +119,7 @@ def checklist(purchases: DataFrame, merchants: DataFrame, sales: DataFrame) -> D
     return side_by_side(
         calendar,
         profiling.key_uniqueness(merchants, "merchant_id"),
-        profiling.key_coverage(purchases, merchants, "merchant_id"),
+        profiling.key_coverage(sellers, merchants, "merchant_id"),
         missing_merchant_names(merchants),
         purchase_date_range(purchases),
         amount_sign_audit(purchases),

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.codes import GRADES, grade_rank
+from tillsight.functions.columns import present
 from tillsight.functions.credit import LONGEST_PLAN
 from tillsight.functions.dates import purchase_time
 from tillsight.functions.money import from_cents
@@ -12,6 +13,7 @@ from tillsight.operators.relational.lookup import lookup
 from tillsight.operators.relational.ranking import most_frequent
 from tillsight.operators.sales import merchant_sales, tally
 from tillsight.sources.schemas import MERCHANTS
+from tillsight.sources.scratch import materialize
 
 
 def with_issues(purchases: DataFrame, merchants: DataFrame) -> DataFrame:
@@ -39,8 +41,11 @@ def conflicting_merchant_records(merchants: DataFrame) -> DataFrame:
         return (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)
 
     records_per_rank = [F.sum(F.when(F.col("rank") == rank, 1)) for rank in range(1, len(GRADES) + 1)]
+    # Most ids occur once. They are ruled out on the id alone, before whole records are compared.
+    repeated = materialize(merchants.groupBy("merchant_id").count().where(F.col("count") > 1), "repeated-ids")
     return (
-        merchants.where(F.col("merchant_id").isNotNull())
+        lookup(merchants.select(*MERCHANTS.names), repeated, ["merchant_id"])
+        .where(present("count"))
         .groupBy(*MERCHANTS.names)
         .agg(F.count("*").alias("copies"))
         .withColumn("rank", grade_rank())
@@ -51,14 +56,13 @@ def conflicting_merchant_records(merchants: DataFrame) -> DataFrame:
             F.concat_ws(",", *[F.when(differs(name), name) for name in attributes]).alias("differing_columns"),
             (F.coalesce(*records_per_rank) > 1).alias("grade_tie"),
         )
-        .where(F.col("records") > 1)
     )
 
 
 def shared_merchant_names(purchases: DataFrame, merchants: DataFrame) -> DataFrame:
     """The names under which reports merge several trading ids, and the trade that this affects."""
     return (
-        merchant_sales(purchases.where(F.col("merchant_id").isNotNull()), merchants)
+        merchant_sales(purchases.where(present("merchant_id")), merchants)
         .groupBy("merchant")
         .agg(
             F.count("*").alias("merchant_ids"),
@@ -86,7 +90,7 @@ def midnight_default_audit(purchases: DataFrame) -> DataFrame:
             F.sum("cents").alias("cents_with"),
             F.sum(F.when(~F.col("on_the_dot"), F.col("cents"))).alias("cents_without"),
         )
-        .where(F.col("hour").isNotNull())
+        .where(present("hour"))
     )
 
     def rank_of_hour_zero(total: str) -> Column:

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.columns import present, whole_quotient
+from tillsight.operators.relational.combining import stack
 from tillsight.operators.relational.lookup import lookup
-from tillsight.operators.relational.ordered import with_position
+from tillsight.operators.relational.ordered import split_off_large_keys, with_position
 from tillsight.sources.scratch import materialize
 
-PAGE_SIZE = 64
+PAGE_SIZE = 31
 
 
 def join_as_of(
@@ -26,22 +27,32 @@ def join_as_of(
     """
     if page_size < 2:
         raise ValueError("a page must hold at least two versions")
-    versions = versions.where(present(key))
-    longest_history = versions.groupBy(key).count().agg(F.max("count")).first()[0] or 0
-    if longest_history <= page_size:
-        return _pick_from_page(rows, versions, [key], time, value)
+    short, long = split_off_large_keys(materialize(versions.where(present(key)), "versions"), key, page_size)
+    if long is None:
+        return _search_pages(rows, short, [key], time, value, page_size)
 
-    numbered = with_position(versions, order=["valid_from"], group=[key])
+    numbered = with_position(long, order=["valid_from"], group=[key])
     paged = materialize(numbered.withColumn("_page", whole_quotient(F.col("position") - 1, F.lit(page_size))), "pages")
-    page_starts = paged.where(F.col("position") % page_size == 1).select(
-        key, "valid_from", F.col("_page").alias("_wanted_page")
-    )
-    routed = join_as_of(rows, page_starts, key=key, time=time, value="_wanted_page", page_size=page_size)
-    return _pick_from_page(routed.withColumnRenamed("_wanted_page", "_page"), paged, [key, "_page"], time, value)
+    first_on_page = paged.where(F.col("position") % page_size == 1)
+    page_starts = first_on_page.select(key, "valid_from", F.col("_page").alias("_goal"))
+    routed = join_as_of(rows, page_starts, key=key, time=time, value="_goal", page_size=page_size)
+    routed = routed.withColumnRenamed("_goal", "_page").fillna({"_page": 0})
+    all_pages = stack([short, paged]).fillna({"_page": 0})
+    return _search_pages(routed, all_pages, [key, "_page"], time, value, page_size).drop("_page")
 
 
-def _pick_from_page(rows: DataFrame, versions: DataFrame, page: list[str], time: str, value: str) -> DataFrame:
+def _search_pages(
+    rows: DataFrame, versions: DataFrame, page: list[str], time: str, value: str, page_size: int
+) -> DataFrame:
+    """Look up each row's page and count, by bisection, the versions on it that have begun.
+
+    The steps are spelt out as plain columns because Spark compiles those, but interprets lambdas.
+    """
     pages = versions.groupBy(*page).agg(F.sort_array(F.collect_list(F.struct("valid_from", value))).alias("_entries"))
-    begun = F.filter("_entries", lambda entry: entry["valid_from"].isNull() | (entry["valid_from"] <= F.col(time)))
-    in_force = F.try_element_at(begun, F.lit(-1))
-    return lookup(rows, pages, page).withColumn(value, in_force[value]).drop("_entries", "_page")
+    searching = lookup(rows, pages, page).withColumn("_begun", F.lit(0))
+    begun = F.col("_begun")
+    for bit in reversed(range(page_size.bit_length())):
+        entry = F.get("_entries", begun + (2**bit - 1))
+        has_begun = entry.isNotNull() & (entry["valid_from"].isNull() | (entry["valid_from"] <= F.col(time)))
+        searching = searching.withColumn("_begun", F.when(has_begun, begun + 2**bit).otherwise(begun))
+    return searching.withColumn(value, F.get("_entries", begun - 1)[value]).drop("_entries", "_begun")

@@ -1,12 +1,12 @@
 """A many-to-one join that stays balanced when a few keys hold most of the rows."""
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.sizing import fits_broadcast, shuffle_tasks
+from tillsight.sources.scratch import materialize
 
 # Hot keys are found in a sample. It decides only how the join is spread, never what it returns.
 HOT_KEY_SAMPLE = 0.01
@@ -43,13 +43,11 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
 def _hot_keys(rows: DataFrame, on: list[str]) -> DataFrame:
     """The keys that exceed an average task's share of the rows, with the slices each needs.
 
-    The list is fetched so that both sides of the join see the same one, whatever is recomputed.
+    The list is written out so that both sides of the join see the same one, whatever is recomputed.
     """
-    spark = rows.sparkSession
-    tasks = shuffle_tasks(spark)
-    keys = rows.select(F.struct(*on).alias("_key"))
-    counts = keys.sample(HOT_KEY_SAMPLE, seed=0).rollup("_key").count()
-    largest = counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1).collect()
-    sampled = max((count for _, count in largest), default=0)
-    slices = [(key, math.ceil(count * tasks / sampled)) for key, count in largest if key is not None]
-    return spark.createDataFrame([row for row in slices if row[1] > 1], keys.withColumn("_slices", F.lit(1)).schema)
+    sample = rows.select(*on).sample(HOT_KEY_SAMPLE, seed=0).select(F.struct(*on).alias("_key"))
+    # The rollup adds the size of the whole sample as the largest count, under a null struct.
+    largest = sample.rollup("_key").count().orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1)
+    share = F.col("count") / F.max("count").over(Window.partitionBy())
+    sliced = largest.select("_key", F.ceil(share * shuffle_tasks(rows.sparkSession)).cast("int").alias("_slices"))
+    return materialize(sliced.where(F.isnotnull("_key") & (F.col("_slices") > 1)), "hot-keys")

@@ -65,13 +65,19 @@ def with_neighbours(
 
     Only keys with more than ``window_rows`` rows pay for being cut into blocks.
     """
+    small, large = split_off_large_keys(rows, key, window_rows)
+    windowed = _neighbours_by_window(small, value, key, order)
+    return windowed if large is None else windowed.unionByName(_neighbours_by_join(large, value, key, order))
+
+
+def split_off_large_keys(rows: DataFrame, key: str, limit: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of keys that have at most ``limit`` rows, and those of the other keys, if there are any."""
     sizes = rows.groupBy(key).agg(F.count("*").alias("_size"))
-    large_keys = materialize(sizes.where(F.col("_size") > window_rows), "large-keys")
+    large_keys = materialize(sizes.where(F.col("_size") > limit), "large-keys")
     if large_keys.isEmpty():
-        return _neighbours_by_window(rows, value, key, order)
+        return rows, None
     sized = lookup(rows, large_keys, [key])
-    small, large = (sized.where(test).drop("_size") for test in (F.isnull("_size"), F.isnotnull("_size")))
-    return _neighbours_by_window(small, value, key, order).unionByName(_neighbours_by_join(large, value, key, order))
+    return sized.where(F.isnull("_size")).drop("_size"), sized.where(F.isnotnull("_size")).drop("_size")
 
 
 def _neighbours_by_window(rows: DataFrame, value: str, key: str, order: Sequence[Column | str]) -> DataFrame:

@@ -6,8 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.columns import whole_quotient
+from tillsight.operators.relational.lookup import lookup
 from tillsight.operators.relational.ordered import running_totals
 from tillsight.sizing import shuffle_tasks
+from tillsight.sources.scratch import materialize
+
+# With this many candidates, the chance that a stratum falls short of its quota is below 1e-28.
+CANDIDATES_PER_DRAW = 1.1
+SPARE_CANDIDATES = 400
+
+# The most strata whose quotas are broadcast.
+BROADCAST_STRATA = 100_000
 
 # The most copies of one row that a single array is asked to hold.
 COPIES_PER_CHUNK = 100_000
@@ -18,28 +27,54 @@ def stratified_sample(
 ) -> DataFrame:
     """Draw exactly one in ``one_in`` rows of each stratum, rounded up.
 
-    A stratum is shuffled by a hash of the rows' content and every ``one_in``-th row is taken, so the
-    sample depends on neither file layout nor task retries. Identical rows are counted first and
-    then stand side by side, which gives them their fair share without moving each copy.
+    Identical rows travel as one row with a count. Every full ``one_in`` copies of a row earn it a
+    draw outright, so a row that fills much of a stratum gets exactly its share. The copies left over
+    enter a lottery for the rest of the quota: a first lot thins them to somewhat more than is
+    needed, a second lines those candidates up, and the quota is taken from the line at even steps.
+
+    Lots are hashes of a row's content, so the sample depends on neither file layout nor task retries.
     """
-    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+
+    def lot(number: int) -> Column:
+        return F.xxhash64(F.lit(seed), F.lit(number), *rows.columns)
+
+    candidates = _candidates(rows, strata, one_in, uniform=F.shiftrightunsigned(lot(1), 32) / 2**32)
     lined_up = running_totals(
-        distinct.withColumn("_lot", F.xxhash64(F.lit(seed), *rows.columns)),
-        {"copies": F.col("_copies")},
+        materialize(candidates, "candidates").withColumn("_lot", lot(2)),
+        {"tickets": F.col("_tickets")},
         group=strata,
         order=["_lot", *rows.columns],
         block=F.shiftright("_lot", 64 - shuffle_tasks(rows.sparkSession).bit_length()),
     )
 
-    def taken_from_first(count: Column) -> Column:
-        return whole_quotient(count + (one_in - 1), F.lit(one_in))
+    def won_by_first(tickets: Column) -> Column:
+        return whole_quotient(tickets.cast("decimal(19)") * F.col("_quota"), F.greatest("total_tickets", F.lit(1)))
 
-    so_far = F.col("running_copies")
-    draws = taken_from_first(so_far) - taken_from_first(so_far - F.col("_copies"))
+    so_far = F.col("running_tickets")
+    draws = F.col("_earned") + won_by_first(so_far) - won_by_first(so_far - F.col("_tickets"))
     drawn = lined_up.select(*rows.columns, draws.alias("_draws")).where(F.col("_draws") > 0)
     return _repeat(drawn, "_draws", copies_per_chunk).select(*rows.columns)
 
 
+def _candidates(rows: DataFrame, strata: Sequence[str], one_in: int, uniform: Column) -> DataFrame:
+    """The distinct rows with ``_earned`` draws or lottery ``_tickets``, and their stratum's lottery ``_quota``."""
+    distinct = rows.groupBy(*rows.columns).agg(
+        F.struct(*strata).alias("_stratum"),
+        whole_quotient(F.count("*"), F.lit(one_in)).alias("_earned"),
+        (F.count("*") % one_in).alias("_left_over"),
+    )
+    entrants = F.sum("_left_over")
+    quota = whole_quotient(entrants + (one_in - 1), F.lit(one_in))
+    chance = F.least(F.lit(1.0), F.try_divide(quota * CANDIDATES_PER_DRAW + SPARE_CANDIDATES, entrants))
+    lotteries = distinct.groupBy("_stratum").agg(quota.alias("_quota"), chance.alias("_chance"))
+    if rows.select(*strata).distinct().count() <= BROADCAST_STRATA:
+        entered = distinct.join(F.broadcast(lotteries), "_stratum")
+    else:
+        entered = lookup(distinct, materialize(lotteries, "lotteries"), ["_stratum"])
+    tickets = F.floor(F.col("_left_over") * F.col("_chance") + uniform)
+    return entered.select(*rows.columns, "_earned", "_quota", tickets.alias("_tickets")).where("_earned + _tickets > 0")
+
+
 def _repeat(rows: DataFrame, times: str, chunk_size: int) -> DataFrame:
     """Emit each row ``times`` times, dealing the copies of a very frequent row out over the tasks."""
     chunks = rows.withColumn("_first", F.explode(F.sequence(F.lit(1), times, F.lit(chunk_size))))

@@ -49,24 +49,28 @@ def clip_outliers(purchases: DataFrame, *, by: str = "subsector_id", deviations:
     narrows the intervals that still hold an outlier and summarises those groups anew.
     """
     priced = purchases.where(present("purchase_amount"))
+    counts = priced.groupBy(by, to_cents().alias("value")).count()
     # As a struct, a null group joins like any other.
-    histogram = materialize(priced.groupBy(F.struct(by).alias("key"), to_cents().alias("value")).count(), "amounts")
-    history = {"rounds": F.lit(0), "amounts": F.col("kept")}
-    summaries = _summarise(histogram.groupBy("key"), deviations).withColumns(history)
-
-    settled = []
-    while True:
-        summaries = materialize(summaries, "intervals")
-        settled.append(summaries.where(~F.col("has_outliers")))
-        if summaries.where("has_outliers").isEmpty():
-            break
-        narrowed = summaries.where("has_outliers").select(
-            "key", "amounts", "floor", "ceiling", (F.col("rounds") + 1).alias("rounds")
-        )
-        remaining = histogram.join(narrowed, "key").where(F.col("value").between(F.col("floor"), F.col("ceiling")))
-        summaries = _summarise(remaining.groupBy("key", "rounds", "amounts"), deviations)
-
-    return stack(settled).select(
+    histogram = materialize(counts.select(F.struct(by).alias("key"), "value", "count"), "amounts")
+
+    moments = _moments()
+    floor, ceiling = _allowed_range(deviations)
+    has_outliers = (F.col("lowest") < floor) | (F.col("highest") > ceiling)
+    narrowed = [
+        F.greatest("lowest", floor).alias("floor"),
+        F.least("highest", ceiling).alias("ceiling"),
+        (F.col("rounds") + 1).alias("rounds"),
+    ]
+    stays = F.col("value").between(F.col("floor"), F.col("ceiling"))
+
+    everything = histogram.groupBy("key").agg(F.lit(0).alias("rounds"), F.sum("count").alias("amounts"), *moments)
+    passes = [materialize(everything, "intervals")]
+    while not (unsettled := passes[-1].where(has_outliers)).isEmpty():
+        remaining = histogram.join(unsettled.select("key", "amounts", *narrowed), "key").where(stays)
+        passes.append(materialize(remaining.groupBy("key", "rounds", "amounts").agg(*moments), "intervals"))
+
+    settled = stack(passes).where(~has_outliers)
+    return settled.select(
         F.col("key")[by].alias(by),
         "rounds",
         "kept",
@@ -77,25 +81,26 @@ def clip_outliers(purchases: DataFrame, *, by: str = "subsector_id", deviations:
     )
 
 
-def _summarise(histogram: GroupedData, deviations: float) -> DataFrame:
-    """Describe the amounts of each group, with the ``floor`` and ``ceiling`` of those that may stay."""
+def _moments() -> list[Column]:
+    """Aggregate a histogram of cents to its size, total, extremes and sample standard deviation."""
     value = F.col("value").cast("decimal(19)")
-    moments = histogram.agg(
-        F.sum("count").alias("kept"),
-        F.sum(F.col("value") * F.col("count")).alias("cents"),
-        F.sum(value * value * F.col("count")).alias("squares"),
-        F.min("value").alias("lowest"),
-        F.max("value").alias("highest"),
-    )
+    kept, cents = F.sum("count"), F.sum(F.col("value") * F.col("count"))
     # The squares are moved to the whole cent next to the mean in exact arithmetic. Subtracting in
     # floating point would lose a small spread around a large mean.
-    centre, rest = whole_quotient("cents", "kept"), F.col("cents") % F.col("kept")
-    offset = rest / F.col("kept")
-    around_centre = (F.col("squares") - centre.cast("decimal(19)") * (F.col("cents") + rest)).cast("double")
-    reach = deviations * F.sqrt((around_centre - rest * offset) / F.greatest(F.col("kept") - 1, F.lit(1)))
-    return moments.withColumns(
-        {
-            "floor": F.greatest("lowest", centre + F.ceil(offset - reach)),
-            "ceiling": F.least("highest", centre + F.floor(offset + reach)),
-        }
-    ).withColumn("has_outliers", (F.col("lowest") < F.col("floor")) | (F.col("highest") > F.col("ceiling")))
+    centre, rest = whole_quotient(cents, kept).cast("decimal(19)"), cents % kept
+    around_centre = F.sum(value * (F.col("value") * F.col("count"))) - centre * (cents + rest)
+    variance = (around_centre.cast("double") - rest / kept * rest) / F.greatest(kept - 1, F.lit(1))
+    return [
+        kept.alias("kept"),
+        cents.alias("cents"),
+        F.min("value").alias("lowest"),
+        F.max("value").alias("highest"),
+        F.sqrt(variance).alias("deviation"),
+    ]
+
+
+def _allowed_range(deviations: float) -> tuple[Column, Column]:
+    """The smallest and largest whole number of cents that is not too far from the mean."""
+    centre, offset = whole_quotient("cents", "kept"), F.col("cents") % F.col("kept") / F.col("kept")
+    reach = F.col("deviation") * deviations
+    return centre + F.ceil(offset - reach), centre + F.floor(offset + reach)

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from tillsight.functions.columns import present
 from tillsight.functions.dates import month_number, year_month
 from tillsight.functions.money import from_cents
 from tillsight.operators.merchants import merchant_ids
-from tillsight.operators.sales import tally
+from tillsight.operators.sales import roll_up, tally
 
 HOURS_PER_DAY = 24
 
@@ -136,18 +137,24 @@ def opening_hours(purchases: DataFrame, *, coverage_pct: int = 80) -> DataFrame:
 
 
 def revenue_subtotals(purchases: DataFrame) -> DataFrame:
-    """Purchases, distinct merchants and revenue by month, state and category, with every subtotal."""
+    """Purchases, distinct merchants and revenue by month, state and category, with every subtotal.
+
+    ``cube`` would shuffle eight copies of every tally to count the merchants. Here each merchant's
+    few tallies are brought together first, so its copies are made and reduced within one task.
+    """
     dimensions = ["year_month", "state_id", "category"]
-    in_use = F.concat_ws(",", *[F.when(F.grouping(name) == 0, name) for name in dimensions])
+    subsets = [",".join(subset) or "total" for size in range(4) for subset in combinations(dimensions, size)]
     return (
-        tally(purchases, "month_start", "state_id", "category", "merchant_id")
+        tally(purchases, "merchant_id", "month_start", "state_id", "category")
+        .repartition("merchant_id")
         .withColumn("year_month", year_month())
-        .cube(*dimensions)
+        .withColumn("grouped_by", F.explode(F.lit(subsets)))
+        .withColumns({name: F.when(F.col("grouped_by").contains(name), F.col(name)) for name in dimensions})
+        .transform(roll_up, "merchant_id", "grouped_by", *dimensions)
+        .groupBy("grouped_by", *dimensions)
         .agg(
-            F.when(in_use == "", "total").otherwise(in_use).alias("grouped_by"),
             F.sum("transactions").alias("transactions"),
-            F.count_distinct("merchant_id").alias("merchants"),
+            F.count("merchant_id").alias("merchants"),
             from_cents(F.sum("cents")).alias("revenue"),
         )
-        .select("grouped_by", *dimensions, "transactions", "merchants", "revenue")
     )

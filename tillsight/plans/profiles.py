@@ -32,12 +32,14 @@ def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many different values the grouping and join columns have."""
-    return purchase_profiles.key_cardinalities(purchases(spark, data_dir), merchants(spark, data_dir))
+    raw = purchases(spark, data_dir)
+    sales, sellers = tally(raw, "city_id", "raw_category"), tally(raw, "merchant_id", "state_id")
+    return purchase_profiles.key_cardinalities(merchants(spark, data_dir), sales, sellers)
 
 
 def category_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling of a category, with its number of rows."""
-    return profiling.frequencies(purchases(spark, data_dir), "category")
+    return purchase_profiles.category_frequency(tally(purchases(spark, data_dir), "raw_category"))
 
 
 def orphan_merchant_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,4 +114,4 @@ def merchant_key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, merchant ids and average amount of each purchase state."""
-    return purchase_profiles.state_profile(purchases(spark, data_dir))
+    return purchase_profiles.state_profile(tally(purchases(spark, data_dir), "merchant_id", "state_id"))

@@ -46,9 +46,15 @@ class Location:
         if self._fs.exists(self._hadoop_path) or not self._fs.rename(draft, self._hadoop_path):
             raise FileExistsError(self.path)
 
-    def make_temporary_folder(self, prefix: str) -> Location:
-        """Make a new, uniquely named folder in this one, to be removed when the application ends."""
-        folder = self / f"{prefix}-{uuid4().hex}"
-        self._fs.mkdirs(folder._hadoop_path)
-        self._fs.deleteOnExit(folder._hadoop_path)
-        return folder
+
+class TemporaryFolder(Location):
+    """A new, uniquely named folder. It is removed on request, or when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        super().__init__(spark, f"{parent}/{prefix}-{uuid4().hex}")
+        self._fs.mkdirs(self._hadoop_path)
+        self._fs.deleteOnExit(self._hadoop_path)
+
+    def remove(self) -> None:
+        self._fs.delete(self._hadoop_path, True)
+        self._fs.cancelDeleteOnExit(self._hadoop_path)

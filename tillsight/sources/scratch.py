@@ -2,12 +2,14 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.sources.filesystem import Location
+from tillsight.sources.filesystem import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -42,6 +44,20 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return write_table(rows, scratch_path(rows.sparkSession, purpose))
 
 
+@contextmanager
+def working_table(rows: DataFrame, purpose: str, *, partition_by: tuple[str, ...] = ()) -> Iterator[DataFrame]:
+    """Materialize the rows for the length of a block, and release them when it ends in any way.
+
+    Unlike a cache, the table takes no executor's memory or disk and is not lost with an executor.
+    """
+    spark = rows.sparkSession
+    folder = TemporaryFolder(spark, shared_folder(spark), f"tillsight-{purpose}")
+    try:
+        yield write_table(rows, f"{folder.path}/rows", partition_by=partition_by)
+    finally:
+        folder.remove()
+
+
 @cache
 def _application_folder(spark: SparkSession, parent: str) -> str:
-    return Location(spark, parent).make_temporary_folder("tillsight").path
+    return TemporaryFolder(spark, parent, "tillsight").path

@@ -16,12 +16,17 @@ from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillsight.sources.filesystem import Location
 
 _PART = "part"
 
+# The tasks that share the writing of one partition. Rebalancing uses fewer for a tiny partition and
+# more for a huge one, so that files come out at a reasonable size.
+_WRITERS = 16
+
 
 class Snapshot:
     """The tables of a store as of one commit."""
@@ -62,9 +67,9 @@ class Transaction(Snapshot):
     def replace(self, table: str, rows: DataFrame, partition: Column, *, replaced: Collection[int]) -> DataFrame:
         """Drop the ``replaced`` partitions, add the rows, and return them as stored."""
         folder = f"tables/{table}/{uuid4().hex}"
-        # Rebalancing merges small partitions' files and splits large partitions over many tasks.
-        placed = rows.withColumn(_PART, partition).hint("rebalance", _PART)
-        placed.write.partitionBy(_PART).parquet((self._root / folder).path)
+        placed = rows.withColumns({_PART: partition, "_writer": F.spark_partition_id() % _WRITERS})
+        balanced = placed.hint("rebalance", _PART, "_writer").drop("_writer")
+        balanced.write.partitionBy(_PART).parquet((self._root / folder).path)
 
         kept = {key: folders for key, folders in self._folders_by_partition(table).items() if int(key) not in replaced}
         written = [f"{folder}/{name}" for name in (self._root / folder).names() if name.startswith(f"{_PART}=")]
