@@ -5,6 +5,7 @@ from datetime import date, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, connect
@@ -29,6 +30,16 @@ def is_held_out():
     return F.col("purchase_date").try_cast("date") >= CUTOFF
 
 
+def lifetimes_of(counts: np.ndarray) -> np.ndarray:
+    """For counts by merchant and month: whether the merchant is open in the month."""
+    return (counts.cumsum(axis=1) > 0) & (counts[:, ::-1].cumsum(axis=1)[:, ::-1] > 0)
+
+
+def predicted_month_totals(counts: np.ndarray, indexes: np.ndarray) -> np.ndarray:
+    exposure = lifetimes_of(counts) * indexes
+    return counts.sum(axis=1) / exposure.sum(axis=1) @ exposure
+
+
 def test_categories_are_predicted_far_better_than_by_guessing(spark, medium_data):
     purchases = timed_purchases(medium_data)
     labelled = purchases[purchases.category.isin(["A", "B", "C"])]
@@ -72,6 +83,14 @@ def test_held_out_installments_do_not_reach_the_model(spark, odd_data):
     pd.testing.assert_series_equal(honest.plan_probability, tampered.plan_probability)
 
 
+def test_models_can_be_applied_in_a_session_that_has_used_observations(spark):
+    session = spark.newSession()
+    session.range(1).observe(Observation(), F.count("*")).collect()
+    purchases = rows_of("purchase_date installments", ("2023-02-02", 3), ("2024-02-02", 3))
+    scored = purchase_models.installment_propensity(frame(session, "purchases", purchases), cutoff=CUTOFF)
+    assert scored.first().plan_probability > 0.5
+
+
 def test_without_anything_to_learn_from_all_classes_are_equally_likely(spark):
     purchases = frame(spark, "purchases", [{"purchase_date": "2024-02-02", "installments": 3}])
     category = purchase_models.predict_missing_category(purchases, cutoff=CUTOFF).first()
@@ -149,16 +168,30 @@ def test_seasonal_indexes_are_recovered_despite_openings_and_closings(spark):
 def test_seasonal_indexes_reproduce_every_months_count(spark, medium_data):
     purchases = timed_purchases(medium_data)
     counts = pd.crosstab(purchases.merchant_id, purchases.time.dt.strftime("%Y-%m")).to_numpy()
-    is_open = (counts.cumsum(axis=1) > 0) & (counts[:, ::-1].cumsum(axis=1)[:, ::-1] > 0)
     result = as_pandas(predictions.like_for_like_seasonality(spark, medium_data)).sort_values("year_month")
-    exposure = is_open * result.seasonal_index.to_numpy()
-    predicted = exposure * (counts.sum(axis=1) / exposure.sum(axis=1))[:, None]
-    assert result.open_merchants.tolist() == is_open.sum(axis=0).tolist()
+    predicted = predicted_month_totals(counts, result.seasonal_index.to_numpy())
+    assert result.open_merchants.tolist() == lifetimes_of(counts).sum(axis=0).tolist()
     assert result.transactions.tolist() == counts.sum(axis=0).tolist()
-    assert predicted.sum(axis=0) == pytest.approx(counts.sum(axis=0), rel=1e-9)
+    assert predicted == pytest.approx(counts.sum(axis=0), rel=1e-9)
     assert result.seasonal_index.mean() == pytest.approx(1)
 
 
+def test_one_small_merchant_is_enough_to_link_two_busy_halves_of_the_calendar():
+    counts = np.array([[10**7, 2 * 10**7, 0, 0], [0, 1, 2, 0], [0, 0, 4 * 10**7, 10**7]])
+    indexes = seasonality.fit_indexes(counts > 0, counts.sum(axis=1), counts.sum(axis=0))
+    assert indexes == pytest.approx([0.5, 1, 2, 0.5], rel=1e-7)
+
+
+def test_seasonal_fit_matches_the_totals_of_any_sparse_table():
+    dice = np.random.default_rng(0)
+    for _ in range(300):
+        counts = (dice.random((6, 7)) < 0.3) * dice.integers(1, 10, (6, 7)) ** dice.integers(1, 6, (6, 7))
+        counts = counts[counts.any(axis=1)][:, counts.any(axis=0)]
+        indexes = seasonality.fit_indexes(lifetimes_of(counts), counts.sum(axis=1), counts.sum(axis=0))
+        assert indexes.mean() == pytest.approx(1) and (indexes >= 0).all()
+        assert predicted_month_totals(counts, indexes) == pytest.approx(counts.sum(axis=0), rel=1e-6)
+
+
 def test_seasonal_indexes_average_one_when_no_merchant_links_the_months(spark):
     purchases = rows_of("merchant_id purchase_date", ("a", "2023-01-01"), ("b", "2023-02-01"), ("b", "2023-02-02"))
     result = as_pandas(seasonality.like_for_like_seasonality(frame(spark, "purchases", purchases)))
@@ -184,8 +217,11 @@ def test_segments_are_tight_and_every_merchant_is_nearest_to_its_own(spark, requ
     assert stored.to_numpy() == pytest.approx(means)
 
 
+@pytest.mark.parametrize("poor_start", [False, True])
 @pytest.mark.parametrize("different", [1, 3, 5, 6])
-def test_there_are_as_many_segments_as_different_profiles_allow(spark, different):
+def test_there_are_as_many_segments_as_different_profiles_allow(spark, monkeypatch, different, poor_start):
+    if poor_start:
+        monkeypatch.setattr(segments, "_best_centres", lambda *_: [[9.0] * 24, [0.0] * 24])
     hours = [0] * 40 + list(range(different))
     purchases = [{"merchant_id": f"m{n}", "purchase_date": f"2023-01-01 {hour:02}:00"} for n, hour in enumerate(hours)]
     profiles = segments.hour_profiles(frame(spark, "purchases", purchases), min_transactions=1)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tillsight.sources.scratch import materialize, shared_folder
-from tillsight.sources.store import Store
+from tillsight.sources.store import BatchId, Store
 
 
 def by_tens():
@@ -18,7 +18,7 @@ def by_tens():
 @pytest.fixture
 def store(spark, tmp_path):
     store = Store(spark, str(tmp_path), {"width": 10})
-    with store.transaction(batch_id=0) as tables:
+    with store.transaction(BatchId("feed", 0)) as tables:
         tables.append("numbers", spark.range(30), by_tens())
     return store
 
@@ -42,11 +42,12 @@ def test_an_emptied_partition_disappears(spark, store):
 
 
 def test_a_failed_transaction_changes_no_table(spark, store):
-    with pytest.raises(RuntimeError), store.transaction(batch_id=1) as tables:
+    with pytest.raises(RuntimeError), store.transaction(BatchId("feed", 1)) as tables:
         tables.append("numbers", spark.range(5), by_tens())
         tables.append("others", spark.range(5), by_tens())
         raise RuntimeError("stopped")
-    assert store.has_applied(0) and not store.has_applied(1)
+    assert store.has_applied(BatchId("feed", 0))
+    assert not store.has_applied(BatchId("feed", 1)) and not store.has_applied(BatchId("history"))
     assert store.snapshot().read("numbers").count() == 30
     assert len(store.unused_folders()) == 2
     with pytest.raises(LookupError):

@@ -15,6 +15,7 @@ from tillsight.plans.incremental import stream_feed_quality
 from tillsight.plans.sql import duckdb_sql
 from tillsight.sources.filesystem import Location
 from tillsight.sources.readers import read_parquet_stream
+from tillsight.sources.schemas import PURCHASE_FEED, MissingColumnsError
 from tillsight.streaming.feed import EnrichedFeed, FeedQuality
 from tillsight.streaming.ledger import LEDGER, LatestPurchases, LedgerLayout
 from tillsight.streaming.maintained import backlog_batches
@@ -79,6 +80,27 @@ def test_a_stream_that_stops_twice_still_matches_its_sql(spark, odd_data, tmp_pa
     assert_matches_sql(result, duckdb_sql(name), odd_data)
 
 
+def test_a_stream_checks_the_files_that_are_there_and_may_start_on_an_empty_folder(spark, odd_data, tmp_path):
+    with pytest.raises(MissingColumnsError, match="record_id"):
+        read_parquet_stream(spark, folders.table_path(odd_data, "purchases"), PURCHASE_FEED)
+    (tmp_path / "inbox").mkdir()
+    inbox = read_parquet_stream(spark, str(tmp_path / "inbox"), PURCHASE_FEED)
+    assert HourlyRevenue(spark, str(tmp_path / "table")).catch_up(inbox).collect() == []
+
+
+def test_a_running_stream_publishes_after_every_arrival(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    revenue = HourlyRevenue(spark, str(tmp_path / "table"))
+    query = revenue.follow(read_parquet_stream(spark, str(tmp_path / "inbox"), PURCHASE_FEED))
+    try:
+        for day, amount in enumerate([5.0, 7.0]):
+            deliveries(spark, day, (1, "2024-03-10 02:30:00", amount)).write.parquet(str(tmp_path / "inbox"), "append")
+            query.processAllAvailable()
+            assert_same_rows(revenue.read(), [(datetime(2024, 3, 10, 2), "Unknown category", 1, amount)])
+    finally:
+        query.stop()
+
+
 def test_running_a_finished_stream_again_adds_nothing(spark, odd_data, tmp_path):
     stream_feed_quality(spark, odd_data, str(tmp_path))
     assert_matches_sql(stream_feed_quality(spark, odd_data, str(tmp_path)), duckdb_sql("stream_feed_quality"), odd_data)
@@ -87,8 +109,8 @@ def test_running_a_finished_stream_again_adds_nothing(spark, odd_data, tmp_path)
 def test_a_correction_moves_a_purchase_and_leaves_other_months_alone(spark, tmp_path):
     report = MonthlyCityReport(spark, str(tmp_path), LAYOUT)
     history = frame(spark, "purchases", [{"purchase_date": "2023-05-05", "purchase_amount": 1.0, "city_id": 1}])
-    report.start_from(history)
     report.merge(deliveries(spark, 0, (1, "2024-01-10", 5.0), (2, "2024-02-10", 7.0), (60, "2024-02-11", None)))
+    report.start_from(history)
     before = report.store.snapshot()
 
     corrections = deliveries(spark, 1, (1, "2024-03-10", 6.0), (2, "2024-03-10", 7.01))

@@ -22,6 +22,7 @@ from tillsight.operators.merchants import merchant_attributes
 from tillsight.operators.relational.components import connected_components, links_within
 from tillsight.operators.relational.lookup import lookup
 from tillsight.operators.relational.one_edit import one_edit_pairs
+from tillsight.operators.reports import top_merchants_by_month_city
 from tillsight.operators.sales import tally
 from tillsight.sources.scratch import materialize
 
@@ -91,6 +92,15 @@ def resolve_merchant_entities(
     )
 
 
+def top_businesses_by_month_city(purchases: DataFrame, entities: DataFrame, *, top: int = 5) -> DataFrame:
+    """The best sellers of each month and city by resolved business: no namesakes merge, no spellings split."""
+    business = F.struct("entity_id", "entity_name").alias("merchant")
+    sales = tally(purchases, "merchant_id", "month_start", "city_id")
+    by_business = sales.join(entities.select("merchant_id", business), "merchant_id", "left")
+    ranking = top_merchants_by_month_city(by_business, top=top)
+    return ranking.select("month", "city", "merchant.*", "purchase_total", "no_of_sales")
+
+
 def _profiles(purchases: DataFrame, merchants: DataFrame) -> DataFrame:
     """What is known of each id, from its best record and from where and what it mostly sells."""
     known_city = F.when(is_known_place("city_id"), F.col("city_id"))

@@ -3,7 +3,7 @@
 An open merchant is expected to have its size times the month's index in purchases. Merchants that
 open and close in the same months enter that model only through their combined count. Spark reduces
 the purchases to those counts, of which there is at most one per pair of months, and the model is
-then fitted to them by iterative proportional fitting.
+then fitted to that small table.
 """
 
 import numpy as np
@@ -16,8 +16,11 @@ from tillsight.functions.dates import month_number, year_month
 from tillsight.operators.relational.combining import stack
 from tillsight.operators.sales import tally
 
-TOLERANCE = 1e-13
-MAX_ITERATIONS = 50_000
+TOLERANCE = 1e-10
+MAX_ITERATIONS = 200
+
+# Directions in which the fit changes less than this, relative to the steepest, are left alone.
+FLAT_DIRECTION = 1e-12
 
 RESULT = pa.schema(
     {
@@ -36,10 +39,9 @@ def like_for_like_seasonality(purchases: DataFrame) -> DataFrame:
     if months:
         numbers, labels, month_totals = zip(*months)
         first, last, merchants, lifetime_totals = np.array(lifetimes).T
-        starts, stops = np.searchsorted(numbers, first), np.searchsorted(numbers, last) + 1
-        open_merchants = _sum_over_open(merchants, starts, stops).astype(np.int64)
-        indexes = _fit_indexes(np.array(month_totals), lifetime_totals, starts, stops)
-        rows = [dict(zip(RESULT.names, row)) for row in zip(labels, month_totals, open_merchants, indexes)]
+        is_open = (first[:, None] <= numbers) & (last[:, None] >= numbers)
+        indexes = fit_indexes(is_open, lifetime_totals, np.array(month_totals))
+        rows = [dict(zip(RESULT.names, row)) for row in zip(labels, month_totals, merchants @ is_open, indexes)]
     return purchases.sparkSession.createDataFrame(pa.Table.from_pylist(rows, RESULT))
 
 
@@ -62,21 +64,20 @@ def _counts_by_month_and_lifetime(purchases: DataFrame) -> tuple[list[tuple], li
     )
 
 
-def _fit_indexes(
-    month_totals: np.ndarray, lifetime_totals: np.ndarray, starts: np.ndarray, stops: np.ndarray
-) -> np.ndarray:
-    """Match the merchants' totals and the months' totals in turn, until the indexes stop moving."""
+def fit_indexes(is_open: np.ndarray, lifetime_totals: np.ndarray, month_totals: np.ndarray) -> np.ndarray:
+    """Find the indexes under which spreading each lifetime's purchases over its months gives the month totals.
+
+    Damped Newton steps on the logarithms converge even where few merchants link two parts of the
+    calendar, which is where matching the two kinds of totals in turn all but stalls.
+    """
     indexes = np.ones(len(month_totals))
     for _ in range(MAX_ITERATIONS):
-        cumulative = np.concatenate([[0.0], np.cumsum(indexes)])
-        sizes = lifetime_totals / (cumulative[stops] - cumulative[starts])
-        refitted = month_totals / _sum_over_open(sizes, starts, stops)
-        previous, indexes = indexes, refitted / refitted.mean()
-        if np.abs(indexes - previous).max() < TOLERANCE:
+        shares = is_open * indexes / (is_open @ indexes)[:, None]
+        predicted = shares * lifetime_totals[:, None]
+        slopes = np.diag(predicted.sum(axis=0)) - predicted.T @ shares
+        step = np.linalg.lstsq(slopes, month_totals - predicted.sum(axis=0), rcond=FLAT_DIRECTION)[0]
+        indexes *= np.exp((step - step.mean()) / (1 + np.ptp(step)))
+        indexes /= indexes.mean()
+        if np.ptp(step) < TOLERANCE:
             break
     return indexes
-
-
-def _sum_over_open(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    """For each month, the sum of the values whose lifetime ``starts <= month < stops`` includes it."""
-    return np.cumsum(np.bincount(starts, values, stops.max() + 1) - np.bincount(stops, values))[:-1]

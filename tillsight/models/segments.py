@@ -45,19 +45,15 @@ def segment_by_hours(profiles: DataFrame, *, segments: int = 5, restarts: int =
     profiles = materialize(profiles, "hour-profiles")
     centres = [] if profiles.isEmpty() else _best_centres(profiles, segments, restarts)
     means = _means(profiles, centres)
-    while 0 < len(means) < segments:
+    may_grow = True
+    while may_grow and 0 < len(means) < segments:
         # k-means can end with an empty cluster. The worst-fitting profile then starts a new one.
-        centres = list(means.values())
-        misfit = profiles.select(F.array_min(_distances(centres)).alias("distance"), "profile")
-        distance, profile = misfit.orderBy(F.desc("distance"), "profile").first()
-        if distance > SAME_PROFILE:
-            centres.append(profile)
+        misfits = _worst_fitting(profiles, means)
+        centres, may_grow = means + misfits, bool(misfits)
         means = _means(profiles, centres)
-        if distance <= SAME_PROFILE:
-            break
 
     assigned = profiles.withColumn("segment", _nearest(centres))
-    own_distance = _distances(list(means.values()))[F.col("segment")]
+    own_distance = _distances(means)[F.col("segment")]
     mean_profiles = assigned.groupBy("segment").agg(F.count("*").alias("merchants"), _mean_profile().alias("mean"))
     return Segmentation(
         merchants=assigned.select("merchant_id", "transactions", "segment", own_distance.alias("distance")),
@@ -77,9 +73,15 @@ def _best_centres(profiles: DataFrame, segments: int, restarts: int) -> list[Cen
     return sorted((centre.tolist() for centre in best.clusterCenters()), key=lambda c: (c.index(max(c)), c))
 
 
-def _means(profiles: DataFrame, centres: list[Centre]) -> dict[int, Centre]:
+def _means(profiles: DataFrame, centres: list[Centre]) -> list[Centre]:
     """The mean of the profiles nearest to each centre that has any, in the order of the centres."""
-    return dict(sorted(profiles.groupBy(_nearest(centres)).agg(_mean_profile()).collect()))
+    return [mean for _, mean in sorted(profiles.groupBy(_nearest(centres)).agg(_mean_profile()).collect())]
+
+
+def _worst_fitting(profiles: DataFrame, centres: list[Centre]) -> list[Centre]:
+    """The one profile farthest from all centres, or none if every profile is a centre."""
+    apart = profiles.withColumn("distance", F.array_min(_distances(centres))).where(F.col("distance") > SAME_PROFILE)
+    return [row.profile for row in apart.orderBy(F.desc("distance"), "profile").take(1)]
 
 
 def _mean_profile() -> Column:

@@ -1,10 +1,12 @@
 """Scoring purchases by how surprising they are for their merchant.
 
 A purchase has four facets: its amount band, its kind of payment given that amount, its hour and
-its city. The probability of each is estimated from the merchant's *other* purchases, so that an odd
-purchase cannot vouch for itself. The merchant's subsector fills in for a short history. The score is
-the joint surprise in bits, less what is usual for the merchant: one that sells all over the country
-is not suspicious for selling in yet another city.
+its city. A facet's *surprise* is minus the binary logarithm of the chance of seeing a value at least
+as rare. That puts the facets on one scale, so that they add up to a score (Fisher's method), and a
+merchant that sells all over the country is not suspicious for selling in yet another city.
+
+Chances are estimated from the merchant's *other* purchases, so that an odd purchase cannot vouch
+for itself. The merchant's subsector fills in for a short history.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -79,35 +81,37 @@ def _facets() -> dict[str, Column]:
 
 
 def _surprises(purchases: DataFrame, merchants: DataFrame, facets: list[Column]) -> DataFrame:
-    """The ``surprise`` beyond the usual of every value that each seller has shown."""
+    """The ``surprise`` of every value that each seller has shown."""
     shown = purchases.select(_seller().alias("_seller"), F.inline(F.array(*facets)))
     records = merchant_attributes(merchants, "subsector_id").select(_seller().alias("_seller"), "subsector_id")
     seen = shown.groupBy(*shown.columns).count().join(records, "_seller", "left")
     own = materialize(seen.withColumn("peers", F.xxhash64("subsector_id")).drop("subsector_id"), "habits")
 
-    def total(value: Column, *group: str) -> Column:
-        return F.sum(value).over(Window.partitionBy(*group))
-
-    count, bits = F.col("count"), F.col("bits")
-    peer_habits = (
-        own.groupBy("peers", "facet", "context", "value")
-        .agg(F.sum("count").alias("count"))
-        .withColumn("peer_chance", (count - 1 + NOVELTY) / total(count, "peers", "facet", "context"))
-        .withColumn("bits", -F.log2("peer_chance"))
-        .withColumn("peer_usual", total(count * bits, "peers", "facet") / total(count, "peers", "facet"))
-        .select("peers", "value", "peer_chance", "peer_usual")
-    )
+    count = F.col("count")
+
+    def others(owner: str, *, up_to: Column | None = None) -> Column:
+        """Count the owner's other purchases in the same context, or only those no commoner than this one."""
+        context = Window.partitionBy(owner, "context")
+        return F.sum(count).over(context if up_to is None else context.orderBy(up_to)) - 1
 
-    def blend(own_total: Column, own_count: Column, peer_mean: str) -> Column:
-        return (own_total + PEER_WEIGHT * F.col(peer_mean)) / (own_count - 1 + PEER_WEIGHT)
+    def among_peers(purchases_like_it: Column) -> Column:
+        return (purchases_like_it + NOVELTY) / (others("peers") + NOVELTY)
 
-    chance = blend(count - 1, total(count, "_seller", "facet", "context"), "peer_chance")
-    usual = blend(total(count * bits, "_seller", "facet") - bits, total(count, "_seller", "facet"), "peer_usual")
+    def at_merchant(purchases_like_it: Column, peer_share: str) -> Column:
+        return (purchases_like_it + PEER_WEIGHT * F.col(peer_share)) / (others("_seller") + PEER_WEIGHT)
+
+    peer_habits = own.groupBy("peers", "context", "value").agg(F.sum(count).alias("count"))
+    peer_shares = peer_habits.select(
+        "peers",
+        "value",
+        among_peers(count - 1).alias("peers_same"),
+        among_peers(others("peers", up_to=count)).alias("peers_as_rare"),
+    )
+    as_rare = at_merchant(others("_seller", up_to=F.col("same")), "peers_as_rare")
     return (
-        lookup(own, materialize(peer_habits, "peer-habits"), ["peers", "value"])
-        .repartition("_seller")
-        .withColumn("bits", -F.log2(chance))
-        .select("_seller", "facet", "value", _in_hundredths(bits - usual).alias("surprise"))
+        lookup(own, materialize(peer_shares, "peer-shares"), ["peers", "value"])
+        .withColumn("same", at_merchant(count - 1, "peers_same"))
+        .select("_seller", "facet", "value", _in_hundredths(F.log2(1 / as_rare)).alias("surprise"))
     )
 
 

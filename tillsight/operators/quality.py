@@ -3,16 +3,16 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.functions.codes import GRADES, grade_rank
+from tillsight.functions.codes import GRADES, grade_rank, is_known_place
 from tillsight.functions.columns import present
 from tillsight.functions.credit import LONGEST_PLAN
 from tillsight.functions.dates import purchase_time
-from tillsight.functions.money import from_cents
+from tillsight.functions.money import from_cents, to_cents
 from tillsight.operators.merchants import merchant_ids
 from tillsight.operators.relational.lookup import lookup
 from tillsight.operators.relational.ranking import most_frequent
 from tillsight.operators.sales import merchant_sales, tally
-from tillsight.sources.schemas import MERCHANTS
+from tillsight.sources.schemas import MERCHANTS, PURCHASES
 from tillsight.sources.scratch import materialize
 
 
@@ -110,6 +110,42 @@ def midnight_default_audit(purchases: DataFrame) -> DataFrame:
     )
 
 
+def city_state_conflicts(purchases: DataFrame) -> DataFrame:
+    """The cities that purchases place in several states, which blurs every report by state."""
+    placed = purchases.where(is_known_place("city_id") & is_known_place("state_id"))
+    return (
+        tally(placed, "city_id", "state_id")
+        .groupBy("city_id")
+        .agg(
+            F.count("*").alias("states"),
+            most_frequent("state_id").alias("usual_state"),
+            F.sum("transactions").alias("transactions"),
+            (F.sum("transactions") - F.max("transactions")).alias("in_other_states"),
+        )
+        .where(F.col("states") > 1)
+    )
+
+
+def repeated_purchases(purchases: DataFrame) -> DataFrame:
+    """The rows of each merchant id that repeat another in every column, and the revenue they add.
+
+    Reports count such rows as separate purchases. This shows what is at stake if they are not.
+    """
+    surplus = F.col("count") - 1
+    return (
+        purchases.groupBy(*PURCHASES.names)
+        .count()
+        .where(surplus > 0)
+        .groupBy("merchant_id")
+        .agg(
+            F.count("*").alias("repeated_purchases"),
+            F.sum(surplus).alias("surplus_rows"),
+            from_cents(F.sum(surplus * to_cents())).alias("surplus_amount"),
+            F.max("count").alias("most_copies"),
+        )
+    )
+
+
 def _checks() -> dict[str, Column]:
     """Each check by name, as the condition under which a purchase fails it."""
     amount = F.col("purchase_amount")

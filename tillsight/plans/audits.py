@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.jobs import loading
 from tillsight.models import entities, unusual
-from tillsight.operators import identity, quality
-from tillsight.plans.folders import merchants, output_or_scratch, purchases
+from tillsight.operators import feed, identity, quality
+from tillsight.plans.folders import merchants, output_or_scratch, purchases, table
 
 
 def validate_purchases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -29,6 +29,21 @@ def midnight_default_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.midnight_default_audit(purchases(spark, data_dir))
 
 
+def city_state_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cities that are recorded under more than one state."""
+    return quality.city_state_conflicts(purchases(spark, data_dir))
+
+
+def repeated_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each merchant's trade consists of rows that may have been loaded twice."""
+    return quality.repeated_purchases(purchases(spark, data_dir))
+
+
+def feed_settlement_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after a purchase its last version arrives, and so when a report can be called final."""
+    return feed.settlement_delays(table(spark, data_dir, "purchase_feed"))
+
+
 def similar_merchant_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of merchant names that are probably two spellings of one."""
     return identity.similar_merchant_names(merchants(spark, data_dir))
@@ -44,6 +59,11 @@ def resolve_merchant_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     return entities.resolve_merchant_entities(purchases(spark, data_dir), merchants(spark, data_dir))
 
 
+def top_businesses_by_month_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best sellers of each month and city, counted by resolved business instead of by name."""
+    return entities.top_businesses_by_month_city(purchases(spark, data_dir), resolve_merchant_entities(spark, data_dir))
+
+
 def score_unusual_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """All purchases ranked by how much they depart from their merchant's habits."""
     return unusual.score_unusual_purchases(purchases(spark, data_dir), merchants(spark, data_dir))

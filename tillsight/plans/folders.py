@@ -14,6 +14,9 @@ INPUT_SCHEMAS = {
     "merchant_updates": schemas.MERCHANT_UPDATES,
 }
 
+# A long backlog is streamed in steps, so that a stop loses at most one step of work.
+FILES_PER_BATCH = 1000
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Each input is a Parquet file or folder named after its table."""
@@ -25,7 +28,7 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_parquet_stream(spark, table_path(data_dir, name), INPUT_SCHEMAS[name])
+    return read_parquet_stream(spark, table_path(data_dir, name), INPUT_SCHEMAS[name], files_per_batch=FILES_PER_BATCH)
 
 
 def purchases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,6 +39,9 @@ def read_parquet_stream(
     spark: SparkSession, path: str, schema: StructType, *, files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow a folder in which Parquet files arrive, or replay a single file as a stream."""
+    # A stream would fill a missing column with nulls, so files that are already there are checked.
+    if not spark.read.schema(schema).parquet(path).isEmpty():
+        read_parquet(spark, path, schema)
     reader = spark.readStream.schema(schema)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

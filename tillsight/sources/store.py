@@ -13,6 +13,7 @@ A store has one writer at a time; a second one fails when it tries to commit.
 import json
 from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +29,13 @@ _PART = "part"
 _WRITERS = 16
 
 
+class BatchId(NamedTuple):
+    """Names a batch so that it can be recognised when it comes again. A source's numbers only rise."""
+
+    source: str
+    number: int = 0
+
+
 class Snapshot:
     """The tables of a store as of one commit."""
 
@@ -104,6 +112,7 @@ class Store:
         self.spark = spark
         self.root = Location(spark, root)
         self._layout = dict(layout or {})
+        self._version = 0
 
     def snapshot(self) -> Snapshot:
         return Snapshot(self.spark, self.root, self._manifest()["tables"])
@@ -111,12 +120,11 @@ class Store:
     def is_empty(self) -> bool:
         return self._manifest()["version"] == 0
 
-    def has_applied(self, batch_id: int) -> bool:
-        """Whether a stream's batch with this number has been committed."""
-        return batch_id <= self._manifest()["batch_id"]
+    def has_applied(self, batch_id: BatchId) -> bool:
+        return batch_id.number <= self._manifest()["applied"].get(batch_id.source, -1)
 
     @contextmanager
-    def transaction(self, batch_id: int | None = None) -> Iterator[Transaction]:
+    def transaction(self, batch_id: BatchId | None = None) -> Iterator[Transaction]:
         """Commit the block's changes to all tables at once, or none of them if it fails."""
         manifest = self._manifest()
         if manifest["layout"] != self._layout:
@@ -124,8 +132,8 @@ class Store:
         yield Transaction(self.spark, self.root, manifest["tables"])
         manifest["version"] += 1
         if batch_id is not None:
-            manifest["batch_id"] = batch_id
-        (self.root / f"manifests/{manifest['version']:010}.json").create_text(json.dumps(manifest))
+            manifest["applied"][batch_id.source] = batch_id.number
+        self._manifest_file(manifest["version"]).create_text(json.dumps(manifest))
 
     def unused_folders(self) -> list[str]:
         """Folders that were replaced or never committed.
@@ -138,8 +146,15 @@ class Store:
         return sorted(stored.difference(*map(snapshot.folders, tables.names())))
 
     def _manifest(self) -> dict:
-        manifests = self.root / "manifests"
-        committed = [name for name in manifests.names() if name.endswith(".json")]
-        if not committed:
-            return {"version": 0, "batch_id": -1, "layout": self._layout, "tables": {}}
-        return json.loads((manifests / committed[-1]).read_text())
+        """The latest manifest. The folder is listed only until one is known; later ones are probed for."""
+        if not self._version:
+            committed = [name for name in (self.root / "manifests").names() if name.endswith(".json")]
+            self._version = int(committed[-1].removesuffix(".json")) if committed else 0
+        while self._manifest_file(self._version + 1).is_file():
+            self._version += 1
+        if not self._version:
+            return {"version": 0, "applied": {}, "layout": self._layout, "tables": {}}
+        return json.loads(self._manifest_file(self._version).read_text())
+
+    def _manifest_file(self, version: int) -> Location:
+        return self.root / f"manifests/{version:010}.json"

@@ -1,21 +1,18 @@
 """Results over every delivery of the purchase feed, resends and corrections included."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions import dates
 from tillsight.functions.codes import category_or_unknown, name_or_id
-from tillsight.functions.credit import INSTALLMENT_ERROR_CODE
+from tillsight.operators.feed import hourly_feed_quality
 from tillsight.operators.relational.lookup import lookup
+from tillsight.operators.relational.ranking import first_rows
 from tillsight.operators.sales import merchant_directory
 from tillsight.sources.scratch import materialize
 from tillsight.sources.store import Transaction
 from tillsight.streaming.maintained import RESULT, MaintainedTable
 
-LATE_AFTER = timedelta(hours=24)
-
 
 class EnrichedFeed(MaintainedTable):
     """Every delivery, cleaned and with its merchant, appended to a table partitioned by month of arrival."""
@@ -42,23 +39,22 @@ class EnrichedFeed(MaintainedTable):
 
 
 class FeedQuality(MaintainedTable):
-    """How many deliveries arrived in each clock hour, and how many of them were faulty or late."""
+    """How many deliveries arrived in each clock hour, and how many of them were faulty or late.
 
-    def _apply(self, tables: Transaction, batch: DataFrame) -> None:
-        time = dates.purchase_time()
-        counted = {
-            "deliveries": F.lit(True),
-            "missing_merchants": F.isnull("merchant_id"),
-            "missing_categories": F.isnull("category"),
-            "odd_amounts": F.isnull("purchase_amount") | (F.col("purchase_amount") <= 0),
-            "error_codes": F.col("installments") == INSTALLMENT_ERROR_CODE,
-            "undated": time.isNull(),
-            "late": time < F.col("received_at") - LATE_AFTER,
-        }
-        hours = batch.groupBy(dates.hour_start("received_at").alias("hour_start"))
-        counts = hours.agg(*[F.count_if(condition).alias(name) for name, condition in counted.items()])
+    This is a streaming aggregation whose updated hours replace the stored ones. Its state is one
+    row per hour, so it needs no watermark and never has to drop a late delivery.
+    """
 
-        def add_up(rows: DataFrame) -> DataFrame:
-            return rows.groupBy("hour_start").agg(*[F.sum(name).alias(name) for name in counted])
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return hourly_feed_quality(stream)
 
-        tables.merge(RESULT, counts, dates.month_key("hour_start"), add_up)
+    def _apply(self, tables: Transaction, batch: DataFrame) -> None:
+        def newest(hours: DataFrame) -> DataFrame:
+            return first_rows(hours, ["hour_start"], [F.desc("deliveries")])
+
+        # The merge reads the batch twice, and the state should be updated once.
+        batch.persist()
+        try:
+            tables.merge(RESULT, batch, dates.month_key("hour_start"), newest)
+        finally:
+            batch.unpersist()

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillsight.sources.store import Store, Transaction
+from tillsight.sources.store import BatchId, Store, Transaction
 
 RESULT = "result"
 
@@ -26,15 +26,18 @@ class MaintainedTable(ABC):
     def _apply(self, tables: Transaction, batch: DataFrame) -> None:
         """Bring the tables up to date with one more batch of input."""
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The part of the work that the streaming query does itself, before batches are merged."""
+        return stream
+
     def read(self) -> DataFrame:
         """The result as of the last complete batch."""
         return self.store.snapshot().read(RESULT)
 
-    def merge(self, batch: DataFrame, batch_id: int | None = None) -> None:
-        """Apply one batch. Numbered batches must come in order, and a repeated number is skipped."""
-        if batch_id is None or not self.store.has_applied(batch_id):
-            with self.store.transaction(batch_id) as tables:
-                self._apply(tables, batch)
+    def merge(self, batch: DataFrame, batch_id: BatchId | None = None) -> None:
+        """Apply one prepared batch: completely, or not at all."""
+        with self.store.transaction(batch_id) as tables:
+            self._apply(tables, batch)
 
     def follow(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start applying a stream from where the last run stopped.
@@ -43,16 +46,26 @@ class MaintainedTable(ABC):
         """
         # The stream's checkpoint lives inside the store, because its batch numbers mean nothing elsewhere.
         checkpoint = self.store.root / "stream"
-        writer = stream.writeStream.foreachBatch(self.merge).option("checkpointLocation", checkpoint.path)
+        output = self.prepare(stream).writeStream.outputMode("update")
+        writer = output.foreachBatch(self._on_batch).option("checkpointLocation", checkpoint.path)
         return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Apply all that the stream holds now, stop, and return the result."""
         self.follow(stream, availableNow=True).awaitTermination()
         if self.store.is_empty():
-            self.merge(self.store.spark.createDataFrame([], stream.schema))
+            self.merge(self.prepare(self.store.spark.createDataFrame([], stream.schema)))
         return self.read()
 
+    def _on_batch(self, batch: DataFrame, number: int) -> None:
+        batch_id = BatchId("stream", number)
+        if self.store.has_applied(batch_id):
+            # The last run stopped between our commit and Spark's. The batch must still be consumed,
+            # because a query with state saves it only then.
+            batch.write.format("noop").mode("append").save()
+        else:
+            self.merge(batch, batch_id)
+
 
 def backlog_batches(rows: DataFrame, arrival: Column, count: int) -> list[DataFrame]:
     """Cut a backlog into at most ``count`` batches of similar size, in order of the non-null ``arrival``."""

@@ -5,15 +5,12 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.codes import grade_rank
 from tillsight.functions.columns import present
-from tillsight.functions.dates import month_key
 from tillsight.operators.merchants import dedup_merchants
 from tillsight.operators.relational.ranking import first_rows
 from tillsight.sources.schemas import MERCHANT_UPDATES, MERCHANTS
-from tillsight.sources.store import Transaction
+from tillsight.sources.store import BatchId, Transaction
 from tillsight.streaming.maintained import RESULT, MaintainedTable
 
-REJECTED = "rejected"
-
 
 class _MerchantTable(MaintainedTable):
     """A batch rewrites the ``buckets`` that hold its ids. A large bucket is written by many tasks."""
@@ -31,26 +28,37 @@ class CurrentMerchants(_MerchantTable):
 
     ORIGIN = ("update_id", "effective_at")
 
+    # The partition beside the buckets in which updates without a merchant id are set aside.
+    REJECTED = -1
+
     def start_from(self, merchants: DataFrame) -> None:
         """Store the deduplicated master, unless an earlier run has."""
-        if self.store.is_empty():
+        batch_id = BatchId("master")
+        if not self.store.has_applied(batch_id):
             no_update = [F.lit(None).cast(MERCHANT_UPDATES[name].dataType).alias(name) for name in self.ORIGIN]
             records = dedup_merchants(merchants.where(present("merchant_id"))).select(*MERCHANTS.names, *no_update)
-            with self.store.transaction() as tables:
-                tables.append(RESULT, records, self._bucket())
+            with self.store.transaction(batch_id) as tables:
+                tables.merge(RESULT, records, self._partition(), self._latest)
+
+    def read(self) -> DataFrame:
+        return self.store.snapshot().read(RESULT, range(self._buckets))
 
     def rejected(self) -> DataFrame:
         """The updates that were set aside because they name no merchant."""
-        return self.store.snapshot().read(REJECTED)
+        return self.store.snapshot().read(RESULT, {self.REJECTED})
 
     def _apply(self, tables: Transaction, batch: DataFrame) -> None:
-        def latest(records: DataFrame) -> DataFrame:
-            return first_rows(records, ["merchant_id"], [F.desc_nulls_last("effective_at"), F.desc("update_id")])
+        tables.merge(RESULT, batch.select(*MERCHANTS.names, *self.ORIGIN), self._partition(), self._latest)
+
+    def _partition(self) -> Column:
+        return F.when(present("merchant_id"), self._bucket()).otherwise(self.REJECTED)
 
-        updates = batch.select(*MERCHANTS.names, *self.ORIGIN)
-        tables.merge(RESULT, updates.where(present("merchant_id")), self._bucket(), latest)
-        nameless = updates.where(F.isnull("merchant_id"))
-        tables.merge(REJECTED, nameless, month_key("effective_at"), lambda rows: rows.distinct())
+    @staticmethod
+    def _latest(records: DataFrame) -> DataFrame:
+        """The record in force for each merchant, and one copy of each rejected update."""
+        keyed = records.withColumn("_rejected", F.when(F.isnull("merchant_id"), F.col("update_id")))
+        newest_first = [F.desc_nulls_last("effective_at"), F.desc("update_id")]
+        return first_rows(keyed, ["merchant_id", "_rejected"], newest_first).drop("_rejected")
 
 
 class BestMerchantRecords(_MerchantTable):

@@ -14,7 +14,7 @@ from tillsight.functions.money import from_cents
 from tillsight.operators.reports import revenue_columns, top_merchants_by_month_city
 from tillsight.operators.sales import merchant_directory, roll_up, tally, with_merchants, with_reporting_columns
 from tillsight.sources.scratch import materialize
-from tillsight.sources.store import Transaction
+from tillsight.sources.store import BatchId, Transaction
 from tillsight.streaming.ledger import LedgerLayout, LedgerTable
 from tillsight.streaming.maintained import RESULT
 
@@ -48,10 +48,11 @@ class MonthlyCityReport(LedgerTable):
     GRAIN = ("month_start", "city_id")
 
     def start_from(self, history: DataFrame) -> None:
-        """Store the report of the purchase history, unless an earlier run has."""
-        if self.store.is_empty():
-            with self.store.transaction() as tables:
-                tables.append(TALLIES, tally(history, *self.GRAIN), month_key("month_start"))
+        """Add the purchase history to the report, unless an earlier run has."""
+        batch_id = BatchId("history")
+        if not self.store.has_applied(batch_id):
+            with self.store.transaction(batch_id) as tables:
+                merge_tallies(tables, tally(history, *self.GRAIN), self.GRAIN, time="month_start")
 
     def read(self) -> DataFrame:
         tallies = self.store.snapshot().read(TALLIES)
