@@ -30,9 +30,8 @@ def assert_close_counts(estimated: dict, true: dict) -> None:
 
 
 def test_merchants_per_state_and_month(spark, data_dir):
-    true = exact(
-        data_dir, "SELECT state_id, strftime(time, '%Y-%m'), count(*), count(DISTINCT merchant_id) FROM timed GROUP BY ALL"
-    )
+    sql = "SELECT state_id, strftime(time, '%Y-%m'), count(*), count(DISTINCT merchant_id) FROM timed GROUP BY ALL"
+    true = exact(data_dir, sql)
     estimated = estimates.approx_state_merchants(spark, data_dir).collect()
     assert_close_counts({row[:3]: row[3] for row in estimated}, {row[:3]: row[3] for row in true})
 

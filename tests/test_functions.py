@@ -47,9 +47,8 @@ def test_amount_bands_keep_the_order_and_the_sign(spark):
 @pytest.mark.parametrize("zone", ["UTC", "America/New_York", "America/Asuncion", "Pacific/Kiritimati"])
 def test_calendar_buckets_ignore_the_session_zone(spark, zone):
     time = dates.purchase_time("value")
-    buckets = F.array(
-        dates.month_label(dates.month_start(time)), dates.hour_label(F.hour(time)), dates.hour_start(time).cast("string")
-    )
+    month = dates.month_label(dates.month_start(time))
+    buckets = F.array(month, dates.hour_label(F.hour(time)), dates.hour_start(time).cast("string"))
     in_clock_gaps = ["2023-03-12 02:30:00", "2023-10-01"]
     with settings(spark, {"spark.sql.session.timeZone": zone}):
         assert evaluate(spark, buckets, [*in_clock_gaps, "2023-12-31T23:59:59.5", "2023-02-30", "01.02.2023"]) == [
@@ -71,7 +70,7 @@ def test_credit_terms_must_be_fractions():
         CreditTerms(default_rate=22.9)
 
 
-def test_csv_lines_are_judged_strictly(spark):
+def test_csv_lines_are_checked_strictly(spark):
     sound = ["a,b,c", ",,", '"a,b","say ""hi""",\\', '"",x,"\\"']
     # Made-up corrupted lines.
     broken = [None, "", "a,b", "a,b,c,d", '"a,b,c', 'a"b,c,d', '"a"b,c,d', '"a\\"",b,c']

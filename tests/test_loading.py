@@ -50,7 +50,8 @@ def test_a_missing_header_is_reported_and_a_quoted_one_is_not(spark):
 
 def test_validation_splits_the_purchases_and_counts_each_check(spark, tmp_path):
     purchases = frame(spark, "purchases", worked_example.PURCHASES)
-    validation = loading.validate_purchases(purchases, frame(spark, "merchants", worked_example.MERCHANTS), str(tmp_path))
+    merchants = frame(spark, "merchants", worked_example.MERCHANTS)
+    validation = loading.validate_purchases(purchases, merchants, str(tmp_path))
     assert_same_rows(validation.passed.union(validation.quarantined.drop("issues")), purchases)
     assert spark.read.parquet(str(tmp_path / "purchases" / "status=passed")).count() == 3
     assert dict(validation.issue_counts.collect()) == {

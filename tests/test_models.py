@@ -1,4 +1,4 @@
-"""Models are judged on held-out rows, checked for leaks, and run on odd rows."""
+"""Models are measured on held-out rows, checked for leaks, and run on odd rows."""
 
 from datetime import date, timedelta
 
@@ -110,7 +110,8 @@ def test_grades_are_predicted_far_better_than_by_a_constant(spark, medium_data):
 def test_a_merchants_own_grade_does_not_reach_its_prediction(spark):
     others = [{"merchant_id": f"m{number}", "most_recent_sales_range": "C"} for number in range(20)]
     standing_out = {"merchant_id": "odd one", "most_recent_sales_range": "A", "numerical_1": 50.0}
-    result = grades.predict_merchant_grade(frame(spark, "purchases", []), frame(spark, "merchants", [*others, standing_out]))
+    merchants = frame(spark, "merchants", [*others, standing_out])
+    result = grades.predict_merchant_grade(frame(spark, "purchases", []), merchants)
     assert_same_rows(result.where("merchant_id = 'odd one'"), [("odd one", "A", "C")])
 
 

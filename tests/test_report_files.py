@@ -117,7 +117,7 @@ def test_an_empty_report_still_has_its_header(spark, tmp_path):
 
 
 def test_a_report_too_large_for_one_task_is_written_as_ordered_parts(spark, tmp_path):
-    report = spark.range(400_000).select(F.md5(F.col("id").cast("string")).alias("name"), (F.col("id") / 1).alias("total"))
+    report = spark.range(400_000).selectExpr("md5(string(id)) AS name", "double(id) AS total")
     write_report(report, LAYOUT, str(tmp_path), single_file_bytes=2**20)
     parts = [list(csv.reader(file.read_text().splitlines())) for file in sorted((tmp_path / "totals").glob("*.csv"))]
     assert len(parts) > 1

@@ -88,7 +88,8 @@ def test_enrichment_names_every_purchase_and_hands_over_the_merchants(purchases,
         [("Alpha Prime", 3), ("Beta", 3), ("m3", 1), ("m9", 1), (None, 1)],
     )
     assert_same_rows(
-        enriched.merchants.select("merchant_id", "city_id"), [("m1", 20), ("m2", 10), ("m3", -1), ("m4", 10), ("m5", 40)]
+        enriched.merchants.select("merchant_id", "city_id"),
+        [("m1", 20), ("m2", 10), ("m3", -1), ("m4", 10), ("m5", 40)],
     )
 
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
+from tests.settings import settings
 from tillsight.sources.scratch import materialize, shared_folder
 from tillsight.sources.store import BatchId, Store
 
@@ -15,6 +16,10 @@ def by_tens():
     return F.floor(F.col("id") / 10)
 
 
+def distinct(rows):
+    return rows.distinct()
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     store = Store(spark, str(tmp_path), {"width": 10})
@@ -23,10 +28,11 @@ def store(spark, tmp_path):
     return store
 
 
-def test_a_merge_rewrites_only_the_partitions_it_touches(spark, store):
+@pytest.mark.parametrize("threshold", ["10m", "-1"], ids=["small batch", "large batch"])
+def test_a_merge_rewrites_only_the_partitions_it_touches(spark, store, threshold):
     before = store.snapshot()
-    with store.transaction() as tables:
-        rewritten, replaced = tables.merge("numbers", spark.range(28, 33), by_tens(), lambda rows: rows.distinct())
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}), store.transaction() as tables:
+        rewritten, replaced = tables.merge("numbers", spark.range(28, 33), by_tens(), ["id"], distinct)
     after = store.snapshot()
     assert (rewritten.count(), replaced) == (13, {2})
     assert after.folders("numbers", {0, 1}) == before.folders("numbers", {0, 1})
@@ -37,7 +43,7 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, store):
 
 def test_an_emptied_partition_disappears(spark, store):
     with store.transaction() as tables:
-        tables.merge("numbers", spark.range(1), by_tens(), lambda rows: rows.limit(0))
+        tables.merge("numbers", spark.range(10), by_tens(), ["id"], lambda rows: rows.limit(0))
     assert store.snapshot().partitions("numbers") == {1, 2}
 
 

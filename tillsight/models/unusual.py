@@ -44,7 +44,7 @@ def score_unusual_purchases(purchases: DataFrame, merchants: DataFrame) -> DataF
     habits = surprises.where(~is_city).groupBy("_seller").agg(F.map_from_entries(entries).alias("_habits"))
     keyed = purchases.withColumns({"_seller": _seller(), "_city": facets["city"]["value"]})
     from_habits = {f"{name}_surprise": F.col("_habits")[facets[name]["value"]] for name in FACETS if name != "city"}
-    rated = lookup(materialize(lookup(keyed, outlets, ["_seller", "_city"]), "located"), habits, ["_seller"])
+    rated = lookup(lookup(keyed, outlets, ["_seller", "_city"]), habits, ["_seller"], keyed_like=keyed)
 
     parts = [F.col(f"{name}_surprise") for name in FACETS]
     largest = F.greatest(*parts)
@@ -56,7 +56,7 @@ def score_unusual_purchases(purchases: DataFrame, merchants: DataFrame) -> DataF
 
 
 def _facets() -> dict[str, Column]:
-    """For each facet, a fingerprint of its ``value`` and of the ``context`` that it is judged in."""
+    """For each facet, a fingerprint of its ``value`` and of the ``context`` that it is compared in."""
     band, installments = amount_band(resolution=2), F.col("installments")
     payment = (
         F.when(installments.between(0, 1), "single")

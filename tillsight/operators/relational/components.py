@@ -31,16 +31,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     merges = []
     links = materialize(_simplified(links), "links")
-    while not (merges and links.isEmpty()):
-        leaders = materialize(_leaders(links, step=len(merges)), "leaders")
-        merges.append(leaders)
-        contracted = _renamed(_renamed(links, "node", leaders), "neighbour", leaders)
-        links = materialize(_simplified(contracted), "links")
+    while not merges or not links.isEmpty():
+        merges.append(materialize(_leaders(links, step=len(merges)), "leaders"))
+        links = materialize(_simplified(_renamed(links, merges[-1], "node", "neighbour")), "links")
 
     # Going back from the last step joins each large early table once, and with a smaller one.
     labels = merges.pop()
     for leaders in reversed(merges):
-        labels = materialize(_renamed(leaders, "leader", labels), "labels")
+        labels = materialize(_renamed(leaders, labels, "leader"), "labels")
     components = labels.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return lookup(labels, components, ["leader"]).drop("leader")
 
@@ -58,14 +56,15 @@ def _leaders(links: DataFrame, step: int) -> DataFrame:
         shuffled = F.xxhash64(end, F.lit(step)) if step else F.lit(0)
         return F.struct(shuffled.alias("place"), F.col(end).alias("node"))
 
-    offers = links.select(
-        F.least(place("node"), place("neighbour")).alias("offer"), F.explode(F.array("node", "neighbour")).alias("node")
-    )
+    offer = F.least(place("node"), place("neighbour")).alias("offer")
+    offers = links.select(offer, F.explode(F.array("node", "neighbour")).alias("node"))
     return offers.groupBy("node").agg(F.min("offer")["node"].alias("leader"))
 
 
-def _renamed(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their leaders, where they have one."""
-    replacements = leaders.select(F.col("node").alias(column), F.col("leader").alias("_replacement"))
-    joined = lookup(rows, replacements, [column])
-    return joined.withColumn(column, F.coalesce("_replacement", column)).drop("_replacement")
+def _renamed(rows: DataFrame, leaders: DataFrame, *columns: str) -> DataFrame:
+    """Replace the nodes in the columns by their leaders, where they have one."""
+    renamed = rows
+    for column in columns:
+        joined = lookup(renamed, leaders.select("node", "leader").toDF(column, "_new"), [column], keyed_like=rows)
+        renamed = joined.withColumn(column, F.coalesce("_new", column)).drop("_new")
+    return renamed

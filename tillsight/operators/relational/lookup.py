@@ -11,23 +11,29 @@ from tillsight.sources.scratch import materialize
 # Hot keys are found in a sample. It decides only how the join is spread, never what it returns.
 HOT_KEY_SAMPLE = 0.01
 
-# At most this many keys can each fill a thousandth of the sample, which bounds the broadcast of
-# hot keys. Adaptive execution splits whatever milder skew remains.
+# Only the commonest keys are salted, which bounds the broadcast of hot keys. Any other key has less
+# than a thousandth of the rows, and adaptive execution splits such mild skew.
 MAX_HOT_KEYS = 1000
 
+# Slices are smaller than an average task, because hashing sends several to the same one.
+SLICES_PER_TASK = 4
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+
+def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], *, keyed_like: DataFrame | None = None) -> DataFrame:
     """Left-join ``table``, which has at most one row per key. A null key matches nothing.
 
     A table within the session's broadcast threshold is left to Spark, which broadcasts it, and the
-    rows are not shuffled. Otherwise the rows of each hot key are dealt into slices of about one
-    average task, and only the table rows of those keys are copied, once per slice.
+    rows are not shuffled. Otherwise the rows of each hot key are dealt into slices, and only the
+    table rows of those keys are copied, once per slice.
+
+    If ``rows`` is costly to compute, ``keyed_like`` can name a cheaper frame with the same keys in
+    which to look for the hot ones.
     """
     on = list(on)
     if fits_broadcast(table):
         return rows.join(table, on, "left")
 
-    hot_keys = F.broadcast(_hot_keys(rows, on))
+    hot_keys = F.broadcast(_hot_keys(rows if keyed_like is None else keyed_like, on))
     slices = F.coalesce("_slices", F.lit(1))
 
     def with_slices(side: DataFrame) -> DataFrame:
@@ -41,7 +47,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
 
 
 def _hot_keys(rows: DataFrame, on: list[str]) -> DataFrame:
-    """The keys that exceed an average task's share of the rows, with the slices each needs.
+    """The keys that need more than one slice, and how many.
 
     The list is written out so that both sides of the join see the same one, whatever is recomputed.
     """
@@ -49,5 +55,6 @@ def _hot_keys(rows: DataFrame, on: list[str]) -> DataFrame:
     # The rollup adds the size of the whole sample as the largest count, under a null struct.
     largest = sample.rollup("_key").count().orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1)
     share = F.col("count") / F.max("count").over(Window.partitionBy())
-    sliced = largest.select("_key", F.ceil(share * shuffle_tasks(rows.sparkSession)).cast("int").alias("_slices"))
+    all_slices = SLICES_PER_TASK * shuffle_tasks(rows.sparkSession)
+    sliced = largest.select("_key", F.ceil(share * all_slices).cast("int").alias("_slices"))
     return materialize(sliced.where(F.isnotnull("_key") & (F.col("_slices") > 1)), "hot-keys")

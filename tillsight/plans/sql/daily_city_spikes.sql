@@ -7,7 +7,8 @@ WITH days AS (
 compared AS (
     SELECT *, min(purchase_day) OVER (PARTITION BY city_id) AS first_day,
         (SELECT coalesce(sum(earlier.transactions), 0) FROM days earlier
-            WHERE earlier.city_id = days.city_id AND days.purchase_day - earlier.purchase_day BETWEEN 1 AND 28) AS recent
+            WHERE earlier.city_id = days.city_id
+                AND days.purchase_day - earlier.purchase_day BETWEEN 1 AND 28) AS recent
     FROM days
 )
 SELECT city_id, purchase_day, transactions, recent / 28 AS baseline, transactions / nullif(baseline, 0) AS lift

@@ -7,7 +7,8 @@ WITH leaders AS (
     QUALIFY place <= 5
 ),
 runs AS (
-    SELECT *, month_number - row_number() OVER (PARTITION BY city_id, merchant ORDER BY month_number) AS run FROM leaders
+    SELECT *, month_number - row_number() OVER (PARTITION BY city_id, merchant ORDER BY month_number) AS run
+    FROM leaders
 ),
 lengths AS (SELECT *, count(*) OVER (PARTITION BY city_id, merchant, run) AS streak FROM runs)
 SELECT city_id AS city, merchant, count(*)::INT AS months_leading, (count(*) FILTER (place = 1))::INT AS months_first,

@@ -4,7 +4,8 @@ WITH scenarios AS (
 ),
 outcomes AS (
     SELECT default_rate, gross_margin, installments AS n, purchase_amount,
-        gross_margin - CASE WHEN n <= 1 THEN 0 ELSE (1 - pow(1 - default_rate, n)) * (1 - floor(n / 2) / n) END AS margin
+        gross_margin - CASE WHEN n <= 1 THEN 0
+            ELSE (1 - pow(1 - default_rate, n)) * (1 - floor(n / 2) / n) END AS margin
     FROM scenarios LEFT JOIN purchases ON purchase_amount IS NOT NULL AND installments <> 999
 )
 SELECT default_rate, gross_margin,

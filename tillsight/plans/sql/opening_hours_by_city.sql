@@ -1,5 +1,8 @@
 WITH hours AS (
-    SELECT city_id, product, hour, count(*) AS n FROM cleaned WHERE hour IS NOT NULL AND city_id IS NOT NULL GROUP BY ALL
+    SELECT city_id, product, hour, count(*) AS n
+    FROM cleaned
+    WHERE hour IS NOT NULL AND city_id IS NOT NULL
+    GROUP BY ALL
 ),
 starts AS (SELECT *, unnest(range(24))::INT AS open_hour FROM hours),
 lengths AS (SELECT *, unnest(range(1, 25))::INT AS hours_open FROM starts),

@@ -11,7 +11,7 @@ A store has one writer at a time; a second one fails when it tries to commit.
 """
 
 import json
-from collections.abc import Callable, Collection, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 from uuid import uuid4
@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillsight.sizing import fits_broadcast
 from tillsight.sources.filesystem import Location
 
 _PART = "part"
@@ -39,10 +40,11 @@ class BatchId(NamedTuple):
 class Snapshot:
     """The tables of a store as of one commit."""
 
-    def __init__(self, spark: SparkSession, root: Location, tables: dict) -> None:
+    def __init__(self, spark: SparkSession, root: Location, manifest: dict) -> None:
+        self.version: int = manifest["version"]
         self._spark = spark
         self._root = root
-        self._tables = tables
+        self._tables = manifest["tables"]
 
     def partitions(self, table: str) -> set[int]:
         return set(map(int, self._folders_by_partition(table)))
@@ -74,35 +76,51 @@ class Transaction(Snapshot):
 
     def replace(self, table: str, rows: DataFrame, partition: Column, *, replaced: Collection[int]) -> DataFrame:
         """Drop the ``replaced`` partitions, add the rows, and return them as stored."""
-        folder = f"tables/{table}/{uuid4().hex}"
-        placed = rows.withColumns({_PART: partition, "_writer": F.spark_partition_id() % _WRITERS})
-        balanced = placed.hint("rebalance", _PART, "_writer").drop("_writer")
-        balanced.write.partitionBy(_PART).parquet((self._root / folder).path)
-
-        kept = {key: folders for key, folders in self._folders_by_partition(table).items() if int(key) not in replaced}
-        written = [f"{folder}/{name}" for name in (self._root / folder).names() if name.startswith(f"{_PART}=")]
-        for path in written:
-            kept.setdefault(path.rpartition("=")[2], []).append(path)
-        self._tables[table] = {"schema": rows.schema.jsonValue(), "partitions": kept}
-        return self._spark.read.schema(rows.schema).parquet(*[f"{self._root.path}/{path}" for path in written])
+        return self._write(table, _grouped_for_writing(rows, partition), partition, replaced)
 
     def append(self, table: str, rows: DataFrame, partition: Column) -> DataFrame:
         return self.replace(table, rows, partition, replaced=())
 
     def merge(
-        self, table: str, rows: DataFrame, partition: Column, combine: Callable[[DataFrame], DataFrame]
+        self,
+        table: str,
+        rows: DataFrame,
+        partition: Column,
+        key: Sequence[str],
+        combine: Callable[[DataFrame], DataFrame],
     ) -> tuple[DataFrame, set[int]]:
         """Rewrite only the partitions that the rows fall into.
 
-        ``combine`` gets those partitions' stored rows together with the new ones, and returns what
-        is to be stored. The result is the rewritten rows and the stored partitions they replace.
+        ``combine`` gets new and stored rows together, and returns what is to be stored for each
+        ``key``. The result is all rows of the rewritten partitions, and the stored ones they replace.
         """
         replaced = self.partitions(table)
         if replaced:
             replaced &= {number for (number,) in rows.select(partition).distinct().collect()}
-        if replaced:
-            rows = self.read(table, replaced).unionByName(rows, allowMissingColumns=True)
-        return self.replace(table, combine(rows), partition, replaced=replaced), replaced
+        if not replaced:
+            return self.append(table, combine(rows), partition), replaced
+
+        stored = self.read(table, replaced)
+        affected, unaffected = stored, stored.limit(0)
+        keys = rows.select(F.struct(*key).alias("_key")).distinct()
+        if fits_broadcast(keys):
+            # The stored rows that a small batch does not affect are copied without a shuffle.
+            affected, unaffected = (stored.join(keys, F.struct(*key) == F.col("_key"), how) for how in ("semi", "anti"))
+        combined = combine(affected.unionByName(rows, allowMissingColumns=True))
+        rewritten = _grouped_for_writing(combined, partition).unionByName(unaffected)
+        return self._write(table, rewritten, partition, replaced), replaced
+
+    def _write(self, table: str, rows: DataFrame, partition: Column, replaced: Collection[int]) -> DataFrame:
+        folder = f"tables/{table}/{uuid4().hex}"
+        rows.withColumn(_PART, partition).write.partitionBy(_PART).parquet((self._root / folder).path)
+
+        stored = self._folders_by_partition(table)
+        kept = {number: folders for number, folders in stored.items() if int(number) not in replaced}
+        written = [f"{folder}/{name}" for name in (self._root / folder).names() if name.startswith(f"{_PART}=")]
+        for path in written:
+            kept.setdefault(path.rpartition("=")[2], []).append(path)
+        self._tables[table] = {"schema": rows.schema.jsonValue(), "partitions": kept}
+        return self._spark.read.schema(rows.schema).parquet(*[f"{self._root.path}/{path}" for path in written])
 
 
 class Store:
@@ -115,7 +133,7 @@ class Store:
         self._version = 0
 
     def snapshot(self) -> Snapshot:
-        return Snapshot(self.spark, self.root, self._manifest()["tables"])
+        return Snapshot(self.spark, self.root, self._manifest())
 
     def is_empty(self) -> bool:
         return self._manifest()["version"] == 0
@@ -129,8 +147,8 @@ class Store:
         manifest = self._manifest()
         if manifest["layout"] != self._layout:
             raise ValueError(f"{self.root.path} was written with {manifest['layout']}, not {self._layout}")
-        yield Transaction(self.spark, self.root, manifest["tables"])
         manifest["version"] += 1
+        yield Transaction(self.spark, self.root, manifest)
         if batch_id is not None:
             manifest["applied"][batch_id.source] = batch_id.number
         self._manifest_file(manifest["version"]).create_text(json.dumps(manifest))
@@ -158,3 +176,8 @@ class Store:
 
     def _manifest_file(self, version: int) -> Location:
         return self.root / f"manifests/{version:010}.json"
+
+
+def _grouped_for_writing(rows: DataFrame, partition: Column) -> DataFrame:
+    placed = rows.withColumns({_PART: partition, "_writer": F.spark_partition_id() % _WRITERS})
+    return placed.hint("rebalance", _PART, "_writer").drop(_PART, "_writer")

@@ -55,6 +55,6 @@ class FeedQuality(MaintainedTable):
         # The merge reads the batch twice, and the state should be updated once.
         batch.persist()
         try:
-            tables.merge(RESULT, batch, dates.month_key("hour_start"), newest)
+            tables.merge(RESULT, batch, dates.month_key("hour_start"), ["hour_start"], newest)
         finally:
             batch.unpersist()

@@ -6,6 +6,7 @@ Each batch is turned into *changes*: purchases with a ``sign``, 1 if added and -
 """
 
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,8 +44,9 @@ class LedgerTable(MaintainedTable):
     def _record(self, tables: Transaction, batch: DataFrame) -> DataFrame:
         """Enter a batch of deliveries into the ledger and return the changes that it makes."""
         deliveries = batch.withColumns({"first_received_at": F.col("received_at"), "is_delivery": F.lit(True)})
-        rewritten, _ = tables.merge(LEDGER, deliveries, self._layout.partition(), _latest_versions)
-        return _changes(rewritten)
+        combine = partial(_latest_versions, commit=tables.version)
+        rewritten, _ = tables.merge(LEDGER, deliveries, self._layout.partition(), ["record_id"], combine)
+        return _changes(rewritten.where(F.col("changed_in") == tables.version))
 
 
 class LatestPurchases(LedgerTable):
@@ -58,8 +60,8 @@ class LatestPurchases(LedgerTable):
         self._record(tables, batch)
 
 
-def _latest_versions(candidates: DataFrame) -> DataFrame:
-    """Keep each record's latest version, noting whether it is ``fresh`` and which one it ``replaced``."""
+def _latest_versions(candidates: DataFrame, commit: int) -> DataFrame:
+    """Keep each record's latest version. A new one notes the commit it ``changed_in`` and what it ``replaced``."""
     version = F.struct("received_at", *PURCHASES.names)
     records = candidates.groupBy("record_id").agg(
         F.max_by(version, "received_at").alias("latest"),
@@ -67,11 +69,11 @@ def _latest_versions(candidates: DataFrame) -> DataFrame:
         F.first(F.when(F.isnull("is_delivery"), version), ignorenulls=True).alias("stored"),
     )
     fresh = ~F.col("latest.received_at").eqNullSafe(F.col("stored.received_at"))
-    notes = fresh.alias("fresh"), F.when(fresh, F.col("stored")).alias("replaced")
+    notes = F.when(fresh, commit).cast("long").alias("changed_in"), F.when(fresh, F.col("stored")).alias("replaced")
     return records.select("record_id", "latest.*", "first_received_at", *notes)
 
 
-def _changes(rewritten: DataFrame) -> DataFrame:
-    added = rewritten.where("fresh").select(*PURCHASES.names, F.lit(1).alias("sign"))
-    withdrawn = rewritten.where(F.isnotnull("replaced")).select("replaced.*").select(*PURCHASES.names, F.lit(-1))
+def _changes(changed: DataFrame) -> DataFrame:
+    added = changed.select(*PURCHASES.names, F.lit(1).alias("sign"))
+    withdrawn = changed.where(F.isnotnull("replaced")).select("replaced.*").select(*PURCHASES.names, F.lit(-1))
     return added.union(withdrawn)

@@ -37,8 +37,7 @@ class CurrentMerchants(_MerchantTable):
         if not self.store.has_applied(batch_id):
             no_update = [F.lit(None).cast(MERCHANT_UPDATES[name].dataType).alias(name) for name in self.ORIGIN]
             records = dedup_merchants(merchants.where(present("merchant_id"))).select(*MERCHANTS.names, *no_update)
-            with self.store.transaction(batch_id) as tables:
-                tables.merge(RESULT, records, self._partition(), self._latest)
+            self.merge(records, batch_id)
 
     def read(self) -> DataFrame:
         return self.store.snapshot().read(RESULT, range(self._buckets))
@@ -48,7 +47,8 @@ class CurrentMerchants(_MerchantTable):
         return self.store.snapshot().read(RESULT, {self.REJECTED})
 
     def _apply(self, tables: Transaction, batch: DataFrame) -> None:
-        tables.merge(RESULT, batch.select(*MERCHANTS.names, *self.ORIGIN), self._partition(), self._latest)
+        updates = batch.select(*MERCHANTS.names, *self.ORIGIN)
+        tables.merge(RESULT, updates, self._partition(), ["merchant_id"], self._latest)
 
     def _partition(self) -> Column:
         return F.when(present("merchant_id"), self._bucket()).otherwise(self.REJECTED)
@@ -74,4 +74,4 @@ class BestMerchantRecords(_MerchantTable):
             return chosen.select("merchant_id", *[f"best.{name}" for name in MERCHANTS.names[1:]], "records")
 
         arrived = batch.select(*MERCHANTS.names, F.lit(1).alias("records"))
-        tables.merge(RESULT, arrived, self._bucket(), best)
+        tables.merge(RESULT, arrived, self._bucket(), ["merchant_id"], best)

@@ -39,7 +39,7 @@ def merge_tallies(
         totals = roll_up(tallies, *grain).where(F.col("transactions") > 0)
         return totals.withColumn("cents", F.when(F.col("priced") > 0, F.col("cents")))
 
-    return tables.merge(TALLIES, changes, month_key(time), combine)
+    return tables.merge(TALLIES, changes, month_key(time), grain, combine)
 
 
 class MonthlyCityReport(LedgerTable):
