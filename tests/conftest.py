@@ -33,6 +33,12 @@ def without_broadcasts(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture(params=[True, False], ids=["small batches", "large batches"])
+def either_merge(request: pytest.FixtureRequest, monkeypatch: pytest.MonkeyPatch) -> None:
+    """Run the test with both ways of merging a batch into a stored table."""
+    monkeypatch.setattr("tillsight.sources.store._affects_few", lambda keys, stored: request.param)
+
+
 @pytest.fixture(scope="session")
 def small_data() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"

@@ -16,7 +16,7 @@ from tillsight.plans.sql import duckdb_sql
 def test_purchases_are_stored_in_one_folder_per_month_with_their_extra_columns(spark, tmp_path):
     purchases = frame(spark, "purchases", worked_example.PURCHASES).withColumn("till", F.lit(4))
     stored = loading.store_purchases_by_month(purchases, str(tmp_path))
-    months = sorted(folder.name.removeprefix("month_sort=") for folder in tmp_path.glob("month_sort=*"))
+    months = sorted(folder.name.removeprefix("month_sort=") for folder in tmp_path.glob("*/month_sort=*"))
     assert months == ["2017-01", "2017-02", "2018-01", "__HIVE_DEFAULT_PARTITION__"]
     assert_same_rows(
         stored.groupBy("month_sort", "till").count(),
@@ -25,10 +25,12 @@ def test_purchases_are_stored_in_one_folder_per_month_with_their_extra_columns(s
 
 
 def test_a_rerun_replaces_all_months_even_where_the_session_would_keep_some(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("not ours")
     with settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         for rows in (worked_example.PURCHASES, worked_example.PURCHASES[:1]):
             stored = loading.store_purchases_by_month(frame(spark, "purchases", rows), str(tmp_path))
     assert stored.count() == 1
+    assert (tmp_path / "notes.txt").exists()
 
 
 def test_every_csv_line_is_a_record_a_reject_or_a_header(spark, odd_data, tmp_path):

@@ -1,5 +1,7 @@
 """Every ready-made query, on ordinary, odd and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.comparing import assert_matches_sql
@@ -9,26 +11,39 @@ from tillsight.plans.sql import duckdb_sql, queries_with_sql
 WITH_SQL = queries_with_sql()
 WITHOUT_SQL = sorted(set(QUERIES) - set(WITH_SQL))
 
+# The odd tables are planned as if nothing could be broadcast, so that both kinds of plan are tested.
+BROADCAST_THRESHOLDS = {"small_data": "10m", "odd_data": "-1", "no_data": "10m"}
+
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_its_sql_and_avoids_slow_operators(spark, small_data, name, capsys):
-    result = QUERIES[name](spark, small_data)
-    assert_matches_sql(result, duckdb_sql(name), small_data)
-    result.explain()
-    plan = capsys.readouterr().out
-    assert not [operator for operator in SLOW_OPERATORS if operator in plan]
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected comparisons, under way in a few threads: on tiny tables they mostly wait for Spark."""
 
+    def compare(session, data_dir, name):
+        result = QUERIES[name](session, data_dir)
+        assert_matches_sql(result, duckdb_sql(name), data_dir)
+        return result
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_its_sql_on_odd_rows_without_broadcasts(spark, odd_data, without_broadcasts, name):
-    assert_matches_sql(QUERIES[name](spark, odd_data), duckdb_sql(name), odd_data)
+    sessions = {data: spark.newSession() for data in BROADCAST_THRESHOLDS}
+    for data, session in sessions.items():
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", BROADCAST_THRESHOLDS[data])
+    cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (data, name): pool.submit(compare, sessions[data], request.getfixturevalue(data), name)
+        for data, name in ((case["data"], case["name"]) for case in cases)
+    }
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("data", BROADCAST_THRESHOLDS)
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_its_sql_on_empty_tables(spark, no_data, name):
-    assert_matches_sql(QUERIES[name](spark, no_data), duckdb_sql(name), no_data)
+def test_matches_its_sql_and_avoids_slow_operators(comparisons, name, data, capsys):
+    comparisons[data, name].result().explain()
+    plan = capsys.readouterr().out
+    assert not [operator for operator in SLOW_OPERATORS if operator in plan]
 
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)

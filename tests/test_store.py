@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
-from tests.settings import settings
 from tillsight.sources.scratch import materialize, shared_folder
 from tillsight.sources.store import BatchId, Store
 
@@ -28,10 +27,9 @@ def store(spark, tmp_path):
     return store
 
 
-@pytest.mark.parametrize("threshold", ["10m", "-1"], ids=["small batch", "large batch"])
-def test_a_merge_rewrites_only_the_partitions_it_touches(spark, store, threshold):
+def test_a_merge_rewrites_only_the_partitions_it_touches(spark, store, either_merge):
     before = store.snapshot()
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}), store.transaction() as tables:
+    with store.transaction() as tables:
         rewritten, replaced = tables.merge("numbers", spark.range(28, 33), by_tens(), ["id"], distinct)
     after = store.snapshot()
     assert (rewritten.count(), replaced) == (13, {2})
@@ -41,7 +39,7 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, store, threshold
     assert_same_rows(before.read("numbers"), spark.range(30))
 
 
-def test_an_emptied_partition_disappears(spark, store):
+def test_an_emptied_partition_disappears(spark, store, either_merge):
     with store.transaction() as tables:
         tables.merge("numbers", spark.range(10), by_tens(), ["id"], lambda rows: rows.limit(0))
     assert store.snapshot().partitions("numbers") == {1, 2}

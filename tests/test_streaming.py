@@ -106,7 +106,7 @@ def test_running_a_finished_stream_again_adds_nothing(spark, odd_data, tmp_path)
     assert_matches_sql(stream_feed_quality(spark, odd_data, str(tmp_path)), duckdb_sql("stream_feed_quality"), odd_data)
 
 
-def test_a_correction_moves_a_purchase_and_leaves_other_months_alone(spark, tmp_path):
+def test_a_correction_moves_a_purchase_and_leaves_other_months_alone(spark, tmp_path, either_merge):
     report = MonthlyCityReport(spark, str(tmp_path), LAYOUT)
     history = frame(spark, "purchases", [{"purchase_date": "2023-05-05", "purchase_amount": 1.0, "city_id": 1}])
     report.merge(deliveries(spark, 0, (1, "2024-01-10", 5.0), (2, "2024-02-10", 7.0), (60, "2024-02-11", None)))
@@ -126,7 +126,15 @@ def test_a_correction_moves_a_purchase_and_leaves_other_months_alone(spark, tmp_
     assert after.folders(LEDGER, {1}) == before.folders(LEDGER, {1}) != []
 
 
-def test_a_late_purchase_joins_sessions_across_months_and_its_correction_splits_them(spark, tmp_path):
+def test_a_feed_merged_backwards_gives_the_same_ranking(spark, odd_data, tmp_path, either_merge):
+    ranking = TopMerchants(spark, str(tmp_path), folders.merchants(spark, odd_data), LAYOUT)
+    feed = folders.table(spark, odd_data, "purchase_feed")
+    for batch in reversed(backlog_batches(feed, F.to_date("received_at"), 3)):
+        ranking.merge(batch)
+    assert_matches_sql(ranking.read(), duckdb_sql("stream_top_merchants"), odd_data)
+
+
+def test_a_late_purchase_joins_sessions_across_months_and_its_correction_splits_them(spark, tmp_path, either_merge):
     sessions = TradingSessions(spark, str(tmp_path))
     evening, night = datetime(2024, 2, 29, 23), datetime(2024, 3, 1, 1)
     apart = [("m1", evening, evening, 1, 1.0), ("m1", night, night, 1, 2.0)]
@@ -139,7 +147,7 @@ def test_a_late_purchase_joins_sessions_across_months_and_its_correction_splits_
     assert_same_rows(sessions.read(), apart)
 
 
-def test_updates_may_be_merged_in_any_order_and_a_stopped_merge_is_invisible(spark, odd_data, tmp_path, monkeypatch):
+def test_updates_merge_in_any_order_and_a_stop_is_invisible(spark, odd_data, tmp_path, monkeypatch, either_merge):
     updates = folders.table(spark, odd_data, "merchant_updates")
     early, late = backlog_batches(updates, F.col("update_id"), 2)
     current = CurrentMerchants(spark, str(tmp_path))

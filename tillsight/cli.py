@@ -59,7 +59,7 @@ def _run_query(options: argparse.Namespace) -> None:
     locations = {"output_dir": options.output} if "output_dir" in inspect.signature(query).parameters else {}
     result = query(_session(), options.data, **locations)
     if options.output:
-        result = write_table(result, f"{options.output}/results/{options.name}")
+        result = write_table(result, f"{options.output}/results", options.name)
     result.show(options.rows, truncate=40)
 
 

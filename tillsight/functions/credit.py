@@ -21,13 +21,24 @@ def has_usable_installments(installments: ColumnOrName = "installments") -> Colu
     return as_column(installments).isNotNull() & (as_column(installments) != INSTALLMENT_ERROR_CODE)
 
 
-@dataclass(frozen=True)
-class CreditTerms:
-    """The assumptions of the profit model.
+def default_probability(installments: ColumnOrName, default_rate: Column) -> Column:
+    """The chance of a default at any time during a plan, if each month brings one at the given rate."""
+    return 1 - F.pow(1 - default_rate, as_column(installments))
+
+
+def default_loss(installments: ColumnOrName, default_rate: Column) -> Column:
+    """The share of a sale's price that is expected to stay unpaid.
 
-    Each month a buyer defaults with probability ``default_rate``. One who defaults has paid half of
-    the installments, rounded down; the merchant loses the rest and still bears the cost of the goods.
+    A buyer who defaults has paid half of the installments, rounded down. A single payment is safe.
     """
+    count = as_column(installments)
+    unpaid_part = F.try_divide(F.ceil(count / 2), count)
+    return F.when(is_plan(count), default_probability(count, default_rate) * unpaid_part).otherwise(0.0)
+
+
+@dataclass(frozen=True)
+class CreditTerms:
+    """The assumptions of the profit model: the monthly default rate and the margin on a paid sale."""
 
     default_rate: float = 0.229
     gross_margin: float = 0.25
@@ -37,15 +48,11 @@ class CreditTerms:
             raise ValueError(f"rates must be fractions between 0 and 1: {self}")
 
     def default_probability(self, installments: ColumnOrName = "installments") -> Column:
-        """The chance of a default at any time during the plan."""
-        return 1 - F.pow(F.lit(1 - self.default_rate), as_column(installments))
+        return default_probability(installments, F.lit(self.default_rate))
 
     def expected_margin(self, installments: ColumnOrName = "installments") -> Column:
-        """Expected profit per unit of revenue. A single payment carries no risk."""
-        count = as_column(installments)
-        unpaid_part = F.try_divide(F.ceil(count / 2), count)
-        loss = F.when(is_plan(count), self.default_probability(count) * unpaid_part).otherwise(0.0)
-        return self.gross_margin - loss
+        """Expected profit per unit of revenue."""
+        return self.gross_margin - default_loss(installments, F.lit(self.default_rate))
 
 
 STANDARD_TERMS = CreditTerms()

@@ -24,12 +24,12 @@ class Validation(NamedTuple):
     issue_counts: DataFrame
 
 
-def store_purchases_by_month(purchases: DataFrame, path: str) -> DataFrame:
+def store_purchases_by_month(purchases: DataFrame, output_dir: str) -> DataFrame:
     """Store all purchases with their parsed time and calendar columns, in one folder per month.
 
     Undated purchases get a folder of their own. Nothing is shuffled: each task writes its own files.
     """
-    return write_table(with_calendar(purchases), path, partition_by=("month_sort",))
+    return write_table(with_calendar(purchases), output_dir, "purchases_by_month", partition_by=("month_sort",))
 
 
 def describe_months(stored: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def load_merchant_export(lines: DataFrame, output_dir: str) -> MerchantLoad:
     )
 
     def store(name: str) -> DataFrame:
-        return write_table(getattr(load, name), f"{output_dir}/{name}")
+        return write_table(getattr(load, name), output_dir, name)
 
     return MerchantLoad(*run_together(lines.sparkSession, store, MerchantLoad._fields))
 
@@ -61,10 +61,10 @@ def validate_purchases(purchases: DataFrame, merchants: DataFrame, output_dir: s
     """
     status = F.when(F.col("issues") == "", "passed").otherwise("quarantined")
     checked = quality.with_issues(purchases, merchants).withColumn("status", status)
-    stored = write_table(checked, f"{output_dir}/purchases", partition_by=("status",))
+    stored = write_table(checked, output_dir, "purchases", partition_by=("status",))
     quarantined = stored.where(F.col("status") == "quarantined").drop("status")
     return Validation(
         passed=stored.where(F.col("status") == "passed").drop("status", "issues"),
         quarantined=quarantined,
-        issue_counts=write_table(quality.issue_counts(quarantined), f"{output_dir}/issue_counts"),
+        issue_counts=write_table(quality.issue_counts(quarantined), output_dir, "issue_counts"),
     )

@@ -23,7 +23,7 @@ def publish_profiles(purchases: DataFrame, merchants: DataFrame, output_dir: str
         profiles = _profiles(purchases, merchants, sales, sellers)
 
         def publish(name: str) -> tuple[str, DataFrame]:
-            return name, write_table(profiles[name](), f"{output_dir}/{name}")
+            return name, write_table(profiles[name](), output_dir, name)
 
         return dict(run_together(purchases.sparkSession, publish, list(profiles)))
 

@@ -29,7 +29,8 @@ def forecast_city_transactions(purchases: DataFrame, *, month: date) -> DataFram
 
     Only purchases from before the month go into the forecast.
     """
-    days = [month.replace(day=day + 1) for day in range(calendar.monthrange(month.year, month.month)[1])]
+    _, length = calendar.monthrange(month.year, month.month)
+    days = [month.replace(day=day) for day in range(1, length + 1)]
     counts = materialize(daily_city_counts(purchases), "daily-counts")
     past = counts.where(F.col("purchase_day") < days[0])
 
@@ -40,12 +41,13 @@ def forecast_city_transactions(purchases: DataFrame, *, month: date) -> DataFram
     weight = F.sum(F.col("transactions") * F.pow(0.5, half_lives))
     market_weight = past.agg(weight).first()[0] or 1.0
 
-    outlook = [
-        F.struct(F.lit(day).alias("purchase_day"), (F.col("share") * expected).alias("forecast"))
-        for day, expected in zip(days, forecast_market(market, days))
-    ]
-    shares = past.groupBy("city_id").agg((weight / market_weight).alias("share"))
-    forecasts = shares.select("city_id", F.inline(F.array(*outlook)))
+    outlook = F.posexplode(F.lit(forecast_market(market, days))).alias("offset", "market")
+    forecasts = (
+        past.groupBy("city_id")
+        .agg((weight / market_weight).alias("share"))
+        .select("city_id", "share", outlook)
+        .withColumns({"purchase_day": F.date_add(F.lit(days[0]), "offset"), "forecast": F.expr("share * market")})
+    )
     actuals = counts.where(F.col("purchase_day").between(days[0], days[-1]))
     return forecasts.join(actuals, ["city_id", "purchase_day"], "left").select(
         "city_id", "purchase_day", F.coalesce("transactions", F.lit(0)).alias("actual"), "forecast"

@@ -1,18 +1,19 @@
 """Merchants segmented by the hours of the day at which they sell."""
 
+import json
 from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.concurrency import run_together
 from tillsight.functions.columns import present
-from tillsight.operators.sales import tally
+from tillsight.operators.trends import counts_by_hour
 from tillsight.sources.scratch import materialize
 
-HOURS = range(24)
 MAX_ITERATIONS = 100
 
 # Profiles closer than this differ only by floating-point error.
@@ -30,11 +31,9 @@ class Segmentation(NamedTuple):
 
 def hour_profiles(purchases: DataFrame, *, min_transactions: int = 20) -> DataFrame:
     """The ``profile`` of each merchant with enough dated purchases: their 24 shares by hour."""
-    hours = tally(purchases.where(present("merchant_id")), "merchant_id", "hour").where(present("hour"))
-    total = F.sum("transactions")
-    shares = [F.sum(F.when(F.col("hour") == hour, F.col("transactions")).otherwise(0)) / total for hour in HOURS]
-    profiles = hours.groupBy("merchant_id").agg(total.alias("transactions"), F.array(*shares).alias("profile"))
-    return profiles.where(F.col("transactions") >= min_transactions)
+    counts = counts_by_hour(purchases.where(present("merchant_id")), "merchant_id")
+    profile = F.transform("by_hour", lambda count: count / F.col("transactions")).alias("profile")
+    return counts.where(F.col("transactions") >= min_transactions).select("merchant_id", "transactions", profile)
 
 
 def segment_by_hours(profiles: DataFrame, *, segments: int = 5, restarts: int = 3) -> Segmentation:
@@ -85,7 +84,7 @@ def _worst_fitting(profiles: DataFrame, centres: list[Centre]) -> list[Centre]:
 
 
 def _mean_profile() -> Column:
-    return F.array(*[F.avg(F.col("profile")[hour]) for hour in HOURS])
+    return vector_to_array(Summarizer.mean(array_to_vector("profile")))
 
 
 def _nearest(centres: list[Centre]) -> Column:
@@ -98,4 +97,4 @@ def _distances(centres: list[Centre]) -> Column:
         squares = F.zip_with("profile", centre, lambda share, mean: (share - mean) * (share - mean))
         return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
 
-    return F.transform(F.lit(centres).cast("array<array<double>>"), distance)
+    return F.transform(F.from_json(F.lit(json.dumps(centres)), "array<array<double>>"), distance)

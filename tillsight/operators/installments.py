@@ -5,12 +5,21 @@ tallies whose grain includes ``installments`` and apply the model once per tally
 """
 
 from collections.abc import Sequence
+from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.functions.credit import LONGEST_PLAN, STANDARD_TERMS, CreditTerms, has_usable_installments, is_plan
+from tillsight.functions.credit import (
+    LONGEST_PLAN,
+    STANDARD_TERMS,
+    CreditTerms,
+    default_loss,
+    has_usable_installments,
+    is_plan,
+)
 from tillsight.functions.money import from_cents, rounded_mean_amount
+from tillsight.operators.relational.combining import stack
 from tillsight.operators.reports import revenue_columns
 from tillsight.operators.sales import roll_up, summed_measures, tally
 
@@ -62,21 +71,24 @@ def installment_margin_detail(sales: DataFrame, terms: CreditTerms = STANDARD_TE
 
 def terms_sensitivity(sales: DataFrame, scenarios: Sequence[CreditTerms] = SENSITIVITY_SCENARIOS) -> DataFrame:
     """One row per scenario: the expected profit, and the plan length from which sales lose money."""
-
-    def outcome(terms: CreditTerms) -> Column:
-        margin = terms.expected_margin()
-        profit, losing = from_cents() * margin, margin < 0
-        return F.struct(
-            F.lit(terms.default_rate).cast("double").alias("default_rate"),
-            F.lit(terms.gross_margin).cast("double").alias("gross_margin"),
+    grid = [F.struct(*[F.lit(float(rate)).alias(name) for name, rate in asdict(terms).items()]) for terms in scenarios]
+    scenario = F.inline(F.array(*grid))
+    by_length = roll_up(_priced(sales), "installments").select("*", scenario)
+    # The bare scenarios add nothing to any total, but keep their rows when there are no sales.
+    bare = sales.sparkSession.range(1, numPartitions=1).select(scenario)
+
+    margin = F.col("gross_margin") - default_loss("installments", F.col("default_rate"))
+    profit, losing = from_cents() * margin, margin < 0
+    return (
+        stack([by_length, bare])
+        .groupBy("default_rate", "gross_margin")
+        .agg(
             _total(profit).alias("total_expected_profit"),
             _total(F.when(is_plan(), profit)).alias("plan_expected_profit"),
             _total(F.when(losing, F.col("priced"))).alias("losing_transactions"),
             F.min(F.when(losing, F.col("installments"))).alias("first_losing_plan"),
         )
-
-    outcomes = roll_up(_priced(sales), "installments").agg(F.array(*map(outcome, scenarios)).alias("outcomes"))
-    return outcomes.select(F.inline("outcomes"))
+    )
 
 
 def cap_comparison(sales: DataFrame, terms: CreditTerms = STANDARD_TERMS, *, longest: int = LONGEST_PLAN) -> DataFrame:

@@ -93,44 +93,43 @@ def daily_city_spikes(
     )
 
 
+def counts_by_hour(purchases: DataFrame, *group: str) -> DataFrame:
+    """Each group's dated ``transactions``, and the array ``by_hour`` of their 24 hourly counts."""
+    entries = F.collect_list(F.struct("hour", "transactions"))
+    every_hour = F.transform(_hours_from(0), lambda hour: F.coalesce(F.col("by_hour")[hour], F.lit(0)))
+    return (
+        tally(purchases, *group, "hour")
+        .where(present("hour"))
+        .groupBy(*group)
+        .agg(F.sum("transactions").alias("transactions"), F.map_from_entries(entries).alias("by_hour"))
+        .withColumn("by_hour", every_hour)
+    )
+
+
 def opening_hours(purchases: DataFrame, *, coverage_pct: int = 80) -> DataFrame:
     """For each city and category, the shortest daily opening that catches ``coverage_pct`` of purchases.
 
     An opening may run past midnight. Among equally short ones the fullest wins, then the earliest.
     """
-    hours = tally(purchases.where(present("city_id")), "city_id", "category", "hour").where(present("hour"))
-    # The purchases before each full hour of two days in a row. An opening is the difference of two.
-    before_hour = [
-        F.sum(F.when(F.col("hour") < hour, F.col("transactions")).otherwise(0)) for hour in range(HOURS_PER_DAY)
-    ]
-    days = hours.groupBy("city_id", "category").agg(
-        F.array(*before_hour).alias("before"), F.sum("transactions").alias("transactions")
-    )
-    two_days = F.concat("before", F.transform("before", lambda count: count + F.col("transactions")))
+    transactions, best = F.col("transactions"), F.col("best")
 
-    def openings_at(start: Column) -> Column:
-        def opening(length: Column) -> Column:
-            covered = F.col("before")[start + length] - F.col("before")[start]
-            missed = F.col("transactions") - covered
-            return F.struct(length.alias("length"), missed.alias("missed"), start.alias("start"))
+    def opening(start: Column, length: Column) -> Column:
+        missed = F.aggregate(F.slice("two_days", start + 1, length), transactions, lambda left, count: left - count)
+        return F.struct(length.alias("length"), missed.alias("missed"), start.alias("start"))
 
-        return F.transform(F.sequence(F.lit(1), F.lit(HOURS_PER_DAY)), opening)
-
-    def is_enough(opening: Column) -> Column:
-        return opening["missed"] * 100 <= F.col("transactions") * (100 - coverage_pct)
-
-    openings = F.flatten(F.transform(F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1)), openings_at))
-    best = F.col("best")
+    openings = F.transform(_hours_from(0), lambda start: F.transform(_hours_from(1), lambda n: opening(start, n)))
+    sufficient = F.filter(F.flatten(openings), lambda it: it["missed"] * 100 <= transactions * (100 - coverage_pct))
     return (
-        days.withColumn("before", two_days)
-        .withColumn("best", F.array_min(F.filter(openings, is_enough)))
+        counts_by_hour(purchases.where(present("city_id")), "city_id", "category")
+        .withColumn("two_days", F.concat("by_hour", "by_hour"))
+        .withColumn("best", F.array_min(sufficient))
         .select(
             "city_id",
             "category",
             best["start"].alias("open_hour"),
             ((best["start"] + best["length"]) % HOURS_PER_DAY).alias("close_hour"),
             best["length"].alias("hours_open"),
-            (F.col("transactions") - best["missed"]).alias("covered"),
+            (transactions - best["missed"]).alias("covered"),
             "transactions",
         )
     )
@@ -158,3 +157,7 @@ def revenue_subtotals(purchases: DataFrame) -> DataFrame:
             from_cents(F.sum("cents")).alias("revenue"),
         )
     )
+
+
+def _hours_from(first: int) -> Column:
+    return F.sequence(F.lit(first), F.lit(first + HOURS_PER_DAY - 1))

@@ -32,7 +32,7 @@ def upsert_merchant_updates(spark: SparkSession, data_dir: str, output_dir: str
 def merchant_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the periods in which each merchant kept one name, city and sales grade."""
     periods = history.merchant_history(merchants(spark, data_dir), table(spark, data_dir, "merchant_updates"))
-    return write_table(periods, output_or_scratch(spark, output_dir, "merchant_history"))
+    return write_table(periods, output_or_scratch(spark, output_dir), "merchant_history")
 
 
 def enrich_as_of_purchase_time(spark: SparkSession, data_dir: str) -> DataFrame:

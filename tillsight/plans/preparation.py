@@ -50,8 +50,8 @@ def enriched_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_purchases_by_month(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the purchases month by month and describe each stored month."""
-    path = output_or_scratch(spark, output_dir, "purchases_by_month")
-    return loading.describe_months(loading.store_purchases_by_month(purchases(spark, data_dir), path))
+    stored = loading.store_purchases_by_month(purchases(spark, data_dir), output_or_scratch(spark, output_dir))
+    return loading.describe_months(stored)
 
 
 def load_merchant_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

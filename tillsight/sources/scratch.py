@@ -29,8 +29,9 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_application_folder(spark, shared_folder(spark))}/{purpose}-{uuid4().hex}"
 
 
-def write_table(rows: DataFrame, path: str, *, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Replace the Parquet table at ``path`` and return its rows as stored."""
+def write_table(rows: DataFrame, folder: str, name: str, *, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Store the rows as the Parquet table ``name`` in the folder, in place of an earlier one, and return them."""
+    path = f"{folder}/{name}"
     writer = rows.write.option("partitionOverwriteMode", "static")
     writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
@@ -41,7 +42,8 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
     Unlike a checkpoint, the written table keeps column pruning and gives the planner its true size.
     """
-    return write_table(rows, scratch_path(rows.sparkSession, purpose))
+    folder, _, name = scratch_path(rows.sparkSession, purpose).rpartition("/")
+    return write_table(rows, folder, name)
 
 
 @contextmanager
@@ -53,7 +55,7 @@ def working_table(rows: DataFrame, purpose: str, *, partition_by: tuple[str, ...
     spark = rows.sparkSession
     folder = TemporaryFolder(spark, shared_folder(spark), f"tillsight-{purpose}")
     try:
-        yield write_table(rows, f"{folder.path}/rows", partition_by=partition_by)
+        yield write_table(rows, folder.path, purpose, partition_by=partition_by)
     finally:
         folder.remove()
 

@@ -103,7 +103,7 @@ class Transaction(Snapshot):
         stored = self.read(table, replaced)
         affected, unaffected = stored, stored.limit(0)
         keys = rows.select(F.struct(*key).alias("_key")).distinct()
-        if fits_broadcast(keys):
+        if _affects_few(keys, stored):
             # The stored rows that a small batch does not affect are copied without a shuffle.
             affected, unaffected = (stored.join(keys, F.struct(*key) == F.col("_key"), how) for how in ("semi", "anti"))
         combined = combine(affected.unionByName(rows, allowMissingColumns=True))
@@ -178,6 +178,10 @@ class Store:
         return self.root / f"manifests/{version:010}.json"
 
 
+def _affects_few(keys: DataFrame, stored: DataFrame) -> bool:
+    return not fits_broadcast(stored) and fits_broadcast(keys)
+
+
 def _grouped_for_writing(rows: DataFrame, partition: Column) -> DataFrame:
     placed = rows.withColumns({_PART: partition, "_writer": F.spark_partition_id() % _WRITERS})
     return placed.hint("rebalance", _PART, "_writer").drop(_PART, "_writer")
