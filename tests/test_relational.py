@@ -125,6 +125,10 @@ def test_one_edit_pairs_equal_a_comparison_of_all_pairs(spark):
             head, tail = text[:at], text[at:]
             texts |= {text, head + "x" + tail, head + "y" + tail[1:], head + tail[1:], head + "xy" + tail}
 
+    for length in range(4, 14):
+        text = "".join(dice.choices(alphabet, k=length))
+        texts |= {text[:at] + new + text[at + cut :] for at in range(length + 1) for new in ("", "z") for cut in (0, 1)}
+
     def one_edit_apart(one: str, other: str) -> bool:
         common = next((at for at, pair in enumerate(zip(one, other)) if pair[0] != pair[1]), min(len(one), len(other)))
         one, other = one[common:], other[common:]

@@ -26,7 +26,6 @@ from tillsight.streaming.sessions import TradingSessions
 LAYOUT = LedgerLayout(ids_per_run=50, buckets=4)
 
 STREAMED = {
-    "stream_enrich_feed": lambda spark, path, merchants: EnrichedFeed(spark, path, merchants),
     "stream_latest_purchases": lambda spark, path, merchants: LatestPurchases(spark, path, LAYOUT),
     "stream_hourly_revenue": lambda spark, path, merchants: HourlyRevenue(spark, path, LAYOUT),
     "stream_top_merchants": lambda spark, path, merchants: TopMerchants(spark, path, merchants, LAYOUT),
@@ -50,6 +49,15 @@ def stop_at_commit(monkeypatch, version: int, *, after: bool) -> None:
     monkeypatch.setattr(Location, "create_text", create_or_stop)
 
 
+def in_three_batches(spark, data_dir: str, name: str, inbox: Path):
+    """An input table as a stream of three files."""
+    rows = pq.read_table(folders.table_path(data_dir, name))
+    inbox.mkdir()
+    for number in range(3):
+        pq.write_table(rows.take(list(range(number, len(rows), 3))), inbox / f"{number}.parquet")
+    return read_parquet_stream(spark, str(inbox), folders.INPUT_SCHEMAS[name], files_per_batch=1)
+
+
 def deliveries(spark, day: int, *purchases: tuple):
     rows = rows_of("record_id purchase_date purchase_amount", *purchases)
     arrival = {"received_at": datetime(2024, 4, 1) + timedelta(day), "merchant_id": "m1", "city_id": 1}
@@ -59,15 +67,10 @@ def deliveries(spark, day: int, *purchases: tuple):
 @pytest.mark.parametrize("name", STREAMED)
 def test_a_stream_that_stops_twice_still_matches_its_sql(spark, odd_data, tmp_path, monkeypatch, name):
     source = "merchants" if name == "stream_best_merchant_record" else "purchase_feed"
-    rows = pq.read_table(folders.table_path(odd_data, source))
-    (tmp_path / "inbox").mkdir()
-    for number in range(3):
-        pq.write_table(rows.take(list(range(number, len(rows), 3))), tmp_path / "inbox" / f"{number}.parquet")
+    inbox = in_three_batches(spark, odd_data, source, tmp_path / "inbox")
 
     def run():
-        table = STREAMED[name](spark, str(tmp_path / "table"), folders.merchants(spark, odd_data))
-        inbox = read_parquet_stream(spark, str(tmp_path / "inbox"), folders.INPUT_SCHEMAS[source], files_per_batch=1)
-        return table.catch_up(inbox)
+        return STREAMED[name](spark, str(tmp_path / "table"), folders.merchants(spark, odd_data)).catch_up(inbox)
 
     for after in (False, True):
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped on purpose"):
@@ -80,6 +83,21 @@ def test_a_stream_that_stops_twice_still_matches_its_sql(spark, odd_data, tmp_pa
     assert_matches_sql(result, duckdb_sql(name), odd_data)
 
 
+def test_the_enriched_feed_survives_a_failed_and_a_repeated_batch(spark, odd_data, tmp_path, without_broadcasts):
+    inbox = in_three_batches(spark, odd_data, "purchase_feed", tmp_path / "inbox")
+    typical = folders.purchases(spark, odd_data)
+    enriched = EnrichedFeed(str(tmp_path / "table"), folders.merchants(spark, odd_data), typical)
+
+    failure = F.assert_true(F.col("_metadata.file_name") != "1.parquet", "stopped on purpose")
+    with pytest.raises(StreamingQueryException, match="stopped on purpose"):
+        enriched.follow(inbox.where(failure.isNull()), availableNow=True).awaitTermination()
+    enriched.catch_up(inbox)
+    # As if the run had stopped after writing its last batch, but before noting that it had.
+    for note in (tmp_path / "table" / "stream" / "commits").glob("*2*"):
+        note.unlink()
+    assert_matches_sql(enriched.catch_up(inbox), duckdb_sql("stream_enrich_feed"), odd_data)
+
+
 def test_a_stream_checks_the_files_that_are_there_and_may_start_on_an_empty_folder(spark, odd_data, tmp_path):
     with pytest.raises(MissingColumnsError, match="record_id"):
         read_parquet_stream(spark, folders.table_path(odd_data, "purchases"), PURCHASE_FEED)

@@ -1,4 +1,4 @@
-"""Jobs that turn raw deliveries into stored tables. A rerun replaces what the last run stored."""
+"""Jobs that turn raw deliveries into stored tables. Each can be run again without counting anything twice."""
 
 from typing import NamedTuple
 
@@ -9,6 +9,7 @@ from tillsight.concurrency import run_together
 from tillsight.functions.money import from_cents, to_cents
 from tillsight.operators import csv_export, quality
 from tillsight.operators.enrichment import with_calendar
+from tillsight.operators.sketches import daily_merchant_sketches
 from tillsight.sources.scratch import write_table
 
 
@@ -42,6 +43,17 @@ def describe_months(stored: DataFrame) -> DataFrame:
     )
 
 
+def extend_daily_sketches(purchases: DataFrame, output_dir: str) -> DataFrame:
+    """Add the purchases to the stored daily merchant sketches, and return all that are stored.
+
+    Adding purchases that are already covered changes no estimate, so a stopped run is simply repeated.
+    """
+    path = f"{output_dir}/daily_merchant_sketches"
+    daily = daily_merchant_sketches(purchases)
+    daily.write.parquet(path, mode="append")
+    return purchases.sparkSession.read.schema(daily.schema).parquet(path)
+
+
 def load_merchant_export(lines: DataFrame, output_dir: str) -> MerchantLoad:
     """Store the typed records of a CSV export, its broken lines, and the files with a wrong header."""
     load = MerchantLoad(

@@ -1,17 +1,39 @@
-"""How sound and how timely the purchase feed is."""
+"""Cleaning the purchase feed, and measuring how sound and how timely it is."""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillsight.functions.codes import category_or_unknown, name_or_id
 from tillsight.functions.columns import present
 from tillsight.functions.credit import INSTALLMENT_ERROR_CODE
-from tillsight.functions.dates import day_of, hour_start, purchase_time
+from tillsight.functions.dates import day_of, hour_start, month_start, purchase_time, year_month
+from tillsight.operators.relational.lookup import lookup
 
 LATE_AFTER = timedelta(hours=24)
 
 
+def enrich_deliveries(deliveries: DataFrame, directory: DataFrame, typical: DataFrame | None = None) -> DataFrame:
+    """Clean every delivery and attach its merchant from a ``merchant_directory``.
+
+    A stream cannot be sampled for hot merchants, so it needs a ``typical`` batch to stand in for it.
+    """
+    timed = deliveries.withColumn("purchase_time", purchase_time())
+    return lookup(timed, directory, ["merchant_id"], keyed_like=typical).select(
+        "record_id",
+        "received_at",
+        "merchant_id",
+        "purchase_time",
+        year_month(month_start("purchase_time")).alias("month_sort"),
+        F.hour("purchase_time").alias("hour"),
+        "purchase_amount",
+        category_or_unknown().alias("category"),
+        name_or_id().alias("merchant"),
+        "merchant_city",
+    )
+
+
 def hourly_feed_quality(deliveries: DataFrame, *, late_after: timedelta = LATE_AFTER) -> DataFrame:
     """Count all, faulty and late deliveries by clock hour of arrival. Takes a batch or a stream."""
     faults = {

@@ -3,14 +3,20 @@
 Each text yields the patterns that result from replacing one character by a wildcard or inserting a
 wildcard. Two texts share a pattern exactly when they are one edit apart, so every pair that the
 join forms is a result, and no pattern has more texts than the alphabet has characters.
+
+A text has two patterns per character, and nearly all of them match nothing. Texts are therefore
+first cut into a few chunks, and a chunk yields its patterns only if another text agrees in
+everything around it.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.sizing import shuffle_tasks
+from tillsight.operators.relational.lookup import lookup
+from tillsight.sources.scratch import materialize
 
-# Patterns are hashed chunk by chunk, so that a long text is not read in full for each character.
+# A text is cut into this many chunks, or into more if they would exceed the longest ``CHUNK``.
+CHUNKS_PER_TEXT = 3
 CHUNK = 64
 
 
@@ -21,9 +27,10 @@ def one_edit_pairs(texts: DataFrame) -> DataFrame:
     """
     # Texts travel as fingerprints while they are multiplied, and are compared in full at the end.
     fingerprinted = texts.select(F.xxhash64("text").alias("id"), "text")
-    patterns = _patterns(fingerprinted.repartition(shuffle_tasks(texts.sparkSession), "text"))
+    patterns = _patterns(_promising(_chunks(fingerprinted)))
     candidates = (
         patterns.toDF("pattern", "id_a")
+        # Spark does not see how much the patterns outgrow the texts, and might broadcast them.
         .join(patterns.toDF("pattern", "id_b").hint("merge"), "pattern")
         .where(F.col("id_a") < F.col("id_b"))
         .select("id_a", "id_b")
@@ -37,21 +44,37 @@ def one_edit_pairs(texts: DataFrame) -> DataFrame:
     )
 
 
-def _patterns(texts: DataFrame) -> DataFrame:
-    """The hash of every ``pattern`` of each text ``id``."""
-    text, chunk, start, inserted, at = map(F.col, ("text", "chunk", "start", "inserted", "at"))
-    after_chunk = F.substr(text, start + CHUNK - inserted + 1)
-    after_wildcard = F.substr(chunk, at - inserted + 2)
+def _chunks(texts: DataFrame) -> DataFrame:
+    """Each ``chunk`` in which a wildcard may stand, with a hash of its ``surroundings``.
+
+    Chunks are laid out over the pattern. One that is to get an ``inserted`` wildcard therefore holds
+    one character fewer of the text, and lines up with the chunk of a text that is one longer.
+    """
+    text, inserted, start, width = map(F.col, ("text", "inserted", "start", "width"))
+    pattern_length = F.length(text) + inserted
+    before, after = F.left(text, start), F.substr(text, start + width - inserted + 1)
     return (
         texts.withColumn("inserted", F.explode(F.lit([0, 1])))
-        .where(F.length(text) + inserted > 0)
-        .withColumn("start", F.explode(F.sequence(F.lit(0), F.length(text) + inserted - 1, F.lit(CHUNK))))
+        .where(pattern_length > 0)
+        .withColumn("width", F.least(F.ceil(pattern_length / CHUNKS_PER_TEXT).cast("int"), F.lit(CHUNK)))
+        .withColumn("start", F.explode(F.sequence(F.lit(0), pattern_length - 1, width)))
         .select(
             "id",
             "inserted",
-            F.substr(text, start + 1, CHUNK - inserted).alias("chunk"),
-            F.xxhash64(start, F.left(text, start), after_chunk).alias("surroundings"),
+            F.substr(text, start + 1, width - inserted).alias("chunk"),
+            F.xxhash64(pattern_length, start, before, after).alias("surroundings"),
         )
-        .withColumn("at", F.explode(F.sequence(F.lit(0), F.length(chunk) + inserted - 1)))
-        .select(F.xxhash64("surroundings", at, F.left(chunk, at), after_wildcard).alias("pattern"), "id")
     )
+
+
+def _promising(chunks: DataFrame) -> DataFrame:
+    shared = materialize(chunks.groupBy("surroundings").count().where(F.col("count") > 1), "surroundings")
+    return lookup(chunks, shared, ["surroundings"]).where(F.isnotnull("count"))
+
+
+def _patterns(chunks: DataFrame) -> DataFrame:
+    """The hash of the ``pattern`` for every place of the wildcard, with the ``id`` of its text."""
+    chunk, inserted, at = map(F.col, ("chunk", "inserted", "at"))
+    before, after = F.left(chunk, at), F.substr(chunk, at - inserted + 2)
+    placed = chunks.withColumn("at", F.explode(F.sequence(F.lit(0), F.length(chunk) + inserted - 1)))
+    return placed.select(F.xxhash64("surroundings", at, before, after).alias("pattern"), "id")

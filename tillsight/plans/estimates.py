@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillsight.jobs.loading import extend_daily_sketches
 from tillsight.operators import sketches
 from tillsight.operators.sampling import stratified_sample
 from tillsight.plans.folders import output_or_scratch, purchases
@@ -14,10 +15,8 @@ def approx_state_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_rolling_active_merchants(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add daily merchant sketches to a stored table, and estimate 30-day active merchants from it."""
-    path = output_or_scratch(spark, output_dir, "daily_merchant_sketches")
-    daily = sketches.daily_merchant_sketches(purchases(spark, data_dir))
-    daily.write.parquet(path, mode="append")
-    return sketches.rolling_active_merchants(spark.read.schema(daily.schema).parquet(path))
+    stored = extend_daily_sketches(purchases(spark, data_dir), output_or_scratch(spark, output_dir))
+    return sketches.rolling_active_merchants(stored)
 
 
 def approx_ticket_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,41 +1,43 @@
 """Results over every delivery of the purchase feed, resends and corrections included."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tillsight.functions import dates
-from tillsight.functions.codes import category_or_unknown, name_or_id
-from tillsight.operators.feed import hourly_feed_quality
-from tillsight.operators.relational.lookup import lookup
+from tillsight.operators.feed import enrich_deliveries, hourly_feed_quality
 from tillsight.operators.relational.ranking import first_rows
 from tillsight.operators.sales import merchant_directory
 from tillsight.sources.scratch import materialize
 from tillsight.sources.store import Transaction
-from tillsight.streaming.maintained import RESULT, MaintainedTable
+from tillsight.streaming.maintained import RESULT, MaintainedTable, start
 
 
-class EnrichedFeed(MaintainedTable):
-    """Every delivery, cleaned and with its merchant, appended to a table partitioned by month of arrival."""
+class EnrichedFeed:
+    """Every delivery, cleaned and with its merchant, appended to a Parquet table by month of purchase.
 
-    def __init__(self, spark: SparkSession, path: str, merchants: DataFrame) -> None:
-        super().__init__(spark, path)
+    Nothing stored ever changes, so Spark's own file sink is enough to write each row exactly once.
+    ``typical`` is a batch of purchases that shows which merchants are hot in the stream.
+    """
+
+    def __init__(self, path: str, merchants: DataFrame, typical: DataFrame) -> None:
+        self._path = path
         self._directory = materialize(merchant_directory(merchants), "merchant-directory")
+        self._typical = typical
 
-    def _apply(self, tables: Transaction, batch: DataFrame) -> None:
-        timed = batch.withColumn("purchase_time", dates.purchase_time())
-        enriched = lookup(timed, self._directory, ["merchant_id"]).select(
-            "record_id",
-            "received_at",
-            "merchant_id",
-            "purchase_time",
-            dates.year_month(dates.month_start("purchase_time")).alias("month_sort"),
-            F.hour("purchase_time").alias("hour"),
-            "purchase_amount",
-            category_or_unknown().alias("category"),
-            name_or_id().alias("merchant"),
-            "merchant_city",
-        )
-        tables.append(RESULT, enriched, dates.month_key("received_at"))
+    def follow(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
+        """Start appending a stream from where the last run stopped."""
+        return self._append(enrich_deliveries(stream, self._directory, self._typical), **trigger)
+
+    def catch_up(self, stream: DataFrame) -> DataFrame:
+        """Append all that the stream holds now, stop, and return the table."""
+        enriched = enrich_deliveries(stream, self._directory, self._typical)
+        self._append(enriched, availableNow=True).awaitTermination()
+        return stream.sparkSession.read.schema(enriched.schema).parquet(f"{self._path}/rows").select(*enriched.columns)
+
+    def _append(self, enriched: DataFrame, **trigger: str | bool) -> StreamingQuery:
+        writer = enriched.writeStream.format("parquet").option("path", f"{self._path}/rows").partitionBy("month_sort")
+        return start(writer, self._path, **trigger)
 
 
 class FeedQuality(MaintainedTable):

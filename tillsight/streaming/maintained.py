@@ -5,7 +5,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillsight.sources.store import BatchId, Store, Transaction
 
@@ -40,15 +40,9 @@ class MaintainedTable(ABC):
             self._apply(tables, batch)
 
     def follow(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
-        """Start applying a stream from where the last run stopped.
-
-        ``trigger`` goes to ``DataStreamWriter.trigger``; without one, batches follow back to back.
-        """
-        # The stream's checkpoint lives inside the store, because its batch numbers mean nothing elsewhere.
-        checkpoint = self.store.root / "stream"
-        output = self.prepare(stream).writeStream.outputMode("update")
-        writer = output.foreachBatch(self._on_batch).option("checkpointLocation", checkpoint.path)
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        """Start applying a stream from where the last run stopped."""
+        writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self._on_batch)
+        return start(writer, self.store.root.path, **trigger)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Apply all that the stream holds now, stop, and return the result."""
@@ -67,6 +61,15 @@ class MaintainedTable(ABC):
             self.merge(batch, batch_id)
 
 
+def start(writer: DataStreamWriter, path: str, **trigger: str | bool) -> StreamingQuery:
+    """Start a query whose results are kept at ``path``. So is its checkpoint, which means nothing without them.
+
+    ``trigger`` goes to ``DataStreamWriter.trigger``; without one, batches follow back to back.
+    """
+    writer = writer.option("checkpointLocation", f"{path}/stream")
+    return (writer.trigger(**trigger) if trigger else writer).start()
+
+
 def backlog_batches(rows: DataFrame, arrival: Column, count: int) -> list[DataFrame]:
     """Cut a backlog into at most ``count`` batches of similar size, in order of the non-null ``arrival``."""
     shares = [number / count for number in range(1, count)]
