@@ -8,6 +8,8 @@ from tests.made_up import HEADER, frame, rows_of
 from tests.settings import settings
 from tillsight.jobs import loading
 from tillsight.jobs.profiling import publish_profiles
+from tillsight.jobs.report_catalog import TOP_MERCHANTS
+from tillsight.jobs.reporting import compute_report
 from tillsight.operators.csv_export import unexpected_headers
 from tillsight.plans import folders
 from tillsight.plans.sql import duckdb_sql
@@ -24,6 +26,13 @@ def test_purchases_are_stored_in_one_folder_per_month_with_their_extra_columns(s
     )
 
 
+def test_reports_can_be_computed_from_single_stored_months(spark, odd_data, tmp_path):
+    stored = loading.store_purchases_by_month(folders.purchases(spark, odd_data), str(tmp_path))
+    march = compute_report(TOP_MERCHANTS, stored.where("month_sort = '2023-03'"), folders.merchants(spark, odd_data))
+    sql = f"{duckdb_sql('top_merchants_by_month_city')} WHERE month = 'Mar 2023'"
+    assert_matches_sql(march.drop("month_start"), sql, odd_data)
+
+
 def test_a_rerun_replaces_all_months_even_where_the_session_would_keep_some(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("not ours")
     with settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):

@@ -150,6 +150,12 @@ def test_market_forecast_continues_a_steady_weekly_rhythm():
     assert expected == pytest.approx([rhythm[day] for day in days[402:]], rel=0.01)
 
 
+def test_market_forecast_is_not_carried_away_by_a_bulk_load_or_a_stray_old_date():
+    days = [date(2023, 1, 1) + timedelta(offset) for offset in range(420)]
+    history = {days[0]: 1, **dict.fromkeys(days[28:392], 10_000), days[40]: 2_000_000}
+    assert all(9_000 < expected < 14_000 for expected in forecast.forecast_market(history, days[392:]))
+
+
 def test_seasonal_indexes_are_recovered_despite_openings_and_closings(spark):
     pattern = {"2023-01": 1, "2023-02": 2, "2023-04": 4, "2023-05": 1}
     lifetimes = {"steady": (1, 0, 4), "closes": (5, 0, 2), "opens": (30, 2, 4), "pop-up": (9, 1, 2)}
@@ -218,6 +224,12 @@ def test_segments_are_tight_and_every_merchant_is_nearest_to_its_own(spark, requ
     assert stored.to_numpy() == pytest.approx(means)
 
 
+def test_segments_do_not_depend_on_the_order_of_the_profiles(spark, odd_data):
+    profiles = segments.hour_profiles(folders.purchases(spark, odd_data))
+    one, other = (segments.segment_by_hours(profiles.orderBy(key)).merchants for key in ("profile", "transactions"))
+    assert_same_rows(one, other)
+
+
 @pytest.mark.parametrize("poor_start", [False, True])
 @pytest.mark.parametrize("different", [1, 3, 5, 6])
 def test_there_are_as_many_segments_as_different_profiles_allow(spark, monkeypatch, different, poor_start):

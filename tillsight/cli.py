@@ -9,12 +9,17 @@ from pyspark.sql import SparkSession
 from tillsight.functions.credit import STANDARD_TERMS, CreditTerms
 from tillsight.jobs.reporting import run_report_suite
 from tillsight.plans.catalog import QUERIES
+from tillsight.sources.schemas import MissingColumnsError
 from tillsight.sources.scratch import write_table
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = _parser().parse_args(arguments)
-    options.command(options)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    try:
+        options.command(options)
+    except MissingColumnsError as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -26,6 +26,7 @@ def name_or_id(name: ColumnOrName = "merchant_name", merchant_id: ColumnOrName =
 
 
 def is_known_place(place: ColumnOrName) -> Column:
+    """Whether a city or state id names a real place. Never null."""
     return as_column(place).isNotNull() & (as_column(place) != UNKNOWN_PLACE)
 
 

@@ -18,6 +18,7 @@ def is_plan(installments: ColumnOrName = "installments") -> Column:
 
 
 def has_usable_installments(installments: ColumnOrName = "installments") -> Column:
+    """Whether the profit model can be applied. A negative count passes, as a single payment."""
     return as_column(installments).isNotNull() & (as_column(installments) != INSTALLMENT_ERROR_CODE)
 
 

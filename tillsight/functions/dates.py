@@ -24,6 +24,7 @@ def day_of(time: ColumnOrName) -> Column:
 
 
 def month_start(time: ColumnOrName) -> Column:
+    """The first day of the month, which is how tallies identify a month."""
     return F.trunc(day_of(time), "month")
 
 

@@ -14,12 +14,16 @@ from tillsight.sources.scratch import write_table
 
 
 class MerchantLoad(NamedTuple):
+    """The tables stored by loading a CSV export, named like their folders."""
+
     records: DataFrame
     quarantine: DataFrame
     unexpected_headers: DataFrame
 
 
 class Validation(NamedTuple):
+    """The tables stored by validating purchases."""
+
     passed: DataFrame
     quarantined: DataFrame
     issue_counts: DataFrame

@@ -6,7 +6,8 @@ weight, and the weights must reach a threshold.
 
 No pairs are scored. Every smallest combination of evidence that reaches the threshold is a *rule*,
 ids that agree in all of a rule's evidence share a key, and each is linked to the smallest id with
-that key. This finds the same businesses as scoring all pairs would, in linear work.
+that key. A chain with a million outlets thus costs a million links. The businesses are the connected
+components of all links.
 """
 
 from collections.abc import Mapping
@@ -133,7 +134,11 @@ def _profiles(purchases: DataFrame, merchants: DataFrame) -> DataFrame:
 
 
 def _name_keys(merchants: DataFrame, profiles: DataFrame, rules: list[tuple[str, ...]]) -> DataFrame:
-    """Each id's key under every rule, for every name it has in the master and every ``anchor`` of that."""
+    """Each id's key under every rule, for every name that it has in the master.
+
+    A key holds an ``anchor``: the name itself or one of its smaller variants, so that two nearly
+    equal names meet under the smaller one.
+    """
     named = merchants.select("merchant_id", business_name().alias("text")).distinct()
     aliases = materialize(named, "aliases").where(present("merchant_id", "text"))
     names = aliases.groupBy("text").agg((F.count("*") <= RARE_NAME_IDS).alias("is_rare"))

@@ -7,6 +7,7 @@ does, so it is forecast first, and each city gets its recent share of it.
 import calendar
 from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
+from statistics import median
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +15,13 @@ from pyspark.sql import functions as F
 from tillsight.operators.trends import daily_city_counts
 from tillsight.sources.scratch import materialize
 
+# The days that set the market's level, and how fast a city's past fades from its share.
 LEVEL_DAYS = 28
 SHARE_HALF_LIFE_DAYS = 90
 
+# No day counts for more than this many typical days: a bulk load says nothing about next month.
+SPIKE_FACTOR = 4
+
 # A year in whole weeks, so that a day and its counterpart fall on the same weekday.
 YEAR = timedelta(weeks=52)
 
@@ -61,17 +66,17 @@ def forecast_market(history: Mapping[date, int], days: Sequence[date]) -> list[f
     first_day = min(history)
     known_days = [first_day + timedelta(offset) for offset in range((days[0] - first_day).days)]
     level_days = known_days[-LEVEL_DAYS:]
+    busiest_normal_day = SPIKE_FACTOR * median(history.values())
 
     def daily_mean(period: Sequence[date]) -> float:
-        return sum(history.get(day, 0) for day in period) / len(period) if period else 0.0
+        return sum(min(history.get(day, 0), busiest_normal_day) for day in period) / max(len(period), 1)
 
     def factor(period: Sequence[date], base: Sequence[date]) -> float:
-        observed, expected = (daily_mean(days_of) * len(period) + DAMPING_PURCHASES for days_of in (period, base))
-        return observed / expected
+        observed, expected = daily_mean(period) * len(period), daily_mean(base) * len(period)
+        return (observed + DAMPING_PURCHASES) / (expected + DAMPING_PURCHASES)
 
     weekdays = [factor([day for day in known_days if day.weekday() == weekday], known_days) for weekday in range(7)]
-    season = 1.0
-    if level_days[-1] - YEAR >= first_day:
-        base = [day - YEAR for day in level_days if day - YEAR >= first_day]
-        season = factor([day - YEAR for day in days], base) ** (len(base) / LEVEL_DAYS)
+    # Last year counts only as far as the market was already trading then.
+    traded_last_year = [day - YEAR for day in level_days if day - YEAR in history]
+    season = factor([day - YEAR for day in days], traded_last_year) ** (len(traded_last_year) / LEVEL_DAYS)
     return [daily_mean(level_days) * season * weekdays[day.weekday()] for day in days]

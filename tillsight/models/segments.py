@@ -36,7 +36,7 @@ def hour_profiles(purchases: DataFrame, *, min_transactions: int = 20) -> DataFr
     return counts.where(F.col("transactions") >= min_transactions).select("merchant_id", "transactions", profile)
 
 
-def segment_by_hours(profiles: DataFrame, *, segments: int = 5, restarts: int = 3) -> Segmentation:
+def segment_by_hours(profiles: DataFrame, *, segments: int = 5, restarts: int = 4) -> Segmentation:
     """Cluster hour profiles by k-means, keeping the best of several starts.
 
     No segment is empty, so there are fewer than asked for only if there are fewer different profiles.
@@ -61,7 +61,9 @@ def segment_by_hours(profiles: DataFrame, *, segments: int = 5, restarts: int =
 
 
 def _best_centres(profiles: DataFrame, segments: int, restarts: int) -> list[Centre]:
-    points = profiles.select(array_to_vector("profile").alias("features"))
+    # The random starts pick rows by position, so a fixed order makes them repeatable.
+    in_order = profiles.repartition("merchant_id").sortWithinPartitions("merchant_id")
+    points = in_order.select(array_to_vector("profile").alias("features"))
 
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS).fit(points)

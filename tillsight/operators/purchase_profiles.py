@@ -19,12 +19,14 @@ SELLERS_GRAIN = ("merchant_id", "state_id")
 
 
 def row_counts(purchases: DataFrame, merchants: DataFrame) -> DataFrame:
+    """The size of both inputs."""
     return profiling.per_table(
         {"purchases": profiling.row_count(purchases), "merchants": profiling.row_count(merchants)}
     )
 
 
 def column_profiles(purchases: DataFrame, merchants: DataFrame) -> DataFrame:
+    """The type and number of nulls of every column of both inputs."""
     return profiling.per_table(
         {"purchases": profiling.column_profile(purchases), "merchants": profiling.column_profile(merchants)}
     )
@@ -44,6 +46,7 @@ def purchase_date_range(purchases: DataFrame) -> DataFrame:
 
 
 def amount_sign_audit(purchases: DataFrame) -> DataFrame:
+    """How many amounts are refunds, and how many are zero."""
     amount = F.col("purchase_amount")
     return purchases.agg(
         F.count_if(amount < 0).alias("negative_amounts"), F.count_if(amount == 0).alias("zero_amounts")
@@ -51,6 +54,7 @@ def amount_sign_audit(purchases: DataFrame) -> DataFrame:
 
 
 def missing_merchant_names(merchants: DataFrame) -> DataFrame:
+    """How many records have no name, so that reports would show their id."""
     return merchants.agg(F.count_if(F.isnull("merchant_name")).alias("null_names"))
 
 
@@ -66,15 +70,18 @@ def distinct_months(sales: DataFrame) -> DataFrame:
 
 
 def hour_histogram(sales: DataFrame) -> DataFrame:
+    """Rows per hour of the day. Undated rows form a null hour."""
     return sales.groupBy("hour").agg(F.sum("transactions").alias("count")).orderBy("hour")
 
 
 def monthly_trend(sales: DataFrame) -> DataFrame:
+    """Rows and total amount per month. Undated rows form a null month."""
     months = roll_up(sales, "month_start").orderBy("month_start")
     return months.select(year_month().alias("year_month"), *_count_and_total())
 
 
 def installment_distribution(sales: DataFrame) -> DataFrame:
+    """Rows, total and unrounded mean amount of every installments value, valid or not."""
     lengths = roll_up(sales, "installments").orderBy("installments")
     return lengths.select("installments", *_count_and_total(), mean_amount().alias("avg_amount"))
 
@@ -88,11 +95,13 @@ def installment_flag_comparison(sales: DataFrame) -> DataFrame:
 
 
 def top_purchase_cities(sales: DataFrame, *, top: int = 20) -> DataFrame:
+    """The purchase cities with the most rows. Unknown and null cities compete like real ones."""
     cities = roll_up(sales, "city_id").select("city_id", *_count_and_total())
     return cities.orderBy(F.desc("num_transactions"), F.asc_nulls_last("city_id")).limit(top)
 
 
 def top_city_category_pairs(sales: DataFrame, *, top: int = 30) -> DataFrame:
+    """The commonest pairs of purchase city and raw category."""
     pairs = sales.groupBy("city_id", F.col("raw_category").alias("category")).agg(F.sum("transactions").alias("count"))
     return pairs.orderBy(F.desc("count"), F.asc_nulls_last("city_id"), F.asc_nulls_last("category")).limit(top)
 

@@ -60,6 +60,7 @@ def roll_up(sales: DataFrame, *grain: Column | str) -> DataFrame:
 
 
 def summed_measures() -> list[Column]:
+    """The aggregates that add tallies up, for use beside other aggregates."""
     return [F.sum(measure).alias(measure) for measure in MEASURES]
 
 

@@ -44,6 +44,7 @@ def join_spans(spans: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES, *, with
 
 
 def as_sessions(spans: DataFrame) -> DataFrame:
+    """Joined spans as they are published, with ``revenue`` in currency units."""
     return spans.select("merchant_id", "session_start", "session_end", "transactions", from_cents().alias("revenue"))
 
 

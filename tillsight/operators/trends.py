@@ -49,7 +49,8 @@ def merchant_trailing_activity(
 ) -> DataFrame:
     """Monthly revenue, monthly purchases and active months of every listed merchant, over each span."""
     age = month_number(F.lit(last_month)) - month_number("month_start")
-    months = tally(purchases, "merchant_id", age.alias("age"))
+    # All months outside the longest span fall into one tally per merchant.
+    months = tally(purchases, "merchant_id", F.when(age.between(0, max(spans) - 1), age).alias("age"))
 
     def activity(span: int) -> list[Column]:
         within = F.col("age").between(0, span - 1)

@@ -14,6 +14,7 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
 
 
 def read_purchases(spark: SparkSession, path: str) -> DataFrame:
+    """Read raw purchases from a Parquet file or folder."""
     return read_parquet(spark, path, schemas.PURCHASES)
 
 

@@ -59,6 +59,7 @@ class Snapshot:
         ]
 
     def read(self, table: str, partitions: Collection[int] | None = None) -> DataFrame:
+        """The rows of a table, or of some of its partitions."""
         if table not in self._tables:
             raise LookupError(f"{self._root.path} has no table {table} yet")
         schema = StructType.fromJson(self._tables[table]["schema"])
@@ -96,6 +97,7 @@ class Transaction(Snapshot):
         """
         replaced = self.partitions(table)
         if replaced:
+            # One number per partition: a month or a bucket.
             replaced &= {number for (number,) in rows.select(partition).distinct().collect()}
         if not replaced:
             return self.append(table, combine(rows), partition), replaced
@@ -133,6 +135,7 @@ class Store:
         self._version = 0
 
     def snapshot(self) -> Snapshot:
+        """The tables as last committed. They stay readable while later batches are written."""
         return Snapshot(self.spark, self.root, self._manifest())
 
     def is_empty(self) -> bool:
