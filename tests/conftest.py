@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.made_up import odd_tables, write_tables
-from tests.settings import settings
+from tillsight.settings import settings
 
 
 @pytest.fixture(scope="session")

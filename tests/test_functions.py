@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType
 
-from tests.settings import settings
 from tillsight.functions import codes, csv_text, dates, money, names
 from tillsight.functions.columns import percentage, rounded_quotient
 from tillsight.functions.credit import CreditTerms
+from tillsight.settings import settings
 
 
 def evaluate(spark, expression, values, schema="value string"):

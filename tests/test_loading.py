@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from tests import worked_example
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.made_up import HEADER, frame, rows_of
-from tests.settings import settings
 from tillsight.jobs import loading
 from tillsight.jobs.profiling import publish_profiles
 from tillsight.jobs.report_catalog import TOP_MERCHANTS
@@ -13,6 +12,7 @@ from tillsight.jobs.reporting import compute_report
 from tillsight.operators.csv_export import unexpected_headers
 from tillsight.plans import folders
 from tillsight.plans.sql import duckdb_sql
+from tillsight.settings import settings
 
 
 def test_purchases_are_stored_in_one_folder_per_month_with_their_extra_columns(spark, tmp_path):

@@ -4,10 +4,10 @@ import re
 
 import pytest
 
-from tests.settings import settings
 from tillsight.jobs import report_catalog as catalog
 from tillsight.jobs.reporting import compute_report
 from tillsight.plans import credit, folders, markets, preparation
+from tillsight.settings import settings
 
 
 @pytest.fixture

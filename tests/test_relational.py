@@ -9,13 +9,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
-from tests.settings import settings
 from tillsight.operators.relational.as_of import join_as_of
 from tillsight.operators.relational.combining import side_by_side
 from tillsight.operators.relational.components import connected_components, links_within
 from tillsight.operators.relational.lookup import lookup
 from tillsight.operators.relational.one_edit import CHUNK, one_edit_pairs
 from tillsight.operators.relational.ordered import running_totals, with_neighbours, with_position
+from tillsight.settings import settings
 
 
 @pytest.fixture

@@ -13,6 +13,7 @@ from tests.made_up import frame, rows_of
 from tillsight.plans import folders
 from tillsight.plans.incremental import stream_feed_quality
 from tillsight.plans.sql import duckdb_sql
+from tillsight.settings import settings
 from tillsight.sources.filesystem import Location
 from tillsight.sources.readers import read_parquet_stream
 from tillsight.sources.schemas import PURCHASE_FEED, MissingColumnsError
@@ -124,6 +125,13 @@ def test_running_a_finished_stream_again_adds_nothing(spark, odd_data, tmp_path)
     assert_matches_sql(stream_feed_quality(spark, odd_data, str(tmp_path)), duckdb_sql("stream_feed_quality"), odd_data)
 
 
+def test_hourly_quality_keeps_few_state_stores_and_leaves_the_session_as_it_was(spark, odd_data, tmp_path):
+    with settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        stream_feed_quality(spark, odd_data, str(tmp_path))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
+    assert len(list(tmp_path.glob("*/stream/state/0/[0-9]*"))) == FeedQuality.STATE_PARTITIONS
+
+
 def test_a_correction_moves_a_purchase_and_leaves_other_months_alone(spark, tmp_path, either_merge):
     report = MonthlyCityReport(spark, str(tmp_path), LAYOUT)
     history = frame(spark, "purchases", [{"purchase_date": "2023-05-05", "purchase_amount": 1.0, "city_id": 1}])

@@ -1,3 +1,5 @@
+"""Session settings that must differ for one step."""
+
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 

@@ -8,6 +8,7 @@ from tillsight.functions import dates
 from tillsight.operators.feed import enrich_deliveries, hourly_feed_quality
 from tillsight.operators.relational.ranking import first_rows
 from tillsight.operators.sales import merchant_directory
+from tillsight.settings import settings
 from tillsight.sources.scratch import materialize
 from tillsight.sources.store import Transaction
 from tillsight.streaming.maintained import RESULT, MaintainedTable, start
@@ -47,6 +48,13 @@ class FeedQuality(MaintainedTable):
     row per hour, so it needs no watermark and never has to drop a late delivery.
     """
 
+    STATE_PARTITIONS = 4
+
+    def follow(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
+        # A query keeps one state store per shuffle partition at its start. Thousands would be mostly empty.
+        with settings(stream.sparkSession, {"spark.sql.shuffle.partitions": str(self.STATE_PARTITIONS)}):
+            return super().follow(stream, **trigger)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return hourly_feed_quality(stream)
 
