@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, connect
+from tests.made_up import frame, rows_of
 from tillsight.operators import sampling, sketches
 from tillsight.operators.sampling import stratified_sample
 from tillsight.plans import estimates, folders
@@ -36,6 +37,11 @@ def test_merchants_per_state_and_month(spark, data_dir):
     assert_close_counts({row[:3]: row[3] for row in estimated}, {row[:3]: row[3] for row in true})
 
 
+def test_null_ids_count_as_no_merchant_and_empty_ids_as_one(spark):
+    purchases = frame(spark, "purchases", rows_of("state_id merchant_id", (1, None), (2, ""), (2, "")))
+    assert_same_rows(sketches.state_merchants(purchases), [(1, None, 1, 0), (2, None, 2, 1)])
+
+
 def test_rolling_merchants_are_unaffected_by_storing_days_twice(spark, data_dir, tmp_path):
     true = exact(
         data_dir,
