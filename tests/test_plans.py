@@ -61,6 +61,11 @@ def test_deduplication_drops_losing_records_before_the_shuffle(spark, small_data
     assert "WindowGroupLimit" in below_the_shuffle
 
 
+@pytest.mark.parametrize("query", [markets.daily_city_spikes, markets.merchant_monthly_growth])
+def test_leaving_out_undated_purchases_parses_each_date_once(spark, small_data, plan_of, query):
+    assert plan_of(query(spark, small_data)).count("try_cast(purchase_date") == 1
+
+
 def test_filters_reach_the_scan(spark, small_data, plan_of):
     plan = plan_of(credit.merchant_installment_exposure(spark, small_data))
     assert "Not(EqualTo(installments,999))" in plan and "GreaterThan(purchase_amount,0.0)" in plan

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillsight.functions.columns import present
 from tillsight.functions.dates import month_number, year_month
 from tillsight.operators.relational.combining import stack
-from tillsight.operators.sales import tally
+from tillsight.operators.sales import dated_tally
 
 TOLERANCE = 1e-10
 MAX_ITERATIONS = 200
@@ -47,7 +47,7 @@ def like_for_like_seasonality(purchases: DataFrame) -> DataFrame:
 
 def _counts_by_month_and_lifetime(purchases: DataFrame) -> tuple[list[tuple], list[tuple]]:
     """``(month, label, purchases)`` and ``(first month, last month, merchants, purchases)``, in order."""
-    active = tally(purchases.where(present("merchant_id")), "merchant_id", "month_start").where(present("month_start"))
+    active = dated_tally(purchases.where(present("merchant_id")), "merchant_id", "month_start")
     month, total = month_number("month_start"), F.sum("transactions").alias("transactions")
     months = active.groupBy(month.alias("month"), year_month().alias("label")).agg(total)
     lifetimes = (

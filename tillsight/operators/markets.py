@@ -11,13 +11,14 @@ from tillsight.operators.merchants import merchant_attributes
 from tillsight.operators.relational.ordered import running_totals
 from tillsight.operators.relational.ranking import first_rows, most_frequent
 from tillsight.operators.reports import city_leaders
-from tillsight.operators.sales import merchant_sales, roll_up, tally
+from tillsight.operators.sales import dated_tally, merchant_directory, merchant_sales, roll_up, tally, with_merchants
 
 
 def entrenched_city_leaders(purchases: DataFrame, merchants: DataFrame, *, top: int = 5) -> DataFrame:
     """How often each merchant was among a city's monthly best sellers, and for how long in a row."""
     complete = purchases.where(present("merchant_id", "city_id", "purchase_amount"))
-    sales = merchant_sales(complete, merchants, "month_start", "city_id").where(present("month_start"))
+    tallies = dated_tally(complete, "merchant_id", "month_start", "city_id")
+    sales = with_merchants(tallies, merchant_directory(merchants))
     # Within a run of consecutive months, the month number and the row number rise in step.
     months = Window.partitionBy("city_id", "merchant").orderBy("month_start")
     return (
@@ -38,7 +39,7 @@ def city_market_concentration(purchases: DataFrame) -> DataFrame:
     """The revenue shares of the largest merchants of each city and month, and the Herfindahl index."""
     market = ["city_id", "month_start"]
     paid = purchases.where(present("merchant_id", "city_id") & (F.col("purchase_amount") > 0))
-    revenues = tally(paid, *market, "merchant_id").where(present("month_start"))
+    revenues = dated_tally(paid, *market, "merchant_id")
     totals = revenues.groupBy(*market).agg(
         F.count("*").alias("merchants"),
         F.sum("cents").alias("cents"),

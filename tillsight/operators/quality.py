@@ -11,7 +11,7 @@ from tillsight.functions.money import from_cents, to_cents
 from tillsight.operators.merchants import merchant_ids
 from tillsight.operators.relational.lookup import lookup
 from tillsight.operators.relational.ranking import most_frequent
-from tillsight.operators.sales import merchant_sales, tally
+from tillsight.operators.sales import dated_tally, merchant_sales, tally
 from tillsight.sources.schemas import MERCHANTS, PURCHASES
 from tillsight.sources.scratch import materialize
 
@@ -82,7 +82,7 @@ def midnight_default_audit(purchases: DataFrame) -> DataFrame:
     """
     on_the_dot = F.col("purchase_time") == F.col("purchase_day").cast("timestamp_ntz")
     hours = (
-        tally(purchases, "category", "hour", on_the_dot.alias("on_the_dot"))
+        dated_tally(purchases, "category", "hour", on_the_dot.alias("on_the_dot"))
         .groupBy("category", "hour")
         .agg(
             F.sum("transactions").alias("transactions"),
@@ -90,7 +90,6 @@ def midnight_default_audit(purchases: DataFrame) -> DataFrame:
             F.sum("cents").alias("cents_with"),
             F.sum(F.when(~F.col("on_the_dot"), F.col("cents"))).alias("cents_without"),
         )
-        .where(present("hour"))
     )
 
     def rank_of_hour_zero(total: str) -> Column:

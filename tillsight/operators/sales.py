@@ -45,6 +45,16 @@ def tally(purchases: DataFrame, *grain: Column | str) -> DataFrame:
     return with_reporting_columns(purchases).groupBy(*grain).agg(*_measures())
 
 
+def dated_tally(purchases: DataFrame, *grain: Column | str) -> DataFrame:
+    """Tally the purchases that have a time, by a grain that includes their month, day or hour.
+
+    Undated groups are dropped by an aggregate. A filter on the calendar column would be pushed
+    down to the scan, where it parses every date a second time.
+    """
+    is_dated = (F.count("purchase_time") > 0).alias("dated")
+    return with_reporting_columns(purchases).groupBy(*grain).agg(*_measures(), is_dated).where("dated").drop("dated")
+
+
 def tally_at_grains(purchases: DataFrame, grains: Sequence[Sequence[str]]) -> DataFrame:
     """Tally at several different grains in one scan. ``grain`` is the index of each row's grain."""
     columns = list(dict.fromkeys(name for grain in grains for name in grain))

@@ -11,14 +11,14 @@ from tillsight.functions.columns import present
 from tillsight.functions.dates import month_number, year_month
 from tillsight.functions.money import from_cents
 from tillsight.operators.merchants import merchant_ids
-from tillsight.operators.sales import roll_up, tally
+from tillsight.operators.sales import dated_tally, roll_up, tally
 
 HOURS_PER_DAY = 24
 
 
 def merchant_monthly_growth(purchases: DataFrame) -> DataFrame:
     """Each merchant's revenue and growth in every month from its first to its last, quiet ones included."""
-    active = tally(purchases.where(present("merchant_id")), "merchant_id", "month_start").where(present("month_start"))
+    active = dated_tally(purchases.where(present("merchant_id")), "merchant_id", "month_start")
     in_order = Window.partitionBy("merchant_id").orderBy("month_start")
     month = month_number("month_start")
     quiet_months = F.coalesce(F.lead(month).over(in_order) - month - 1, F.lit(0))
@@ -66,8 +66,8 @@ def merchant_trailing_activity(
 
 def daily_city_counts(purchases: DataFrame) -> DataFrame:
     """The ``transactions`` of each ``city_id`` on every ``purchase_day`` on which it had any."""
-    days = tally(purchases.where(present("city_id")), "city_id", "purchase_day")
-    return days.where(present("purchase_day")).select("city_id", "purchase_day", "transactions")
+    days = dated_tally(purchases.where(present("city_id")), "city_id", "purchase_day")
+    return days.select("city_id", "purchase_day", "transactions")
 
 
 def daily_city_spikes(
@@ -99,8 +99,7 @@ def counts_by_hour(purchases: DataFrame, *group: str) -> DataFrame:
     entries = F.collect_list(F.struct("hour", "transactions"))
     every_hour = F.transform(_hours_from(0), lambda hour: F.coalesce(F.col("by_hour")[hour], F.lit(0)))
     return (
-        tally(purchases, *group, "hour")
-        .where(present("hour"))
+        dated_tally(purchases, *group, "hour")
         .groupBy(*group)
         .agg(F.sum("transactions").alias("transactions"), F.map_from_entries(entries).alias("by_hour"))
         .withColumn("by_hour", every_hour)
