@@ -9,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
+from tests.observing import SMALL_TASKS, largest_task_share
 from tillsight.operators.relational.as_of import join_as_of
 from tillsight.operators.relational.combining import side_by_side
 from tillsight.operators.relational.components import connected_components, links_within
@@ -25,17 +26,14 @@ def like_a_cluster(spark, without_broadcasts):
         yield
 
 
-def largest_task_share(rows) -> float:
-    sizes = [size for _, size in rows.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
-    return max(sizes) / sum(sizes)
-
-
 @pytest.mark.parametrize("hot_key", [7, -1, None], ids=["matched", "unmatched", "null"])
 def test_lookup_spreads_a_key_that_holds_half_the_rows(spark, like_a_cluster, hot_key):
     key = F.when(F.col("id") % 2 == 0, F.lit(hot_key)).otherwise(F.col("id") % 1001)
-    rows = spark.range(0, 100_000, numPartitions=32).select(key.alias("key"))
+    rows = spark.range(0, 100_000, numPartitions=32).select(key.alias("key"), F.xxhash64("id").alias("load"))
     table = spark.range(1000).select(F.nullif("id", F.lit(0)).alias("key"), (F.col("id") * 2).alias("value"))
-    with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+    # An aggregate on the key would share its shuffle with a plain join, which then could not be split.
+    table = table.groupBy("key").agg(F.max("value").alias("value"))
+    with settings(spark, SMALL_TASKS):
         spread, plain = lookup(rows, table, ["key"]), rows.join(table, "key", "left")
         assert largest_task_share(plain) > 0.5
         assert largest_task_share(spread) < 0.15

@@ -86,8 +86,7 @@ def test_a_stream_that_stops_twice_still_matches_its_sql(spark, odd_data, tmp_pa
 
 def test_the_enriched_feed_survives_a_failed_and_a_repeated_batch(spark, odd_data, tmp_path, without_broadcasts):
     inbox = in_three_batches(spark, odd_data, "purchase_feed", tmp_path / "inbox")
-    typical = folders.purchases(spark, odd_data)
-    enriched = EnrichedFeed(str(tmp_path / "table"), folders.merchants(spark, odd_data), typical)
+    enriched = EnrichedFeed(str(tmp_path / "table"), folders.merchants(spark, odd_data))
 
     failure = F.assert_true(F.col("_metadata.file_name") != "1.parquet", "stopped on purpose")
     with pytest.raises(StreamingQueryException, match="stopped on purpose"):

@@ -3,7 +3,7 @@
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -42,3 +42,11 @@ def percentage(part: ColumnOrName, whole: ColumnOrName) -> Column:
 def signed_log(value: ColumnOrName) -> Column:
     """A logarithm that keeps the order of all numbers, zero and negative ones included."""
     return F.signum(value) * F.log1p(F.abs(value))
+
+
+def unused_name(name: str, *tables: DataFrame) -> str:
+    """A name for a working column that clashes with no column of the tables."""
+    taken = {column.lower() for table in tables for column in table.columns}
+    while name in taken:
+        name += "_"
+    return name

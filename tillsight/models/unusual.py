@@ -44,7 +44,7 @@ def score_unusual_purchases(purchases: DataFrame, merchants: DataFrame) -> DataF
     habits = surprises.where(~is_city).groupBy("_seller").agg(F.map_from_entries(entries).alias("_habits"))
     keyed = purchases.withColumns({"_seller": _seller(), "_city": facets["city"]["value"]})
     from_habits = {f"{name}_surprise": F.col("_habits")[facets[name]["value"]] for name in FACETS if name != "city"}
-    rated = lookup(lookup(keyed, outlets, ["_seller", "_city"]), habits, ["_seller"], keyed_like=keyed)
+    rated = lookup(lookup(keyed, outlets, ["_seller", "_city"]), habits, ["_seller"])
 
     parts = [F.col(f"{name}_surprise") for name in FACETS]
     largest = F.greatest(*parts)

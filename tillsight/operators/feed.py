@@ -14,13 +14,10 @@ from tillsight.operators.relational.lookup import lookup
 LATE_AFTER = timedelta(hours=24)
 
 
-def enrich_deliveries(deliveries: DataFrame, directory: DataFrame, typical: DataFrame | None = None) -> DataFrame:
-    """Clean every delivery and attach its merchant from a ``merchant_directory``.
-
-    A stream cannot be sampled for hot merchants, so it needs a ``typical`` batch to stand in for it.
-    """
+def enrich_deliveries(deliveries: DataFrame, directory: DataFrame) -> DataFrame:
+    """Clean every delivery and attach its merchant from a ``merchant_directory``. Takes a batch or a stream."""
     timed = deliveries.withColumn("purchase_time", purchase_time())
-    return lookup(timed, directory, ["merchant_id"], keyed_like=typical).select(
+    return lookup(timed, directory, ["merchant_id"]).select(
         "record_id",
         "received_at",
         "merchant_id",

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.operators.relational.lookup import lookup
-from tillsight.sources.scratch import materialize
+from tillsight.sources.scratch import Workspace, materialize
 
 
 def links_within(members: DataFrame, *, node: str, group: str) -> DataFrame:
@@ -29,18 +29,19 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     A component is named after its smallest node. Nodes without a link to another are not returned.
     """
-    merges = []
-    links = materialize(_simplified(links), "links")
-    while not merges or not links.isEmpty():
-        merges.append(materialize(_leaders(links, step=len(merges)), "leaders"))
-        links = materialize(_simplified(_renamed(links, merges[-1], "node", "neighbour")), "links")
+    with Workspace(links.sparkSession) as work:
+        merges = []
+        links = work.keep(_simplified(links), "links")
+        while not merges or not links.isEmpty():
+            merges.append(work.keep(_leaders(links, step=len(merges)), "leaders"))
+            links = work.keep(_simplified(_renamed(links, merges[-1], "node", "neighbour")), "links")
 
-    # Going back from the last step joins each large early table once, and with a smaller one.
-    labels = merges.pop()
-    for leaders in reversed(merges):
-        labels = materialize(_renamed(leaders, labels, "leader"), "labels")
-    components = labels.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return lookup(labels, components, ["leader"]).drop("leader")
+        # Going back from the last step joins each large early table once, and with a smaller one.
+        labels = merges.pop()
+        for leaders in reversed(merges):
+            labels = work.keep(_renamed(leaders, labels, "leader"), "labels")
+        components = labels.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+        return materialize(lookup(labels, components, ["leader"]).drop("leader"), "components")
 
 
 def _simplified(links: DataFrame) -> DataFrame:
@@ -65,6 +66,6 @@ def _renamed(rows: DataFrame, leaders: DataFrame, *columns: str) -> DataFrame:
     """Replace the nodes in the columns by their leaders, where they have one."""
     renamed = rows
     for column in columns:
-        joined = lookup(renamed, leaders.select("node", "leader").toDF(column, "_new"), [column], keyed_like=rows)
+        joined = lookup(renamed, leaders.select("node", "leader").toDF(column, "_new"), [column])
         renamed = joined.withColumn(column, F.coalesce("_new", column)).drop("_new")
     return renamed

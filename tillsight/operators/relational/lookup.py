@@ -2,59 +2,29 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.sizing import fits_broadcast, shuffle_tasks
-from tillsight.sources.scratch import materialize
+from tillsight.functions.columns import unused_name
+from tillsight.sizing import fits_broadcast
 
-# Hot keys are found in a sample. It decides only how the join is spread, never what it returns.
-HOT_KEY_SAMPLE = 0.01
 
-# Only the commonest keys are salted, which bounds the broadcast of hot keys. Any other key has less
-# than a thousandth of the rows, and adaptive execution splits such mild skew.
-MAX_HOT_KEYS = 1000
-
-# Slices are smaller than an average task, because hashing sends several to the same one.
-SLICES_PER_TASK = 4
-
-
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], *, keyed_like: DataFrame | None = None) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
     """Left-join ``table``, which has at most one row per key. A null key matches nothing.
 
-    A table within the session's broadcast threshold is left to Spark, which broadcasts it, and the
-    rows are not shuffled. Otherwise the rows of each hot key are dealt into slices, and only the
-    table rows of those keys are copied, once per slice.
+    A table within the session's broadcast threshold is left to Spark, which broadcasts it. Otherwise
+    adaptive execution splits the partitions of hot keys, the null key included. It does that only
+    for a join that shares its shuffles with no aggregate or window, so the key is wrapped in a
+    struct by which nothing else is partitioned.
 
-    If ``rows`` is costly to compute, ``keyed_like`` can name a cheaper frame with the same keys in
-    which to look for the hot ones.
+    The plan is lazy and deterministic: later filters still reach the scan of ``rows``.
     """
     on = list(on)
     if fits_broadcast(table):
         return rows.join(table, on, "left")
 
-    hot_keys = F.broadcast(_hot_keys(rows if keyed_like is None else keyed_like, on))
-    slices = F.coalesce("_slices", F.lit(1))
-
-    def with_slices(side: DataFrame) -> DataFrame:
-        # Structs compare nulls as equal, so a null key can be hot and is spread like any other.
-        return side.withColumn("_key", F.struct(*on)).join(hot_keys, "_key", "left").drop("_key")
-
-    # Salting by source partition separates even identical rows and is the same when a task reruns.
-    salted = with_slices(rows).withColumn("_salt", F.spark_partition_id() % slices).drop("_slices")
-    copies = with_slices(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1))).drop("_slices")
-    return salted.join(copies, [*on, "_salt"], "left").drop("_salt")
-
-
-def _hot_keys(rows: DataFrame, on: list[str]) -> DataFrame:
-    """The keys that need more than one slice, and how many.
-
-    The list is written out so that both sides of the join see the same one, whatever is recomputed.
-    """
-    sample = rows.select(*on).sample(HOT_KEY_SAMPLE, seed=0).select(F.struct(*on).alias("_key"))
-    # The rollup adds the size of the whole sample as the largest count, under a null struct.
-    largest = sample.rollup("_key").count().orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1)
-    share = F.col("count") / F.max("count").over(Window.partitionBy())
-    all_slices = SLICES_PER_TASK * shuffle_tasks(rows.sparkSession)
-    sliced = largest.select("_key", F.ceil(share * all_slices).cast("int").alias("_slices"))
-    return materialize(sliced.where(F.isnotnull("_key") & (F.col("_slices") > 1)), "hot-keys")
+    key = unused_name("_key", rows, table)
+    keyed_rows = rows.withColumn(key, F.struct(*on))
+    keyed_table = table.dropna(subset=on).withColumn(key, F.struct(*on)).drop(*on)
+    joined = keyed_rows.join(keyed_table, key, "left")
+    return joined.select(*on, F.expr(f"* EXCEPT ({', '.join([key, *on])})"))

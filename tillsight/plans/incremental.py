@@ -53,7 +53,7 @@ def refresh_monthly_report(spark: SparkSession, data_dir: str, output_dir: str |
 def stream_enrich_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the feed into a table of cleaned deliveries with their merchants."""
     path = output_or_scratch(spark, output_dir, "enriched_feed")
-    enriched = EnrichedFeed(path, merchants(spark, data_dir), typical=table(spark, data_dir, "purchase_feed"))
+    enriched = EnrichedFeed(path, merchants(spark, data_dir))
     return enriched.catch_up(stream(spark, data_dir, "purchase_feed"))
 
 

@@ -36,11 +36,14 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
         """Create the file so that readers see all of it or nothing. Fails if it exists."""
         draft = Location(self._spark, f"{self.path}.{uuid4().hex}.draft")._hadoop_path
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._fs.exists(self._hadoop_path) or not self._fs.rename(draft, self._hadoop_path):

@@ -1,5 +1,7 @@
 """Working data in the cluster's shared folder, where it outlives any executor."""
 
+from __future__ import annotations
+
 import re
 import tempfile
 from collections.abc import Iterator
@@ -38,7 +40,7 @@ def write_table(rows: DataFrame, folder: str, name: str, *, partition_by: tuple[
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute the rows once and cut their lineage.
+    """Compute a result once and keep it until the application ends. Intermediate tables belong in a `Workspace`.
 
     Unlike a checkpoint, the written table keeps column pruning and gives the planner its true size.
     """
@@ -46,18 +48,36 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return write_table(rows, folder, name)
 
 
-@contextmanager
-def working_table(rows: DataFrame, purpose: str, *, partition_by: tuple[str, ...] = ()) -> Iterator[DataFrame]:
-    """Materialize the rows for the length of a block, and release them when it ends in any way.
+class Workspace:
+    """Tables that a job needs for the length of a ``with`` block. They are released when it ends in any way.
 
-    Unlike a cache, the table takes no executor's memory or disk and is not lost with an executor.
+    Unlike a cache, they take no executor's memory or disk and are not lost with an executor.
     """
-    spark = rows.sparkSession
-    folder = TemporaryFolder(spark, shared_folder(spark), f"tillsight-{purpose}")
-    try:
-        yield write_table(rows, folder.path, purpose, partition_by=partition_by)
-    finally:
-        folder.remove()
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._folder = TemporaryFolder(spark, shared_folder(spark), "tillsight-work")
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self._folder.remove()
+
+    def path(self, purpose: str) -> str:
+        """A fresh path inside the workspace."""
+        return f"{self._folder.path}/{purpose}-{uuid4().hex}"
+
+    def keep(self, rows: DataFrame, purpose: str, *, partition_by: tuple[str, ...] = ()) -> DataFrame:
+        """Compute the rows once and cut their lineage."""
+        folder, _, name = self.path(purpose).rpartition("/")
+        return write_table(rows, folder, name, partition_by=partition_by)
+
+
+@contextmanager
+def working_table(rows: DataFrame, purpose: str, *, partition_by: tuple[str, ...] = ()) -> Iterator[DataFrame]:
+    """A workspace with a single table."""
+    with Workspace(rows.sparkSession) as work:
+        yield work.keep(rows, purpose, partition_by=partition_by)
 
 
 @cache

@@ -18,21 +18,20 @@ class EnrichedFeed:
     """Every delivery, cleaned and with its merchant, appended to a Parquet table by month of purchase.
 
     Nothing stored ever changes, so Spark's own file sink is enough to write each row exactly once.
-    ``typical`` is a batch of purchases that shows which merchants are hot in the stream.
+    The query has no state, so each micro-batch is planned adaptively and splits whichever merchants are hot in it.
     """
 
-    def __init__(self, path: str, merchants: DataFrame, typical: DataFrame) -> None:
+    def __init__(self, path: str, merchants: DataFrame) -> None:
         self._path = path
         self._directory = materialize(merchant_directory(merchants), "merchant-directory")
-        self._typical = typical
 
     def follow(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start appending a stream from where the last run stopped."""
-        return self._append(enrich_deliveries(stream, self._directory, self._typical), **trigger)
+        return self._append(enrich_deliveries(stream, self._directory), **trigger)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Append all that the stream holds now, stop, and return the table."""
-        enriched = enrich_deliveries(stream, self._directory, self._typical)
+        enriched = enrich_deliveries(stream, self._directory)
         self._append(enriched, availableNow=True).awaitTermination()
         return stream.sparkSession.read.schema(enriched.schema).parquet(f"{self._path}/rows").select(*enriched.columns)
 
