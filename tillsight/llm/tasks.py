@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 from functools import cache
 from pathlib import Path
 
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 import tillsight
 from tillsight.llm.ragged import slices_by_size
+from tillsight.settings import settings
 from tillsight.sources.filesystem import Location
 from tillsight.sources.scratch import scratch_path
 
@@ -53,6 +55,11 @@ def text_function(
     return lambda text, *others: udf(text_or_empty(text), *others)
 
 
+def without_shuffle_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Delete the shuffle files of each query in the block when it ends, not at some later garbage collection."""
+    return settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 def ship_library(spark: SparkSession) -> None:
     """Let the executors import this package, whether or not it is installed there."""
     shipped = _shipped_archives(spark.sparkContext)
