@@ -11,12 +11,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.llm.decontamination import find_contamination
+from tillsight.llm.html_extraction import extract_main_text
+from tillsight.llm.jaccard_join import near_duplicate_groups
+from tillsight.llm.language_model import score_documents
 from tillsight.llm.packing import cut_pieces, place_pieces
 from tillsight.llm.ragged import list_parts
 from tillsight.llm.secret_scan import BASE_KINDS, scan_secrets
-from tillsight.llm.tables import corpus_table, documents
+from tillsight.llm.tables import corpus_table, documents, in_fold, label_is_held_out, training_labels
 from tillsight.llm.token_files import read_tokens, write_tokens
 from tillsight.llm.tokenizing import ID_TYPE
+from tillsight.llm.toxicity import fit_toxicity, score_toxicity
 from tillsight.plans.folders import output_or_scratch
 
 
@@ -65,6 +69,28 @@ def token_file_contents(spark: SparkSession, data_dir: str, output_dir: str | No
     return read_tokens(spark, path).select("doc_id", "start", "n_tokens", checksum.alias("ids_crc32"))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    return extract_main_text(corpus_table(spark, data_dir, "pages"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of exact and near copies, named after its smallest id."""
+    return near_duplicate_groups(documents(spark, data_dir))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity under a model that has not seen the held-out quarter of the labels."""
+    docs = documents(spark, data_dir)
+    scores = score_toxicity(docs, fit_toxicity(docs, training_labels(spark, data_dir)))
+    return scores.select("doc_id", label_is_held_out().alias("held_out"), "score", "predicted")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under a trigram model that has not seen the held-out tenth."""
+    return score_documents(documents(spark, data_dir), held_out=in_fold(0, 10)).documents
+
+
 def _checksums(lists: pa.Array) -> pa.Array:
     ids, offsets = list_parts(lists)
     return pa.array([zlib.crc32(ids[start:end].astype(ID_TYPE)) for start, end in pairwise(offsets)], pa.int64())

@@ -1,6 +1,7 @@
 """The tables of a corpus folder, each a Parquet file or folder named after it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillsight.plans.folders import table_path
@@ -21,3 +22,17 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus_table(spark, data_dir, "documents")
+
+
+def in_fold(remainder: int, folds: int) -> Column:
+    """A fixed share of the documents, chosen by the CRC-32 of their ids as text, which any tool can repeat."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds == remainder
+
+
+def label_is_held_out() -> Column:
+    """The quarter of the documents whose labels are kept for measuring a classifier."""
+    return in_fold(2, 4)
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return corpus_table(spark, data_dir, "labels").where(~label_is_held_out())
