@@ -34,20 +34,32 @@ def without_broadcasts(spark: SparkSession) -> Iterator[None]:
         yield
 
 
-@pytest.fixture(params=[True, False], ids=["small batches", "large batches"])
+@pytest.fixture(params=[False, True], ids=["layered", "compacted"])
 def either_merge(request: pytest.FixtureRequest, monkeypatch: pytest.MonkeyPatch) -> None:
-    """Run the test with both ways of merging a batch into a stored table."""
-    monkeypatch.setattr("tillsight.sources.store._affects_few", lambda keys, stored: request.param)
+    """Run the test with a stored table's layers left as they are, and with each compacted at once."""
+    if request.param:
+        monkeypatch.setattr("tillsight.sources.store.COMPACTION_LAYERS", (2, 2))
+
+
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
 
 
 @pytest.fixture(scope="session")
 def small_data() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return sample_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_data() -> str:
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -1,6 +1,9 @@
 """Looking at how Spark runs a query."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 # Adaptive execution treats kilobytes as a cluster would treat hundreds of megabytes.
@@ -17,3 +20,18 @@ def largest_task_share(rows: DataFrame) -> float:
     tasks = rows.select(F.spark_partition_id().alias("task"), F.xxhash64("*").alias("content"))
     sizes = [size for _, size, _ in tasks.groupBy("task").agg(F.count("*"), F.max("content")).collect()]
     return max(sizes) / sum(sizes)
+
+
+def plan_text(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def watch_writes(patch: pytest.MonkeyPatch, look: Callable[[str], None]) -> None:
+    """Show ``look`` the plan of every table that is stored. A query that returns one shows only a scan itself."""
+    parquet = DataFrameWriter.parquet
+
+    def watched(writer: DataFrameWriter, *arguments: object, **options: object) -> None:
+        look(plan_text(writer._df))
+        parquet(writer, *arguments, **options)
+
+    patch.setattr(DataFrameWriter, "parquet", watched)

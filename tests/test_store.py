@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tillsight.sources.scratch import materialize, shared_folder
-from tillsight.sources.store import BatchId, Store
+from tillsight.sources.store import BatchId, Store, Table
 
 
-def by_tens():
-    return F.floor(F.col("id") / 10)
+def by_tens(name="numbers"):
+    return Table(name, ["id"], F.floor(F.col("id") / 10))
 
 
 def distinct(rows):
@@ -23,32 +23,48 @@ def distinct(rows):
 def store(spark, tmp_path):
     store = Store(spark, str(tmp_path), {"width": 10})
     with store.transaction(BatchId("feed", 0)) as tables:
-        tables.append("numbers", spark.range(30), by_tens())
+        tables.append(by_tens(), spark.range(30))
     return store
 
 
-def test_a_merge_rewrites_only_the_partitions_it_touches(spark, store, either_merge):
+def test_a_merge_writes_only_its_own_keys(spark, store):
     before = store.snapshot()
     with store.transaction() as tables:
-        rewritten, replaced = tables.merge("numbers", spark.range(28, 33), by_tens(), ["id"], distinct)
+        written = tables.merge(by_tens(), spark.range(28, 33), distinct)
     after = store.snapshot()
-    assert (rewritten.count(), replaced) == (13, {2})
+    assert_same_rows(written, spark.range(28, 33))
     assert after.folders("numbers", {0, 1}) == before.folders("numbers", {0, 1})
-    assert store.unused_folders() == before.folders("numbers", {2})
     assert_same_rows(after.read("numbers"), spark.range(33))
     assert_same_rows(before.read("numbers"), spark.range(30))
 
 
-def test_an_emptied_partition_disappears(spark, store, either_merge):
+def test_keys_without_rows_disappear_and_can_return(spark, store, either_merge):
     with store.transaction() as tables:
-        tables.merge("numbers", spark.range(10), by_tens(), ["id"], lambda rows: rows.limit(0))
-    assert store.snapshot().partitions("numbers") == {1, 2}
+        tables.merge(by_tens(), spark.range(12), lambda rows: rows.limit(0))
+        assert_same_rows(tables.read("numbers"), spark.range(12, 30))
+        tables.merge(by_tens(), spark.range(9, 12), distinct)
+    assert_same_rows(store.snapshot().read("numbers"), spark.range(9, 30))
+
+
+def test_outgrown_partitions_are_compacted_and_a_writer_expires_only_its_own_folders(spark, store, monkeypatch):
+    monkeypatch.setattr("tillsight.sources.store.COMPACTION_LAYERS", (3, 100))
+    restarted = Store(spark, store.root.path, {"width": 10})
+    for layers in (6, 3):
+        with restarted.transaction() as tables:
+            tables.merge(by_tens(), spark.range(30), distinct)
+        assert len(restarted.snapshot().folders("numbers")) == layers
+    assert len(restarted.unused_folders()) == 3
+    restarted.expire()
+    assert len(restarted.unused_folders()) == 1
+    store.expire()
+    assert restarted.unused_folders() == []
+    assert_same_rows(restarted.snapshot().read("numbers"), spark.range(30))
 
 
 def test_a_failed_transaction_changes_no_table(spark, store):
     with pytest.raises(RuntimeError), store.transaction(BatchId("feed", 1)) as tables:
-        tables.append("numbers", spark.range(5), by_tens())
-        tables.append("others", spark.range(5), by_tens())
+        tables.append(by_tens(), spark.range(5))
+        tables.append(by_tens("others"), spark.range(5))
         raise RuntimeError("stopped")
     assert store.has_applied(BatchId("feed", 0))
     assert not store.has_applied(BatchId("feed", 1)) and not store.has_applied(BatchId("history"))

@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.made_up import frame, rows_of
+from tests.observing import SMALL_TASKS
 from tillsight.plans import folders
 from tillsight.plans.incremental import stream_feed_quality
 from tillsight.plans.sql import duckdb_sql
 from tillsight.settings import settings
+from tillsight.sizing import shuffle_tasks
 from tillsight.sources.filesystem import Location
 from tillsight.sources.readers import read_parquet_stream
 from tillsight.sources.schemas import PURCHASE_FEED, MissingColumnsError
+from tillsight.streaming import maintained
 from tillsight.streaming.feed import EnrichedFeed, FeedQuality
 from tillsight.streaming.ledger import LEDGER, LatestPurchases, LedgerLayout
 from tillsight.streaming.maintained import backlog_batches
@@ -124,10 +127,12 @@ def test_running_a_finished_stream_again_adds_nothing(spark, odd_data, tmp_path)
     assert_matches_sql(stream_feed_quality(spark, odd_data, str(tmp_path)), duckdb_sql("stream_feed_quality"), odd_data)
 
 
-def test_hourly_quality_keeps_few_state_stores_and_leaves_the_session_as_it_was(spark, odd_data, tmp_path):
+def test_hourly_quality_keeps_few_state_stores_and_never_changes_the_callers_session(spark, odd_data, tmp_path, monkeypatch):
+    start, seen = maintained.start, []
+    monkeypatch.setattr(maintained, "start", lambda *given, **trigger: seen.append(shuffle_tasks(spark)) or start(*given, **trigger))
     with settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
         stream_feed_quality(spark, odd_data, str(tmp_path))
-        assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
+    assert seen == [2000]
     assert len(list(tmp_path.glob("*/stream/state/0/[0-9]*"))) == FeedQuality.STATE_PARTITIONS
 
 
@@ -192,6 +197,33 @@ def test_updates_merge_in_any_order_and_a_stop_is_invisible(spark, odd_data, tmp
     )
 
 
+def stored_rows(store: Path) -> dict[str, int]:
+    """The rows in the files of each table, whether they still count or not."""
+    return {
+        table.name: sum(pq.read_metadata(file).num_rows for file in table.rglob("*.parquet"))
+        for table in (store / "tables").iterdir()
+    }
+
+
+@pytest.mark.parametrize("table, source", [(CurrentMerchants, "merchant_updates"), (TradingSessions, "purchase_feed")])
+def test_a_small_batch_writes_a_small_share_of_a_large_store(spark, large_data, tmp_path, table, source):
+    rows, kept = folders.table(spark, large_data, source), table(spark, str(tmp_path))
+    batch = spark.createDataFrame(rows.orderBy(F.xxhash64(*rows.columns)).take(100), rows.schema)
+    kept.merge(rows.exceptAll(batch))
+    before = stored_rows(tmp_path)
+    kept.merge(batch)
+    assert all(before[name] < after < 1.05 * before[name] for name, after in stored_rows(tmp_path).items())
+
+
+def test_a_merchant_that_turns_hot_in_the_stream_is_spread(spark, odd_data, tmp_path, without_broadcasts):
+    numbered = spark.range(0, 50_000, numPartitions=16).withColumnRenamed("id", "record_id")
+    numbered.join(deliveries(spark, 0, (0, None, 1.0)).drop("record_id").hint("broadcast")).write.parquet(str(tmp_path / "inbox"))
+    enriched = EnrichedFeed(str(tmp_path / "table"), folders.merchants(spark, odd_data))
+    with settings(spark, {**SMALL_TASKS, "spark.sql.files.maxPartitionBytes": "1m"}):
+        enriched.catch_up(read_parquet_stream(spark, str(tmp_path / "inbox"), PURCHASE_FEED))
+    assert max(pq.read_metadata(file).num_rows for file in (tmp_path / "table").rglob("*.parquet")) < 10_000
+
+
 def test_backlog_batches_hold_every_row_once_and_in_order(spark):
     batches = backlog_batches(spark.range(100), F.col("id"), 4)
     assert [[row.id for row in batch.collect()] for batch in batches] == [

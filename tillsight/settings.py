@@ -2,8 +2,9 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 @contextmanager
@@ -17,3 +18,19 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+def in_own_session(rows: DataFrame, changes: Mapping[str, str]) -> DataFrame:
+    """The same batch or stream in a copy of its session with some settings changed, which no other query sees."""
+    spark = rows.sparkSession
+    own = spark.newSession()
+    inherited = own.conf.getAll
+    for key, value in {**spark.conf.getAll, **changes}.items():
+        if inherited.get(key) != value:
+            own.conf.set(key, value)
+    view = f"handover_{uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)

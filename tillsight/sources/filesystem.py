@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from contextlib import closing
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -28,36 +31,71 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._hadoop_path))
 
+    def size(self) -> int:
+        """The bytes of the file, or of all files in the folder."""
+        return self._fs.getContentSummary(self._hadoop_path).getLength()
+
     def read_text(self) -> str:
-        stream = self._fs.open(self._hadoop_path)
-        try:
+        with closing(self._fs.open(self._hadoop_path)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def create_text(self, text: str) -> None:
         self.create_bytes(text.encode())
 
     def create_bytes(self, content: bytes) -> None:
         """Create the file so that readers see all of it or nothing. Fails if it exists."""
-        draft = Location(self._spark, f"{self.path}.{uuid4().hex}.draft")._hadoop_path
-        stream = self._fs.create(draft, False)
-        try:
-            stream.write(content)
-        finally:
-            stream.close()
+        self._publish(self._draft(content))
+
+    def create_from_parts(self, head: bytes, parts: Sequence[Location]) -> None:
+        """As `create_bytes`, with ``head`` followed by files that the caller has just written beside it.
+
+        The parts are used up. HDFS joins them without moving a byte; elsewhere they are streamed.
+        """
+        paths = [part._hadoop_path for part in parts if part.size()]
+        if paths and self._fs.getUri().getScheme() == "hdfs":
+            draft = self._draft(head)
+            sources = self._spark.sparkContext._gateway.new_array(self._spark._jvm.org.apache.hadoop.fs.Path, len(paths))
+            for index, path in enumerate(paths):
+                sources[index] = path
+            self._fs.concat(draft, sources)
+        else:
+            draft = self._draft(head, paths)
+        for part in parts:
+            self._fs.delete(part._hadoop_path, False)
+        self._publish(draft)
+
+    def _draft(self, head: bytes, sources: Sequence[JavaObject] = ()) -> JavaObject:
+        draft = self._hadoop_path.suffix(f".{uuid4().hex}.draft")
+        with closing(self._fs.create(draft, False)) as target:
+            target.write(head)
+            for source in sources:
+                with closing(self._fs.open(source)) as stream:
+                    stream.transferTo(target)
+        return draft
+
+    def _publish(self, draft: JavaObject) -> None:
         if self._fs.exists(self._hadoop_path) or not self._fs.rename(draft, self._hadoop_path):
             raise FileExistsError(self.path)
 
 
-class TemporaryFolder(Location):
-    """A new, uniquely named folder. It is removed on request, or when the application ends."""
+class NewFolder(Location):
+    """A new, uniquely named folder, which its maker may remove again."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
         super().__init__(spark, f"{parent}/{prefix}-{uuid4().hex}")
         self._fs.mkdirs(self._hadoop_path)
-        self._fs.deleteOnExit(self._hadoop_path)
 
     def remove(self) -> None:
         self._fs.delete(self._hadoop_path, True)
+
+
+class TemporaryFolder(NewFolder):
+    """A new folder that is removed when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        super().__init__(spark, parent, prefix)
+        self._fs.deleteOnExit(self._hadoop_path)
+
+    def remove(self) -> None:
+        super().remove()
         self._fs.cancelDeleteOnExit(self._hadoop_path)

@@ -1,8 +1,9 @@
 """Parquet tables that change together, one batch at a time.
 
-Overwriting partitions in place is not atomic, and a job that stops halfway would leave its tables
-half new. A store therefore never changes a file. New partitions go into fresh folders, and a small
-manifest, created last, says which folders make up each table::
+Overwriting partitions in place is not atomic, and costs as much as they hold. A store therefore never
+changes a file. A batch appends a *layer* to each partition that it touches: the new rows of its keys,
+and a marker for each key whose older rows no longer count. Reading resolves the markers, and a
+partition is compacted once its layers outgrow it. A small manifest, created last, lists the layers::
 
     <root>/manifests/0000000007.json
     <root>/tables/<table>/<write id>/part=<number>/*.parquet
@@ -14,16 +15,19 @@ import json
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillsight.sizing import fits_broadcast
-from tillsight.sources.filesystem import Location
+from tillsight.sources.filesystem import Location, NewFolder
+from tillsight.sources.scratch import Workspace
 
-_PART = "part"
+_PART, _LAYER, _IS_MARKER = "part", "_layer", "_is_marker"
+
+# A partition is compacted when it has at least the first number of layers and the later ones are
+# larger than the first, so that each row is copied only a few times, or when it has the second number.
+COMPACTION_LAYERS = 8, 256
 
 # The tasks that share the writing of one partition. Rebalancing uses fewer for a tiny partition and
 # more for a huge one, so that files come out at a reasonable size.
@@ -37,6 +41,21 @@ class BatchId(NamedTuple):
     number: int = 0
 
 
+class Table(NamedTuple):
+    """A table whose rows are replaced by ``key``. ``partition`` makes a non-null whole number of the key."""
+
+    name: str
+    key: Sequence[str]
+    partition: Column
+
+
+class Keys(NamedTuple):
+    """Distinct keys, stored so that the planner knows their size, and the partitions that they fall into."""
+
+    rows: DataFrame
+    partitions: set[int]
+
+
 class Snapshot:
     """The tables of a store as of one commit."""
 
@@ -47,82 +66,93 @@ class Snapshot:
         self._tables = manifest["tables"]
 
     def partitions(self, table: str) -> set[int]:
-        return set(map(int, self._folders_by_partition(table)))
+        return set(map(int, self._layers(table)))
 
     def folders(self, table: str, partitions: Collection[int] | None = None) -> list[str]:
         """Where the table, or some of its partitions, is stored."""
-        return [
-            f"{self._root.path}/{folder}"
-            for partition, folders in self._folders_by_partition(table).items()
-            if partitions is None or int(partition) in partitions
-            for folder in folders
-        ]
+        return [f"{self._root.path}/{folder}" for layers in self._layers(table, partitions).values() for folder in layers]
 
     def read(self, table: str, partitions: Collection[int] | None = None) -> DataFrame:
         """The rows of a table, or of some of its partitions."""
+        return self._resolved(table, partitions, lambda stored: stored)
+
+    def read_keys(self, table: str, keys: Keys, **derived: Column) -> DataFrame:
+        """The rows that match the keys. Their columns are key columns of the table, or ``derived`` from those."""
+        columns = keys.rows.columns
+        own = F.struct(*[derived.get(name, F.col(name)).alias(name) for name in columns])
+        wanted = keys.rows.select(F.struct(*columns).alias("_wanted"))
+        return self._resolved(table, keys.partitions, lambda stored: stored.join(wanted, own == F.col("_wanted"), "semi"))
+
+    def _resolved(self, table: str, partitions: Collection[int] | None, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         if table not in self._tables:
             raise LookupError(f"{self._root.path} has no table {table} yet")
-        schema = StructType.fromJson(self._tables[table]["schema"])
-        return self._spark.read.schema(schema).parquet(*self.folders(table, partitions))
+        stored = narrow(self._scan(table, self.folders(table, partitions)))
+        rows = stored.where(~F.col(_IS_MARKER))
+        if any(len(layers) > 1 for layers in self._layers(table, partitions).values()):
+            key = F.struct(*self._tables[table]["key"])
+            markers = stored.where(_IS_MARKER).groupBy(key.alias("_key")).agg(F.max(_LAYER).alias("_latest"))
+            rows = rows.join(markers, (key == F.col("_key")) & (F.col(_LAYER) < F.col("_latest")), "anti")
+        return rows.drop(_LAYER, _IS_MARKER)
+
+    def _scan(self, table: str, folders: list[str]) -> DataFrame:
+        return self._spark.read.schema(StructType.fromJson(self._tables[table]["schema"])).parquet(*folders)
 
-    def _folders_by_partition(self, table: str) -> dict[str, list[str]]:
-        return self._tables.get(table, {}).get("partitions", {})
+    def _layers(self, table: str, partitions: Collection[int] | None = None) -> dict[str, dict[str, int]]:
+        """By partition, the folders of its layers from the oldest on, with their sizes."""
+        stored = self._tables.get(table, {}).get("partitions", {})
+        return {number: layers for number, layers in stored.items() if partitions is None or int(number) in partitions}
 
 
 class Transaction(Snapshot):
-    """A snapshot being changed. It sees its own writes; nobody else does before it commits.
-
-    ``partition`` arguments are expressions that give each row a non-null whole number.
-    """
-
-    def replace(self, table: str, rows: DataFrame, partition: Column, *, replaced: Collection[int]) -> DataFrame:
-        """Drop the ``replaced`` partitions, add the rows, and return them as stored."""
-        return self._write(table, _grouped_for_writing(rows, partition), partition, replaced)
-
-    def append(self, table: str, rows: DataFrame, partition: Column) -> DataFrame:
-        return self.replace(table, rows, partition, replaced=())
-
-    def merge(
-        self,
-        table: str,
-        rows: DataFrame,
-        partition: Column,
-        key: Sequence[str],
-        combine: Callable[[DataFrame], DataFrame],
-    ) -> tuple[DataFrame, set[int]]:
-        """Rewrite only the partitions that the rows fall into.
-
-        ``combine`` gets new and stored rows together, and returns what is to be stored for each
-        ``key``. The result is all rows of the rewritten partitions, and the stored ones they replace.
-        """
-        replaced = self.partitions(table)
-        if replaced:
-            # One number per partition: a month or a bucket.
-            replaced &= {number for (number,) in rows.select(partition).distinct().collect()}
-        if not replaced:
-            return self.append(table, combine(rows), partition), replaced
-
-        stored = self.read(table, replaced)
-        affected, unaffected = stored, stored.limit(0)
-        keys = rows.select(F.struct(*key).alias("_key")).distinct()
-        if _affects_few(keys, stored):
-            # The stored rows that a small batch does not affect are copied without a shuffle.
-            affected, unaffected = (stored.join(keys, F.struct(*key) == F.col("_key"), how) for how in ("semi", "anti"))
-        combined = combine(affected.unionByName(rows, allowMissingColumns=True))
-        rewritten = _grouped_for_writing(combined, partition).unionByName(unaffected)
-        return self._write(table, rewritten, partition, replaced), replaced
-
-    def _write(self, table: str, rows: DataFrame, partition: Column, replaced: Collection[int]) -> DataFrame:
-        folder = f"tables/{table}/{uuid4().hex}"
-        rows.withColumn(_PART, partition).write.partitionBy(_PART).parquet((self._root / folder).path)
-
-        stored = self._folders_by_partition(table)
-        kept = {number: folders for number, folders in stored.items() if int(number) not in replaced}
-        written = [f"{folder}/{name}" for name in (self._root / folder).names() if name.startswith(f"{_PART}=")]
-        for path in written:
-            kept.setdefault(path.rpartition("=")[2], []).append(path)
-        self._tables[table] = {"schema": rows.schema.jsonValue(), "partitions": kept}
-        return self._spark.read.schema(rows.schema).parquet(*[f"{self._root.path}/{path}" for path in written])
+    """A snapshot being changed. It sees its own writes; nobody else does before it commits."""
+
+    def __init__(self, store: "Store", manifest: dict, work: Workspace) -> None:
+        super().__init__(store.spark, store.root, manifest)
+        self.work = work
+        self._store = store
+
+    def keys(self, rows: DataFrame, table: Table) -> Keys:
+        """The keys of the table that the rows have."""
+        stored = self.work.keep(rows.select(*table.key).distinct(), "keys")
+        # One number per partition: a month or a bucket.
+        return Keys(stored, {number for (number,) in stored.select(table.partition).distinct().collect()})
+
+    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add the rows, and return them as stored."""
+        return self._add_layer(table, rows.withColumn(_IS_MARKER, F.lit(False)))
+
+    def replace(self, table: Table, keys: Keys, rows: DataFrame) -> DataFrame:
+        """Put the rows in place of all that are stored under the keys, and return them as stored."""
+        markers = keys.rows.withColumn(_IS_MARKER, F.lit(True))
+        layer = rows.withColumn(_IS_MARKER, F.lit(False)).unionByName(markers, allowMissingColumns=True)
+        return self._add_layer(table, layer) if self.partitions(table.name) else self.append(table, rows)
+
+    def merge(self, table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Store and return what ``combine`` makes of the rows together with those stored under their keys."""
+        if not self.partitions(table.name):
+            return self.append(table, combine(rows))
+        keys = self.keys(rows, table)
+        return self.replace(table, keys, combine(self.read_keys(table.name, keys).unionByName(rows, allowMissingColumns=True)))
+
+    def _add_layer(self, table: Table, layer: DataFrame) -> DataFrame:
+        written = self._write(table, layer)
+        if outgrown := {int(number) for number, layers in self._layers(table.name).items() if _is_outgrown(layers)}:
+            self._write(table, self.read(table.name, outgrown).withColumn(_IS_MARKER, F.lit(False)), replaced=outgrown)
+        return self._scan(table.name, written).where(~F.col(_IS_MARKER)).drop(_LAYER, _IS_MARKER)
+
+    def _write(self, table: Table, rows: DataFrame, replaced: Collection[int] = ()) -> list[str]:
+        writes = self._tables.get(table.name, {}).get("writes", 0) + 1
+        rows = rows.withColumn(_LAYER, F.lit(writes).cast("long"))
+        folder = self._store.new_folder(table.name)
+        placed = rows.withColumns({_PART: table.partition, "_writer": F.pmod(F.hash(*table.key), _WRITERS)})
+        placed.hint("rebalance", _PART, "_writer").drop("_writer").write.partitionBy(_PART).parquet(folder.path, "append")
+
+        partitions = self._layers(table.name, self.partitions(table.name).difference(replaced))
+        written = [folder / name for name in folder.names() if name.startswith(f"{_PART}=")]
+        for layer in written:
+            partitions.setdefault(layer.path.rpartition("=")[2], {})[layer.path.removeprefix(f"{self._root.path}/")] = layer.size()
+        self._tables[table.name] = {"schema": rows.schema.jsonValue(), "key": list(table.key), "writes": writes, "partitions": partitions}
+        return [layer.path for layer in written]
 
 
 class Store:
@@ -133,6 +163,7 @@ class Store:
         self.root = Location(spark, root)
         self._layout = dict(layout or {})
         self._version = 0
+        self._own_folders: list[NewFolder] = []
 
     def snapshot(self) -> Snapshot:
         """The tables as last committed. They stay readable while later batches are written."""
@@ -151,20 +182,33 @@ class Store:
         if manifest["layout"] != self._layout:
             raise ValueError(f"{self.root.path} was written with {manifest['layout']}, not {self._layout}")
         manifest["version"] += 1
-        yield Transaction(self.spark, self.root, manifest)
+        with Workspace(self.spark) as work:
+            yield Transaction(self, manifest, work)
         if batch_id is not None:
             manifest["applied"][batch_id.source] = batch_id.number
         self._manifest_file(manifest["version"]).create_text(json.dumps(manifest))
 
+    def new_folder(self, table: str) -> NewFolder:
+        """A folder for one write to the table."""
+        self._own_folders.append(NewFolder(self.spark, f"{self.root.path}/tables/{table}", "write"))
+        return self._own_folders[-1]
+
     def unused_folders(self) -> list[str]:
-        """Folders that were replaced or never committed.
+        """The folders of writes that have been compacted away or were never committed.
 
-        They are kept for readers of older snapshots. Expire them while the writer is stopped.
+        They are kept for readers of older snapshots.
         """
         snapshot, tables = self.snapshot(), self.root / "tables"
-        writes = [tables / table / write for table in tables.names() for write in (tables / table).names()]
-        stored = {f"{write.path}/{name}" for write in writes for name in write.names() if name.startswith(f"{_PART}=")}
-        return sorted(stored.difference(*map(snapshot.folders, tables.names())))
+        stored = {(tables / table / write).path for table in tables.names() for write in (tables / table).names()}
+        return sorted(stored - {layer.rpartition("/")[0] for table in tables.names() for layer in snapshot.folders(table)})
+
+    def expire(self) -> None:
+        """Remove those `unused_folders` that this object wrote. Call it between batches, when no older snapshot is read."""
+        unused = set(self.unused_folders())
+        for folder in self._own_folders:
+            if folder.path in unused:
+                folder.remove()
+        self._own_folders = [folder for folder in self._own_folders if folder.path not in unused]
 
     def _manifest(self) -> dict:
         """The latest manifest. The folder is listed only until one is known; later ones are probed for."""
@@ -181,10 +225,6 @@ class Store:
         return self.root / f"manifests/{version:010}.json"
 
 
-def _affects_few(keys: DataFrame, stored: DataFrame) -> bool:
-    return not fits_broadcast(stored) and fits_broadcast(keys)
-
-
-def _grouped_for_writing(rows: DataFrame, partition: Column) -> DataFrame:
-    placed = rows.withColumns({_PART: partition, "_writer": F.spark_partition_id() % _WRITERS})
-    return placed.hint("rebalance", _PART, "_writer").drop(_PART, "_writer")
+def _is_outgrown(layers: dict[str, int]) -> bool:
+    (first, *later), (fewest, most) = layers.values(), COMPACTION_LAYERS
+    return len(layers) >= most or (len(layers) >= fewest and sum(later) > first)

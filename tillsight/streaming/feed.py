@@ -8,9 +8,9 @@ from tillsight.functions import dates
 from tillsight.operators.feed import enrich_deliveries, hourly_feed_quality
 from tillsight.operators.relational.ranking import first_rows
 from tillsight.operators.sales import merchant_directory
-from tillsight.settings import settings
+from tillsight.settings import in_own_session
 from tillsight.sources.scratch import materialize
-from tillsight.sources.store import Transaction
+from tillsight.sources.store import Table, Transaction
 from tillsight.streaming.maintained import RESULT, MaintainedTable, start
 
 
@@ -51,8 +51,8 @@ class FeedQuality(MaintainedTable):
 
     def follow(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         # A query keeps one state store per shuffle partition at its start. Thousands would be mostly empty.
-        with settings(stream.sparkSession, {"spark.sql.shuffle.partitions": str(self.STATE_PARTITIONS)}):
-            return super().follow(stream, **trigger)
+        own = in_own_session(stream, {"spark.sql.shuffle.partitions": str(self.STATE_PARTITIONS)})
+        return super().follow(own, **trigger)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return hourly_feed_quality(stream)
@@ -64,6 +64,6 @@ class FeedQuality(MaintainedTable):
         # The merge reads the batch twice, and the state should be updated once.
         batch.persist()
         try:
-            tables.merge(RESULT, batch, dates.month_key("hour_start"), ["hour_start"], newest)
+            tables.merge(Table(RESULT, ["hour_start"], dates.month_key("hour_start")), batch, newest)
         finally:
             batch.unpersist()

@@ -6,14 +6,13 @@ Each batch is turned into *changes*: purchases with a ``sign``, 1 if added and -
 """
 
 from dataclasses import asdict, dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions.columns import whole_quotient
 from tillsight.sources.schemas import PURCHASES
-from tillsight.sources.store import Transaction
+from tillsight.sources.store import Table, Transaction
 from tillsight.streaming.maintained import MaintainedTable
 
 LEDGER = "ledger"
@@ -23,7 +22,7 @@ LEDGER = "ledger"
 class LedgerLayout:
     """Runs of ``ids_per_run`` consecutive record ids are dealt out to ``buckets`` partitions.
 
-    Senders number their records in sequence, so a batch falls into few runs and rewrites few
+    Senders number their records in sequence, so a batch falls into few runs and reads few
     partitions. Aim for a run to hold about one batch.
     """
 
@@ -44,9 +43,8 @@ class LedgerTable(MaintainedTable):
     def _record(self, tables: Transaction, batch: DataFrame) -> DataFrame:
         """Enter a batch of deliveries into the ledger and return the changes that it makes."""
         deliveries = batch.withColumns({"first_received_at": F.col("received_at"), "is_delivery": F.lit(True)})
-        combine = partial(_latest_versions, commit=tables.version)
-        rewritten, _ = tables.merge(LEDGER, deliveries, self._layout.partition(), ["record_id"], combine)
-        return _changes(rewritten.where(F.col("changed_in") == tables.version))
+        ledger = Table(LEDGER, ["record_id"], self._layout.partition())
+        return _changes(tables.merge(ledger, deliveries, _latest_versions).where("is_fresh"))
 
 
 class LatestPurchases(LedgerTable):
@@ -60,8 +58,8 @@ class LatestPurchases(LedgerTable):
         self._record(tables, batch)
 
 
-def _latest_versions(candidates: DataFrame, commit: int) -> DataFrame:
-    """Keep each record's latest version. A new one notes the commit it ``changed_in`` and what it ``replaced``."""
+def _latest_versions(candidates: DataFrame) -> DataFrame:
+    """Keep each record's latest version. One that ``is_fresh`` notes what it ``replaced``."""
     version = F.struct("received_at", *PURCHASES.names)
     records = candidates.groupBy("record_id").agg(
         F.max_by(version, "received_at").alias("latest"),
@@ -69,7 +67,7 @@ def _latest_versions(candidates: DataFrame, commit: int) -> DataFrame:
         F.first(F.when(F.isnull("is_delivery"), version), ignorenulls=True).alias("stored"),
     )
     fresh = ~F.col("latest.received_at").eqNullSafe(F.col("stored.received_at"))
-    notes = F.when(fresh, commit).cast("long").alias("changed_in"), F.when(fresh, F.col("stored")).alias("replaced")
+    notes = fresh.alias("is_fresh"), F.when(fresh, F.col("stored")).alias("replaced")
     return records.select("record_id", "latest.*", "first_received_at", *notes)
 
 

@@ -8,12 +8,12 @@ from tillsight.functions.columns import present
 from tillsight.operators.merchants import dedup_merchants
 from tillsight.operators.relational.ranking import first_rows
 from tillsight.sources.schemas import MERCHANT_UPDATES, MERCHANTS
-from tillsight.sources.store import BatchId, Transaction
+from tillsight.sources.store import BatchId, Table, Transaction
 from tillsight.streaming.maintained import RESULT, MaintainedTable
 
 
 class _MerchantTable(MaintainedTable):
-    """A batch rewrites the ``buckets`` that hold its ids. A large bucket is written by many tasks."""
+    """A batch writes only the records of its own ids. Each of the ``buckets`` is compacted on its own."""
 
     def __init__(self, spark: SparkSession, path: str, *, buckets: int = 8) -> None:
         super().__init__(spark, path, {"buckets": buckets})
@@ -48,7 +48,7 @@ class CurrentMerchants(_MerchantTable):
 
     def _apply(self, tables: Transaction, batch: DataFrame) -> None:
         updates = batch.select(*MERCHANTS.names, *self.ORIGIN)
-        tables.merge(RESULT, updates, self._partition(), ["merchant_id"], self._latest)
+        tables.merge(Table(RESULT, ["merchant_id"], self._partition()), updates, self._latest)
 
     def _partition(self) -> Column:
         return F.when(present("merchant_id"), self._bucket()).otherwise(self.REJECTED)
@@ -74,4 +74,4 @@ class BestMerchantRecords(_MerchantTable):
             return chosen.select("merchant_id", *[f"best.{name}" for name in MERCHANTS.names[1:]], "records")
 
         arrived = batch.select(*MERCHANTS.names, F.lit(1).alias("records"))
-        tables.merge(RESULT, arrived, self._bucket(), ["merchant_id"], best)
+        tables.merge(Table(RESULT, ["merchant_id"], self._bucket()), arrived, best)

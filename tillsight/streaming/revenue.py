@@ -1,7 +1,7 @@
 """Revenue reports kept current under late and corrected purchases.
 
-Each stores sales tallies by month. A batch adds and withdraws its changes, and only the months
-that they fall into are rewritten.
+Each stores sales tallies by month. A batch adds and withdraws its changes, and only the tallies
+that they fall into are written again.
 """
 
 from collections.abc import Sequence
@@ -14,7 +14,7 @@ from tillsight.functions.money import from_cents
 from tillsight.operators.reports import revenue_columns, top_merchants_by_month_city
 from tillsight.operators.sales import merchant_directory, roll_up, tally, with_merchants, with_reporting_columns
 from tillsight.sources.scratch import materialize
-from tillsight.sources.store import BatchId, Transaction
+from tillsight.sources.store import BatchId, Table, Transaction
 from tillsight.streaming.ledger import LedgerLayout, LedgerTable
 from tillsight.streaming.maintained import RESULT
 
@@ -30,16 +30,14 @@ def tally_changes(changes: DataFrame, *grain: Column | str) -> DataFrame:
     return roll_up(signed, *grain)
 
 
-def merge_tallies(
-    tables: Transaction, changes: DataFrame, grain: Sequence[str], *, time: str
-) -> tuple[DataFrame, set[int]]:
+def merge_tallies(tables: Transaction, changes: DataFrame, grain: Sequence[str], *, time: str) -> None:
     """Add tallied changes to the stored tallies, partitioned by the month of ``time``. Emptied groups vanish."""
 
     def combine(tallies: DataFrame) -> DataFrame:
         totals = roll_up(tallies, *grain).where(F.col("transactions") > 0)
         return totals.withColumn("cents", F.when(F.col("priced") > 0, F.col("cents")))
 
-    return tables.merge(TALLIES, changes, month_key(time), grain, combine)
+    tables.merge(Table(TALLIES, grain, month_key(time)), changes, combine)
 
 
 class MonthlyCityReport(LedgerTable):
@@ -81,6 +79,7 @@ class TopMerchants(LedgerTable):
 
     The totals of all merchants are stored, because a correction can lift any of them into the top.
     They are stored by id, so a restart with a newer master still withdraws from the right merchant.
+    Only the pairs of month and city that a batch touches are ranked again.
     """
 
     GRAIN = ("month_start", "city_id", "merchant_id")
@@ -103,6 +102,9 @@ class TopMerchants(LedgerTable):
 
     def _apply(self, tables: Transaction, batch: DataFrame) -> None:
         changes = tally_changes(self._record(tables, batch), *self.GRAIN)
-        totals, months = merge_tallies(tables, changes, self.GRAIN, time="month_start")
-        ranking = top_merchants_by_month_city(with_merchants(totals, self._directory), top=self._top)
-        tables.replace(RESULT, ranking, month_key("month_start"), replaced=months)
+        merge_tallies(tables, changes, self.GRAIN, time="month_start")
+
+        rankings = Table(RESULT, ("month_start", "city"), month_key("month_start"))
+        markets = tables.keys(changes.withColumnRenamed("city_id", "city"), rankings)
+        totals = with_merchants(tables.read_keys(TALLIES, markets, city=F.col("city_id")), self._directory)
+        tables.replace(rankings, markets, top_merchants_by_month_city(totals, top=self._top))

@@ -2,27 +2,25 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions.columns import present
-from tillsight.functions.dates import month_key
+from tillsight.functions.dates import day_of, month_key
 from tillsight.operators.sessions import SESSION_GAP_MINUTES, as_sessions, join_spans, slot_spans
-from tillsight.sources.store import Snapshot, Transaction
+from tillsight.sources.store import Table, Transaction
 from tillsight.streaming.ledger import LedgerLayout, LedgerTable
-from tillsight.streaming.revenue import merge_tallies, tally_changes
+from tillsight.streaming.revenue import TALLIES, merge_tallies, tally_changes
 
-MONTHLY = "monthly_sessions"
-ACROSS_MONTHS = "sessions_across_months"
+DAILY = "daily_sessions"
 
 
 class TradingSessions(LedgerTable):
     """Each merchant's sessions over the feed.
 
-    Sessions are rebuilt only for the months that a batch touches, each month on its own. The few
-    that come near a turn of the month may continue beyond it. Each month therefore has an even
-    partition for its finished sessions and an odd one for those, which are joined with one another
-    in a second, small table.
+    Sessions are stored day by day, and rebuilt only for the merchants and days that a batch touches.
+    Those that come near midnight, at most two a day, may continue beyond it, and are joined with one
+    another when the table is read.
     """
 
     GRAIN = ("merchant_id", "purchase_time")
@@ -39,26 +37,20 @@ class TradingSessions(LedgerTable):
         self._gap_minutes = gap_minutes
 
     def read(self) -> DataFrame:
-        tables = self.store.snapshot()
-        inside_months = _monthly_sessions(tables, near_turn=False)
-        return as_sessions(inside_months).union(as_sessions(tables.read(ACROSS_MONTHS)))
+        daily = self.store.snapshot().read(DAILY)
+        across_days = join_spans(daily.where("near_midnight"), self._gap_minutes)
+        return as_sessions(daily.where(~F.col("near_midnight"))).union(as_sessions(across_days))
 
     def _apply(self, tables: Transaction, batch: DataFrame) -> None:
         changes = tally_changes(self._record(tables, batch), *self.GRAIN).where(present(*self.GRAIN))
-        moments, months = merge_tallies(tables, changes, self.GRAIN, time="purchase_time")
+        merge_tallies(tables, changes, self.GRAIN, time="purchase_time")
 
-        slots = slot_spans(moments, self._gap_minutes).withColumn("month", month_key("session_start"))
-        sessions = join_spans(slots, self._gap_minutes, within=("month",))
-        partition = F.col("month") * 2 + self._near_turn_of_month().cast("int")
-        tables.replace(MONTHLY, sessions, partition, replaced={month * 2 + odd for month in months for odd in (0, 1)})
+        daily = Table(DAILY, ("merchant_id", "day"), month_key("day"))
+        touched = tables.keys(changes.withColumn("day", day_of("purchase_time")), daily)
+        moments = tables.read_keys(TALLIES, touched, day=day_of("purchase_time"))
+        slots = slot_spans(moments, self._gap_minutes).withColumn("day", day_of("session_start"))
+        sessions = join_spans(slots, self._gap_minutes, within=("day",))
 
-        near_turns = _monthly_sessions(tables, near_turn=True)
-        tables.replace(ACROSS_MONTHS, join_spans(near_turns, self._gap_minutes), F.lit(0), replaced={0})
-
-    def _near_turn_of_month(self) -> Column:
         gap = timedelta(minutes=self._gap_minutes)
-        return month_key(F.col("session_start") - gap) != month_key(F.col("session_end") + gap)
-
-
-def _monthly_sessions(tables: Snapshot, *, near_turn: bool) -> DataFrame:
-    return tables.read(MONTHLY, {partition for partition in tables.partitions(MONTHLY) if partition % 2 == near_turn})
+        near_midnight = day_of(F.col("session_start") - gap) != day_of(F.col("session_end") + gap)
+        tables.replace(daily, touched, sessions.withColumn("near_midnight", near_midnight))
