@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, connect
 from tests.made_up import frame, rows_of
+from tests.observing import plan_text
 from tillsight.operators import sampling, sketches
 from tillsight.operators.sampling import stratified_sample
 from tillsight.plans import estimates, folders
+from tillsight.sources.scratch import Workspace
 
 
 @pytest.fixture(params=["medium_data", "odd_data"])
@@ -137,3 +139,19 @@ def test_identical_rows_get_their_share_of_the_sample(spark):
     rows = spark.range(6000).select(F.greatest("id", F.lit(1999)).alias("value"), F.lit("only").alias("stratum"))
     values = Counter(row.value for row in stratified_sample(rows, ["stratum"], copies_per_chunk=7).collect())
     assert (values[1999], values.total()) == (100, 300)
+
+
+def test_only_candidates_are_shuffled_unless_copies_dominate_their_stratum(spark, monkeypatch):
+    keep, candidates = Workspace.keep, {}
+
+    def counting(work, rows, purpose):
+        if purpose == "candidates":
+            assert "_last_cell" in plan_text(rows).partition("Exchange hashpartitioning")[2]
+            candidates.update(rows.groupBy("stratum").sum("_copies").collect())
+        return keep(work, rows, purpose)
+
+    monkeypatch.setattr(Workspace, "keep", counting)
+    rows = spark.range(100_000).selectExpr("if(id % 2 = 0, id, id % 200) AS value", "if(id % 2 = 0, 'distinct', 'copies') AS stratum")
+    sample = Counter(stratified_sample(rows, ["stratum"]).collect())
+    assert candidates["distinct"] < 7_500 and candidates["copies"] == 50_000
+    assert {count for row, count in sample.items() if row.stratum == "copies"} == {25}

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, connect
 from tests.made_up import frame, rows_of
+from tillsight.convergence import ConvergenceWarning
 from tillsight.models import forecast, grades, seasonality, segments
 from tillsight.models import purchases as purchase_models
 from tillsight.plans import folders, predictions
@@ -156,6 +157,36 @@ def test_market_forecast_is_not_carried_away_by_a_bulk_load_or_a_stray_old_date(
     assert all(9_000 < expected < 14_000 for expected in forecast.forecast_market(history, days[392:]))
 
 
+def test_four_empty_weeks_lower_the_forecast_but_do_not_end_it():
+    days = [date(2023, 1, 1) + timedelta(offset) for offset in range(300)]
+    expected = forecast.forecast_market(dict.fromkeys(days[:252], 10_000), days[280:])
+    assert expected == pytest.approx([2_500] * 20, rel=0.02)
+
+
+def test_the_forecast_learns_the_season_from_years_ago_and_clips_only_on_request():
+    days = [date(2020, 1, 5) + timedelta(offset) for offset in range(3 * 364 + 28)]
+    history = {**dict.fromkeys(days[:-28], 10_000), **dict.fromkeys(days[364 : 364 + 28], 100_000)}
+    clipped, unclipped = (forecast.forecast_market(history, days[-28:], forecast.Memory(spike_factor=factor)) for factor in (4, None))
+    assert 12_000 < min(clipped) and max(clipped) < min(unclipped)
+
+
+@pytest.mark.parametrize(
+    "fit",
+    [
+        lambda purchases, **limit: purchase_models.installment_propensity(purchases, cutoff=date(2024, 1, 1), **limit),
+        lambda purchases, **limit: segments.segment_by_hours(segments.hour_profiles(purchases), **limit),
+        seasonality.like_for_like_seasonality,
+    ],
+    ids=["classifier", "segments", "seasonality"],
+)
+def test_only_a_fit_that_runs_out_of_iterations_is_reported(spark, small_data, fit, recwarn):
+    purchases = folders.purchases(spark, small_data)
+    fit(purchases)
+    assert not [warning for warning in recwarn if warning.category is ConvergenceWarning]
+    with pytest.warns(ConvergenceWarning, match="1 iterations"):
+        fit(purchases, max_iterations=1)
+
+
 def test_seasonal_indexes_are_recovered_despite_openings_and_closings(spark):
     pattern = {"2023-01": 1, "2023-02": 2, "2023-04": 4, "2023-05": 1}
     lifetimes = {"steady": (1, 0, 4), "closes": (5, 0, 2), "opens": (30, 2, 4), "pop-up": (9, 1, 2)}

@@ -8,22 +8,31 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.convergence import warn_unconverged
 from tillsight.operators.relational.combining import stack
 from tillsight.operators.relational.lookup import lookup
-from tillsight.sources.scratch import materialize
+from tillsight.sources.scratch import materialize, working_table
 
 HASHED_FEATURES = 2**13
-ITERATIONS = 15
+MAX_ITERATIONS = 100
+TOLERANCE = 1e-4
 RIDGE = 1e-3
 
 
 def classify(
-    rows: DataFrame, features: Mapping[str, Column], label: Column, *, classes: int, learn_from: Column, score: Column
+    rows: DataFrame,
+    features: Mapping[str, Column],
+    label: Column,
+    *,
+    classes: int,
+    learn_from: Column,
+    score: Column,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Return the ``score`` rows with the ``probabilities`` of each class, as learnt from the ``learn_from`` rows.
 
     ``label`` numbers the classes from 0, and is never looked at outside ``learn_from``. Null and
-    unseen feature values carry no evidence.
+    unseen feature values carry no evidence. A fit that uses up ``max_iterations`` gives a warning.
 
     Rows that agree in all features become one weighted example. The iterations and the model
     itself thus run over a table that stops growing with the rows, which only look their result up.
@@ -31,7 +40,6 @@ def classify(
     combination = F.struct(*[value.alias(name) for name, value in features.items()]).alias("_combination")
     known_label = F.when(learn_from, label.cast("long")).alias("label")
     counted = rows.groupBy(combination, known_label).agg(F.count("*").alias("weight"))
-    examples = materialize(counted, "examples")
 
     hasher = FeatureHasher(inputCols=list(features), categoricalCols=list(features), outputCol="features")
     hasher.setNumFeatures(HASHED_FEATURES)
@@ -41,13 +49,16 @@ def classify(
 
     # One featureless observation of each class acts as a prior: no class is ever impossible.
     prior = rows.sparkSession.range(classes, numPartitions=1).toDF("label").withColumn("weight", F.lit(1))
-    training = stack([examples.where(F.isnotnull("label")), prior])
-    model = LogisticRegression(weightCol="weight", regParam=RIDGE, maxIter=ITERATIONS).fit(hashed(training))
-    _drop_training_summary(model)
+    regression = LogisticRegression(weightCol="weight", regParam=RIDGE, maxIter=max_iterations, tol=TOLERANCE)
+    with working_table(counted, "examples") as examples:
+        model = regression.fit(hashed(stack([examples.where(F.isnotnull("label")), prior])))
+        if model.summary.totalIterations >= max_iterations:
+            warn_unconverged("the logistic regression", max_iterations)
+        _drop_training_summary(model)
 
-    scored = model.transform(hashed(examples.select("_combination").distinct()))
-    probabilities = vector_to_array("probability").alias("probabilities")
-    answers = materialize(scored.select("_combination", probabilities), "answers")
+        scored = model.transform(hashed(examples.select("_combination").distinct()))
+        probabilities = vector_to_array("probability").alias("probabilities")
+        answers = materialize(scored.select("_combination", probabilities), "answers")
     return lookup(rows.where(score).select("*", combination), answers, ["_combination"]).drop("_combination")
 
 

@@ -2,7 +2,7 @@
 
 A name alone proves little, since unrelated shops share common names. Two ids with the same or
 nearly the same name are therefore merged only if enough else agrees. Each kind of agreement has a
-weight, and the weights must reach a threshold.
+weight, the name adds more the longer and rarer it is, and the sum must reach a threshold.
 
 No pairs are scored. Every smallest combination of evidence that reaches the threshold is a *rule*,
 ids that agree in all of a rule's evidence share a key, and each is linked to the smallest id with
@@ -10,7 +10,7 @@ that key. A chain with a million outlets thus costs a million links. The busines
 components of all links.
 """
 
-from collections.abc import Mapping
+from dataclasses import dataclass
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -25,57 +25,74 @@ from tillsight.operators.relational.lookup import lookup
 from tillsight.operators.relational.one_edit import one_edit_pairs
 from tillsight.operators.reports import top_merchants_by_month_city
 from tillsight.operators.sales import tally
-from tillsight.sources.scratch import materialize
-
-EVIDENCE_WEIGHTS = {
-    "owner": 4,  # the same owning group
-    "place": 2,  # the same city: the listed one, else where it sells most
-    "trade": 2,  # the same line of business: the listed one, else what its tills report most
-    "rare_name": 2,  # the very same name, which few ids have
-}
-MATCH_THRESHOLD = 4
-
-# The most ids that a name may have and still be rare.
-RARE_NAME_IDS = 3
-
-# In a shorter name, one changed letter is more likely another word than a typing error.
-SHORTEST_FUZZY_NAME = 8
-
-
-def matching_rules(weights: Mapping[str, int], threshold: int) -> list[tuple[str, ...]]:
-    """The combinations of evidence that reach the threshold and have nothing to spare."""
-    rules: list[tuple[str, ...]] = []
-    for size in range(1, len(weights) + 1):
-        for evidence in combinations(weights, size):
-            if sum(map(weights.get, evidence)) >= threshold and not any(set(rule) < set(evidence) for rule in rules):
-                rules.append(evidence)
-    return rules
-
-
-def resolve_merchant_entities(
-    purchases: DataFrame,
-    merchants: DataFrame,
-    *,
-    weights: Mapping[str, int] = EVIDENCE_WEIGHTS,
-    threshold: int = MATCH_THRESHOLD,
-) -> DataFrame:
+from tillsight.sources.scratch import Workspace, materialize
+
+
+@dataclass(frozen=True)
+class Evidence:
+    """What speaks for two ids with like names being one business."""
+
+    # The same owning group.
+    owner: float = 4
+    # The same city: the listed one, else where it sells most.
+    place: float = 2
+    # The same line of business: the listed one, else what its tills report most.
+    trade: float = 2
+
+    # The name gains for each doubling of its length, and loses for each doubling of the ids that have it.
+    length: float = 0.8
+    namesakes: float = 0.4
+    most_for_a_name: float = 3
+    # What a typing error costs. It leaves a short name owing, where one letter more likely makes another word.
+    typing_error: float = 2
+
+    threshold: float = 4
+
+    def rules(self) -> list[tuple[tuple[str, ...], float, float]]:
+        """Each combination of agreements, and between which weights of the name it suffices with nothing to spare."""
+        weights = {"owner": self.owner, "place": self.place, "trade": self.trade}
+        combined = [rule for size in range(1, len(weights) + 1) for rule in combinations(weights, size)]
+        shortfalls = [self.threshold - sum(map(weights.get, rule)) for rule in combined]
+        return [
+            (rule, short, short + min(map(weights.get, rule)) if len(rule) > 1 else float("inf"))
+            for rule, short in zip(combined, shortfalls)
+        ]
+
+    def of_name(self, length: Column, ids: Column) -> Column:
+        return F.least(self.length * F.log2(length) - self.namesakes * F.log2(ids), F.lit(self.most_for_a_name))
+
+
+def resolve_merchant_entities(purchases: DataFrame, merchants: DataFrame, weights: Evidence = Evidence()) -> DataFrame:
     """One row for every id in either input, with the business that it belongs to.
 
     ``entity_id`` and ``entity_name`` are those of the business's busiest listed id, ``entity_size``
     counts its ids, and ``evidence`` names the rules that tied this id to another. An id that differs
     from another only in case or padding is a till's misspelling of it.
     """
-    profiles = materialize(_profiles(purchases, merchants), "merchant-profiles")
-    keys = _name_keys(merchants, profiles, matching_rules(weights, threshold)).union(_id_keys(profiles))
-    links = materialize(links_within(materialize(keys, "match-keys"), node="merchant_id", group="key"), "matches")
+    with Workspace(purchases.sparkSession) as work:
+        profiles = work.keep(_profiles(purchases, merchants), "merchant-profiles")
+        keys = work.keep(_name_keys(merchants, profiles, weights, work).union(_id_keys(profiles)), "match-keys")
+        links = work.keep(links_within(keys, node="merchant_id", group="key"), "matches")
+        return materialize(_businesses(profiles, links, work), "businesses")
+
+
+def top_businesses_by_month_city(purchases: DataFrame, entities: DataFrame, *, top: int = 5) -> DataFrame:
+    """The best sellers of each month and city by resolved business: no namesakes merge, no spellings split."""
+    business = F.struct("entity_id", "entity_name").alias("merchant")
+    sales = tally(purchases, "merchant_id", "month_start", "city_id")
+    by_business = sales.join(entities.select("merchant_id", business), "merchant_id", "left")
+    ranking = top_merchants_by_month_city(by_business, top=top)
+    return ranking.select("month", "city", "merchant.*", "purchase_total", "no_of_sales")
 
+
+def _businesses(profiles: DataFrame, links: DataFrame, work: Workspace) -> DataFrame:
     evidence = (
         links.select(F.explode(F.array("node", "neighbour")).alias("merchant_id"), "key.rule")
         .groupBy("merchant_id")
         .agg(F.array_join(F.sort_array(F.collect_set("rule")), ",").alias("evidence"))
     )
     components = connected_components(links).withColumnRenamed("node", "merchant_id")
-    members = materialize(profiles.join(components, "merchant_id").join(evidence, "merchant_id"), "members")
+    members = work.keep(profiles.join(components, "merchant_id").join(evidence, "merchant_id"), "members")
     prominence = F.struct(~F.col("listed"), F.isnull("merchant_name"), -F.col("transactions"), "merchant_id")
     identity = F.struct("merchant_id", "merchant_name")
     heads = members.groupBy("component").agg(F.min_by(identity, prominence).alias("head"))
@@ -93,15 +110,6 @@ def resolve_merchant_entities(
     )
 
 
-def top_businesses_by_month_city(purchases: DataFrame, entities: DataFrame, *, top: int = 5) -> DataFrame:
-    """The best sellers of each month and city by resolved business: no namesakes merge, no spellings split."""
-    business = F.struct("entity_id", "entity_name").alias("merchant")
-    sales = tally(purchases, "merchant_id", "month_start", "city_id")
-    by_business = sales.join(entities.select("merchant_id", business), "merchant_id", "left")
-    ranking = top_merchants_by_month_city(by_business, top=top)
-    return ranking.select("month", "city", "merchant.*", "purchase_total", "no_of_sales")
-
-
 def _profiles(purchases: DataFrame, merchants: DataFrame) -> DataFrame:
     """What is known of each id, from its best record and from where and what it mostly sells."""
     known_city = F.when(is_known_place("city_id"), F.col("city_id"))
@@ -133,37 +141,40 @@ def _profiles(purchases: DataFrame, merchants: DataFrame) -> DataFrame:
     )
 
 
-def _name_keys(merchants: DataFrame, profiles: DataFrame, rules: list[tuple[str, ...]]) -> DataFrame:
-    """Each id's key under every rule, for every name that it has in the master.
-
-    A key holds an ``anchor``: the name itself or one of its smaller variants, so that two nearly
-    equal names meet under the smaller one.
-    """
+def _name_keys(merchants: DataFrame, profiles: DataFrame, weights: Evidence, work: Workspace) -> DataFrame:
+    """Each id's key under every rule that suffices, for every name that it has in the master."""
     named = merchants.select("merchant_id", business_name().alias("text")).distinct()
-    aliases = materialize(named, "aliases").where(present("merchant_id", "text"))
-    names = aliases.groupBy("text").agg((F.count("*") <= RARE_NAME_IDS).alias("is_rare"))
-    anchored = materialize(names.join(_smaller_variants(names), "text", "left"), "names")
-
-    evidence = lookup(aliases, anchored, ["text"]).select(
-        "merchant_id",
-        F.when(F.col("is_rare"), F.col("text")).alias("rare_name"),
-        F.explode(F.array_append(F.coalesce("variants", F.array()), F.col("text"))).alias("anchor"),
-    )
-    keys = [F.when(present(*rule), _key("+".join(rule), "anchor", *rule)) for rule in rules]
-    return lookup(evidence, profiles, ["merchant_id"]).select(
+    aliases = work.keep(named, "aliases").where(present("merchant_id", "text"))
+    names = work.keep(aliases.groupBy("text").agg(F.count("*").alias("ids")), "names")
+    anchors = work.keep(_anchors(names, weights), "anchors")
+    anchored = lookup(aliases, anchors, ["text"]).select("merchant_id", F.inline("anchors"))
+
+    weight = F.col("weight")
+    keys = [
+        F.when(present(*rule) & (least <= weight) & (weight < spare), _key("+".join(rule), "anchor", *rule))
+        for rule, least, spare in weights.rules()
+    ]
+    return lookup(anchored, profiles, ["merchant_id"]).select(
         "merchant_id", F.explode(F.array_compact(F.array(*keys))).alias("key")
     )
 
 
-def _smaller_variants(names: DataFrame) -> DataFrame:
-    """For each name, the alphabetically smaller ones a typing error away. Other digits mean another branch."""
-    pairs = one_edit_pairs(names.where(F.length("text") >= SHORTEST_FUZZY_NAME))
+def _anchors(names: DataFrame, weights: Evidence) -> DataFrame:
+    """Where each name's ids meet others, with the ``weight`` that the name has there.
+
+    An ``anchor`` is the name itself, or a pair of names a typing error apart. Other digits mean another branch.
+    """
     same_digits = F.regexp_replace("text_a", r"\D", "") == F.regexp_replace("text_b", r"\D", "")
-    return (
-        pairs.where(same_digits)
-        .groupBy(F.greatest("text_a", "text_b").alias("text"))
-        .agg(F.collect_list(F.least("text_a", "text_b")).alias("variants"))
+    pairs = one_edit_pairs(names).where(same_digits)
+    counted = pairs.join(names.toDF("text_a", "ids_a"), "text_a").join(names.toDF("text_b", "ids_b"), "text_b")
+    as_one = weights.of_name(F.least(F.length("text_a"), F.length("text_b")), F.col("ids_a") + F.col("ids_b"))
+    misspelt = counted.select(
+        F.explode(F.array("text_a", "text_b")).alias("text"),
+        F.concat_ws("|", "text_a", "text_b").alias("anchor"),
+        (as_one - weights.typing_error).alias("weight"),
     )
+    shared = names.where(F.col("ids") > 1).select("text", "text", weights.of_name(F.length("text"), F.col("ids")))
+    return misspelt.union(shared).groupBy("text").agg(F.collect_list(F.struct("anchor", "weight")).alias("anchors"))
 
 
 def _id_keys(profiles: DataFrame) -> DataFrame:

@@ -6,30 +6,35 @@ does, so it is forecast first, and each city gets its recent share of it.
 
 import calendar
 from collections.abc import Mapping, Sequence
-from datetime import date, timedelta
-from statistics import median
+from dataclasses import dataclass
+from datetime import date
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.operators.trends import daily_city_counts
 from tillsight.sources.scratch import materialize
 
-# The days that set the market's level, and how fast a city's past fades from its share.
-LEVEL_DAYS = 28
-SHARE_HALF_LIFE_DAYS = 90
-
-# No day counts for more than this many typical days: a bulk load says nothing about next month.
-SPIKE_FACTOR = 4
-
 # A year in whole weeks, so that a day and its counterpart fall on the same weekday.
-YEAR = timedelta(weeks=52)
+YEAR_DAYS = 52 * 7
 
 # A ratio of two counts is pulled towards 1 as if both had this many more purchases.
 DAMPING_PURCHASES = 200
 
 
-def forecast_city_transactions(purchases: DataFrame, *, month: date) -> DataFrame:
+@dataclass(frozen=True)
+class Memory:
+    """How the past counts. Every day does, with a weight that halves every so many days."""
+
+    level_half_life: float = 14
+    share_half_life: float = 90
+    pattern_half_life: float = 365
+    # No day counts for more than this many median days, as a bulk load says nothing about next month. None: no limit.
+    spike_factor: float | None = 4
+
+
+def forecast_city_transactions(purchases: DataFrame, *, month: date, memory: Memory = Memory()) -> DataFrame:
     """Each known city's ``forecast`` and ``actual`` purchases for every day of the month.
 
     Only purchases from before the month go into the forecast.
@@ -39,14 +44,13 @@ def forecast_city_transactions(purchases: DataFrame, *, month: date) -> DataFram
     counts = materialize(daily_city_counts(purchases), "daily-counts")
     past = counts.where(F.col("purchase_day") < days[0])
 
-    # One row for each of the last 392 days at most.
-    recent = past.where(F.col("purchase_day") >= days[0] - YEAR - timedelta(LEVEL_DAYS))
-    market = dict(recent.groupBy("purchase_day").agg(F.sum("transactions")).collect())
-    half_lives = F.datediff(F.lit(days[0]), "purchase_day") / SHARE_HALF_LIFE_DAYS
-    weight = F.sum(F.col("transactions") * F.pow(0.5, half_lives))
+    # One row per day of the calendar.
+    age = F.datediff(F.lit(days[0]), "purchase_day")
+    ages, totals = np.array(past.groupBy(age).agg(F.sum("transactions")).collect(), np.int64).reshape(-1, 2).T
+    weight = F.sum(F.col("transactions") * F.pow(0.5, age / memory.share_half_life))
     market_weight = past.agg(weight).first()[0] or 1.0
 
-    outlook = F.posexplode(F.lit(forecast_market(market, days))).alias("offset", "market")
+    outlook = F.posexplode(F.lit(_outlook(ages, totals, length, memory))).alias("offset", "market")
     forecasts = (
         past.groupBy("city_id")
         .agg((weight / market_weight).alias("share"))
@@ -59,24 +63,45 @@ def forecast_city_transactions(purchases: DataFrame, *, month: date) -> DataFram
     )
 
 
-def forecast_market(history: Mapping[date, int], days: Sequence[date]) -> list[float]:
-    """The recent daily level, times the weekday's factor, times last year's change over the same weeks."""
-    if not history:
-        return [0.0] * len(days)
-    first_day = min(history)
-    known_days = [first_day + timedelta(offset) for offset in range((days[0] - first_day).days)]
-    level_days = known_days[-LEVEL_DAYS:]
-    busiest_normal_day = SPIKE_FACTOR * median(history.values())
+def forecast_market(history: Mapping[date, int], days: Sequence[date], memory: Memory = Memory()) -> list[float]:
+    """The purchases to expect on consecutive ``days``, given those of the days before."""
+    ages = np.array([(days[0] - day).days for day in history], np.int64)
+    return _outlook(ages, np.array(list(history.values())), len(days), memory)
+
 
-    def daily_mean(period: Sequence[date]) -> float:
-        return sum(min(history.get(day, 0), busiest_normal_day) for day in period) / max(len(period), 1)
+def _outlook(ages: np.ndarray, totals: np.ndarray, length: int, memory: Memory) -> list[float]:
+    """The recent daily level, times the weekday's factor, times earlier years' change over the same weeks.
 
-    def factor(period: Sequence[date], base: Sequence[date]) -> float:
-        observed, expected = daily_mean(period) * len(period), daily_mean(base) * len(period)
+    ``ages`` count back from 1, the day before the forecast. Days since the first that are not listed had no purchases.
+    """
+    if not len(ages):
+        return [0.0] * length
+    ages, totals = np.sort(ages), totals[np.argsort(ages)]
+    if memory.spike_factor is not None:
+        totals = np.minimum(totals, memory.spike_factor * np.median(totals))
+
+    def faded(half_life: float, *, first: int = 1, every: int = 1) -> tuple[float, float, float]:
+        """Over the ages ``first``, ``first + every`` and so on: the weight of the purchases, of all days, of trading days."""
+        chosen = (ages >= first) & ((ages - first) % every == 0)
+        weights, step = 0.5 ** ((ages[chosen] - first) / half_life), 0.5 ** (every / half_life)
+        return weights @ totals[chosen], (1 - step ** len(range(first, ages[-1] + 1, every))) / (1 - step), weights.sum()
+
+    def damped(observed: float, expected: float) -> float:
         return (observed + DAMPING_PURCHASES) / (expected + DAMPING_PURCHASES)
 
-    weekdays = [factor([day for day in known_days if day.weekday() == weekday], known_days) for weekday in range(7)]
-    # Last year counts only as far as the market was already trading then.
-    traded_last_year = [day - YEAR for day in level_days if day - YEAR in history]
-    season = factor([day - YEAR for day in days], traded_last_year) ** (len(traded_last_year) / LEVEL_DAYS)
-    return [daily_mean(level_days) * season * weekdays[day.weekday()] for day in days]
+    by_weekday = np.array([faded(memory.pattern_half_life, first=age, every=7)[:2] for age in range(1, 8)]).T
+    weekdays = damped(by_weekday[0], by_weekday[1] * by_weekday[0].sum() / by_weekday[1].sum())
+    totals = totals / weekdays[(ages - 1) % 7]
+
+    # An earlier year counts only as far as the market was already trading in the weeks before.
+    changes, trust = [], []
+    for years in np.unique((ages[ages > YEAR_DAYS] - 1) // YEAR_DAYS):
+        then = years * YEAR_DAYS
+        purchases, _, trading_days = faded(memory.level_half_life, first=then + 1)
+        following = totals[(then - length < ages) & (ages <= then)].sum()
+        changes.append(np.log(damped(following, length * purchases / trading_days)) if trading_days else 0.0)
+        trust.append(trading_days * (1 - 0.5 ** (1 / memory.level_half_life)) * 0.5 ** ((then - YEAR_DAYS) / memory.pattern_half_life))
+    season = np.exp(np.dot(changes, trust) / max(sum(trust), 1))
+
+    purchases, all_days, _ = faded(memory.level_half_life)
+    return (purchases / all_days * season * weekdays[(-np.arange(length) - 1) % 7]).tolist()

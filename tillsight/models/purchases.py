@@ -13,10 +13,10 @@ from tillsight.functions.codes import CATEGORIES, position_in
 from tillsight.functions.credit import has_usable_installments, is_plan
 from tillsight.functions.dates import day_of, purchase_time
 from tillsight.functions.money import amount_band
-from tillsight.models.classifier import classify
+from tillsight.models.classifier import MAX_ITERATIONS, classify
 
 
-def predict_missing_category(purchases: DataFrame, *, cutoff: date) -> DataFrame:
+def predict_missing_category(purchases: DataFrame, *, cutoff: date, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
     """Propose a category, with its ``confidence``, for purchases that lack one and for the held-out ones."""
     day, labelled = day_of(purchase_time()), F.col("category").isin(*CATEGORIES)
     features = {
@@ -32,13 +32,14 @@ def predict_missing_category(purchases: DataFrame, *, cutoff: date) -> DataFrame
         classes=len(CATEGORIES),
         learn_from=labelled & (day < cutoff),
         score=F.isnull("category") | (labelled & (day >= cutoff)),
+        max_iterations=max_iterations,
     )
     confidence = F.array_max("probabilities")
     likeliest = F.element_at(F.lit(list(CATEGORIES)), F.array_position("probabilities", confidence).cast("int"))
     return scored.select(*purchases.columns, likeliest.alias("predicted_category"), confidence.alias("confidence"))
 
 
-def installment_propensity(purchases: DataFrame, *, cutoff: date) -> DataFrame:
+def installment_propensity(purchases: DataFrame, *, cutoff: date, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
     """The ``plan_probability`` of each held-out purchase: the chance that it is paid in installments."""
     day, usable = day_of(purchase_time()), purchases.where(has_usable_installments())
     features = {
@@ -47,5 +48,13 @@ def installment_propensity(purchases: DataFrame, *, cutoff: date) -> DataFrame:
         "subsector": F.col("subsector_id"),
         "amount": amount_band(resolution=2),
     }
-    scored = classify(usable, features, label=is_plan(), classes=2, learn_from=day < cutoff, score=day >= cutoff)
+    scored = classify(
+        usable,
+        features,
+        label=is_plan(),
+        classes=2,
+        learn_from=day < cutoff,
+        score=day >= cutoff,
+        max_iterations=max_iterations,
+    )
     return scored.select(*purchases.columns, F.col("probabilities")[1].alias("plan_probability"))

@@ -11,12 +11,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.convergence import warn_unconverged
 from tillsight.functions.columns import present
 from tillsight.functions.dates import month_number, year_month
 from tillsight.operators.relational.combining import stack
 from tillsight.operators.sales import dated_tally
 
 TOLERANCE = 1e-10
+TOTALS_TOLERANCE = 1e-6
 MAX_ITERATIONS = 200
 
 # Directions in which the fit changes less than this, relative to the steepest, are left alone.
@@ -32,7 +34,7 @@ RESULT = pa.schema(
 )
 
 
-def like_for_like_seasonality(purchases: DataFrame) -> DataFrame:
+def like_for_like_seasonality(purchases: DataFrame, *, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
     """Each month's purchases, open merchants and seasonal index. The indexes average 1."""
     months, lifetimes = _counts_by_month_and_lifetime(purchases)
     rows = []
@@ -40,7 +42,7 @@ def like_for_like_seasonality(purchases: DataFrame) -> DataFrame:
         numbers, labels, month_totals = zip(*months)
         first, last, merchants, lifetime_totals = np.array(lifetimes).T
         is_open = (first[:, None] <= numbers) & (last[:, None] >= numbers)
-        indexes = fit_indexes(is_open, lifetime_totals, np.array(month_totals))
+        indexes = fit_indexes(is_open, lifetime_totals, np.array(month_totals), max_iterations)
         rows = [dict(zip(RESULT.names, row)) for row in zip(labels, month_totals, merchants @ is_open, indexes)]
     return purchases.sparkSession.createDataFrame(pa.Table.from_pylist(rows, RESULT))
 
@@ -64,14 +66,17 @@ def _counts_by_month_and_lifetime(purchases: DataFrame) -> tuple[list[tuple], li
     )
 
 
-def fit_indexes(is_open: np.ndarray, lifetime_totals: np.ndarray, month_totals: np.ndarray) -> np.ndarray:
+def fit_indexes(
+    is_open: np.ndarray, lifetime_totals: np.ndarray, month_totals: np.ndarray, max_iterations: int = MAX_ITERATIONS
+) -> np.ndarray:
     """Find the indexes under which spreading each lifetime's purchases over its months gives the month totals.
 
     Damped Newton steps on the logarithms converge even where few merchants link two parts of the
-    calendar, which is where matching the two kinds of totals in turn all but stalls.
+    calendar, which is where matching the two kinds of totals in turn all but stalls. If the totals
+    are still not met after ``max_iterations``, there is a warning.
     """
     indexes = np.ones(len(month_totals))
-    for _ in range(MAX_ITERATIONS):
+    for _ in range(max_iterations):
         shares = is_open * indexes / (is_open @ indexes)[:, None]
         predicted = shares * lifetime_totals[:, None]
         slopes = np.diag(predicted.sum(axis=0)) - predicted.T @ shares
@@ -80,4 +85,7 @@ def fit_indexes(is_open: np.ndarray, lifetime_totals: np.ndarray, month_totals:
         indexes /= indexes.mean()
         if np.ptp(step) < TOLERANCE:
             break
+    fitted_totals = lifetime_totals / (is_open @ indexes) @ is_open * indexes
+    if not np.allclose(fitted_totals, month_totals, rtol=TOTALS_TOLERANCE, atol=0):
+        warn_unconverged("the seasonal indexes", max_iterations)
     return indexes

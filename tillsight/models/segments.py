@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.concurrency import run_together
+from tillsight.convergence import warn_unconverged
 from tillsight.functions.columns import present
 from tillsight.operators.trends import counts_by_hour
 from tillsight.sources.scratch import materialize
@@ -36,13 +37,16 @@ def hour_profiles(purchases: DataFrame, *, min_transactions: int = 20) -> DataFr
     return counts.where(F.col("transactions") >= min_transactions).select("merchant_id", "transactions", profile)
 
 
-def segment_by_hours(profiles: DataFrame, *, segments: int = 5, restarts: int = 4) -> Segmentation:
+def segment_by_hours(
+    profiles: DataFrame, *, segments: int = 5, restarts: int = 4, max_iterations: int = MAX_ITERATIONS
+) -> Segmentation:
     """Cluster hour profiles by k-means, keeping the best of several starts.
 
     No segment is empty, so there are fewer than asked for only if there are fewer different profiles.
+    If the best start used up ``max_iterations``, there is a warning.
     """
     profiles = materialize(profiles, "hour-profiles")
-    centres = [] if profiles.isEmpty() else _best_centres(profiles, segments, restarts)
+    centres = [] if profiles.isEmpty() else _best_centres(profiles, segments, restarts, max_iterations)
     means = _means(profiles, centres)
     may_grow = True
     while may_grow and 0 < len(means) < segments:
@@ -60,16 +64,18 @@ def segment_by_hours(profiles: DataFrame, *, segments: int = 5, restarts: int =
     )
 
 
-def _best_centres(profiles: DataFrame, segments: int, restarts: int) -> list[Centre]:
+def _best_centres(profiles: DataFrame, segments: int, restarts: int, max_iterations: int) -> list[Centre]:
     # The random starts pick rows by position, so a fixed order makes them repeatable.
     in_order = profiles.repartition("merchant_id").sortWithinPartitions("merchant_id")
     points = in_order.select(array_to_vector("profile").alias("features"))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS).fit(points)
+        return KMeans(k=segments, seed=seed, maxIter=max_iterations).fit(points)
 
     models = run_together(profiles.sparkSession, fit, range(restarts))
     best = min(models, key=lambda model: model.summary.trainingCost)
+    if best.summary.numIter >= max_iterations:
+        warn_unconverged("k-means", max_iterations)
     # Segments are numbered by their busiest hour, whichever start found them.
     return sorted((centre.tolist() for centre in best.clusterCenters()), key=lambda c: (c.index(max(c)), c))
 

@@ -1,10 +1,13 @@
 """Scoring purchases by how surprising they are for their merchant.
 
-A purchase has four facets: its amount band, its kind of payment given that amount, its hour and
-its city. A facet's *surprise* is minus the binary logarithm of the chance of seeing a value at least
-as rare. That puts the facets on one scale, so that they add up to a score (Fisher's method), and a
+A purchase has four facets: its amount, its kind of payment given that amount, its hour and its
+city. A facet's *surprise* is minus the binary logarithm of the chance of seeing a value at least as
+extreme. That puts the facets on one scale, so that they add up to a score (Fisher's method), and a
 merchant that sells all over the country is not suspicious for selling in yet another city.
 
+An amount is extreme by its distance, on a logarithmic scale, from the merchant's median. Any other
+value is extreme by being rare; an hour also counts for its two neighbours on the clock.
+
 Chances are estimated from the merchant's *other* purchases, so that an odd purchase cannot vouch
 for itself. The merchant's subsector fills in for a short history.
 """
@@ -17,7 +20,8 @@ from tillsight.functions.dates import purchase_time
 from tillsight.functions.money import amount_band
 from tillsight.operators.merchants import merchant_attributes
 from tillsight.operators.relational.lookup import lookup
-from tillsight.sources.scratch import materialize
+from tillsight.operators.trends import HOURS_PER_DAY
+from tillsight.sources.scratch import Workspace, materialize
 
 FACETS = ("amount", "installments", "hour", "city")
 
@@ -27,72 +31,125 @@ PEER_WEIGHT = 20
 # A value that the whole subsector has never shown counts as this fraction of a purchase.
 NOVELTY = 0.1
 
+# The share of a purchase that counts for the hour before its own, and again for the hour after.
+NEIGHBOURING_HOUR = 0.25
+
+# Amounts are told apart in so many steps to a factor of e. Even a fixed price is given this much spread.
+AMOUNT_STEPS = 8
+LEAST_SPREAD = 0.25 * AMOUNT_STEPS
+
+# Distant amounts are a habit only beyond this share of a merchant's sales, so errors do not vouch for each other.
+STRAY_SHARE = 0.02
+
+# The quartiles of a normal distribution are so many standard deviations apart.
+NORMAL_QUARTILE_RANGE = 1.349
+
+# The degrees of freedom of the curve that turns a distance into a chance; fewer give it heavier tails.
+TAIL_DEGREES = 30
+
 
 def score_unusual_purchases(purchases: DataFrame, merchants: DataFrame) -> DataFrame:
     """Every purchase with the surprise of each facet, their sum ``score``, the ``main_reason`` and a rank.
 
     ``review_rank`` is 1 plus the number of purchases with a higher score. Purchases without a
-    merchant id are compared with each other.
+    merchant id are compared with each other. A missing, zero or negative amount has no size to
+    compare: it is named as the reason, and adds nothing to the score.
     """
     facets = _facets()
-    surprises = materialize(_surprises(purchases, merchants, list(facets.values())), "surprises")
-
-    # Bands, payments and hours are few enough to travel as one map per merchant. Cities may not be.
-    is_city = F.col("facet") == FACETS.index("city")
-    outlets = surprises.where(is_city).select("_seller", "value", "surprise").toDF("_seller", "_city", "city_surprise")
-    entries = F.collect_list(F.struct("value", "surprise"))
-    habits = surprises.where(~is_city).groupBy("_seller").agg(F.map_from_entries(entries).alias("_habits"))
-    keyed = purchases.withColumns({"_seller": _seller(), "_city": facets["city"]["value"]})
-    from_habits = {f"{name}_surprise": F.col("_habits")[facets[name]["value"]] for name in FACETS if name != "city"}
-    rated = lookup(lookup(keyed, outlets, ["_seller", "_city"]), habits, ["_seller"])
-
-    parts = [F.col(f"{name}_surprise") for name in FACETS]
-    largest = F.greatest(*parts)
-    main_reason = F.coalesce(*[F.when(part == largest, name) for name, part in zip(FACETS, parts)])
-    scored = rated.withColumns(from_habits).select(
-        *purchases.columns, *parts, _in_hundredths(sum(parts)).alias("score"), main_reason.alias("main_reason")
-    )
-    return _ranked(materialize(scored, "scored"))
+    with Workspace(purchases.sparkSession) as work:
+        own = work.keep(_habits(purchases, merchants, list(facets.values())), "habits")
+        rated = _distance_surprises(own.where(_is_facet("amount"))).union(_rarity_surprises(own.where(~_is_facet("amount"))))
+        surprises = work.keep(rated, "surprises")
+
+        # Amounts, payments and hours are few enough to travel as one map per merchant. Cities may not be.
+        outlets = surprises.where(_is_facet("city")).toDF("_seller", "_city", "city_surprise")
+        entries = F.collect_list(F.struct(F.xxhash64("seen"), "surprise"))
+        habits = surprises.where(~_is_facet("city")).groupBy("_seller").agg(F.map_from_entries(entries).alias("_habits"))
+        keyed = purchases.withColumns({"_seller": _seller(), "_city": facets["city"]})
+        from_habits = {
+            f"{name}_surprise": F.coalesce(F.col("_habits")[F.xxhash64(facets[name])], F.lit(0.0))
+            for name in FACETS
+            if name != "city"
+        }
+        joined = lookup(lookup(keyed, outlets, ["_seller", "_city"]), habits, ["_seller"]).withColumns(from_habits)
+
+        parts = [F.col(f"{name}_surprise") for name in FACETS]
+        score, reason = _in_hundredths(sum(parts)).alias("score"), _main_reason(parts).alias("main_reason")
+        return _ranked(work.keep(joined.select(*purchases.columns, *parts, score, reason), "scored"), work)
 
 
 def _facets() -> dict[str, Column]:
-    """For each facet, a fingerprint of its ``value`` and of the ``context`` that it is compared in."""
-    band, installments = amount_band(resolution=2), F.col("installments")
+    """What is seen of each facet: its ``value``, and the ``context`` that it is compared in."""
+    amount, installments = F.col("purchase_amount"), F.col("installments")
+    # A single payment, a short plan, a long plan, or an invalid value.
     payment = (
-        F.when(installments.between(0, 1), "single")
-        .when(installments.between(2, 5), "short plan")
-        .when(installments.between(6, LONGEST_PLAN), "long plan")
-        .otherwise("invalid")
+        F.when(installments.between(0, 1), 0)
+        .when(installments.between(2, 5), 1)
+        .when(installments.between(6, LONGEST_PLAN), 2)
+        .otherwise(3)
     )
-
-    def facet(name: str, value: Column, *context: Column) -> tuple[str, Column]:
-        number = F.lit(FACETS.index(name))
-        fingerprints = F.xxhash64(number, *context).alias("context"), F.xxhash64(number, *context, value).alias("value")
-        return name, F.struct(number.alias("facet"), *fingerprints)
-
-    return dict(
-        [
-            facet("amount", band),
-            facet("installments", payment, band),
-            facet("hour", F.hour(purchase_time())),
-            facet("city", F.col("city_id")),
-        ]
-    )
-
-
-def _surprises(purchases: DataFrame, merchants: DataFrame, facets: list[Column]) -> DataFrame:
-    """The ``surprise`` of every value that each seller has shown."""
-    shown = purchases.select(_seller().alias("_seller"), F.inline(F.array(*facets)))
+    values = {
+        "amount": F.when(amount > 0, F.rint(F.log(amount) * AMOUNT_STEPS)),
+        "installments": payment,
+        "hour": F.hour(purchase_time()),
+        "city": F.col("city_id"),
+    }
+    contexts = {"installments": amount_band(resolution=2)}
+    return {
+        name: F.struct(
+            F.lit(number).alias("facet"),
+            contexts.get(name, F.lit(0)).cast("long").alias("context"),
+            values[name].cast("long").alias("value"),
+        )
+        for number, name in enumerate(FACETS)
+    }
+
+
+def _habits(purchases: DataFrame, merchants: DataFrame, facets: list[Column]) -> DataFrame:
+    """The ``count`` of all that was ``seen`` at each seller, with the seller's ``peers``."""
+    shown = purchases.select(_seller().alias("_seller"), F.explode(F.array(*facets)).alias("seen"))
     records = merchant_attributes(merchants, "subsector_id").select(_seller().alias("_seller"), "subsector_id")
-    seen = shown.groupBy(*shown.columns).count().join(records, "_seller", "left")
-    own = materialize(seen.withColumn("peers", F.xxhash64("subsector_id")).drop("subsector_id"), "habits")
-
-    count = F.col("count")
+    counted = shown.groupBy("_seller", "seen").count().join(records, "_seller", "left")
+    return counted.select("_seller", F.xxhash64("subsector_id").alias("peers"), "seen", "count")
+
+
+def _distance_surprises(own: DataFrame) -> DataFrame:
+    step, count = F.col("seen.value"), F.col("count")
+    own = own.where(step.isNotNull())
+    quartiles = F.percentile(step, [0.25, 0.5, 0.75], count)
+    shape = F.struct(quartiles[1].alias("centre"), ((quartiles[2] - quartiles[0]) / NORMAL_QUARTILE_RANGE).alias("spread"))
+    sellers = own.groupBy("_seller", "peers").agg(shape.alias("own"), F.sum(count).alias("sales"))
+    shapes = lookup(sellers, own.groupBy("peers").agg(shape.alias("usual")), ["peers"])
+    others = F.col("sales") - 1
+
+    def shrunk(figure: str) -> Column:
+        return (others * F.col("own")[figure] + PEER_WEIGHT * F.col("usual")[figure]) / (others + PEER_WEIGHT)
+
+    spreads_off = F.abs(step - shrunk("centre")) / F.greatest(shrunk("spread"), F.lit(LEAST_SPREAD))
+    distance = F.col("distance")
+    # Close to both tails of Student's distribution.
+    by_curve = F.pow(1 + distance * distance / TAIL_DEGREES, -TAIL_DEGREES / 2) / (1 + distance)
+    others_as_far = F.sum(count).over(Window.partitionBy("_seller").orderBy(distance.desc())) - 1
+    by_habit = F.greatest(others_as_far - STRAY_SHARE * others, F.lit(0.0))
+    chance = (by_habit + PEER_WEIGHT * by_curve) / (others + PEER_WEIGHT)
+    return _surprises(own.join(shapes, "_seller").withColumn("distance", spreads_off), chance)
+
+
+def _rarity_surprises(own: DataFrame) -> DataFrame:
+    shift, count = F.col("shift"), F.col("count")
+    hours = own.where(_is_facet("hour")).withColumn("shift", F.explode(F.lit([-1, 0, 1])))
+    blurred = hours.groupBy(
+        "_seller", "peers", F.col("seen").withField("value", F.pmod(F.col("seen.value") + shift, HOURS_PER_DAY)).alias("seen")
+    ).agg(F.sum(count * F.when(shift == 0, 1 - 2 * NEIGHBOURING_HOUR).otherwise(NEIGHBOURING_HOUR)).alias("count"))
+    own = own.where(~_is_facet("hour")).union(blurred)
+
+    def but_one(purchases: Column) -> Column:
+        return F.greatest(purchases - 1, F.lit(0.0))
 
     def others(owner: str, *, up_to: Column | None = None) -> Column:
         """Count the owner's other purchases in the same context, or only those no commoner than this one."""
-        context = Window.partitionBy(owner, "context")
-        return F.sum(count).over(context if up_to is None else context.orderBy(up_to)) - 1
+        context = Window.partitionBy(owner, "seen.facet", "seen.context")
+        return but_one(F.sum(count).over(context if up_to is None else context.orderBy(up_to)))
 
     def among_peers(purchases_like_it: Column) -> Column:
         return (purchases_like_it + NOVELTY) / (others("peers") + NOVELTY)
@@ -100,27 +157,37 @@ def _surprises(purchases: DataFrame, merchants: DataFrame, facets: list[Column])
     def at_merchant(purchases_like_it: Column, peer_share: str) -> Column:
         return (purchases_like_it + PEER_WEIGHT * F.col(peer_share)) / (others("_seller") + PEER_WEIGHT)
 
-    peer_habits = own.groupBy("peers", "context", "value").agg(F.sum(count).alias("count"))
+    peer_habits = own.groupBy("peers", "seen").agg(F.sum(count).alias("count"))
     peer_shares = peer_habits.select(
         "peers",
-        "value",
-        among_peers(count - 1).alias("peers_same"),
+        "seen",
+        among_peers(but_one(count)).alias("peers_same"),
         among_peers(others("peers", up_to=count)).alias("peers_as_rare"),
     )
-    as_rare = at_merchant(others("_seller", up_to=F.col("same")), "peers_as_rare")
-    return (
-        lookup(own, materialize(peer_shares, "peer-shares"), ["peers", "value"])
-        .withColumn("same", at_merchant(count - 1, "peers_same"))
-        .select("_seller", "facet", "value", _in_hundredths(F.log2(1 / as_rare)).alias("surprise"))
-    )
+    compared = lookup(own, peer_shares, ["peers", "seen"]).withColumn("same", at_merchant(but_one(count), "peers_same"))
+    return _surprises(compared, at_merchant(others("_seller", up_to=F.col("same")), "peers_as_rare"))
+
+
+def _surprises(rows: DataFrame, chance: Column) -> DataFrame:
+    return rows.select("_seller", "seen", _in_hundredths(F.log2(1 / chance)).alias("surprise"))
 
 
-def _ranked(scored: DataFrame) -> DataFrame:
+def _main_reason(parts: list[Column]) -> Column:
+    amount, largest = F.col("purchase_amount"), F.greatest(*parts)
+    unsized = F.when(amount.isNull(), "missing_amount").when(amount == 0, "zero_amount").when(amount < 0, "negative_amount")
+    return F.coalesce(unsized, *[F.when(part == largest, name) for name, part in zip(FACETS, parts)])
+
+
+def _ranked(scored: DataFrame, work: Workspace) -> DataFrame:
     """Scores in hundredths of a bit take some thousand values, so counting them replaces a global sort."""
     higher = Window.orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, -1)
     rank = F.coalesce(F.sum("count").over(higher), F.lit(0)) + 1
-    ranks = materialize(scored.groupBy("score").count().select("score", rank.alias("review_rank")), "ranks")
-    return lookup(scored, ranks, ["score"]).select(*scored.columns, "review_rank")
+    ranks = work.keep(scored.groupBy("score").count().select("score", rank.alias("review_rank")), "ranks")
+    return materialize(lookup(scored, ranks, ["score"]).select(*scored.columns, "review_rank"), "unusual-purchases")
+
+
+def _is_facet(name: str) -> Column:
+    return F.col("seen.facet") == FACETS.index(name)
 
 
 def _seller() -> Column:

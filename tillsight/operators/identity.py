@@ -10,6 +10,9 @@ from tillsight.operators.relational.components import connected_components, link
 from tillsight.operators.relational.one_edit import one_edit_pairs
 from tillsight.sources.scratch import materialize
 
+# A plain form with more spellings is paired in several slices, by several tasks.
+SPELLINGS_PER_SLICE = 256
+
 
 def similar_merchant_names(merchants: DataFrame) -> DataFrame:
     """The pairs of names that differ only in case and spacing (distance 0) or by one more edit (1)."""
@@ -17,12 +20,16 @@ def similar_merchant_names(merchants: DataFrame) -> DataFrame:
     spellings = materialize(names.select(plain_form("name").alias("text"), "name"), "spellings")
     forms = spellings.where(F.col("text") != "").groupBy("text").count()
     respelt = forms.where(F.col("count") > 1).select(F.col("text").alias("text_a"), F.col("text").alias("text_b"))
+    slices = forms.select(F.col("text").alias("text_b"), F.ceil(F.col("count") / SPELLINGS_PER_SLICE).alias("slices"))
+    sliced = spellings.toDF("text_b", "name_b").join(slices, "text_b")
     differ = F.col("text_a") != F.col("text_b")
     return (
         one_edit_pairs(forms)
         .union(respelt)
+        .join(slices, "text_b")
+        .select("text_a", "text_b", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"))
         .join(spellings.toDF("text_a", "name_a"), "text_a")
-        .join(spellings.toDF("text_b", "name_b"), "text_b")
+        .join(sliced.select("text_b", "name_b", F.pmod(F.hash("name_b"), "slices").alias("slice")), ["text_b", "slice"])
         .where(differ | (F.col("name_a") < F.col("name_b")))
         .select(
             F.least("name_a", "name_b").alias("name_a"),

@@ -2,18 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.columns import whole_quotient
 from tillsight.operators.relational.lookup import lookup
 from tillsight.operators.relational.ordered import running_totals
 from tillsight.sizing import shuffle_tasks
-from tillsight.sources.scratch import materialize
+from tillsight.sources.scratch import Workspace, materialize
 
-# With this many candidates, the chance that a stratum falls short of its quota is below 1e-28.
-CANDIDATES_PER_DRAW = 1.1
-SPARE_CANDIDATES = 400
+# A first lot deals each stratum's rows into so many cells, of which the first few are the candidates.
+CELLS = 256
+CANDIDATES_PER_DRAW = 2
 
 # The most strata whose quotas are broadcast.
 BROADCAST_STRATA = 100_000
@@ -27,10 +27,9 @@ def stratified_sample(
 ) -> DataFrame:
     """Draw exactly one in ``one_in`` rows of each stratum, rounded up.
 
-    Identical rows travel as one row with a count. Every full ``one_in`` copies of a row earn it a
-    draw outright, so a row that fills much of a stratum gets exactly its share. The copies left over
-    enter a lottery for the rest of the quota: a first lot thins them to somewhat more than is
-    needed, a second lines those candidates up, and the quota is taken from the line at even steps.
+    One scan counts the strata. A second thins the rows to a few times the quota, and only those are
+    shuffled, identical ones as one row with a count. They are lined up by lot, and the quota is taken
+    from the line at even steps, so a row that fills much of a stratum gets exactly its share.
 
     Lots are hashes of a row's content, so the sample depends on neither file layout nor task retries.
     """
@@ -38,41 +37,45 @@ def stratified_sample(
     def lot(number: int) -> Column:
         return F.xxhash64(F.lit(seed), F.lit(number), *rows.columns)
 
-    candidates = _candidates(rows, strata, one_in, uniform=F.shiftrightunsigned(lot(1), 32) / 2**32)
-    lined_up = running_totals(
-        materialize(candidates, "candidates").withColumn("_lot", lot(2)),
-        {"tickets": F.col("_tickets")},
-        group=strata,
-        order=["_lot", *rows.columns],
-        block=F.shiftright("_lot", 64 - shuffle_tasks(rows.sparkSession).bit_length()),
-    )
-
-    def won_by_first(tickets: Column) -> Column:
-        return whole_quotient(tickets.cast("decimal(19)") * F.col("_quota"), F.greatest("total_tickets", F.lit(1)))
-
-    so_far = F.col("running_tickets")
-    draws = F.col("_earned") + won_by_first(so_far) - won_by_first(so_far - F.col("_tickets"))
-    drawn = lined_up.select(*rows.columns, draws.alias("_draws")).where(F.col("_draws") > 0)
-    return _repeat(drawn, "_draws", copies_per_chunk).select(*rows.columns)
-
-
-def _candidates(rows: DataFrame, strata: Sequence[str], one_in: int, uniform: Column) -> DataFrame:
-    """The distinct rows with ``_earned`` draws or lottery ``_tickets``, and their stratum's lottery ``_quota``."""
-    distinct = rows.groupBy(*rows.columns).agg(
-        F.struct(*strata).alias("_stratum"),
-        whole_quotient(F.count("*"), F.lit(one_in)).alias("_earned"),
-        (F.count("*") % one_in).alias("_left_over"),
-    )
-    entrants = F.sum("_left_over")
-    quota = whole_quotient(entrants + (one_in - 1), F.lit(one_in))
-    chance = F.least(F.lit(1.0), F.try_divide(quota * CANDIDATES_PER_DRAW + SPARE_CANDIDATES, entrants))
-    lotteries = distinct.groupBy("_stratum").agg(quota.alias("_quota"), chance.alias("_chance"))
-    if rows.select(*strata).distinct().count() <= BROADCAST_STRATA:
-        entered = distinct.join(F.broadcast(lotteries), "_stratum")
-    else:
-        entered = lookup(distinct, materialize(lotteries, "lotteries"), ["_stratum"])
-    tickets = F.floor(F.col("_left_over") * F.col("_chance") + uniform)
-    return entered.select(*rows.columns, "_earned", "_quota", tickets.alias("_tickets")).where("_earned + _tickets > 0")
+    def won_by_first(copies: Column) -> Column:
+        return whole_quotient(copies.cast("decimal(19)") * F.col("_quota"), "total_copies")
+
+    dealt = rows.withColumns({"_stratum": F.struct(*strata), "_cell": F.pmod(lot(1), CELLS)})
+    with Workspace(rows.sparkSession) as work:
+        quotas = work.keep(_quotas(dealt, one_in), "quotas")
+        if quotas.count() <= BROADCAST_STRATA:
+            entered = dealt.join(F.broadcast(quotas), "_stratum")
+        else:
+            entered = lookup(dealt, quotas, ["_stratum"])
+        thinned = entered.where(F.col("_cell") <= F.col("_last_cell"))
+        candidates = work.keep(thinned.groupBy(*rows.columns, "_quota").agg(F.count("*").alias("_copies")), "candidates")
+        lined_up = running_totals(
+            candidates.withColumn("_lot", lot(2)),
+            {"copies": F.col("_copies")},
+            group=strata,
+            order=["_lot", *rows.columns],
+            block=F.shiftright("_lot", 64 - shuffle_tasks(rows.sparkSession).bit_length()),
+        )
+        so_far = F.col("running_copies")
+        draws = won_by_first(so_far) - won_by_first(so_far - F.col("_copies"))
+        drawn = lined_up.select(*rows.columns, draws.alias("_draws")).where(F.col("_draws") > 0)
+        return materialize(_repeat(drawn, "_draws", copies_per_chunk).select(*rows.columns), "sample")
+
+
+def _quotas(dealt: DataFrame, one_in: int) -> DataFrame:
+    """Each stratum's ``_quota``, and the ``_last_cell`` up to which it has enough candidates.
+
+    Identical rows share a cell, so they are thinned all or none. They also make the cells uneven: the
+    variance of the counts over their mean is the number of copies that the average row has. A stratum
+    keeps that many times more candidates, and all its rows if copies dominate it.
+    """
+    count, stratum = F.col("count"), Window.partitionBy("_stratum")
+    size = F.sum(count).over(stratum)
+    copies = F.sum(F.pow(count, 2)).over(stratum) / size - size / CELLS
+    quota = whole_quotient(size + (one_in - 1), F.lit(one_in))
+    is_needed = F.sum(count).over(stratum.orderBy("_cell")) - count < quota * CANDIDATES_PER_DRAW * F.greatest(copies, F.lit(1.0))
+    cells = dealt.groupBy("_stratum", "_cell").count().withColumns({"_quota": quota, "needed": is_needed})
+    return cells.where("needed").groupBy("_stratum", "_quota").agg(F.max("_cell").alias("_last_cell"))
 
 
 def _repeat(rows: DataFrame, times: str, chunk_size: int) -> DataFrame:

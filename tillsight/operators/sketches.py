@@ -39,8 +39,10 @@ def daily_merchant_sketches(purchases: DataFrame) -> DataFrame:
     Sketches merge without counting a merchant twice. A table of them is extended by appending, even
     for days that it already covers.
     """
-    dated = with_reporting_columns(purchases).where(present("merchant_id", "purchase_day"))
-    return dated.groupBy("category", "purchase_day").agg(_merchant_sketch().alias("sketch"))
+    # As in ``dated_tally``, undated purchases are dropped by an aggregate, so that dates are parsed once.
+    days = with_reporting_columns(purchases.where(present("merchant_id"))).groupBy("category", "purchase_day")
+    sketches = days.agg(_merchant_sketch().alias("sketch"), (F.count("purchase_time") > 0).alias("dated"))
+    return sketches.where("dated").drop("dated")
 
 
 def active_merchants_between(sketches: DataFrame, first_day: date, last_day: date) -> DataFrame:
