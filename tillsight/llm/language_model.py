@@ -10,7 +10,6 @@ documents, each of which is deleted from the counts while it is looked at. The c
 over the cluster, and only the weights are collected.
 """
 
-import warnings
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -20,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.convergence import warn_unconverged
 from tillsight.llm.ngram_counts import CorpusCounts, Occurrences
 from tillsight.llm.ragged import owners, run_sums
 from tillsight.llm.tasks import ids_and_texts
@@ -145,7 +145,7 @@ def _fit_weights(counts: CorpusCounts, training: _Training, model: ModelSettings
     for bucket, fitted, converged in fits.collect():
         weights[divmod(bucket, OCTAVES)][: len(fitted)] = fitted
         if not converged:
-            warnings.warn(f"mixture weights did not converge in {model.max_iterations} iterations", RuntimeWarning, stacklevel=3)
+            warn_unconverged("the mixture weights", model.max_iterations)
     return weights
 
 

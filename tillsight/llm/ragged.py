@@ -40,10 +40,10 @@ def run_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return sums
 
 
-def changes(values: np.ndarray) -> np.ndarray:
-    """True for the first element and each that differs from the one before it."""
+def changes(values: np.ndarray, lag: int = 1) -> np.ndarray:
+    """True for each element that differs from the one ``lag`` before it, or has none."""
     changed = np.ones(len(values), bool)
-    changed[1:] = values[1:] != values[:-1]
+    changed[lag:] = values[lag:] != values[:-lag]
     return changed
 
 
@@ -53,11 +53,16 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return ordered[changes(ordered)]
 
 
-def distinct_per_run(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each run as a sorted set."""
+def sort_runs(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     ordered = values.copy()
     for start, end in pairwise(offsets.tolist()):
         ordered[start:end].sort()
+    return ordered
+
+
+def distinct_per_run(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each run as a sorted set."""
+    ordered = sort_runs(values, offsets)
     first = changes(ordered)
     first[offsets[offsets < len(ordered)]] = True
     return ordered[first], offsets_of(run_sums(first, offsets))

@@ -11,16 +11,21 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 
-from tillsight.llm.ragged import distinct, offsets_by_owner, owners, run_sums
+from tillsight.llm.ragged import changes, offsets_by_owner, owners, run_sums
 from tillsight.llm.words import GOLDEN, LOW_BYTES, SPACE, WITHOUT_PUNCTUATION, Words
 
 # Subwords are so many UTF-8 bytes of a word with a space on either side, and are held as numbers.
-SUBWORD_BYTES = range(3, 7)
+# Longer ones than ``LONGEST_INNER`` are taken only at the start of a word, where its stem is.
+SUBWORD_BYTES = range(3, 9)
+LONGEST_INNER = 6
 
 # Every bag also holds so many copies of one common vector. It stands for all the text that has no
 # vector, so that one stray subword cannot outweigh it, and gives an empty text its score.
 BACKGROUND_COPIES = 16
 
+# A bag holds a subword at most so many times: one occurrence may be chance, and a hundred say little more than four.
+MOST_COPIES = 4
+
 SIEVE_BITS = 20
 
 
@@ -32,7 +37,7 @@ def subwords(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     in_one_word = np.ones(len(octets), bool)
     for size in SUBWORD_BYTES:
         in_one_word &= inside[size - 2 :][: len(octets)]
-        positions = np.flatnonzero(in_one_word)
+        positions = np.flatnonzero(in_one_word if size <= LONGEST_INNER else in_one_word & ~inside[: len(octets)])
         yield octets.take(positions) & LOW_BYTES[size], np.searchsorted(positions, text_starts)
 
 
@@ -43,14 +48,15 @@ class Vocabulary:
     subwords: np.ndarray
 
     def bags(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers of each text's distinct known subwords, and their offsets by text."""
+        """The numbers of each text's known subwords, and their offsets by text."""
         found = []
         for values, offsets in subwords(texts):
             likely = np.flatnonzero(self._sieve.take(_slots(values)))
             numbers = np.searchsorted(self.subwords, values[likely]).clip(max=len(self.subwords) - 1)
             known = self.subwords[numbers] == values[likely]
             found.append(np.searchsorted(offsets, likely[known], side="right") - 1 << 32 | numbers[known])
-        text, numbers = np.divmod(distinct(np.concatenate(found)), 2**32)
+        ordered = np.sort(np.concatenate(found))
+        text, numbers = np.divmod(ordered[changes(ordered, MOST_COPIES)], 2**32)
         return numbers.astype(np.int32), offsets_by_owner(text, len(texts))
 
     @cached_property

@@ -10,18 +10,24 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillsight.llm.ragged import distinct_per_run, list_array, list_parts
+from tillsight.llm.ragged import changes, list_array, list_parts, owners, sort_runs
 from tillsight.llm.subword_model import SubwordModel, Vocabulary, subwords, train
 from tillsight.llm.tasks import ids_and_texts, ship_library, text_function, text_slices
+from tillsight.llm.words import WITHOUT_PUNCTUATION
 from tillsight.sources.scratch import working_table
 
 THRESHOLD = 0.3
 
 COUNTING_SLICE_BYTES = 2 * 2**20
 
+# An example speaks for a subword once for each different word that has it, up to so many times.
+# A stem with several endings in one text thus counts for more than one word, however often repeated.
+VOTES_PER_EXAMPLE = 4
+
 
 @dataclass(frozen=True)
 class Training:
@@ -32,15 +38,15 @@ class Training:
     max_examples: int = 40_000
     max_bag_entries: int = 5_000_000
     max_vocabulary: int = 50_000
-    # A subword gets a vector if its G statistic against the label reaches the first number, and it
-    # is at least the second number times as common under one label as under the other.
-    min_evidence: float = 15.0
-    min_ratio: float = 4.0
+    # A subword gets a vector if the G statistic of its votes against the label reaches the first number,
+    # and it is at least the second number times as common under one label as under the other.
+    min_evidence: float = 24.0
+    min_ratio: float = 10.0
     dimensions: int = 16
     epochs: int = 150
     learning_rate: float = 0.1
     weight_decay: float = 0.01
-    dropout: float = 0.5
+    dropout: float = 0.3
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> SubwordModel:
@@ -103,14 +109,14 @@ def _sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
 
 
 def _telling_subwords(examples: DataFrame, training: Training) -> np.ndarray:
-    in_class = dict(examples.groupBy("toxic").count().collect())
+    in_class = {label: VOTES_PER_EXAMPLE * count for label, count in examples.groupBy("toxic").count().collect()}
     if len(in_class) < 2:
         return np.empty(0, np.uint64)
     counts = (
         examples.select("text", "toxic")
-        .mapInArrow(_count_subwords, "subword long, toxic long, examples long")
+        .mapInArrow(_count_subwords, "subword long, toxic long, votes long")
         .groupBy("subword")
-        .agg(F.sum("examples").alias("all"), F.sum(F.col("examples") * F.col("toxic")).alias("toxic"))
+        .agg(F.sum("votes").alias("all"), F.sum(F.col("votes") * F.col("toxic")).alias("toxic"))
     )
     total, having = sum(in_class.values()), {1: F.col("toxic"), 0: F.col("all") - F.col("toxic")}
     evidence = 2 * sum(
@@ -121,15 +127,22 @@ def _telling_subwords(examples: DataFrame, training: Training) -> np.ndarray:
     shares = [having[label] / in_class[label] for label in (0, 1)]
     telling = counts.where((evidence >= training.min_evidence) & (F.greatest(*shares) >= training.min_ratio * F.least(*shares)))
     strongest = telling.orderBy(evidence.desc(), "subword").limit(training.max_vocabulary).select("subword")
-    return np.sort(strongest.toArrow()["subword"].to_numpy()).astype(np.uint64)
+    return np.sort(strongest.toArrow()["subword"].to_numpy().view(np.uint64))
 
 
 def _count_subwords(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many examples of each label each subword occurs."""
+    """The votes for each subword under each label."""
     for batch in batches:
-        for part in text_slices(batch["text"], COUNTING_SLICE_BYTES):
-            for values, offsets in subwords(batch["text"][part]):
-                present, offsets = distinct_per_run(values.view(np.int64), offsets)
-                labels = np.repeat(batch["toxic"][part].to_numpy(), np.diff(offsets))
-                labelled, examples = np.unique(present << 1 | labels, return_counts=True)
-                yield pa.record_batch({"subword": labelled >> 1, "toxic": labelled & 1, "examples": examples})
+        for label in (0, 1):
+            texts = batch["text"].filter(pc.equal(batch["toxic"], label))
+            for part in text_slices(texts, COUNTING_SLICE_BYTES):
+                for values, offsets in subwords(_distinct_words(texts[part])):
+                    ordered = sort_runs(values.view(np.int64), offsets)
+                    counted = changes(ordered, VOTES_PER_EXAMPLE) | changes(owners(offsets), VOTES_PER_EXAMPLE)
+                    subword, votes = np.unique(ordered[counted], return_counts=True)
+                    yield pa.record_batch({"subword": subword, "toxic": np.full(len(votes), label), "votes": votes})
+
+
+def _distinct_words(texts: pa.Array) -> pa.Array:
+    encoded = texts.cast(pa.binary()).to_pylist()
+    return pa.array([b" ".join(set(text.translate(WITHOUT_PUNCTUATION).split())) for text in encoded], pa.binary())
