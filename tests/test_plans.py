@@ -4,9 +4,13 @@ import re
 
 import pytest
 
+from tests.observing import watch_writes
 from tillsight.jobs import report_catalog as catalog
-from tillsight.jobs.reporting import compute_report
-from tillsight.plans import credit, folders, markets, preparation
+from tillsight.jobs.loading import store_purchases_by_month
+from tillsight.jobs.reporting import compute_report, publish_reports
+from tillsight.operators.enrichment import enrich, join_merchants
+from tillsight.operators.merchants import dedup_merchants
+from tillsight.plans import credit, folders, incremental, markets, preparation, profiles
 from tillsight.settings import settings
 
 
@@ -48,11 +52,12 @@ def test_reports_scan_purchases_once_and_reduce_them_before_any_shuffle(inputs,
     assert "partial_" in above_the_scan.rpartition("Exchange")[2]
 
 
-def test_building_a_report_starts_no_job(spark, inputs):
+def test_building_a_report_or_the_enrichment_starts_no_job(spark, inputs, without_broadcasts):
     jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
     latest = max(jobs())
     for report in catalog.ALL_REPORTS:
         compute_report(report, *inputs)
+    enrich(*inputs)
     assert max(jobs()) == latest
 
 
@@ -66,6 +71,32 @@ def test_leaving_out_undated_purchases_parses_each_date_once(spark, small_data,
     assert plan_of(query(spark, small_data)).count("try_cast(purchase_date") == 1
 
 
+def test_filters_after_the_merchant_join_prune_the_purchases(spark, small_data, inputs, plan_of, tmp_path):
+    assert "EqualTo(state_id,9)" in plan_of(enrich(*inputs).purchases.where("state_id = 9"))
+    as_of = incremental.enrich_as_of_purchase_time(spark, small_data)
+    assert "GreaterThan(purchase_amount,5.0)" in plan_of(as_of.where("purchase_amount > 5"))
+
+    joined = join_merchants(store_purchases_by_month(inputs[0], str(tmp_path)), dedup_merchants(inputs[1]))
+    assert re.search(r"PartitionFilters: \[[^\]]*= 2023-03", plan_of(joined.where("month_sort = '2023-03'")))
+
+
+def test_the_profile_reads_each_input_in_full_only_twice(spark, small_data, plan_of, monkeypatch):
+    plans = []
+    watch_writes(monkeypatch, plans.append)
+    profiles.raw_data_profile(spark, small_data)
+    in_full = "".join(plan for plan in plans if "CollectLimit" not in plan)
+    assert in_full.count("purchases.parquet") == in_full.count("merchants.parquet") == 2
+
+
+def test_the_suite_scans_once_and_computes_the_city_summary_once(inputs, plan_of, monkeypatch, tmp_path):
+    plans = []
+    watch_writes(monkeypatch, plans.append)
+    publish_reports(catalog.ALL_REPORTS, *inputs, str(tmp_path))
+    assert "".join(plans).count("purchases.parquet") == 1
+    (summary,) = [plan for plan in plans if "count(merchant#" in plan]
+    assert catalog.POPULAR_MERCHANTS.name in summary
+
+
 def test_filters_reach_the_scan(spark, small_data, plan_of):
     plan = plan_of(credit.merchant_installment_exposure(spark, small_data))
     assert "Not(EqualTo(installments,999))" in plan and "GreaterThan(purchase_amount,0.0)" in plan
@@ -78,6 +109,7 @@ def test_filters_reach_the_scan(spark, small_data, plan_of):
         markets.city_category_association,
         markets.ticket_percentiles_by_state,
         markets.revenue_subtotals,
+        profiles.profile_cardinality,
     ],
 )
 def test_queries_with_several_branches_share_one_scan(spark, small_data, plan_of, query):

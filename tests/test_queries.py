@@ -5,8 +5,10 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.comparing import assert_matches_sql
+from tests.observing import plan_text, watch_writes
 from tillsight.plans.catalog import QUERIES
 from tillsight.plans.sql import duckdb_sql, queries_with_sql
+from tillsight.sources.scratch import materialize
 
 WITH_SQL = queries_with_sql()
 WITHOUT_SQL = sorted(set(QUERIES) - set(WITH_SQL))
@@ -17,6 +19,23 @@ BROADCAST_THRESHOLDS = {"small_data": "10m", "odd_data": "-1", "no_data": "10m"}
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
+def assert_no_slow_operator(plan: str) -> None:
+    assert not [operator for operator in SLOW_OPERATORS if operator in plan], plan
+
+
+@pytest.fixture(scope="module", autouse=True)
+def watched_writes():
+    """Hold the plans of all tables that a query stores to the same standard as that of its result."""
+    with pytest.MonkeyPatch.context() as patch:
+        watch_writes(patch, assert_no_slow_operator)
+        yield
+
+
+def test_a_slow_operator_behind_a_stored_table_is_noticed(spark):
+    with pytest.raises(AssertionError, match="BroadcastNestedLoopJoin"):
+        materialize(spark.range(2).crossJoin(spark.range(2).toDF("other")), "pairs")
+
+
 @pytest.fixture(scope="module")
 def comparisons(spark, request):
     """The selected comparisons, under way in a few threads: on tiny tables they mostly wait for Spark."""
@@ -40,10 +59,8 @@ def comparisons(spark, request):
 
 @pytest.mark.parametrize("data", BROADCAST_THRESHOLDS)
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_its_sql_and_avoids_slow_operators(comparisons, name, data, capsys):
-    comparisons[data, name].result().explain()
-    plan = capsys.readouterr().out
-    assert not [operator for operator in SLOW_OPERATORS if operator in plan]
+def test_matches_its_sql_and_avoids_slow_operators(comparisons, name, data):
+    assert_no_slow_operator(plan_text(comparisons[data, name].result()))
 
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)

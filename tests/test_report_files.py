@@ -1,6 +1,7 @@
 """The CSV source and sink, and the job that publishes all reports."""
 
 import csv
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -8,12 +9,15 @@ from pyspark.sql import functions as F
 
 from tests import worked_example
 from tests.comparing import assert_matches_sql, assert_same_rows
-from tests.made_up import HEADER, NAMES, write_tables
+from tests.made_up import HEADER, NAMES, frame, rows_of, write_tables
+from tests.observing import SMALL_TASKS
 from tillsight import cli
 from tillsight.jobs import report_catalog as catalog
-from tillsight.jobs.reporting import publish_reports, run_report_suite
+from tillsight.jobs.reporting import publish_report, publish_reports, run_report_suite
 from tillsight.plans import folders
+from tillsight.plans.reports import reports_in_order
 from tillsight.plans.sql import duckdb_sql
+from tillsight.settings import settings
 from tillsight.sources import scratch
 from tillsight.sources.csv_files import ReportLayout, read_report, write_report
 from tillsight.sources.filesystem import TemporaryFolder
@@ -30,15 +34,14 @@ def lines_of(folder: Path) -> list[str]:
 
 @pytest.fixture
 def working_folders(monkeypatch) -> list[TemporaryFolder]:
-    """The folders that the test's jobs make for their shared tallies."""
+    """All folders that the test's jobs make for working data."""
     made = []
 
     def make(spark, parent, prefix):
-        folder = TemporaryFolder(spark, parent, prefix)
-        if prefix.endswith("sales"):
-            made.append(folder)
-        return folder
+        made.append(TemporaryFolder(spark, parent, prefix))
+        return made[-1]
 
+    scratch._application_folder.cache_clear()
     monkeypatch.setattr(scratch, "TemporaryFolder", make)
     return made
 
@@ -67,22 +70,8 @@ def test_suite_publishes_sorted_headed_files_and_replaces_stale_ones(spark, inpu
         *(9, None, None, 9, 9, 9),
         *(9, 8, 9, 9, 7, 7),
     ]
-    assert lines_of(output / "question_1") == [
-        "Month,City,Merchant,Purchase Total,No of sales",
-        ",2,Alpha Prime,-10.00,1",
-        "Jan 2017,1,Alpha Prime,100.00,1",
-        "Jan 2017,1,Beta,100.00,3",
-        "Jan 2017,1,m3,80.00,1",
-        "Feb 2017,2,m9,50.00,1",
-        "Feb 2017,2,,20.00,1",
-        "Jan 2018,1,Alpha Prime,0.00,1",
-    ]
-    assert lines_of(output / "question_3")[:4] == ["Product Category,Hour", "A,0800", "A,2300", "B,1300"]
-    assert lines_of(output / "question_4_correlation")[:2] == [
-        "Merchant City,Category,Transaction Count,% of City Total",
-        ",A,1,",
-    ]
-    assert [folder.names() for folder in working_folders] == [[]]
+    assert {name: lines_of(output / name) for name in written} == worked_example.REPORT_FILES
+    assert working_folders and not any(folder.names() for folder in working_folders)
 
 
 def test_reports_from_shared_tallies_match_their_sql(spark, odd_data, tmp_path):
@@ -100,7 +89,7 @@ def test_shared_tallies_are_released_when_a_report_fails(spark, odd_data, tmp_pa
     purchases, merchants = folders.purchases(spark, odd_data), folders.merchants(spark, odd_data)
     with pytest.raises(RuntimeError, match="no report today"):
         publish_reports([catalog.Report(fail, ("hour",), LAYOUT)], purchases, merchants, str(tmp_path))
-    assert [folder.names() for folder in working_folders] == [[]]
+    assert working_folders and not any(folder.names() for folder in working_folders)
 
 
 def test_names_and_amounts_survive_the_file(spark, tmp_path):
@@ -116,13 +105,34 @@ def test_an_empty_report_still_has_its_header(spark, tmp_path):
     assert lines_of(tmp_path / "totals") == ["The Name,% Total"]
 
 
-def test_a_report_too_large_for_one_task_is_written_as_ordered_parts(spark, tmp_path):
-    report = spark.range(400_000).selectExpr("md5(string(id)) AS name", "double(id) AS total")
-    write_report(report, LAYOUT, str(tmp_path), single_file_bytes=2**20)
-    parts = [list(csv.reader(file.read_text().splitlines())) for file in sorted((tmp_path / "totals").glob("*.csv"))]
-    assert len(parts) > 1
-    assert all(part[0] == ["The Name", "% Total"] for part in parts)
-    assert [float(total) for part in parts for _, total in part[1:]] == list(range(399_999, -1, -1))
+@pytest.mark.parametrize("single_file", [True, False])
+def test_a_report_sorted_by_many_tasks_is_one_file_unless_the_caller_wants_parts(spark, tmp_path, single_file):
+    report = spark.range(100_000).selectExpr("md5(string(id)) AS name", "double(id) AS total")
+    with settings(spark, SMALL_TASKS):
+        write_report(report, replace(LAYOUT, lists_merchants=True), str(tmp_path), single_file=single_file)
+    files = [list(csv.reader(file.read_text().splitlines())) for file in sorted((tmp_path / "totals").glob("[!._]*"))]
+    assert len(files) == (1 if single_file else 32)
+    assert all(file[0] == ["The Name", "% Total"] for file in files)
+    assert [float(total) for file in files for _, total in file[1:]] == list(range(99_999, -1, -1))
+
+
+def test_averages_are_ordered_unrounded_and_equal_ones_by_name(spark, tmp_path):
+    amounts = {"a": [1.0], "b": [1.0, 1.0, 1.01], "c": [0.1, 0.1, 0.1], "d": [0.1], "e": [None]}
+    rows = rows_of("merchant_id purchase_amount", *((name, amount) for name in amounts for amount in amounts[name]))
+    publish_report(catalog.AVERAGE_SALES, frame(spark, "purchases", rows), frame(spark, "merchants", []), str(tmp_path))
+    assert lines_of(tmp_path / "question_2")[1:] == ["b,,1.00", "a,,1.00", "c,,0.10", "d,,0.10", "e,,"]
+
+
+def test_all_reports_come_back_and_are_shown_in_the_order_of_their_files(spark, tmp_path, capsys):
+    data_dir = write_tables(tmp_path, {"purchases": worked_example.PURCHASES, "merchants": worked_example.MERCHANTS})
+    labels = {"question_1": 3, "question_2": 2, "question_3": 2, "question_4_popular": 2, "question_4_correlation": 2}
+    expected = []
+    for name, lines in sorted(worked_example.REPORT_FILES.items()):
+        for position, line in enumerate(lines[1:], 1):
+            values, keys = [value or None for value in line.split(",")], labels.get(name, 1)
+            expected.append((name, position, values[:keys], [value and float(value) for value in values[keys:]]))
+    assert reports_in_order(spark, data_dir).collect() == expected
+    assert "|Merchant City|Total Merchants|Total Transactions|" in capsys.readouterr().out
 
 
 def test_merchant_columns_are_typed_by_name(spark, tmp_path):
@@ -157,3 +167,9 @@ def test_command_line_lists_and_runs_queries(spark, inputs, tmp_path, capsys):
     cli.main(["query", "recommended_categories", "--data", str(tmp_path), "--output", str(tmp_path / "out")])
     assert lines_of(tmp_path / "out" / "question_5_categories")[1] == "A,4,180.00,60.00"
     assert spark.read.parquet(str(tmp_path / "out" / "results" / "recommended_categories")).count() == 3
+
+
+def test_command_line_prints_a_report_in_the_order_of_its_file(spark, inputs, tmp_path, capsys):
+    cli.main(["query", "popular_merchants", "--data", str(tmp_path), "--output", str(tmp_path / "out"), "--rows", "4"])
+    shown = [line.split("|")[1].strip() for line in capsys.readouterr().out.splitlines() if "|" in line]
+    assert shown == ["merchant", "m1", "m2", "NULL", "m3"]

@@ -2,13 +2,16 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
 from tillsight.functions.credit import STANDARD_TERMS, CreditTerms
+from tillsight.jobs.merchant_export import enrich_from_csv, profile_from_csv
 from tillsight.jobs.reporting import run_report_suite
 from tillsight.plans.catalog import QUERIES
+from tillsight.sources.csv_lines import MalformedCsvError
+from tillsight.sources.readers import read_purchases
 from tillsight.sources.schemas import MissingColumnsError
 from tillsight.sources.scratch import write_table
 
@@ -18,7 +21,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
     try:
         options.command(options)
-    except MissingColumnsError as error:
+    except (MissingColumnsError, MalformedCsvError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
 
@@ -26,14 +29,22 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillsight", description="Analytics for merchant purchase data.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    reports = commands.add_parser("reports", help="publish all twelve business reports as CSV folders")
-    reports.add_argument("--purchases", required=True, help="Parquet file or folder")
-    reports.add_argument("--merchants", required=True, help="headed CSV file or folder")
-    reports.add_argument("--output", required=True, help="folder in which each report replaces its own subfolder")
+    def job(name: str, purpose: str, command: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=purpose)
+        added.add_argument("--purchases", required=True, help="Parquet file or folder")
+        added.add_argument("--merchants", required=True, help="headed CSV file or folder")
+        added.add_argument("--output", required=True, help="folder in which each result replaces its own subfolder")
+        added.set_defaults(command=command)
+        return added
+
+    job("profile", "store all profiles of the raw inputs, and account for every merchant line", _profile)
+    job("enrich", "store the cleaned purchases with their merchants", _enrich)
+    reports = job("reports", "publish all twelve business reports as CSV folders", _publish_reports)
+    reports.add_argument("--quarantine", help="folder for malformed merchant lines, which otherwise stop the run")
+    reports.add_argument("--part-files", action="store_true", help="leave each report as ordered, headed part files")
     reports.add_argument("--multi-line", action="store_true", help="allow line breaks inside quoted CSV fields")
     reports.add_argument("--default-rate", type=float, default=STANDARD_TERMS.default_rate, help="per month")
     reports.add_argument("--gross-margin", type=float, default=STANDARD_TERMS.gross_margin, help="share of revenue")
-    reports.set_defaults(command=_publish_reports)
 
     query = commands.add_parser("query", help="run one ready-made query over a folder of input tables")
     query.add_argument("name", choices=QUERIES, metavar="name", help="see the list command")
@@ -54,17 +65,38 @@ def _session() -> SparkSession:
 def _publish_reports(options: argparse.Namespace) -> None:
     terms = CreditTerms(options.default_rate, options.gross_margin)
     written = run_report_suite(
-        _session(), options.purchases, options.merchants, options.output, terms=terms, multi_line=options.multi_line
+        _session(),
+        options.purchases,
+        options.merchants,
+        options.output,
+        terms=terms,
+        multi_line=options.multi_line,
+        quarantine_dir=options.quarantine,
+        single_files=not options.part_files,
     )
     written.show(truncate=False)
 
 
+def _profile(options: argparse.Namespace) -> None:
+    profiles = profile_from_csv(read_purchases(_session(), options.purchases), options.merchants, options.output)
+    profiles["checklist"].show(truncate=False, vertical=True)
+    profiles["files"].orderBy("file_name").show(truncate=False)
+
+
+def _enrich(options: argparse.Namespace) -> None:
+    enriched = enrich_from_csv(read_purchases(_session(), options.purchases), options.merchants, options.output)
+    write_table(enriched.merchants, options.output, "deduplicated_merchants")
+    stored = write_table(enriched.purchases, options.output, "enriched_purchases")
+    stored.groupBy("match_status").count().orderBy("match_status").show()
+
+
 def _run_query(options: argparse.Namespace) -> None:
     query = QUERIES[options.name]
     locations = {"output_dir": options.output} if "output_dir" in inspect.signature(query).parameters else {}
     result = query(_session(), options.data, **locations)
     if options.output:
-        result = write_table(result, f"{options.output}/results", options.name)
+        write_table(result, f"{options.output}/results", options.name)
+    # A stored table has no order, so the result itself is shown.
     result.show(options.rows, truncate=40)
 
 

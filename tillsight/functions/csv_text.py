@@ -12,7 +12,8 @@ from tillsight.functions.columns import ColumnOrName, as_column
 
 # A field is wholly quoted with inner quotes doubled, or free of quotes and commas. The quantifiers
 # are possessive, so a line of any length is matched in linear time and constant stack.
-FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+QUOTED = r'"(?:[^"]++|"")*+"'
+FIELD = rf'(?:{QUOTED}|[^",]*+)'
 INTEGER = r"\A[+-]?[0-9]++\z"
 NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
@@ -22,6 +23,20 @@ def is_well_formed(line: ColumnOrName, width: int) -> Column:
     return F.coalesce(as_column(line).rlike(rf"\A{FIELD}(?:,{FIELD}){{{width - 1}}}\z"), F.lit(False))
 
 
+def record_pattern(width: int) -> str:
+    """A record of ``width`` fields among other lines: only a quoted field may hold a line break."""
+    field = rf'(?:{QUOTED}|[^",\n]*+)'
+    return f"{field}(?:,{field}){{{width - 1}}}"
+
+
+def leading_values(line: ColumnOrName) -> Column:
+    """Every non-empty text that the line starts with, bare or quoted, before a comma: what its first field may have been."""
+    line = as_column(line)
+    commas = F.sequence(F.lit(0), F.regexp_count(line, F.lit(",")))
+    bare = F.transform(commas, lambda count: F.call_function("substring_index", line, F.lit(","), count))
+    return F.array_remove(F.array_append(bare, _unquote(F.regexp_extract(line, rf"\A({QUOTED}),", 1))), "")
+
+
 def split_fields(line: ColumnOrName) -> Column:
     """The unquoted fields of a well-formed line, with null for an empty one."""
     line = as_column(line)

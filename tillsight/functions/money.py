@@ -22,8 +22,11 @@ def from_cents(cents: ColumnOrName = "cents") -> Column:
 
 
 def mean_amount(cents: ColumnOrName = "cents", count: ColumnOrName = "priced") -> Column:
-    """The unrounded mean of ``count`` amounts that total ``cents``; null without any."""
-    return F.try_divide(from_cents(cents), as_column(count))
+    """The unrounded mean of ``count`` amounts that total ``cents``; null without any.
+
+    Dividing the whole numbers first makes equal means equal doubles, so that they tie in an order.
+    """
+    return from_cents(F.try_divide(as_column(cents), as_column(count)))
 
 
 def rounded_mean_amount(cents: ColumnOrName = "cents", count: ColumnOrName = "priced") -> Column:

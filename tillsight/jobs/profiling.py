@@ -9,35 +9,44 @@ from tillsight.concurrency import run_together
 from tillsight.operators import profiling, purchase_profiles
 from tillsight.operators.purchase_profiles import SALES_GRAIN, SELLERS_GRAIN
 from tillsight.operators.sales import tally_at_grains
-from tillsight.sources.scratch import working_table, write_table
+from tillsight.sources.scratch import Workspace, write_table
 
 
 def publish_profiles(purchases: DataFrame, merchants: DataFrame, output_dir: str) -> dict[str, DataFrame]:
     """Store every profile of the uncleaned inputs as a Parquet table, and return the tables by name.
 
-    All profiles that group the purchases are served by one pass, which tallies them at two grains.
+    Each input is read twice: once for all its whole-table figures, and once for all that is grouped.
     """
-    tallies = tally_at_grains(purchases, [SALES_GRAIN, SELLERS_GRAIN])
-    with working_table(tallies, "profile", partition_by=("grain",)) as stored:
-        sales, sellers = (stored.where(F.col("grain") == grain) for grain in range(2))
-        profiles = _profiles(purchases, merchants, sales, sellers)
+    spark = purchases.sparkSession
+    with Workspace(spark) as work:
+        passes = [
+            lambda: work.keep(tally_at_grains(purchases, [SALES_GRAIN, SELLERS_GRAIN]), "tallies", partition_by=("grain",)),
+            lambda: work.keep(purchase_profiles.purchase_totals(purchases), "purchase-totals"),
+            lambda: work.keep(purchase_profiles.merchant_totals(merchants), "merchant-totals"),
+            lambda: work.keep(merchants.select("merchant_id").distinct(), "merchant-ids"),
+            lambda: write_table(profiling.sample_rows(purchases), output_dir, "purchase_sample"),
+            lambda: write_table(profiling.sample_rows(merchants), output_dir, "merchant_sample"),
+        ]
+        *summaries, purchase_sample, merchant_sample = run_together(spark, lambda run: run(), passes)
+        profiles = _profiles(*summaries)
 
         def publish(name: str) -> tuple[str, DataFrame]:
             return name, write_table(profiles[name](), output_dir, name)
 
-        return dict(run_together(purchases.sparkSession, publish, list(profiles)))
+        published = dict(run_together(spark, publish, list(profiles)))
+    return {**published, "purchase_sample": purchase_sample, "merchant_sample": merchant_sample}
 
 
 def _profiles(
-    purchases: DataFrame, merchants: DataFrame, sales: DataFrame, sellers: DataFrame
+    tallies: DataFrame, purchase_totals: DataFrame, merchant_totals: DataFrame, ids: DataFrame
 ) -> dict[str, Callable[[], DataFrame]]:
+    sales, sellers = (tallies.where(F.col("grain") == grain) for grain in range(2))
+    totals = {"purchases": purchase_totals, "merchants": merchant_totals}
     return {
-        "checklist": lambda: purchase_profiles.checklist(purchases, merchants, sales, sellers),
-        "cardinalities": lambda: purchase_profiles.key_cardinalities(merchants, sales, sellers),
-        "columns": lambda: purchase_profiles.column_profiles(purchases, merchants),
-        "purchase_sample": lambda: profiling.sample_rows(purchases),
-        "merchant_sample": lambda: profiling.sample_rows(merchants),
-        "amounts": lambda: profiling.summary_stats(purchases, "purchase_amount"),
+        "checklist": lambda: purchase_profiles.checklist(purchase_totals, merchant_totals, ids, sales, sellers),
+        "cardinalities": lambda: purchase_profiles.key_cardinalities(ids, sales, sellers),
+        "columns": lambda: profiling.per_table({name: row.select(F.inline("columns")) for name, row in totals.items()}),
+        "amounts": lambda: purchase_totals.select("amounts.*"),
         "states": lambda: purchase_profiles.state_profile(sellers),
         "categories": lambda: purchase_profiles.category_frequency(sales),
         "hours": lambda: purchase_profiles.hour_histogram(sales),

@@ -1,8 +1,9 @@
 """The twelve published reports: what each is computed from and how its file looks."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import asc, desc
@@ -12,15 +13,28 @@ from tillsight.operators import installments, reports
 from tillsight.sources.csv_files import ReportLayout
 
 
+class Derivation(NamedTuple):
+    """A shorter way to a report if the ``source`` report is computed anyway: a summary of it, or the very same rows."""
+
+    source: str
+    summarise: Callable[[DataFrame], DataFrame] | None = None
+
+
 @dataclass(frozen=True)
 class Report:
-    """``build`` computes the report from tallies by ``grain``; ``counted_in`` is its count of purchases."""
+    """``build`` computes the report from tallies by ``grain``; ``counted_in`` is its count of purchases.
+
+    Its first ``key_columns`` identify a row, and a preview has ``rows_shown`` rows.
+    """
 
     build: Callable[..., DataFrame]
     grain: tuple[str, ...]
     layout: ReportLayout
     counted_in: str | None = None
     takes_terms: bool = False
+    key_columns: int = 1
+    rows_shown: int = 20
+    derivation: Derivation | None = None
 
     @property
     def name(self) -> str:
@@ -30,6 +44,9 @@ class Report:
     def needs_merchants(self) -> bool:
         return "merchant_id" in self.grain
 
+    def derives_from(self, reports: Sequence["Report"]) -> bool:
+        return self.derivation is not None and any(report.name == self.derivation.source for report in reports)
+
     def under(self, terms: CreditTerms) -> "Report":
         """The same report computed with other credit terms, if it depends on any."""
         return replace(self, build=partial(self.build, terms=terms)) if self.takes_terms else self
@@ -51,8 +68,10 @@ TOP_MERCHANTS = Report(
             "no_of_sales": "No of sales",
         },
         order={"month_start": asc, "city": asc, "purchase_total": desc},
+        lists_merchants=True,
     ),
     counted_in="no_of_sales",
+    key_columns=3,
 )
 
 AVERAGE_SALES = Report(
@@ -62,7 +81,9 @@ AVERAGE_SALES = Report(
         "question_2",
         headers={"merchant": "Merchant", "state_id": "State ID", "average_amount": "Average Amount"},
         order={"unrounded_average": desc},
+        lists_merchants=True,
     ),
+    key_columns=2,
 )
 
 PEAK_HOURS = Report(
@@ -73,6 +94,7 @@ PEAK_HOURS = Report(
         headers={"product_category": "Product Category", "hour": "Hour"},
         order={"product_category": asc, "hour": asc},
     ),
+    key_columns=2,
 )
 
 POPULAR_MERCHANTS = Report(
@@ -82,8 +104,10 @@ POPULAR_MERCHANTS = Report(
         "question_4_popular",
         headers={"merchant": "Merchant", "merchant_city": "Merchant City", "total_transactions": "Total Transactions"},
         order={"total_transactions": desc},
+        lists_merchants=True,
     ),
     counted_in="total_transactions",
+    key_columns=2,
 )
 
 MERCHANT_CITIES = Report(
@@ -99,6 +123,7 @@ MERCHANT_CITIES = Report(
         order={"total_transactions": desc},
     ),
     counted_in="total_transactions",
+    derivation=Derivation(POPULAR_MERCHANTS.name, reports.by_home_city),
 )
 
 CATEGORY_MIX = Report(
@@ -115,9 +140,14 @@ CATEGORY_MIX = Report(
         order={"merchant_city": asc, "transaction_count": desc},
     ),
     counted_in="transaction_count",
+    key_columns=2,
 )
 
-CANDIDATE_CITIES = replace(MERCHANT_CITIES, layout=replace(MERCHANT_CITIES.layout, folder="question_5_cities"))
+CANDIDATE_CITIES = replace(
+    MERCHANT_CITIES,
+    layout=replace(MERCHANT_CITIES.layout, folder="question_5_cities"),
+    derivation=Derivation(MERCHANT_CITIES.name),
+)
 
 CATEGORIES = Report(
     reports.recommended_categories,
@@ -151,6 +181,7 @@ HOURS = Report(
         order={"hour": asc},
     ),
     counted_in="transactions",
+    rows_shown=24,
 )
 
 PAYMENT_TYPES = Report(

@@ -1,8 +1,8 @@
 """Publishing the business reports as CSV folders: one of them, several, or the whole suite."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillsight.concurrency import run_together
@@ -11,10 +11,11 @@ from tillsight.jobs import report_catalog as catalog
 from tillsight.jobs.report_catalog import Report
 from tillsight.operators.advice import new_merchant_advice
 from tillsight.operators.relational.combining import stack
+from tillsight.operators.relational.ordered import with_position
 from tillsight.operators.sales import merchant_directory, tally, tally_at_grains, with_merchants
 from tillsight.sources.csv_files import read_report, write_report
 from tillsight.sources.readers import read_merchants_csv, read_purchases
-from tillsight.sources.scratch import working_table
+from tillsight.sources.scratch import Workspace, materialize, working_table
 
 
 def run_report_suite(
@@ -25,27 +26,29 @@ def run_report_suite(
     *,
     terms: CreditTerms = STANDARD_TERMS,
     multi_line: bool = False,
+    quarantine_dir: str | None = None,
+    single_files: bool = True,
 ) -> DataFrame:
     """Read both raw inputs and publish all twelve reports, each replacing its own folder.
 
-    Returns one row per written file: the ``report``, its ``row_count`` and the ``transactions`` it
-    accounts for, which can be reconciled with the input. A stopped run is simply run again.
+    Returns one row per written report: its name, its ``row_count`` and the ``transactions`` it accounts
+    for, which can be reconciled with the input. A stopped run is simply run again. Malformed merchant
+    lines stop the run, unless there is a ``quarantine_dir`` for them.
     """
     purchases = read_purchases(spark, purchases_path)
-    merchants = read_merchants_csv(spark, merchants_csv_path, multi_line=multi_line)
+    merchants = read_merchants_csv(spark, merchants_csv_path, multi_line=multi_line, quarantine_dir=quarantine_dir)
     reports = [report.under(terms) for report in catalog.ALL_REPORTS]
-    published = publish_reports(reports, purchases, merchants, output_dir)
+    published = publish_reports(reports, purchases, merchants, output_dir, single_files=single_files)
 
     def describe(report: Report) -> DataFrame:
-        written = read_report(spark, report.layout, output_dir, published[report.name].schema)
         transactions = F.coalesce(F.sum(report.counted_in), F.lit(0)) if report.counted_in else F.lit(None)
-        return written.agg(
+        return published[report.name].agg(
             F.lit(report.name).alias("report"),
             F.count("*").alias("row_count"),
             transactions.cast("long").alias("transactions"),
         )
 
-    return stack(run_together(spark, describe, reports))
+    return stack(map(describe, reports))
 
 
 def publish_advice(
@@ -53,15 +56,22 @@ def publish_advice(
 ) -> DataFrame:
     """Publish the six reports behind the advice for a new merchant, and return the advice."""
     reports = [report.under(terms) for report in catalog.ADVICE_REPORTS]
-    published = publish_reports(reports, purchases, merchants, output_dir)
-    return new_merchant_advice(
-        cities=published[catalog.CANDIDATE_CITIES.name],
-        categories=published[catalog.CATEGORIES.name],
-        months=published[catalog.MONTHS.name],
-        hours=published[catalog.HOURS.name],
-        plan_lengths=published[catalog.PLAN_LENGTHS.name],
-        terms=terms,
-    )
+    with Workspace(purchases.sparkSession) as work:
+
+        def publish(report: Report, rows: DataFrame) -> DataFrame:
+            write_report(rows, report.layout, output_dir)
+            return rows
+
+        published = _compute_together(reports, purchases, merchants, work.keep, publish)
+        advice = new_merchant_advice(
+            cities=published[catalog.CANDIDATE_CITIES.name],
+            categories=published[catalog.CATEGORIES.name],
+            months=published[catalog.MONTHS.name],
+            hours=published[catalog.HOURS.name],
+            plan_lengths=published[catalog.PLAN_LENGTHS.name],
+            terms=terms,
+        )
+        return materialize(advice, "advice")
 
 
 def compute_report(report: Report, purchases: DataFrame, merchants: DataFrame | None = None) -> DataFrame:
@@ -75,34 +85,105 @@ def compute_report(report: Report, purchases: DataFrame, merchants: DataFrame |
 
 
 def publish_report(report: Report, purchases: DataFrame, merchants: DataFrame | None, output_dir: str) -> DataFrame:
-    """Publish one report and return its published columns."""
-    computed = write_report(compute_report(report, purchases, merchants), report.layout, output_dir)
-    return computed.select(*report.layout.headers)
+    """Publish one report and return it as published, in the file's order. A failed computation leaves the old file."""
+    computed = materialize(compute_report(report, purchases, merchants), report.name)
+    write_report(computed, report.layout, output_dir)
+    return report.layout.in_order(computed)
 
 
 def publish_reports(
-    reports: Sequence[Report], purchases: DataFrame, merchants: DataFrame, output_dir: str
+    reports: Sequence[Report], purchases: DataFrame, merchants: DataFrame, output_dir: str, *, single_files: bool = True
+) -> dict[str, DataFrame]:
+    """Publish several reports and return them by name, as read from their files. No working data is left."""
+    with Workspace(purchases.sparkSession) as work:
+
+        def publish(report: Report, rows: DataFrame) -> DataFrame:
+            write_report(rows, report.layout, output_dir, single_file=single_files)
+            return read_report(rows.sparkSession, report.layout, output_dir, rows.schema)
+
+        return _compute_together(reports, purchases, merchants, work.keep, publish)
+
+
+def ordered_reports(
+    purchases: DataFrame, merchants: DataFrame, terms: CreditTerms = STANDARD_TERMS
+) -> dict[str, DataFrame]:
+    """All twelve reports by name, each with its own columns and a ``position`` from 1, in the order of its file."""
+
+    def number(report: Report, rows: DataFrame) -> DataFrame:
+        layout = report.layout
+        if layout.lists_merchants:
+            numbered = with_position(rows, order=layout.sort_keys())
+        else:
+            position = F.row_number().over(Window.orderBy(layout.sort_keys())).cast("long")
+            numbered = rows.coalesce(1).withColumn("position", position)
+        return numbered.select(*layout.headers, "position").orderBy("position")
+
+    reports = [report.under(terms) for report in catalog.ALL_REPORTS]
+    return _compute_together(reports, purchases, merchants, materialize, number)
+
+
+def as_one_table(ordered: Mapping[str, DataFrame]) -> DataFrame:
+    """The `ordered_reports` by ``report`` and ``position``, with keys as ``labels`` and the rest as ``figures``."""
+
+    def flattened(report: Report) -> DataFrame:
+        columns = list(report.layout.headers)
+        return ordered[report.name].select(
+            F.lit(report.name).alias("report"),
+            "position",
+            F.array(*[F.col(name).cast("string") for name in columns[: report.key_columns]]).alias("labels"),
+            F.array(*columns[report.key_columns :]).cast("array<double>").alias("figures"),
+        )
+
+    return stack(map(flattened, catalog.ALL_REPORTS)).orderBy("report", "position")
+
+
+def show_reports(ordered: Mapping[str, DataFrame]) -> None:
+    """Print the first rows of each of the `ordered_reports` under its headers."""
+    for report in catalog.ALL_REPORTS:
+        print(report.name)
+        headers = report.layout.headers
+        ordered[report.name].select(*headers).toDF(*headers.values()).show(report.rows_shown, truncate=False)
+
+
+def _compute_together(
+    reports: Sequence[Report],
+    purchases: DataFrame,
+    merchants: DataFrame,
+    store: Callable[[DataFrame, str], DataFrame],
+    finish: Callable[[Report, DataFrame], DataFrame],
 ) -> dict[str, DataFrame]:
-    """Publish several reports from a single pass over each input, and return them by name.
+    """Compute reports from one pass over each input, ``store`` each once, and return what ``finish`` makes of them.
 
-    The purchases are cleaned once and tallied at two grains: one for the reports about merchants,
-    and a far smaller one for the rest. Only those tallies are joined, stored and finally released.
+    The purchases are cleaned once and tallied at a few grains. Only those tallies are joined, and a
+    report that another one sums up is not computed from them at all.
     """
-    grain_of = {report.name: _shared_grain(report, reports) for report in reports}
+    originals = [report for report in reports if not report.derives_from(reports)]
+    grain_of = {report.name: _shared_grain(report, originals) for report in originals}
     grains = sorted(set(grain_of.values()))
     tallies = tally_at_grains(purchases, grains)
     if any(report.needs_merchants for report in reports):
         tallies = with_merchants(tallies, merchant_directory(merchants))
 
+    def with_derived(report: Report, table: DataFrame) -> dict[str, DataFrame]:
+        finished = {report.name: finish(report, table)}
+        for derived in (other for other in reports if other.derives_from([report])):
+            summary = derived.derivation.summarise
+            finished |= with_derived(derived, store(summary(table), derived.name) if summary else table)
+        return finished
+
     with working_table(tallies, "sales", partition_by=("grain",)) as sales:
 
-        def publish(report: Report) -> tuple[str, DataFrame]:
+        def compute(report: Report) -> dict[str, DataFrame]:
             own_sales = sales.where(F.col("grain") == grains.index(grain_of[report.name]))
-            return report.name, write_report(report.build(own_sales), report.layout, output_dir)
+            return with_derived(report, store(report.build(own_sales), report.name))
 
-        return dict(run_together(purchases.sparkSession, publish, reports))
+        families = run_together(purchases.sparkSession, compute, originals)
+    return {name: rows for family in families for name, rows in family.items()}
 
 
 def _shared_grain(report: Report, reports: Sequence[Report]) -> tuple[str, ...]:
-    alike = [other for other in reports if other.needs_merchants == report.needs_merchants]
-    return tuple(sorted({column for other in alike for column in other.grain}))
+    """Grains without merchants are small even when united. Those with merchants only serve what they contain."""
+    if report.needs_merchants:
+        wider = [other.grain for other in reports if set(report.grain) < set(other.grain)]
+        return min(wider, key=lambda grain: (len(grain), grain), default=report.grain)
+    return tuple(sorted({column for other in reports if not other.needs_merchants for column in other.grain}))

@@ -29,6 +29,30 @@ def unexpected_headers(lines: DataFrame, schema: StructType = MERCHANTS) -> Data
     return lines.select("file_name").distinct().join(headers, "file_name", "left").where(~expected)
 
 
+def line_counts(lines: DataFrame) -> DataFrame:
+    """Each file's ``lines``, how many are ``malformed`` or ``records``, and the records' spoilt values and null names.
+
+    A value is spoilt if it is not empty but does not fit its type.
+    """
+    is_record = ~_is_header() & is_well_formed("line_text", len(MERCHANTS))
+    fields = [F.get("fields", at) for at in range(len(MERCHANTS))]
+    spoilt = sum(
+        (value.isNotNull() & typed_value(value, field.dataType).isNull()).cast("long")
+        for value, field in zip(fields, MERCHANTS)
+    )
+    return (
+        lines.withColumn("fields", F.when(is_record, split_fields("line_text")))
+        .groupBy("file_name")
+        .agg(
+            F.count("*").alias("lines"),
+            F.count_if(~_is_header() & F.isnull("fields")).alias("malformed"),
+            F.count("fields").alias("records"),
+            F.sum(spoilt).alias("spoilt_values"),
+            (F.count("fields") - F.count(fields[MERCHANTS.names.index("merchant_name")])).alias("null_names"),
+        )
+    )
+
+
 def infer_column_types(lines: DataFrame, width: int = len(MERCHANTS)) -> DataFrame:
     """The narrowest type that fits all values at each field position, and what stands in the way."""
     value = F.col("value")

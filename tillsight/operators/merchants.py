@@ -42,7 +42,7 @@ def merchant_ids(merchants: DataFrame) -> DataFrame:
     return merchants.where(present("merchant_id")).select("merchant_id").distinct()
 
 
-def merchant_dimension(deduplicated: DataFrame) -> DataFrame:
+def merchant_dimension(deduplicated: DataFrame, *extra: str) -> DataFrame:
     """Shape deduplicated merchants for joining: rename their location, drop what purchases also have."""
     kept = [name for name in MERCHANTS.names if name in LOCATION_NAMES or name not in PURCHASES.names]
-    return deduplicated.select("merchant_id", *kept).withColumnsRenamed(LOCATION_NAMES)
+    return deduplicated.select("merchant_id", *kept, *extra).withColumnsRenamed(LOCATION_NAMES)

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.operators.relational.combining import stack
@@ -24,6 +24,11 @@ def sample_rows(rows: DataFrame, count: int = 10, columns: Sequence[str] = ("*",
 
 def column_profile(rows: DataFrame) -> DataFrame:
     """The name, type and number of nulls of every column, from one scan."""
+    return rows.agg(column_descriptions(rows).alias("columns")).select(F.inline("columns"))
+
+
+def column_descriptions(rows: DataFrame) -> Column:
+    """The ``column_profile`` as a single aggregate, for use beside others."""
     columns = [
         F.struct(
             F.lit(name).alias("column_name"),
@@ -32,7 +37,7 @@ def column_profile(rows: DataFrame) -> DataFrame:
         )
         for name, data_type in rows.dtypes
     ]
-    return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+    return F.array(*columns)
 
 
 def cardinality(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -43,13 +48,17 @@ def cardinality(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def summary_stats(rows: DataFrame, column: str) -> DataFrame:
     """Count, mean, sample standard deviation and extremes of a numeric column, as numbers."""
-    return rows.agg(
+    return rows.agg(*summary_aggregates(column))
+
+
+def summary_aggregates(column: str) -> list[Column]:
+    return [
         F.count(column).alias("count"),
         F.avg(column).alias("mean"),
         F.stddev_samp(column).alias("stddev"),
         F.min(column).alias("min"),
         F.max(column).alias("max"),
-    )
+    ]
 
 
 def key_uniqueness(rows: DataFrame, key: str) -> DataFrame:

@@ -42,20 +42,30 @@ def key_cardinalities(merchants: DataFrame, sales: DataFrame, sellers: DataFrame
 
 def purchase_date_range(purchases: DataFrame) -> DataFrame:
     """The first and last date in the order of the raw text, which brings junk to the surface."""
-    return purchases.agg(F.min("purchase_date").alias("earliest"), F.max("purchase_date").alias("latest"))
+    return purchases.agg(*_date_range())
 
 
 def amount_sign_audit(purchases: DataFrame) -> DataFrame:
     """How many amounts are refunds, and how many are zero."""
-    amount = F.col("purchase_amount")
-    return purchases.agg(
-        F.count_if(amount < 0).alias("negative_amounts"), F.count_if(amount == 0).alias("zero_amounts")
-    )
+    return purchases.agg(*_amount_signs())
 
 
 def missing_merchant_names(merchants: DataFrame) -> DataFrame:
     """How many records have no name, so that reports would show their id."""
-    return merchants.agg(F.count_if(F.isnull("merchant_name")).alias("null_names"))
+    return merchants.agg(_null_names())
+
+
+def purchase_totals(purchases: DataFrame) -> DataFrame:
+    """One row, from one scan: the ``columns``' profile, the ``amounts``' statistics, their signs and the date range."""
+    amounts = F.struct(*profiling.summary_aggregates("purchase_amount"))
+    columns = profiling.column_descriptions(purchases)
+    return purchases.agg(columns.alias("columns"), amounts.alias("amounts"), *_date_range(), *_amount_signs())
+
+
+def merchant_totals(merchants: DataFrame) -> DataFrame:
+    """One row, from one scan: the ``columns``' profile, and the number of rows and of missing names."""
+    columns = profiling.column_descriptions(merchants)
+    return merchants.agg(columns.alias("columns"), F.count("*").alias("merchant_rows"), _null_names())
 
 
 def category_frequency(sales: DataFrame) -> DataFrame:
@@ -117,8 +127,13 @@ def state_profile(sellers: DataFrame) -> DataFrame:
     )
 
 
-def checklist(purchases: DataFrame, merchants: DataFrame, sales: DataFrame, sellers: DataFrame) -> DataFrame:
-    """One row with the figures that tell whether a delivery of raw data is fit to report on."""
+def checklist(
+    of_purchases: DataFrame, of_merchants: DataFrame, listed_ids: DataFrame, sales: DataFrame, sellers: DataFrame
+) -> DataFrame:
+    """One row with the figures that tell whether a delivery of raw data is fit to report on.
+
+    It is made from the `purchase_totals`, the `merchant_totals` and the master's distinct ids.
+    """
     undated = F.when(F.isnull("month_start"), F.col("transactions"))
     calendar = roll_up(sales, "month_start").agg(
         F.coalesce(F.sum("transactions"), F.lit(0)).alias("purchase_rows"),
@@ -127,16 +142,15 @@ def checklist(purchases: DataFrame, merchants: DataFrame, sales: DataFrame, sell
     )
     return side_by_side(
         calendar,
-        profiling.key_uniqueness(merchants, "merchant_id"),
-        profiling.key_coverage(sellers, merchants, "merchant_id"),
-        missing_merchant_names(merchants),
-        purchase_date_range(purchases),
-        amount_sign_audit(purchases),
+        listed_ids.agg(F.count("*").alias("distinct_keys")),
+        profiling.key_coverage(sellers, listed_ids, "merchant_id"),
+        of_purchases.drop("columns", "amounts"),
+        of_merchants.drop("columns"),
     ).select(
         "purchase_rows",
-        F.col("total_rows").alias("merchant_rows"),
+        "merchant_rows",
         "distinct_keys",
-        "duplicates",
+        (F.col("merchant_rows") - F.col("distinct_keys")).alias("duplicates"),
         "null_names",
         F.col("only_left").alias("orphan_ids"),
         F.col("only_right").alias("idle_ids"),
@@ -151,3 +165,16 @@ def checklist(purchases: DataFrame, merchants: DataFrame, sales: DataFrame, sell
 
 def _count_and_total() -> list[Column]:
     return [F.col("transactions").alias("num_transactions"), from_cents().alias("total_amount")]
+
+
+def _date_range() -> list[Column]:
+    return [F.min("purchase_date").alias("earliest"), F.max("purchase_date").alias("latest")]
+
+
+def _amount_signs() -> list[Column]:
+    amount = F.col("purchase_amount")
+    return [F.count_if(amount < 0).alias("negative_amounts"), F.count_if(amount == 0).alias("zero_amounts")]
+
+
+def _null_names() -> Column:
+    return F.count_if(F.isnull("merchant_name")).alias("null_names")

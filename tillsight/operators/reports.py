@@ -59,10 +59,13 @@ def popular_merchants(sales: DataFrame, *, merchant: str = "merchant") -> DataFr
 
 def merchant_city_summary(sales: DataFrame, *, merchant: str = "merchant") -> DataFrame:
     """How many trading merchants each city is home to, and how many purchases they have."""
-    return (
-        popular_merchants(sales, merchant=merchant)
-        .groupBy("merchant_city")
-        .agg(F.count("merchant").alias("total_merchants"), F.sum("total_transactions").alias("total_transactions"))
+    return by_home_city(popular_merchants(sales, merchant=merchant))
+
+
+def by_home_city(popularity: DataFrame) -> DataFrame:
+    """Sum ``popular_merchants`` up to the ``merchant_city_summary``."""
+    return popularity.groupBy("merchant_city").agg(
+        F.count("merchant").alias("total_merchants"), F.sum("total_transactions").alias("total_transactions")
     )
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.jobs import loading
+from tillsight.jobs import loading, merchant_export
 from tillsight.models import entities, unusual
 from tillsight.operators import feed, identity, quality
 from tillsight.plans.folders import merchants, output_or_scratch, purchases, table
@@ -19,6 +19,12 @@ def conflicting_merchant_records(spark: SparkSession, data_dir: str) -> DataFram
     return quality.conflicting_merchant_records(merchants(spark, data_dir))
 
 
+def reconcile_merchant_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The merchants that the CSV export adds, drops or changes, and whose purchases would move in the reports."""
+    inputs = [table(spark, data_dir, name) for name in ("purchases", "merchants", "merchant_csv_lines")]
+    return merchant_export.reconcile_with_master(*inputs, output_or_scratch(spark, output_dir, "reconciliation")).differences
+
+
 def shared_merchant_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names behind which reports hide several merchant ids."""
     return quality.shared_merchant_names(purchases(spark, data_dir), merchants(spark, data_dir))

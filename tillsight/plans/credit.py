@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.operators import installments
+from tillsight.operators import cash_flow, installments
 from tillsight.operators.sales import tally
 from tillsight.plans.folders import purchases
 
@@ -25,3 +25,8 @@ def installment_cap_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def merchant_installment_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """What its installment plans are expected to cost each merchant."""
     return installments.merchant_exposure(purchases(spark, data_dir))
+
+
+def installment_cash_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What falls due for each merchant month by month, what is expected to arrive, and what is still to come."""
+    return cash_flow.installment_cash_flow(purchases(spark, data_dir))

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.operators import markets, tickets, trends
+from tillsight.operators import cohorts, markets, tickets, trends
 from tillsight.plans.folders import merchants, purchases
 
 LAST_REPORTED_MONTH = date(2024, 2, 1)
@@ -50,6 +50,11 @@ def merchant_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.merchant_monthly_growth(purchases(spark, data_dir))
 
 
+def new_merchant_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's newcomers keep trading, and what they typically take in each month after."""
+    return cohorts.new_merchant_cohorts(purchases(spark, data_dir))
+
+
 def merchant_trailing_activity(spark: SparkSession, data_dir: str, *, month: date = LAST_REPORTED_MONTH) -> DataFrame:
     """Each listed merchant's actual activity in the 3, 6 and 12 months that end with ``month``."""
     return trends.merchant_trailing_activity(purchases(spark, data_dir), merchants(spark, data_dir), last_month=month)

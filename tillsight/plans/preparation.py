@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.jobs import loading
+from tillsight.jobs import loading, merchant_export
 from tillsight.operators import csv_export, enrichment
 from tillsight.operators import merchants as master
 from tillsight.plans.folders import merchants, output_or_scratch, purchases, table
@@ -48,6 +48,12 @@ def enriched_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrichment.enrich(purchases(spark, data_dir), merchants(spark, data_dir)).purchases
 
 
+def enrich_from_merchant_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every purchase enriched from the CSV export, with its merchant's line or the reason why it has none."""
+    lines, output_dir = table(spark, data_dir, "merchant_csv_lines"), output_or_scratch(spark, output_dir, "merchant_export")
+    return merchant_export.enrich_from_csv(purchases(spark, data_dir), lines, output_dir).purchases
+
+
 def load_purchases_by_month(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the purchases month by month and describe each stored month."""
     stored = loading.store_purchases_by_month(purchases(spark, data_dir), output_or_scratch(spark, output_dir))

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillsight.jobs.merchant_export import profile_from_csv
 from tillsight.jobs.profiling import publish_profiles
 from tillsight.operators import profiling, purchase_profiles
 from tillsight.operators.sales import tally
-from tillsight.plans.folders import merchants, output_or_scratch, purchases, table_path
+from tillsight.plans.folders import merchants, output_or_scratch, purchases, table, table_path
 
 
 def raw_data_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -14,6 +15,12 @@ def raw_data_profile(spark: SparkSession, data_dir: str, output_dir: str | None
     return publish_profiles(purchases(spark, data_dir), merchants(spark, data_dir), output_dir)["checklist"]
 
 
+def profile_merchant_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store all profiles with the CSV export as the master, and account for its lines file by file."""
+    lines, output_dir = table(spark, data_dir, "merchant_csv_lines"), output_or_scratch(spark, output_dir, "export_profiles")
+    return profile_from_csv(purchases(spark, data_dir), lines, output_dir)["files"]
+
+
 def profile_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows of each input."""
     return purchase_profiles.row_counts(purchases(spark, data_dir), merchants(spark, data_dir))
@@ -32,9 +39,9 @@ def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many different values the grouping and join columns have."""
-    raw = purchases(spark, data_dir)
-    sales, sellers = tally(raw, "city_id", "raw_category"), tally(raw, "merchant_id", "state_id")
-    return purchase_profiles.key_cardinalities(merchants(spark, data_dir), sales, sellers)
+    of_purchases = profiling.cardinality(purchases(spark, data_dir), ["merchant_id", "city_id", "state_id", "category"])
+    of_merchants = profiling.cardinality(merchants(spark, data_dir), ["merchant_id"])
+    return profiling.per_table({"purchases": of_purchases, "merchants": of_merchants})
 
 
 def category_frequency(spark: SparkSession, data_dir: str) -> DataFrame:

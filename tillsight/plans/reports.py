@@ -76,6 +76,13 @@ def new_merchant_advice(spark: SparkSession, data_dir: str, output_dir: str | No
     return reporting.publish_advice(purchases(spark, data_dir), merchants(spark, data_dir), output_dir)
 
 
+def reports_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Print the first rows of all twelve reports, and return every row of them with its position."""
+    ordered = reporting.ordered_reports(purchases(spark, data_dir), merchants(spark, data_dir))
+    reporting.show_reports(ordered)
+    return reporting.as_one_table(ordered)
+
+
 def sink_report_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The popularity report as its readers get it: published as CSV and read back."""
     output_dir = output_or_scratch(spark, output_dir)

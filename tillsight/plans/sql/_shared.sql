@@ -61,4 +61,53 @@ csv_records AS (
     ) AS fields
     FROM merchant_csv_lines
     WHERE regexp_full_match(line_text || ',', '(?:(?:"(?:[^"]|"")*"|[^",]*),){20}')
+),
+csv_malformed AS (
+    SELECT * FROM merchant_csv_lines ANTI JOIN csv_records USING (file_name, line_no) WHERE line_no <> 1
+),
+exported AS (
+    WITH typed AS (
+        SELECT *,
+            list_transform(fields, lambda f: CASE WHEN regexp_full_match(f, '[+-]?[0-9]+') THEN f END) AS integers,
+            list_transform(fields, lambda f: CASE
+                WHEN regexp_full_match(f, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                    AND isfinite(try_cast(f AS DOUBLE)) THEN try_cast(f AS DOUBLE) END) AS numbers
+        FROM csv_records
+        WHERE line_no <> 1
+    )
+    SELECT file_name, line_no,
+        fields[1] AS merchant_id,
+        fields[2] AS merchant_name,
+        try_cast(integers[3] AS INT) AS city_id,
+        try_cast(integers[4] AS INT) AS state_id,
+        try_cast(integers[5] AS INT) AS merchant_category_id,
+        try_cast(integers[6] AS INT) AS subsector_id,
+        try_cast(integers[7] AS BIGINT) AS merchant_group_id,
+        fields[8] AS most_recent_sales_range,
+        fields[9] AS most_recent_purchases_range,
+        numbers[10] AS numerical_1,
+        numbers[11] AS numerical_2,
+        numbers[12] AS avg_sales_lag3,
+        numbers[13] AS avg_purchases_lag3,
+        try_cast(integers[14] AS INT) AS active_months_lag3,
+        numbers[15] AS avg_sales_lag6,
+        numbers[16] AS avg_purchases_lag6,
+        try_cast(integers[17] AS INT) AS active_months_lag6,
+        numbers[18] AS avg_sales_lag12,
+        numbers[19] AS avg_purchases_lag12,
+        try_cast(integers[20] AS INT) AS active_months_lag12
+    FROM typed
+),
+best_exported AS (
+    SELECT *
+    FROM exported
+    QUALIFY row_number() OVER (
+        PARTITION BY merchant_id
+        ORDER BY list_position(['A', 'B', 'C', 'D'], most_recent_sales_range), merchant_name, city_id, state_id,
+            merchant_category_id, subsector_id, merchant_group_id,
+            most_recent_sales_range, most_recent_purchases_range, numerical_1, numerical_2,
+            avg_sales_lag3, avg_purchases_lag3, active_months_lag3,
+            avg_sales_lag6, avg_purchases_lag6, active_months_lag6,
+            avg_sales_lag12, avg_purchases_lag12, active_months_lag12, file_name, line_no
+    ) = 1
 )

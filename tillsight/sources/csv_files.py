@@ -1,5 +1,8 @@
 """The CSV dialect of inputs and reports, and the sink that publishes a report."""
 
+import csv
+import io
+import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -7,16 +10,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tillsight.sizing import planned_bytes
-from tillsight.sources.scratch import materialize
+from tillsight.sources.filesystem import Location
 
 # Headed files with doubled inner quotes. Spaces are kept, an empty field is null, and "" is empty
 # text; Spark tells the last two apart only when its null marker is something that never occurs.
 WRITE_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 READ_OPTIONS = {"header": True, "escape": '"', "nullValue": "\0null\0"}
 
-# The largest report, measured as Parquet, that one task is asked to sort into a single file.
-SINGLE_FILE_BYTES = 256 * 2**20
+REPORT_FILE = "report.csv"
+
+# Spark numbers its files by task, and within a task.
+_PART_FILE = re.compile(r"part-(\d+)-.*c(\d+)\.csv")
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 @dataclass(frozen=True)
@@ -25,36 +30,45 @@ class ReportLayout:
 
     ``headers`` maps the published columns, in order, to their display names. ``order`` maps the
     sort columns, which need not be published, to ``F.asc`` or ``F.desc``.
+
+    A report that ``lists_merchants`` grows with them, and is sorted and formatted in parallel. Any
+    other has a row per city, category, month, hour or plan length, and needs only one task.
     """
 
     folder: str
     headers: Mapping[str, str]
     order: Mapping[str, Callable[[str], Column]]
+    lists_merchants: bool = False
 
     def sort_keys(self) -> list[Column]:
         """The stated order, with ties broken by the other columns so that reruns write equal files."""
         stated = [direction(name) for name, direction in self.order.items()]
         return stated + [F.asc(name) for name in self.headers if name not in self.order]
 
+    def in_order(self, report: DataFrame) -> DataFrame:
+        """The published columns, in the order of the file."""
+        rows = report if self.lists_merchants else report.coalesce(1)
+        return rows.orderBy(self.sort_keys()).select(*self.headers)
+
 
-def write_report(
-    report: DataFrame, layout: ReportLayout, output_dir: str, *, single_file_bytes: int = SINGLE_FILE_BYTES
-) -> DataFrame:
-    """Replace the report's folder with one sorted, headed CSV file, and return the computed report.
+def write_report(report: DataFrame, layout: ReportLayout, output_dir: str, *, single_file: bool = True) -> None:
+    """Replace the report's folder with one sorted, headed CSV file, whatever its size.
 
-    The report is computed in parallel before the old file is touched. If it turns out larger than
-    ``single_file_bytes`` it is also sorted and written in parallel, as headed part files whose names
-    follow the sort order.
+    Tasks write consecutive ranges of the order, and their files are then joined behind one header.
+    The report's file appears only when it is complete. Without ``single_file`` the parts stay as they
+    are, each with a header, which saves a copy on file systems that cannot join files in place.
     """
-    computed = materialize(report, layout.folder)
-    if planned_bytes(computed) <= single_file_bytes:
-        ordered = computed.coalesce(1).sortWithinPartitions(layout.sort_keys())
-    else:
-        ordered = computed.orderBy(layout.sort_keys())
-    types = dict(computed.dtypes)
+    folder = Location(report.sparkSession, f"{output_dir}/{layout.folder}")
+    types = dict(report.dtypes)
     shown = [_display(name, types[name]).alias(header) for name, header in layout.headers.items()]
-    ordered.select(shown).write.options(**WRITE_OPTIONS).csv(f"{output_dir}/{layout.folder}", mode="overwrite")
-    return computed
+    options = {**WRITE_OPTIONS, "header": not single_file, _MARK_SUCCESS: not single_file}
+    layout.in_order(report).select(shown).write.options(**options).csv(folder.path, mode="overwrite", compression="none")
+    if single_file:
+        header = io.StringIO()
+        csv.writer(header, lineterminator="\n").writerow(layout.headers.values())
+        parts = sorted(filter(None, map(_PART_FILE.fullmatch, folder.names())), key=lambda part: (int(part[1]), int(part[2])))
+        (folder / REPORT_FILE).create_from_parts(header.getvalue().encode(), [folder / part[0] for part in parts])
+        (folder / "_SUCCESS").create_bytes(b"")
 
 
 def read_report(spark: SparkSession, layout: ReportLayout, output_dir: str, schema: StructType) -> DataFrame:

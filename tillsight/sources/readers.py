@@ -1,11 +1,17 @@
 """Batch and streaming readers that fail early when a required column is missing."""
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillsight.sources import schemas
 from tillsight.sources.csv_files import READ_OPTIONS
+from tillsight.sources.csv_lines import CsvRecords, MalformedCsvError
 from tillsight.sources.filesystem import Location
+from tillsight.sources.scratch import write_table
+
+QUARANTINE = "malformed_merchant_lines"
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -19,18 +25,37 @@ def read_purchases(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_merchants_csv(
-    spark: SparkSession, path: str, *, multi_line: bool = False, infer_extra_types: bool = False
+    spark: SparkSession,
+    path: str,
+    *,
+    multi_line: bool = False,
+    infer_extra_types: bool = False,
+    quarantine_dir: str | None = None,
 ) -> DataFrame:
     """Read the merchant master from headed CSV files, typing its columns by name.
 
-    A file whose header differs from the others' fails the read. ``multi_line`` allows line breaks
-    inside quotes, at the price of one task per file. Columns beyond the merchant schema stay text
+    A line with an unclosed quote or another number of fields than the header fails the read. Given a
+    ``quarantine_dir``, such lines are stored there with their file and number instead, and a warning
+    counts them. A file whose header differs from the others' always fails the read.
+
+    ``multi_line`` allows line breaks inside quotes. Columns beyond the merchant schema stay text
     unless ``infer_extra_types`` is set, which costs a further pass over the files.
     """
-    reader = spark.read.options(**READ_OPTIONS, multiLine=multi_line, enforceSchema=False)
-    rows = reader.csv(path)
+    files = CsvRecords(spark, path, multi_line=multi_line)
+    schemas.require(files.columns, schemas.MERCHANTS, path)
+    rows, malformed = files.read()
+    if malformed is not None:
+        first = malformed.orderBy("file_name", "line_no").first()
+        complaint = f"{path} has {malformed.count()} malformed lines, the first at {first.file_name}:{first.line_no}"
+        if quarantine_dir is None:
+            raise MalformedCsvError(complaint)
+        warnings.warn(f"{complaint}; they are in {quarantine_dir}/{QUARANTINE}", stacklevel=2)
+    if quarantine_dir is not None:
+        set_aside = spark.createDataFrame([], schemas.CSV_LINES) if malformed is None else malformed
+        write_table(set_aside, quarantine_dir, QUARANTINE)
+
     if infer_extra_types:
-        inferred = reader.csv(path, inferSchema=True).schema
+        inferred = spark.read.options(**READ_OPTIONS, multiLine=multi_line).csv(path, inferSchema=True).schema
         extra = StructType([field for field in inferred if field.name not in schemas.MERCHANTS.names])
         rows = schemas.conform(rows, extra, path)
     return schemas.conform(rows, schemas.MERCHANTS, path)

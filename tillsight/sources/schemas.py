@@ -1,5 +1,7 @@
 """The columns that the jobs need from each input."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     DataType,
@@ -67,14 +69,18 @@ class MissingColumnsError(ValueError):
     """An input lacks columns that the jobs need."""
 
 
+def require(columns: Collection[str], schema: StructType, source: str) -> None:
+    missing = [name for name in schema.names if name not in columns]
+    if missing:
+        raise MissingColumnsError(f"{source} lacks the required columns {', '.join(missing)}")
+
+
 def conform(rows: DataFrame, schema: StructType, source: str) -> DataFrame:
     """Check that the schema's columns are present and give them its types.
 
     Columns are matched by name and others pass through. A value that does not fit becomes null.
     """
     stored = {field.name: field.dataType for field in rows.schema}
-    missing = [name for name in schema.names if name not in stored]
-    if missing:
-        raise MissingColumnsError(f"{source} lacks the required columns {', '.join(missing)}")
+    require(stored, schema, source)
     mistyped = [field for field in schema if stored[field.name] != field.dataType]
     return rows.withColumns({field.name: rows[field.name].try_cast(field.dataType) for field in mistyped})
