@@ -51,7 +51,9 @@ def frame(spark: SparkSession, rows, *, clashing: bool = False) -> DataFrame:
 
 
 def stored_rows(data_dir: str, table: str, *columns: str) -> list[tuple]:
-    return [tuple(row.values()) for row in pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns)).to_pylist()]
+    return [
+        tuple(row.values()) for row in pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns)).to_pylist()
+    ]
 
 
 def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:

@@ -30,7 +30,7 @@ def record_pattern(width: int) -> str:
 
 
 def leading_values(line: ColumnOrName) -> Column:
-    """Every non-empty text that the line starts with, bare or quoted, before a comma: what its first field may have been."""
+    """What a broken line's first field may have been: any non-empty start before a comma, bare or quoted."""
     line = as_column(line)
     commas = F.sequence(F.lit(0), F.regexp_count(line, F.lit(",")))
     bare = F.transform(commas, lambda count: F.call_function("substring_index", line, F.lit(","), count))

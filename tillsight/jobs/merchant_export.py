@@ -39,7 +39,8 @@ def profile_from_csv(purchases: DataFrame, export: DataFrame | str, output_dir:
     records = load_merchant_export(lines, output_dir).records
     profiles = publish_profiles(purchases, records.select(*schemas.MERCHANTS.names), output_dir)
     with working_table(_sellers(purchases), "sellers") as sellers:
-        return {**profiles, "files": write_table(export_checks.export_profile(lines, records, sellers), output_dir, "files")}
+        files = write_table(export_checks.export_profile(lines, records, sellers), output_dir, "files")
+    return {**profiles, "files": files}
 
 
 def reconcile_with_master(

@@ -18,9 +18,10 @@ def publish_profiles(purchases: DataFrame, merchants: DataFrame, output_dir: str
     Each input is read twice: once for all its whole-table figures, and once for all that is grouped.
     """
     spark = purchases.sparkSession
+    tallies = tally_at_grains(purchases, [SALES_GRAIN, SELLERS_GRAIN])
     with Workspace(spark) as work:
         passes = [
-            lambda: work.keep(tally_at_grains(purchases, [SALES_GRAIN, SELLERS_GRAIN]), "tallies", partition_by=("grain",)),
+            lambda: work.keep(tallies, "tallies", partition_by=("grain",)),
             lambda: work.keep(purchase_profiles.purchase_totals(purchases), "purchase-totals"),
             lambda: work.keep(purchase_profiles.merchant_totals(merchants), "merchant-totals"),
             lambda: work.keep(merchants.select("merchant_id").distinct(), "merchant-ids"),

@@ -88,7 +88,8 @@ def _searched(docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule) ->
 
     with Workspace(spark) as work:
         placed = running_totals(items, {"size": size}, order=["item_id", "text"])
-        items = work.keep(placed.withColumn("shard", F.floor((F.col("running_size") - size) / rule.shard_bytes)), "items")
+        bytes_before = F.col("running_size") - size
+        items = work.keep(placed.withColumn("shard", F.floor(bytes_before / rule.shard_bytes)), "items")
         passes = []
         for number in range(shards):
             shared = share(items.where(F.col("shard") == number).select("item_id", "text"))

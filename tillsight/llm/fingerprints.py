@@ -87,18 +87,25 @@ class Fingerprinter:
 
         It depends on the text alone, and a null text has the empty text's. A column of that name is replaced.
         """
-        if (shared := self._shared) is not None:
-            fingerprint = text_function(self._spark, lambda texts: _fingerprints(texts, *shared.value.terms_of(texts)), "string")
-            return rows.withColumn(name, fingerprint(text))
+        if (shared := self._shared) is None:
+            return self._add_by_join(rows, text, name)
+
+        def fingerprints(texts: pa.Array) -> pa.Array:
+            return _fingerprints(texts, *shared.value.terms_of(texts))
+
+        return rows.withColumn(name, text_function(self._spark, fingerprints, "string")(text))
+
+    def _add_by_join(self, rows: DataFrame, text: str, name: str) -> DataFrame:
+        def fingerprints(texts: pa.Array, terms: pa.Array) -> pa.Array:
+            return _fingerprints(texts, *list_parts(terms.fill_null([])))
 
         key, kept = unused_name("_text", rows), unused_name("_terms", rows)
         keyed = rows.withColumn(key, F.unhex(F.sha2(text_or_empty(text), 224)))
         all_terms = text_function(self._spark, lambda texts: list_array(*_distinct_terms(texts)), "array<long>")
         listed = keyed.select(key, F.explode(all_terms(text)).alias("term")).join(self._terms, "term", "left_semi")
         by_text = listed.distinct().groupBy(key).agg(F.sort_array(F.collect_list("term")).alias(kept))
-        fingerprint = text_function(self._spark, lambda texts, terms: _fingerprints(texts, *list_parts(terms)), "string")
-        terms = F.coalesce(kept, F.array().cast("array<long>"))
-        return lookup(keyed, by_text, [key]).withColumn(name, fingerprint(text, terms)).drop(key, kept)
+        fingerprint = text_function(self._spark, fingerprints, "string")(text, kept)
+        return lookup(keyed, by_text, [key]).withColumn(name, fingerprint).drop(key, kept)
 
 
 def fingerprint_documents(docs: DataFrame, band: IdfBand = IdfBand()) -> DataFrame:

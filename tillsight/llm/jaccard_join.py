@@ -125,7 +125,7 @@ class _Join:
         return self._search(seats.withColumn("probes", F.lit(True)), ["block"], spanning)
 
     def links_between_blocks(self, groups: DataFrame | None) -> DataFrame:
-        """The links between sets of different blocks; if ``groups`` are given, enough of those that join two of them."""
+        """The links between different blocks; given ``groups``, only enough to join those that belong together."""
         if groups is None:
             ranked = self._homes.withColumn("rank", F.col("block"))
         else:
@@ -164,7 +164,7 @@ def _shared_prefixes(sets: DataFrame, percent: int) -> DataFrame:
     """
     least_overlap = whole_quotient(F.col("size") * percent + 99, F.lit(100))
     prefix = F.slice("shared", 1, F.greatest(F.size("shared") - least_overlap + 1, F.lit(0)).cast("int"))
-    spread = sets.select("set_id", "size", F.size("shared").alias("listed"), F.posexplode(prefix).alias("place", "shingle"))
+    spread = sets.withColumn("listed", F.size("shared")).select("*", F.posexplode(prefix).alias("place", "shingle"))
     rest = (F.col("listed") - F.col("place")).cast("long")
     largest_partner = whole_quotient(rest * (100 + percent), F.lit(percent)) - F.col("size")
     postings = spread.select("shingle", "set_id", "size", largest_partner.alias("largest_partner"))

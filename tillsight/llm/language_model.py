@@ -40,6 +40,10 @@ LEVELS, LEVELS_PER_OCTAVE = 128, 2
 # Every component starts with this much evidence, which keeps the weights of rare buckets off zero.
 PRIOR_TOKENS = 0.5
 
+SCORES_SCHEMA = (
+    "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+)
+
 
 @dataclass(frozen=True)
 class ModelSettings:
@@ -92,10 +96,7 @@ def score_documents(docs: DataFrame, held_out: Column, model: ModelSettings = Mo
         counts = CorpusCounts(rows, partial(_ngrams, model.order), key_bytes, work, apart=is_tuning)
         training = _Training(rows.where(~F.col("held_out")).count(), *counts.size(0))
         weights = _fit_weights(counts, training, model)
-        scores = counts.map(
-            partial(_score, training, weights, model.base_smoothing),
-            "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
-        )
+        scores = counts.map(partial(_score, training, weights, model.base_smoothing), SCORES_SCHEMA)
         return Scored(materialize(scores, "scores"), weights)
 
 
@@ -162,7 +163,8 @@ def _deleted_estimates(training: _Training, docs: pa.Table, ngrams: Occurrences,
     cells = bucket.astype(np.int64)
     for estimate in reversed(estimates):
         with np.errstate(divide="ignore"):
-            cells = cells * LEVELS + np.rint(-LEVELS_PER_OCTAVE * np.log2(estimate)).clip(0, LEVELS - 1).astype(np.int64)
+            level = np.rint(-LEVELS_PER_OCTAVE * np.log2(estimate))
+        cells = cells * LEVELS + level.clip(0, LEVELS - 1).astype(np.int64)
     cells, tokens = np.unique(cells, return_counts=True)
     bucket, levels = np.divmod(cells, LEVELS ** len(estimates))
     return pa.table({"bucket": bucket, "levels": levels, "tokens": tokens})

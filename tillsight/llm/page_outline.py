@@ -25,7 +25,14 @@ FORMATTING = frozenset("b big code em font i s small strike strong tt u".split()
 IMPLIED = frozenset("body head html".split())
 
 # For elements whose end tag may be left out: the open elements that a start tag ends.
-ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}}
+ENDED_BY = {
+    "li": {"li"},
+    "dd": {"dd", "dt"},
+    "dt": {"dd", "dt"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"tr", "td", "th"},
+}
 
 # Words in a role, class or id that mark furniture, and first words of classes that only describe a state or topic.
 FURNITURE_WORDS = frozenset(
@@ -82,7 +89,10 @@ class Outline:
         return best if best.score > 0 else None
 
     def text(self, winning_paths: list[str]) -> str:
-        """The text under the first of the paths that the page has, unless its own choice is among them or it has none."""
+        """The text under the first of the paths that the page has.
+
+        The page keeps its own choice if that is among them, or if it has none of them.
+        """
         own = self.best()
         present = {container.path for container in self.containers}
         paths = [path for path in winning_paths if path in present]
@@ -176,7 +186,8 @@ class _Reader:
     def _push(self, tag: str, attributes: str) -> None:
         parent = self._open[-1]
         step, is_furniture = _describe(tag, attributes)
-        path, furniture, container = f"{parent.path}>{step}"[-PATH_CHARACTERS:], parent.furniture + is_furniture, parent.container
+        path = f"{parent.path}>{step}"[-PATH_CHARACTERS:]
+        furniture, container = parent.furniture + is_furniture, parent.container
         if tag == "h1" and self._open_tags["article"] and "header" in parent.path.rpartition(">")[2]:
             # The title in an article's own header is part of the article.
             furniture = self._open[-2].furniture

@@ -16,6 +16,9 @@ from tillsight.llm.ragged import offsets_of, owners
 # The size of the table that says which probe has which element.
 MEMBERSHIP_CELLS = 2**25
 
+# The number of a stored set, those of the probes that are similar to it, and their overlaps with it.
+Match = tuple[int, np.ndarray, np.ndarray]
+
 
 @dataclass
 class _Node:
@@ -45,7 +48,8 @@ class PrefixTree:
         while pending:
             siblings, first, beyond, depth = pending.pop()
             end = common[first : beyond - 1].min(initial=lengths[first])
-            node = _Node(sets[order[first]][depth:end], lengths[first:beyond].max() - depth, sizes[order[first:beyond]].min())
+            edge = sets[order[first]][depth:end]
+            node = _Node(edge, lengths[first:beyond].max() - depth, sizes[order[first:beyond]].min())
             siblings.append(node)
             branches = first + 1 + np.flatnonzero(common[first : beyond - 1] == end)
             for start, stop in pairwise([first, *branches, beyond]):
@@ -54,15 +58,15 @@ class PrefixTree:
                 else:
                     pending.append((node.children, start, stop, end))
 
-    def matches(self, probes: list[np.ndarray], sizes: np.ndarray, percent: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For stored sets: the set's number, probes that are at least ``percent`` similar, and their overlaps."""
+    def matches(self, probes: list[np.ndarray], sizes: np.ndarray, percent: int) -> Iterator[Match]:
+        """All pairs of a stored set and a probe that are at least ``percent`` similar."""
         at_once = max(1, MEMBERSHIP_CELLS // self._universe)
         for first in range(0, len(probes), at_once):
             part = slice(first, first + at_once)
             for stored, found, overlaps in self._walk(probes[part], sizes[part], percent):
                 yield stored, first + found, overlaps
 
-    def _walk(self, probes: list[np.ndarray], sizes: np.ndarray, percent: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    def _walk(self, probes: list[np.ndarray], sizes: np.ndarray, percent: int) -> Iterator[Match]:
         offsets = offsets_of(list(map(len, probes)))
         elements, owner = np.concatenate(probes), owners(offsets)
         has = np.zeros((self._universe, len(probes)), np.uint8)

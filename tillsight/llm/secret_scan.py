@@ -64,7 +64,8 @@ WEAK_KINDS = (
     Kind(
         "endpoint",
         ENDPOINT,
-        rf"""(?i)(?<![a-z])(?:[a-z][a-z0-9+]{{1,19}}+://|(?:host|hostname|server|endpoint){_ASSIGNED})[^\s"',;<>]{{3,}}""",
+        rf"""(?i)(?<![a-z])(?:[a-z][a-z0-9+]{{1,19}}+://|(?:host|hostname|server|endpoint){_ASSIGNED})"""
+        r"""[^\s"',;<>]{3,}""",
     ),
 )
 
@@ -116,24 +117,27 @@ def _findings(docs: DataFrame, reach: int, name: str) -> DataFrame:
     with working_table(_parts(docs), "credential-parts") as parts:
         is_base = F.col("kind") < len(BASE_KINDS)
         reported = parts.where(is_base).unionByName(_corroborated(parts.where(~is_base), parts, reach))
-        names = F.lit([kind.name for kind in _KINDS])
-        spans = F.transform(
-            F.sort_array(F.collect_set(F.struct("start", "kind", "end"))),
-            lambda span: F.struct(names[span["kind"]].alias("kind"), span["start"].alias("start"), span["end"].alias("end")),
-        )
+        spans = F.transform(F.sort_array(F.collect_set(F.struct("start", "kind", "end"))), _named)
         return materialize(reported.groupBy("key").agg(spans.alias(name)), "secrets")
 
 
+def _named(span: Column) -> Column:
+    name = F.lit([kind.name for kind in _KINDS])[span["kind"]]
+    return F.struct(name.alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
+
+
 def _parts(docs: DataFrame) -> DataFrame:
     """Every match with its document's ``key``, the number of its ``kind``, its ``role``, place and ``scope``."""
-    texts = docs.where(F.col("text").rlike(_WORTH_SCANNING)).select(row_key().alias("key"), text_or_empty().alias("text"))
+    suspects = docs.where(F.col("text").rlike(_WORTH_SCANNING))
+    texts = suspects.select(row_key().alias("key"), text_or_empty().alias("text"))
     *candidates, scope_breaks = map(_matches, range(len(_KINDS)))
     found = once(F.concat(*candidates), lambda parts: F.when(F.size(parts) > 0, F.concat(parts, scope_breaks)))
     matches = texts.select("key", F.inline(found))
 
     # A match ends after all earlier matches of its kind and the gaps before them.
     in_turn = Window.partitionBy("key", "kind").orderBy("turn").rowsBetween(Window.unboundedPreceding, 0)
-    placed = matches.distinct().repartition("key").withColumn("end", F.sum(F.col("gap") + F.col("length")).over(in_turn))
+    end = F.sum(F.col("gap") + F.col("length")).over(in_turn)
+    placed = matches.distinct().repartition("key").withColumn("end", end)
     role = F.lit([kind.role for kind in _KINDS])[F.col("kind")]
     placed = placed.where("long_enough").withColumns({"start": F.col("end") - F.col("length"), "role": role})
 
@@ -172,10 +176,10 @@ def _corroborated(weak: DataFrame, parts: DataFrame, reach: int) -> DataFrame:
         first, last = F.floor((F.col("start") - margin) / reach), F.floor((F.col("end") + margin) / reach)
         return rows.withColumn("stretch", F.explode(F.sequence(first, last)))
 
-    place = ["key", "scope", "stretch"]
-    others = in_stretches(parts, 0).select(F.struct(*place).alias("place"), F.struct("role", "start", "end").alias("other"))
+    place = F.struct("key", "scope", "stretch")
+    others = in_stretches(parts, 0).select(place.alias("place"), F.struct("role", "start", "end").alias("other"))
     distance = F.greatest(F.col("start") - F.col("other.end"), F.col("other.start") - F.col("end"))
     complementary = (F.col("role") == SECRET) != (F.col("other.role") == SECRET)
     # Overlapping matches are two readings of one string, such as an address and its random-looking path.
-    linked = (F.struct(*place) == F.col("place")) & complementary & distance.between(0, reach)
+    linked = (place == F.col("place")) & complementary & distance.between(0, reach)
     return in_stretches(weak, reach).join(others, linked, "left_semi").drop("stretch")

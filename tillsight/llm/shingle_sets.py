@@ -22,7 +22,7 @@ HASH_BITS = 57
 
 @dataclass(frozen=True)
 class Similarity:
-    """Documents are linked if their sets of ``width``-word shingles have a Jaccard similarity of ``percent`` or more."""
+    """Documents are linked if their sets of ``width``-word shingles are at least ``percent`` similar."""
 
     width: int = 5
     percent: int = 80

@@ -92,7 +92,8 @@ class SubwordModel:
     def _softmax(self, bags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         # Both steps are linear, so each vector is projected once instead of each mean.
         projected = self.embeddings @ self.output
-        logits = (run_sums(projected.take(bags, axis=0), offsets) + BACKGROUND_COPIES * projected[-1]) / _bag_sizes(offsets)
+        summed = run_sums(projected.take(bags, axis=0), offsets) + BACKGROUND_COPIES * projected[-1]
+        logits = summed / _bag_sizes(offsets)
         odds = np.exp(logits - logits.max(axis=1, keepdims=True))
         return odds / odds.sum(axis=1, keepdims=True)
 

@@ -72,8 +72,9 @@ def _with_fields(
         return function(encoder_for(tokenizer.value), *arrays)
 
     name = unused_name("_counted", rows)
-    result = text_function(spark, with_encoder, schema.simpleString(), slice_bytes=ENCODING_SLICE_BYTES)("text", *columns)
-    return rows.withColumn(name, result).withColumns({field: F.col(name)[field] for field in schema.names}).drop(name)
+    count = text_function(spark, with_encoder, schema.simpleString(), slice_bytes=ENCODING_SLICE_BYTES)
+    counted = rows.withColumn(name, count("text", *columns))
+    return counted.withColumns({field: F.col(name)[field] for field in schema.names}).drop(name)
 
 
 @dataclass
@@ -144,7 +145,7 @@ def _edited(text: str, start: int, end: int, edits: list[tuple[int, int, str]])
 
 
 def _leaves(encoder: Encoder, texts: pa.Array, room: np.ndarray) -> list[tuple[list[int], list[int]]]:
-    """The characters and tokens of each text's leaves: as many as it has ``room`` for, unless they would be too large."""
+    """The characters and tokens of each text's leaves: as many as it has ``room`` for, or more if need be."""
     data, offsets = binary_parts(texts)
     segments = encoder.segment(data, offsets)
     _, tokens_before = encoder.encode_segments(data, segments)

@@ -105,7 +105,8 @@ def _sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     usable = labels.where(F.col("toxic").cast("int").isin(0, 1)).select("doc_id", F.col("toxic").cast("int"))
     verdicts = usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).join(rows, "doc_id", "left_semi")
     drawn = verdicts.withColumn("lot", F.xxhash64("doc_id")).orderBy("lot").limit(size)
-    return rows.join(F.broadcast(drawn), "doc_id").groupBy("text").agg(F.max("toxic").alias("toxic"), F.min("lot").alias("lot"))
+    texts = rows.join(F.broadcast(drawn), "doc_id")
+    return texts.groupBy("text").agg(F.max("toxic").alias("toxic"), F.min("lot").alias("lot"))
 
 
 def _telling_subwords(examples: DataFrame, training: Training) -> np.ndarray:
@@ -125,7 +126,8 @@ def _telling_subwords(examples: DataFrame, training: Training) -> np.ndarray:
         for observed, margin in ((having[label], F.col("all")), (in_class[label] - having[label], total - F.col("all")))
     )
     shares = [having[label] / in_class[label] for label in (0, 1)]
-    telling = counts.where((evidence >= training.min_evidence) & (F.greatest(*shares) >= training.min_ratio * F.least(*shares)))
+    is_lopsided = F.greatest(*shares) >= training.min_ratio * F.least(*shares)
+    telling = counts.where((evidence >= training.min_evidence) & is_lopsided)
     strongest = telling.orderBy(evidence.desc(), "subword").limit(training.max_vocabulary).select("subword")
     return np.sort(strongest.toArrow()["subword"].to_numpy().view(np.uint64))
 

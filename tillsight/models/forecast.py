@@ -81,10 +81,11 @@ def _outlook(ages: np.ndarray, totals: np.ndarray, length: int, memory: Memory)
         totals = np.minimum(totals, memory.spike_factor * np.median(totals))
 
     def faded(half_life: float, *, first: int = 1, every: int = 1) -> tuple[float, float, float]:
-        """Over the ages ``first``, ``first + every`` and so on: the weight of the purchases, of all days, of trading days."""
+        """The weight of the purchases, all days and trading days of ages ``first``, ``first + every`` and so on."""
         chosen = (ages >= first) & ((ages - first) % every == 0)
         weights, step = 0.5 ** ((ages[chosen] - first) / half_life), 0.5 ** (every / half_life)
-        return weights @ totals[chosen], (1 - step ** len(range(first, ages[-1] + 1, every))) / (1 - step), weights.sum()
+        all_days = (1 - step ** len(range(first, ages[-1] + 1, every))) / (1 - step)
+        return weights @ totals[chosen], all_days, weights.sum()
 
     def damped(observed: float, expected: float) -> float:
         return (observed + DAMPING_PURCHASES) / (expected + DAMPING_PURCHASES)
@@ -100,7 +101,8 @@ def _outlook(ages: np.ndarray, totals: np.ndarray, length: int, memory: Memory)
         purchases, _, trading_days = faded(memory.level_half_life, first=then + 1)
         following = totals[(then - length < ages) & (ages <= then)].sum()
         changes.append(np.log(damped(following, length * purchases / trading_days)) if trading_days else 0.0)
-        trust.append(trading_days * (1 - 0.5 ** (1 / memory.level_half_life)) * 0.5 ** ((then - YEAR_DAYS) / memory.pattern_half_life))
+        traded_share = trading_days * (1 - 0.5 ** (1 / memory.level_half_life))
+        trust.append(traded_share * 0.5 ** ((then - YEAR_DAYS) / memory.pattern_half_life))
     season = np.exp(np.dot(changes, trust) / max(sum(trust), 1))
 
     purchases, all_days, _ = faded(memory.level_half_life)

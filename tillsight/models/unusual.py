@@ -58,13 +58,13 @@ def score_unusual_purchases(purchases: DataFrame, merchants: DataFrame) -> DataF
     facets = _facets()
     with Workspace(purchases.sparkSession) as work:
         own = work.keep(_habits(purchases, merchants, list(facets.values())), "habits")
-        rated = _distance_surprises(own.where(_is_facet("amount"))).union(_rarity_surprises(own.where(~_is_facet("amount"))))
-        surprises = work.keep(rated, "surprises")
+        amounts, others = own.where(_is_facet("amount")), own.where(~_is_facet("amount"))
+        surprises = work.keep(_distance_surprises(amounts).union(_rarity_surprises(others)), "surprises")
 
         # Amounts, payments and hours are few enough to travel as one map per merchant. Cities may not be.
         outlets = surprises.where(_is_facet("city")).toDF("_seller", "_city", "city_surprise")
-        entries = F.collect_list(F.struct(F.xxhash64("seen"), "surprise"))
-        habits = surprises.where(~_is_facet("city")).groupBy("_seller").agg(F.map_from_entries(entries).alias("_habits"))
+        as_map = F.map_from_entries(F.collect_list(F.struct(F.xxhash64("seen"), "surprise")))
+        habits = surprises.where(~_is_facet("city")).groupBy("_seller").agg(as_map.alias("_habits"))
         keyed = purchases.withColumns({"_seller": _seller(), "_city": facets["city"]})
         from_habits = {
             f"{name}_surprise": F.coalesce(F.col("_habits")[F.xxhash64(facets[name])], F.lit(0.0))
@@ -117,7 +117,8 @@ def _distance_surprises(own: DataFrame) -> DataFrame:
     step, count = F.col("seen.value"), F.col("count")
     own = own.where(step.isNotNull())
     quartiles = F.percentile(step, [0.25, 0.5, 0.75], count)
-    shape = F.struct(quartiles[1].alias("centre"), ((quartiles[2] - quartiles[0]) / NORMAL_QUARTILE_RANGE).alias("spread"))
+    spread = (quartiles[2] - quartiles[0]) / NORMAL_QUARTILE_RANGE
+    shape = F.struct(quartiles[1].alias("centre"), spread.alias("spread"))
     sellers = own.groupBy("_seller", "peers").agg(shape.alias("own"), F.sum(count).alias("sales"))
     shapes = lookup(sellers, own.groupBy("peers").agg(shape.alias("usual")), ["peers"])
     others = F.col("sales") - 1
@@ -138,9 +139,9 @@ def _distance_surprises(own: DataFrame) -> DataFrame:
 def _rarity_surprises(own: DataFrame) -> DataFrame:
     shift, count = F.col("shift"), F.col("count")
     hours = own.where(_is_facet("hour")).withColumn("shift", F.explode(F.lit([-1, 0, 1])))
-    blurred = hours.groupBy(
-        "_seller", "peers", F.col("seen").withField("value", F.pmod(F.col("seen.value") + shift, HOURS_PER_DAY)).alias("seen")
-    ).agg(F.sum(count * F.when(shift == 0, 1 - 2 * NEIGHBOURING_HOUR).otherwise(NEIGHBOURING_HOUR)).alias("count"))
+    shifted = F.col("seen").withField("value", F.pmod(F.col("seen.value") + shift, HOURS_PER_DAY))
+    share = F.when(shift == 0, 1 - 2 * NEIGHBOURING_HOUR).otherwise(NEIGHBOURING_HOUR)
+    blurred = hours.groupBy("_seller", "peers", shifted.alias("seen")).agg(F.sum(count * share).alias("count"))
     own = own.where(~_is_facet("hour")).union(blurred)
 
     def but_one(purchases: Column) -> Column:

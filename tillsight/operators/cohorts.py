@@ -40,7 +40,8 @@ def new_merchant_cohorts(purchases: DataFrame) -> DataFrame:
         # The windows span one row per cohort, and one per month.
         cohorts = histogram.groupBy("first").agg((month_number("first") + F.max("age")).alias("until"))
         oldest = F.max("until").over(Window.partitionBy()) - month_number("first")
-        calendar = cohorts.withColumn("oldest", oldest).select("first", F.explode(F.sequence(F.lit(0), "oldest")).alias("age"))
+        every_age = F.explode(F.sequence(F.lit(0), "oldest")).alias("age")
+        calendar = cohorts.withColumn("oldest", oldest).select("first", every_age)
         cohort = Window.partitionBy("first")
         followed = calendar.join(months, ["first", "age"], "left").fillna(0, ["active", "leaving", "cents"])
         result = followed.select(
@@ -56,7 +57,7 @@ def new_merchant_cohorts(purchases: DataFrame) -> DataFrame:
 
 
 def _revenue_histogram(purchases: DataFrame) -> DataFrame:
-    """How many ``merchants`` of each ``first`` month took so many ``cents`` at each ``age``, and how many were ``leaving``."""
+    """The ``merchants`` by ``first`` month, ``age`` and the ``cents`` they took, and how many were ``leaving``."""
     active = dated_tally(purchases.where(present("merchant_id")), "merchant_id", "month_start").fillna({"cents": 0})
     life = Window.partitionBy("merchant_id")
     aged = active.withColumns(

@@ -48,7 +48,8 @@ def stratified_sample(
         else:
             entered = lookup(dealt, quotas, ["_stratum"])
         thinned = entered.where(F.col("_cell") <= F.col("_last_cell"))
-        candidates = work.keep(thinned.groupBy(*rows.columns, "_quota").agg(F.count("*").alias("_copies")), "candidates")
+        counted = thinned.groupBy(*rows.columns, "_quota").agg(F.count("*").alias("_copies"))
+        candidates = work.keep(counted, "candidates")
         lined_up = running_totals(
             candidates.withColumn("_lot", lot(2)),
             {"copies": F.col("_copies")},
@@ -73,7 +74,8 @@ def _quotas(dealt: DataFrame, one_in: int) -> DataFrame:
     size = F.sum(count).over(stratum)
     copies = F.sum(F.pow(count, 2)).over(stratum) / size - size / CELLS
     quota = whole_quotient(size + (one_in - 1), F.lit(one_in))
-    is_needed = F.sum(count).over(stratum.orderBy("_cell")) - count < quota * CANDIDATES_PER_DRAW * F.greatest(copies, F.lit(1.0))
+    wanted = quota * CANDIDATES_PER_DRAW * F.greatest(copies, F.lit(1.0))
+    is_needed = F.sum(count).over(stratum.orderBy("_cell")) - count < wanted
     cells = dealt.groupBy("_stratum", "_cell").count().withColumns({"_quota": quota, "needed": is_needed})
     return cells.where("needed").groupBy("_stratum", "_quota").agg(F.max("_cell").alias("_last_cell"))
 

@@ -22,7 +22,8 @@ def conflicting_merchant_records(spark: SparkSession, data_dir: str) -> DataFram
 def reconcile_merchant_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The merchants that the CSV export adds, drops or changes, and whose purchases would move in the reports."""
     inputs = [table(spark, data_dir, name) for name in ("purchases", "merchants", "merchant_csv_lines")]
-    return merchant_export.reconcile_with_master(*inputs, output_or_scratch(spark, output_dir, "reconciliation")).differences
+    output_dir = output_or_scratch(spark, output_dir, "reconciliation")
+    return merchant_export.reconcile_with_master(*inputs, output_dir).differences
 
 
 def shared_merchant_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,7 +50,8 @@ def enriched_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_from_merchant_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every purchase enriched from the CSV export, with its merchant's line or the reason why it has none."""
-    lines, output_dir = table(spark, data_dir, "merchant_csv_lines"), output_or_scratch(spark, output_dir, "merchant_export")
+    lines = table(spark, data_dir, "merchant_csv_lines")
+    output_dir = output_or_scratch(spark, output_dir, "merchant_export")
     return merchant_export.enrich_from_csv(purchases(spark, data_dir), lines, output_dir).purchases
 
 

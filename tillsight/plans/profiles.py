@@ -17,7 +17,8 @@ def raw_data_profile(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def profile_merchant_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store all profiles with the CSV export as the master, and account for its lines file by file."""
-    lines, output_dir = table(spark, data_dir, "merchant_csv_lines"), output_or_scratch(spark, output_dir, "export_profiles")
+    lines = table(spark, data_dir, "merchant_csv_lines")
+    output_dir = output_or_scratch(spark, output_dir, "export_profiles")
     return profile_from_csv(purchases(spark, data_dir), lines, output_dir)["files"]
 
 

@@ -61,12 +61,13 @@ def write_report(report: DataFrame, layout: ReportLayout, output_dir: str, *, si
     folder = Location(report.sparkSession, f"{output_dir}/{layout.folder}")
     types = dict(report.dtypes)
     shown = [_display(name, types[name]).alias(header) for name, header in layout.headers.items()]
-    options = {**WRITE_OPTIONS, "header": not single_file, _MARK_SUCCESS: not single_file}
-    layout.in_order(report).select(shown).write.options(**options).csv(folder.path, mode="overwrite", compression="none")
+    options = {**WRITE_OPTIONS, "compression": "none", "header": not single_file, _MARK_SUCCESS: not single_file}
+    layout.in_order(report).select(shown).write.options(**options).csv(folder.path, mode="overwrite")
     if single_file:
         header = io.StringIO()
         csv.writer(header, lineterminator="\n").writerow(layout.headers.values())
-        parts = sorted(filter(None, map(_PART_FILE.fullmatch, folder.names())), key=lambda part: (int(part[1]), int(part[2])))
+        written = filter(None, map(_PART_FILE.fullmatch, folder.names()))
+        parts = sorted(written, key=lambda part: (int(part[1]), int(part[2])))
         (folder / REPORT_FILE).create_from_parts(header.getvalue().encode(), [folder / part[0] for part in parts])
         (folder / "_SUCCESS").create_bytes(b"")
 

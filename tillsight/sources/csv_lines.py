@@ -44,10 +44,10 @@ class CsvRecords:
 
         rest = _numbered(self._lines).where(~is_sound)
         rest = _rejoined(rest, width) if self._multi_line else rest
-        rest = materialize(rest.select("file_name", "line_no", text.alias("line_text")).where(text != ""), "unsound-lines")
-        is_record = is_well_formed("line_text", width)
-        malformed = rest.where(~is_record)
-        return self._parsed(records.union(rest.where(is_record).select("line_text"))), None if malformed.isEmpty() else malformed
+        rest = rest.where(text != "").select("file_name", "line_no", text.alias("line_text"))
+        rest, is_record = materialize(rest, "unsound-lines"), is_well_formed("line_text", width)
+        rejoined, malformed = rest.where(is_record).select("line_text"), rest.where(~is_record)
+        return self._parsed(records.union(rejoined)), None if malformed.isEmpty() else malformed
 
     def _count_unsound(self, text: Column, is_sound: Column) -> int:
         """Count the lines that are no record alone. The same pass checks each file's header."""
@@ -68,8 +68,9 @@ class CsvRecords:
     def _parsed(self, records: DataFrame) -> DataFrame:
         schema = ", ".join(f"_{index} string" for index in range(len(self.columns)))
         # Each text is one whole record, so nothing in it may count as the end of a line.
-        options = {"escape": READ_OPTIONS["escape"], "nullValue": READ_OPTIONS["nullValue"], "lineSep": "￿"}
-        return records.select(F.from_csv("line_text", schema, options).alias("record")).select("record.*").toDF(*self.columns)
+        options = {"escape": READ_OPTIONS["escape"], "nullValue": READ_OPTIONS["nullValue"], "lineSep": "\uffff"}
+        parsed = records.select(F.from_csv("line_text", schema, options).alias("record"))
+        return parsed.select("record.*").toDF(*self.columns)
 
 
 def _raw_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -54,7 +54,8 @@ class Location:
         paths = [part._hadoop_path for part in parts if part.size()]
         if paths and self._fs.getUri().getScheme() == "hdfs":
             draft = self._draft(head)
-            sources = self._spark.sparkContext._gateway.new_array(self._spark._jvm.org.apache.hadoop.fs.Path, len(paths))
+            gateway = self._spark.sparkContext._gateway
+            sources = gateway.new_array(gateway.jvm.org.apache.hadoop.fs.Path, len(paths))
             for index, path in enumerate(paths):
                 sources[index] = path
             self._fs.concat(draft, sources)

@@ -132,7 +132,8 @@ class Transaction(Snapshot):
         if not self.partitions(table.name):
             return self.append(table, combine(rows))
         keys = self.keys(rows, table)
-        return self.replace(table, keys, combine(self.read_keys(table.name, keys).unionByName(rows, allowMissingColumns=True)))
+        affected = self.read_keys(table.name, keys).unionByName(rows, allowMissingColumns=True)
+        return self.replace(table, keys, combine(affected))
 
     def _add_layer(self, table: Table, layer: DataFrame) -> DataFrame:
         written = self._write(table, layer)
@@ -145,12 +146,14 @@ class Transaction(Snapshot):
         rows = rows.withColumn(_LAYER, F.lit(writes).cast("long"))
         folder = self._store.new_folder(table.name)
         placed = rows.withColumns({_PART: table.partition, "_writer": F.pmod(F.hash(*table.key), _WRITERS)})
-        placed.hint("rebalance", _PART, "_writer").drop("_writer").write.partitionBy(_PART).parquet(folder.path, "append")
+        grouped = placed.hint("rebalance", _PART, "_writer").drop("_writer")
+        grouped.write.partitionBy(_PART).parquet(folder.path, "append")
 
         partitions = self._layers(table.name, self.partitions(table.name).difference(replaced))
         written = [folder / name for name in folder.names() if name.startswith(f"{_PART}=")]
         for layer in written:
-            partitions.setdefault(layer.path.rpartition("=")[2], {})[layer.path.removeprefix(f"{self._root.path}/")] = layer.size()
+            layers = partitions.setdefault(layer.path.rpartition("=")[2], {})
+            layers[layer.path.removeprefix(f"{self._root.path}/")] = layer.size()
         self._tables[table.name] = {"schema": rows.schema.jsonValue(), "key": list(table.key), "writes": writes, "partitions": partitions}
         return [layer.path for layer in written]
 
@@ -203,7 +206,7 @@ class Store:
         return sorted(stored - {layer.rpartition("/")[0] for table in tables.names() for layer in snapshot.folders(table)})
 
     def expire(self) -> None:
-        """Remove those `unused_folders` that this object wrote. Call it between batches, when no older snapshot is read."""
+        """Remove those `unused_folders` that this object wrote: between batches, when nobody reads them."""
         unused = set(self.unused_folders())
         for folder in self._own_folders:
             if folder.path in unused:
