@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, frame, lower_ascii, stored_rows
-from tillsight.llm.fingerprints import Fingerprinter, IdfBand, build_lexicon, fingerprint_documents, likeness, match_keys
+from tillsight.llm.fingerprints import (
+    Fingerprinter, IdfBand, build_lexicon, fingerprint_documents, likeness, match_keys
+)
 from tillsight.llm.tables import documents
 from tillsight.llm.words import WITHOUT_PUNCTUATION, Words
 
@@ -31,7 +33,9 @@ def lexicon(spark):
 def compare(spark, lexicon, pairs):
     """The likeness of each pair of texts, and whether they share a match key."""
     fingerprinter = Fingerprinter(lexicon)
-    rows = spark.createDataFrame([(n, *pair) for n, pair in enumerate(pairs)], "n int, one string, other string").coalesce(2)
+    rows = spark.createDataFrame(
+        [(n, *pair) for n, pair in enumerate(pairs)], "n int, one string, other string"
+    ).coalesce(2)
     rows = fingerprinter.add_to(fingerprinter.add_to(rows, text="one", name="one"), text="other", name="other")
     compared = rows.select("n", likeness("one", "other"), F.arrays_overlap(match_keys("one"), match_keys("other")))
     return [row[1:] for row in sorted(compared.collect())]
@@ -41,12 +45,19 @@ def test_the_lexicon_holds_the_terms_of_the_band(spark, small_data):
     texts = [text for (text,) in stored_rows(small_data, "documents", "text")]
     found = Counter(term for text in texts for term in set(re.findall(r"[0-9a-z\x80-\U0010ffff]+", lower_ascii(text))))
     expected = {term: count for term, count in found.items() if 1.5 <= math.log(len(texts) / count) <= 4}
-    assert_same_rows(build_lexicon(documents(spark, small_data), IdfBand(1.5, 4)), zip(hashes(expected), expected.values()))
+    assert_same_rows(
+        build_lexicon(documents(spark, small_data), IdfBand(1.5, 4)), zip(hashes(expected), expected.values())
+    )
 
 
 def test_only_the_set_of_lexicon_terms_matters(spark, lexicon):
     text = " ".join(TERMS[:50])
-    pairs = [(text, ", ".join(TERMS[49::-1] * 2).upper() + " and a slip"), (None, ""), ("no terms", "none either"), (text, "")]
+    pairs = [
+        (text, ", ".join(TERMS[49::-1] * 2).upper() + " and a slip"),
+        (None, ""),
+        ("no terms", "none either"),
+        (text, ""),
+    ]
     assert compare(spark, lexicon, pairs) == [(1.0, True), (1.0, True), (0.0, False), (0.0, False)]
 
 
@@ -70,9 +81,13 @@ def test_likeness_follows_the_share_of_common_terms(spark, lexicon, size):
 
 
 def test_odd_rows_get_the_same_fingerprints_from_a_joined_lexicon(spark, lexicon):
-    rows = [*enumerate(ODD_TEXTS), (None, " ".join(TERMS[:9])), *[(20, " ".join(TERMS[:9]))] * 2, (21, " ".join(TERMS * 5))]
+    rows = [
+        *enumerate(ODD_TEXTS), (None, " ".join(TERMS[:9])), *[(20, " ".join(TERMS[:9]))] * 2, (21, " ".join(TERMS * 5))
+    ]
     docs = frame(spark, rows, clashing=True)
-    broadcast, joined = (Fingerprinter(lexicon, broadcast_terms=bound).add_to(docs) for bound in (len(TERMS), len(TERMS) - 1))
+    broadcast, joined = (
+        Fingerprinter(lexicon, broadcast_terms=bound).add_to(docs) for bound in (len(TERMS), len(TERMS) - 1)
+    )
     assert joined.columns == broadcast.columns == docs.columns
     assert_same_rows(joined, broadcast)
     assert len({row.fingerprint for row in broadcast.collect()}) == len({text or "" for _, text in rows})

@@ -28,9 +28,18 @@ PAGE_SCHEMA = "page_id long, url string, html string"
         ("<title>T</title><style>p{}</style><script>s='<p>x</p>'</script><!-- <p>y --><p title='a>b'>z", "z"),
         ("<article><h1>Title</h1><div><p>The whole long story.</p></div></article>", "Title\n\nThe whole long story."),
         ("<article><header><h1>Title</h1><p>By us</header><p>Story<footer>Tags</footer></article>", "Title\n\nStory"),
-        ("<main><p>Story <span class=share-button>Share</span>ends<form><p>Sign up</form><p hidden>No</main>", "Story ends"),
-        ("<article>Short</article><section id=userComments><article>A much longer comment</article></section>", "Short"),
-        ("<div><ul><li class=ad>x<li>one<li>two</ul><table><tr class=ad><td>y<tr><td>a<td>b</table></div>", "one\n\ntwo\n\na\n\nb"),
+        (
+            "<main><p>Story <span class=share-button>Share</span>ends<form><p>Sign up</form><p hidden>No</main>",
+            "Story ends",
+        ),
+        (
+            "<article>Short</article><section id=userComments><article>A much longer comment</article></section>",
+            "Short",
+        ),
+        (
+            "<div><ul><li class=ad>x<li>one<li>two</ul><table><tr class=ad><td>y<tr><td>a<td>b</table></div>",
+            "one\n\ntwo\n\na\n\nb",
+        ),
         ("<div><a>First link</a> <a>Second link</a></div><div>Prose, <a>linked</a> once.</div>", "Prose, linked once."),
         ("<form><div class='has-sidebar'><main>Story</main><aside>Other</aside></div></form>", "Story"),
         ("<b><div class=story><p>one</b> two<p>three</div>", "one two\n\nthree"),
@@ -45,7 +54,17 @@ def test_a_page_on_its_own(markup, text):
 
 
 TAGS = "p div article main li td tr a b nav form script header h1 br".split()
-SOUP = [*(f"<{tag}>" for tag in TAGS), *(f"</{tag}>" for tag in TAGS), "<div class=ad>", "<", "<!--", "-->", '"', "&#", "word "]
+SOUP = [
+    *(f"<{tag}>" for tag in TAGS),
+    *(f"</{tag}>" for tag in TAGS),
+    "<div class=ad>",
+    "<",
+    "<!--",
+    "-->",
+    '"',
+    "&#",
+    "word ",
+]
 
 
 @settings(max_examples=400, deadline=None, database=None)
@@ -76,7 +95,9 @@ def test_the_hosts_paths_overrule_a_misleading_page(spark, without_broadcasts):
     pages = pages.withColumns(dict.fromkeys([*CLASHING_NAMES, "paths", "text"], F.lit("extra")))
     paths = winning_paths(pages.coalesce(2))
     assert_same_rows(paths, [("news.example.com", ["body>div.story", "body>main"])])
-    assert_same_rows(extract_main_text(pages, paths), [(page_id, url, text, len(text)) for page_id, url, _, text in cases])
+    assert_same_rows(
+        extract_main_text(pages, paths), [(page_id, url, text, len(text)) for page_id, url, _, text in cases]
+    )
 
 
 def test_an_empty_table(spark):

@@ -73,12 +73,16 @@ SETS = st.lists(st.tuples(st.frozensets(st.integers(0, 11)), st.integers(0, 2)).
 @given(SETS, SETS, st.sampled_from([30, 60, 80, 100]))
 def test_the_tree_finds_exactly_the_similar_pairs(stored, probes, percent):
     def listed(sets):
-        return [np.array(sorted(known), np.int64) for known, _ in sets], np.array([len(known) + own for known, own in sets])
+        return [
+            np.array(sorted(known), np.int64) for known, _ in sets
+        ], np.array([len(known) + own for known, own in sets])
 
     tree = prefix_tree.PrefixTree(*listed(stored), 12)
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(prefix_tree, "MEMBERSHIP_CELLS", 12 * 10)
-        found = [(match, *pair) for match, *partners in tree.matches(*listed(probes), percent) for pair in zip(*partners)]
+        found = [
+            (match, *pair) for match, *partners in tree.matches(*listed(probes), percent) for pair in zip(*partners)
+        ]
     assert sorted(found) == [
         (one, other, len(left & right))
         for one, (left, left_own) in enumerate(stored)
@@ -97,7 +101,9 @@ def test_subtrees_that_cannot_match_are_not_entered(monkeypatch):
 
 def test_a_block_of_near_copies_gives_one_link_per_member():
     sets = [[shingle for shingle in range(300) if shingle != missing] for missing in range(200)]
-    seats = pa.table({"set_id": range(200), "size": [299] * 200, "shared": sets, "stored": [True] * 200, "probes": [True] * 200})
+    seats = pa.table(
+        {"set_id": range(200), "size": [299] * 200, "shared": sets, "stored": [True] * 200, "probes": [True] * 200}
+    )
     assert len(jaccard_join._search_block(80, True, seats)) == 199
 
 
@@ -113,17 +119,29 @@ def test_pairs_between_representatives_lose_no_link(spark):
     sets = {doc_id: shingles(text, similarity.width) for doc_id, text in rows}
     representative = {found: doc_id for doc_id, found in reversed(sets.items()) if found}
     result = similar_pairs(frame(spark, rows), similarity, BlockSize(shingles=1500))
-    assert_same_rows(result.pairs, all_links({doc_id: found for found, doc_id in representative.items()}, similarity.percent))
-    assert_same_rows(result.membership, [(doc_id, len(found), representative.get(found, doc_id)) for doc_id, found in sets.items()])
+    assert_same_rows(
+        result.pairs, all_links({doc_id: found for found, doc_id in representative.items()}, similarity.percent)
+    )
+    assert_same_rows(
+        result.membership, [(doc_id, len(found), representative.get(found, doc_id)) for doc_id, found in sets.items()]
+    )
 
 
 def test_one_row_of_each_group_stays(spark):
     dice = random.Random(1)
     words, book = random_words(dice, 15), random_words(dice, 120_000)
     # Ten shingles against eight of them is exactly 80 percent; eleven against eight is less.
-    staying = [(1, " ".join(words[:14])), (3, " ".join(words[::-1])), (4, " ".join(words[::-1][:12])), (5, " ".join(book))]
+    staying = [
+        (1, " ".join(words[:14])), (3, " ".join(words[::-1])), (4, " ".join(words[::-1][:12])), (5, " ".join(book))
+    ]
     staying += [(7, None), (8, None), (9, ""), (10, "twice"), (11, "one id"), (None, "twice"), (None, "twice")]
-    going = [(2, "\n".join(words[:12]).upper()), (6, " ".join(book[9000:])), (10, "twice"), (11, "two texts"), (12, "two texts")]
+    going = [
+        (2, "\n".join(words[:12]).upper()),
+        (6, " ".join(book[9000:])),
+        (10, "twice"),
+        (11, "two texts"),
+        (12, "two texts"),
+    ]
     docs = frame(spark, going + staying, clashing=True)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -50,7 +50,12 @@ def phrase_corpus():
     dice = random.Random(0)
     phrases = [" ".join(random_words(dice, dice.randint(1, 4), 150)) for _ in range(400)]
     texts = [" ".join([*dice.choices(phrases, k=dice.randrange(60)), *random_words(dice, 2)]) for _ in range(200)]
-    return [*enumerate([*ODD_TEXTS, *texts, " ".join(dice.choices(phrases, k=8000))]), (301, "twice"), (301, "twice"), (None, "no id")]
+    return [
+        *enumerate([*ODD_TEXTS, *texts, " ".join(dice.choices(phrases, k=8000))]),
+        (301, "twice"),
+        (301, "twice"),
+        (None, "no id"),
+    ]
 
 
 def is_training(doc_id):
@@ -72,12 +77,16 @@ def test_odd_and_ordinary_rows_get_the_plain_models_scores(scored, plain):
     def score(text):
         return math.fsum(math.log10(plain.probability(history, scored.weights)) for history in histories(text))
 
-    expected = [(doc_id, not is_training(doc_id), *plain.base_columns(text), score(text)) for doc_id, text in phrase_corpus()]
+    expected = [
+        (doc_id, not is_training(doc_id), *plain.base_columns(text), score(text)) for doc_id, text in phrase_corpus()
+    ]
     assert_same_rows(scored.documents, expected)
 
 
 def test_probabilities_add_up_to_one_after_any_context(scored, plain):
-    for context in [(None, None), ("unseen", "unseen"), ("unseen", "w1"), *(h[:2] for h in histories(phrase_corpus()[13][1])[:9])]:
+    for context in [
+        (None, None), ("unseen", "unseen"), ("unseen", "w1"), *(h[:2] for h in histories(phrase_corpus()[13][1])[:9])
+    ]:
         total = sum(plain.probability((*context, token), scored.weights) for token in [*plain.vocabulary, "unknown"])
         assert total == pytest.approx(1)
 
@@ -106,7 +115,9 @@ def test_context_helps_on_held_out_documents(scored):
 
 def test_running_out_of_iterations_is_reported(spark):
     with pytest.warns(RuntimeWarning, match="did not converge"):
-        score_documents(frame(spark, phrase_corpus()[:40]), F.lit(False), ModelSettings(2, tuning_one_in=1, max_iterations=1))
+        score_documents(
+            frame(spark, phrase_corpus()[:40]), F.lit(False), ModelSettings(2, tuning_one_in=1, max_iterations=1)
+        )
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "two words")]], ids=["no rows", "no training rows"])
@@ -116,8 +127,13 @@ def test_nothing_to_learn_from(spark, rows):
 
 
 def test_the_report_on_the_sample_corpus(spark, small_data):
-    rows = [(doc_id, zlib.crc32(b"%d" % doc_id) % 10 == 0, text) for doc_id, text in stored_rows(small_data, "documents", "doc_id", "text")]
+    rows = [
+        (doc_id, zlib.crc32(b"%d" % doc_id) % 10 == 0, text)
+        for doc_id, text in stored_rows(small_data, "documents", "doc_id", "text")
+    ]
     plain = PlainModel([text for _, held_out, text in rows if not held_out])
     scores = queries.language_model_scores(spark, small_data).collect()
-    assert_same_rows([row[:-1] for row in scores], [(doc_id, held_out, *plain.base_columns(text)) for doc_id, held_out, text in rows])
+    assert_same_rows(
+        [row[:-1] for row in scores], [(doc_id, held_out, *plain.base_columns(text)) for doc_id, held_out, text in rows]
+    )
     assert sum(row.score - row.base_score for row in scores if row.held_out) > 0

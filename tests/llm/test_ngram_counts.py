@@ -39,10 +39,14 @@ def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
 def test_every_position_gets_the_count_over_all_chunks(spark):
     def find(docs):
         words = Words.split(docs["text"], BETWEEN_SPACES)
-        return Occurrences([words.hashes()] * 2, np.repeat(docs["doc_id"].to_numpy() % 3 > 0, words.counts), words.offsets)
+        return Occurrences(
+            [words.hashes()] * 2, np.repeat(docs["doc_id"].to_numpy() % 3 > 0, words.counts), words.offsets
+        )
 
     def report(docs, found, counts):
-        return pa.table([docs["doc_id"], *(list_array(count, found.offsets) for count in counts)], ["doc_id", "wide", "narrow"])
+        return pa.table(
+            [docs["doc_id"], *(list_array(count, found.offsets) for count in counts)], ["doc_id", "wide", "narrow"]
+        )
 
     dice = random.Random(0)
     rows = list(enumerate([*ODD_TEXTS, *(" the ".join(random_words(dice, 400, 9000)) for _ in range(80))]))

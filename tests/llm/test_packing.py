@@ -61,7 +61,11 @@ def test_the_plan_fills_sequences_as_placing_single_pieces_does(data, capacity):
     runs = plan_packing(counts, capacity)
     turns = [(run, turn) for run in runs for turn in range(run.pieces)]
     places = [
-        (run.first_sequence + turn // run.per_sequence, run.first_offset + turn % run.per_sequence * run.length, run.length)
+        (
+            run.first_sequence + turn // run.per_sequence,
+            run.first_offset + turn % run.per_sequence * run.length,
+            run.length,
+        )
         for run, turn in turns
     ]
     assert fills_of(places) == one_by_one(list(Counter(counts).elements()), capacity)

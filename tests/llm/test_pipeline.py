@@ -34,7 +34,9 @@ def write_corpus(folder, rows):
     labelled = [doc_id for doc_id, _ in rows if doc_id in range(125)]
     tables = {
         "documents": {"doc_id": ids, "text": texts, **extra},
-        "labels": {"doc_id": pa.array(labelled, pa.int64()), "toxic": pa.array([n // 100 for n in labelled], pa.int32())},
+        "labels": {
+            "doc_id": pa.array(labelled, pa.int64()), "toxic": pa.array([n // 100 for n in labelled], pa.int32())
+        },
         "benchmark": {"item_id": [1], "text": [ITEM]},
     }
     for name, columns in tables.items():

@@ -70,10 +70,13 @@ def test_odd_and_random_rows_equal_a_plain_scan(spark, without_broadcasts):
     dice = random.Random(0)
     bits = [ACCESS, OPAQUE, HEX, "password", "pwd", "user", "=", ": ", '"', "abc", "ftp://", " ", "\n", "\xe9 " * 40]
     rows = list(enumerate([*ODD_TEXTS, *("".join(dice.choices(bits, k=60)) for _ in range(150))]))
-    rows += [(None, HEX), (None, f"x {ACCESS}"), (500, f"{HEX} {HEX}"), (500, f"{HEX} {HEX}"), (501, f"\xe9{HEX} " * 20_000)]
+    rows += [
+        (None, HEX), (None, f"x {ACCESS}"), (500, f"{HEX} {HEX}"), (500, f"{HEX} {HEX}"), (501, f"\xe9{HEX} " * 20_000)
+    ]
     found = scan_secrets(frame(spark, rows, clashing=True)).collect()
     assert_same_rows(
-        [(doc_id, list(map(tuple, spans))) for doc_id, spans in found], [(doc_id, brute_force(text)) for doc_id, text in rows]
+        [(doc_id, list(map(tuple, spans))) for doc_id, spans in found],
+        [(doc_id, brute_force(text)) for doc_id, text in rows],
     )
 
 
@@ -87,7 +90,9 @@ def test_redaction_replaces_overlapping_spans_once_and_leaves_the_rest(spark):
     docs = frame(spark, enumerate(cases), clashing=True).withColumn("n_chars", F.length("text").cast("long"))
     redacted = redact_secrets(docs, replacement="#")
     assert redacted.dtypes == docs.dtypes
-    expected = [(doc_id, text, None if text is None else len(text), "extra") for doc_id, text in enumerate(cases.values())]
+    expected = [
+        (doc_id, text, None if text is None else len(text), "extra") for doc_id, text in enumerate(cases.values())
+    ]
     assert_same_rows(redacted.select("doc_id", "text", "n_chars", "key"), expected)
 
 
@@ -103,6 +108,8 @@ def test_the_report_on_the_sample_corpus(spark, medium_data):
     for doc_id, text in stored_rows(medium_data, "documents", "doc_id", "text"):
         spans = brute_force(text)
         digest = hashlib.sha256(listed(span for span in spans if span[0] in BASE_RULES).encode()).hexdigest()
-        expected.append((doc_id, *(sum(span[0] == kind for span in spans) for kind in BASE_RULES), digest, listed(spans)))
+        expected.append(
+            (doc_id, *(sum(span[0] == kind for span in spans) for kind in BASE_RULES), digest, listed(spans))
+        )
     assert any(row[-1] for row in expected)
     assert_same_rows(queries.secret_spans(spark, medium_data), expected)

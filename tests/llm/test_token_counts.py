@@ -16,7 +16,9 @@ from tillsight.llm.segment_tree import SegmentTree
 from tillsight.llm.token_counts import apply_edits, attach_edits, index_tokens
 from tillsight.llm.tokenizing import encoder_for
 
-PIECES = st.sampled_from([" ", "  ", "\n", " the", "re", "'", "ll", "s", ",", ".", "1", "\xe9", "\xa0", "\U0001f6d2", "<|endoftext|>"])
+PIECES = st.sampled_from(
+    [" ", "  ", "\n", " the", "re", "'", "ll", "s", ",", ".", "1", "\xe9", "\xa0", "\U0001f6d2", "<|endoftext|>"]
+)
 EDIT_SCHEMA = "doc_id long, start long, end long, replacement string"
 
 
@@ -38,14 +40,32 @@ def test_counts_stay_exact_through_one_edit_after_another(data, text):
                 text = text[: edit["start"]] + edit["replacement"] + text[edit["end"] :]
             trees, row = result.field("tree"), result[0].as_py()
             assert (row["text"], row["n_tokens"], row["tree"]["chars"][1]) == (text, len(plain_ids(text)), len(text))
-            assert SegmentTree(**row["tree"]) == SegmentTree.over(*(sums[len(sums) // 2 :] for sums in row["tree"].values()))
+            assert SegmentTree(**row["tree"]) == SegmentTree.over(
+                *(sums[len(sums) // 2 :] for sums in row["tree"].values())
+            )
 
 
 def test_odd_rows_and_odd_edits_through_a_stored_index(spark, tmp_path):
     book = " ".join(random_words(random.Random(0), 60_000))
-    rows = [*enumerate(ODD_TEXTS), (None, "no id"), *[(20, "abcdef")] * 2, (21, "abcdef"), (22, book), (23, "lost tree")]
-    edits = [(0, 5, 9, "from nothing"), (4, -3, 99, None), (20, 1, 4, "X"), (20, 2, 5, "Y"), (20, 1, 4, "X"), (21, None, 2, "Z")]
-    edits += [(21, 4, 2, " "), (22, 10, 20, ""), (22, 200_000, 200_000, " new words"), (23, 0, 4, "new"), (None, 0, 1, ""), (99, 0, 1, "")]
+    rows = [
+        *enumerate(ODD_TEXTS), (None, "no id"), *[(20, "abcdef")] * 2, (21, "abcdef"), (22, book), (23, "lost tree")
+    ]
+    edits = [
+        (0, 5, 9, "from nothing"),
+        (4, -3, 99, None),
+        (20, 1, 4, "X"),
+        (20, 2, 5, "Y"),
+        (20, 1, 4, "X"),
+        (21, None, 2, "Z"),
+    ]
+    edits += [
+        (21, 4, 2, " "),
+        (22, 10, 20, ""),
+        (22, 200_000, 200_000, " new words"),
+        (23, 0, 4, "new"),
+        (None, 0, 1, ""),
+        (99, 0, 1, ""),
+    ]
     changed = {0: "from nothing", 4: "", 20: "aXYf", 21: "abcd ef", 23: "new tree"}
     changed[22] = book[:10] + book[20:200_000] + " new words" + book[200_000:]
 
@@ -65,4 +85,6 @@ def test_odd_rows_and_odd_edits_through_a_stored_index(spark, tmp_path):
 
 
 def test_an_empty_table(spark):
-    assert apply_edits(attach_edits(index_tokens(frame(spark, [])), spark.createDataFrame([], EDIT_SCHEMA))).collect() == []
+    assert apply_edits(
+        attach_edits(index_tokens(frame(spark, [])), spark.createDataFrame([], EDIT_SCHEMA))
+    ).collect() == []

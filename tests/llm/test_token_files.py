@@ -31,7 +31,9 @@ def expected_rows(rows):
 def dataset(spark, tmp_path_factory, request):
     path = tmp_path_factory.mktemp("tokens") / request.param
     layout = TokenLayout(request.param, row_group_bytes=16_384, page_bytes=2048)
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "3"}):
+    with settings(
+        spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "3"}
+    ):
         write_tokens(frame(spark, ROWS, clashing=True), str(path), layout=layout)
     return path
 

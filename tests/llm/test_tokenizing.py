@@ -12,7 +12,9 @@ from tillsight.llm import tokenizing
 from tillsight.llm.ragged import list_array
 
 TRICKY = list("  \t\n\r\x0b\x1c\x85\xa0  　'stl.,;)<a1\xe9\xe0\xd7́Ж東\U0001f6d2")
-TEXTS = st.lists(st.sampled_from([*TRICKY, "<|endoftext|>", "'ll"]) | st.characters(codec="utf-8"), max_size=30).map("".join)
+TEXTS = st.lists(
+    st.sampled_from([*TRICKY, "<|endoftext|>", "'ll"]) | st.characters(codec="utf-8"), max_size=30
+).map("".join)
 
 
 def encoder(name: str = "byte_bpe_50k.json") -> tokenizing.Encoder:

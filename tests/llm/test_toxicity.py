@@ -50,7 +50,10 @@ def test_gradients_equal_finite_differences():
     bags, offsets, labels = np.array([0, 2, 1, 2]), np.array([0, 2, 2, 4]), np.array([1, 0, 0])
 
     def loss():
-        means = [np.vstack([tiny.embeddings[bag], *[tiny.embeddings[-1]] * 16]).mean(axis=0) for bag in np.split(bags, [2, 2])]
+        means = [
+            np.vstack([tiny.embeddings[bag], *[tiny.embeddings[-1]] * 16]).mean(axis=0)
+            for bag in np.split(bags, [2, 2])
+        ]
         odds = np.exp(np.array(means) @ tiny.output)
         return -np.log(odds[range(3), labels] / odds.sum(axis=1)).sum()
 
@@ -87,7 +90,9 @@ def test_a_model_without_examples_rejects_nothing(spark):
 
 def test_the_sample_keeps_to_its_bounds(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "train", lambda vocabulary, bags, offsets, labels, **rest: (vocabulary, bags, labels))
-    vocabulary, bags, labels = fit_toxicity(*labelled(spark), Training(max_examples=200, max_bag_entries=300, max_vocabulary=40))
+    vocabulary, bags, labels = fit_toxicity(
+        *labelled(spark), Training(max_examples=200, max_bag_entries=300, max_vocabulary=40)
+    )
     assert len(vocabulary.subwords) == 40 and 0 < len(bags) <= 300 and len(labels) <= 201
 
 

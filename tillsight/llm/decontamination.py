@@ -40,7 +40,9 @@ class ContaminationRule:
     shard_bytes: int = 8 * 2**20
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule = ContaminationRule()) -> DataFrame:
+def find_contamination(
+    docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule = ContaminationRule()
+) -> DataFrame:
     """Report on each row of ``docs`` against a ``benchmark`` of ``item_id`` and ``text``.
 
     Returns ``doc_id``, ``n_words``, ``n_hit``, ``contaminated``, the ``hits`` as ``start`` and
@@ -61,7 +63,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: Contaminatio
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule = ContaminationRule()) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule = ContaminationRule()
+) -> DataFrame:
     """The rows, with all their columns, that `find_contamination` does not call contaminated."""
     searched, found = _searched(docs, benchmark, rule)
     return searched.where(~_is_contaminated(found, rule)).drop(found)

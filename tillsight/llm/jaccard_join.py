@@ -73,7 +73,9 @@ def near_duplicate_groups(
         return materialize(labelled.select("doc_id", F.col("size").alias("n_shingles"), component), "near-duplicates")
 
 
-def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity(), block_size: BlockSize = BlockSize()) -> SimilarPairs:
+def similar_pairs(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_size: BlockSize = BlockSize()
+) -> SimilarPairs:
     """Every link between different sets. Their number can be quadratic; groups do not need them."""
     with Workspace(docs.sparkSession) as work:
         join = _Join(docs, similarity, block_size, work)

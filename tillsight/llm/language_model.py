@@ -133,11 +133,14 @@ def _estimates(
 
 
 def _fit_weights(counts: CorpusCounts, training: _Training, model: ModelSettings) -> np.ndarray:
-    deleted = counts.map(partial(_deleted_estimates, training), "bucket long, levels long, tokens long", only_apart=True)
+    deleted = counts.map(
+        partial(_deleted_estimates, training), "bucket long, levels long, tokens long", only_apart=True
+    )
     tallies = deleted.groupBy("bucket", "levels").agg(F.sum("tokens").alias("tokens"))
     # However large the corpus, a bucket has at most one row per combination of levels.
     fits = tallies.groupBy("bucket").applyInArrow(
-        lambda bucket: _maximise(bucket, training.uniform, model), "bucket long, weights array<double>, converged boolean"
+        lambda bucket: _maximise(bucket, training.uniform, model),
+        "bucket long, weights array<double>, converged boolean",
     )
 
     components = model.order + 1
@@ -187,7 +190,12 @@ def _maximise(tallies: pa.Table, uniform: float, model: ModelSettings) -> pa.Tab
 
 
 def _score(
-    training: _Training, weights: np.ndarray, smoothing: float, docs: pa.Table, ngrams: Occurrences, counts: list[np.ndarray]
+    training: _Training,
+    weights: np.ndarray,
+    smoothing: float,
+    docs: pa.Table,
+    ngrams: Occurrences,
+    counts: list[np.ndarray],
 ) -> pa.Table:
     bucket, estimates = _estimates(counts, ngrams.offsets, training.tokens, training.documents)
     by_component = weights.reshape(-1, len(estimates) + 1).T

@@ -76,7 +76,8 @@ class CorpusCounts:
         positions = self._chunks.agg(F.sum("positions")).first()[0] or 0
         hash_ranges = max(positions // RANGE_KEYS, min(shuffle_tasks(spark), positions // FEWEST_RANGE_KEYS)) + 1
         tallies = self._chunks.mapInArrow(
-            partial(_tally, find, key_bytes, hash_ranges), "chunk long, family int, range long, keys binary, counts binary"
+            partial(_tally, find, key_bytes, hash_ranges),
+            "chunk long, family int, range long, keys binary, counts binary",
         )
         totals = tallies.groupBy("family", "range").applyInArrow(
             lambda group: _add_up(group, key_bytes),
@@ -91,7 +92,11 @@ class CorpusCounts:
         return FamilySize(*(value or 0 for value in sums))
 
     def map(
-        self, use: Callable[[pa.Table, Occurrences, list[np.ndarray]], pa.Table], schema: str, *, only_apart: bool = False
+        self,
+        use: Callable[[pa.Table, Occurrences, list[np.ndarray]], pa.Table],
+        schema: str,
+        *,
+        only_apart: bool = False,
     ) -> DataFrame:
         """Apply ``use`` to each chunk's documents, their occurrences, and each family's count at each position."""
         find = self._find
@@ -150,7 +155,10 @@ def _own_counts(flagged_in_order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _tally(
-    find: Callable[[pa.Table], Occurrences], key_bytes: Sequence[int], hash_ranges: int, batches: Iterator[pa.RecordBatch]
+    find: Callable[[pa.Table], Occurrences],
+    key_bytes: Sequence[int],
+    hash_ranges: int,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for chunk, packed in zip(batch["chunk"].to_pylist(), batch["docs"]):
