@@ -151,7 +151,9 @@ def test_only_candidates_are_shuffled_unless_copies_dominate_their_stratum(spark
         return keep(work, rows, purpose)
 
     monkeypatch.setattr(Workspace, "keep", counting)
-    rows = spark.range(100_000).selectExpr("if(id % 2 = 0, id, id % 200) AS value", "if(id % 2 = 0, 'distinct', 'copies') AS stratum")
+    rows = spark.range(100_000).selectExpr(
+        "if(id % 2 = 0, id, id % 200) AS value", "if(id % 2 = 0, 'distinct', 'copies') AS stratum"
+    )
     sample = Counter(stratified_sample(rows, ["stratum"]).collect())
     assert candidates["distinct"] < 7_500 and candidates["copies"] == 50_000
     assert {count for row, count in sample.items() if row.stratum == "copies"} == {25}

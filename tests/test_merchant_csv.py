@@ -31,7 +31,9 @@ MALFORMED = [(number, LINES[number - 1]) for number in (3, 5, 8)]
 @pytest.fixture
 def inputs(tmp_path):
     (tmp_path / "merchants.csv").write_text("\n".join(LINES))
-    return table_path(write_tables(tmp_path, {"purchases": worked_example.PURCHASES}), "purchases"), str(tmp_path / "merchants.csv")
+    return table_path(
+        write_tables(tmp_path, {"purchases": worked_example.PURCHASES}), "purchases"
+    ), str(tmp_path / "merchants.csv")
 
 
 def run_command(name, inputs, output):
@@ -105,7 +107,9 @@ def test_the_profile_accounts_for_every_line(spark, inputs, tmp_path):
 
 
 def test_an_export_is_compared_with_the_master(spark, inputs, tmp_path):
-    purchases, master = frame(spark, "purchases", worked_example.PURCHASES), frame(spark, "merchants", worked_example.MERCHANTS)
+    purchases, master = frame(
+        spark, "purchases", worked_example.PURCHASES
+    ), frame(spark, "merchants", worked_example.MERCHANTS)
     differences, uncompared = reconcile_with_master(purchases, master, inputs[1], str(tmp_path / "out"))
     assert uncompared.collect() == [(4,)]
     assert_same_rows(

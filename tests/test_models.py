@@ -166,7 +166,9 @@ def test_four_empty_weeks_lower_the_forecast_but_do_not_end_it():
 def test_the_forecast_learns_the_season_from_years_ago_and_clips_only_on_request():
     days = [date(2020, 1, 5) + timedelta(offset) for offset in range(3 * 364 + 28)]
     history = {**dict.fromkeys(days[:-28], 10_000), **dict.fromkeys(days[364 : 364 + 28], 100_000)}
-    clipped, unclipped = (forecast.forecast_market(history, days[-28:], forecast.Memory(spike_factor=factor)) for factor in (4, None))
+    clipped, unclipped = (
+        forecast.forecast_market(history, days[-28:], forecast.Memory(spike_factor=factor)) for factor in (4, None)
+    )
     assert 12_000 < min(clipped) and max(clipped) < min(unclipped)
 
 

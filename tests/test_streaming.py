@@ -127,9 +127,13 @@ def test_running_a_finished_stream_again_adds_nothing(spark, odd_data, tmp_path)
     assert_matches_sql(stream_feed_quality(spark, odd_data, str(tmp_path)), duckdb_sql("stream_feed_quality"), odd_data)
 
 
-def test_hourly_quality_keeps_few_state_stores_and_never_changes_the_callers_session(spark, odd_data, tmp_path, monkeypatch):
+def test_hourly_quality_keeps_few_state_stores_and_never_changes_the_callers_session(
+    spark, odd_data, tmp_path, monkeypatch
+):
     start, seen = maintained.start, []
-    monkeypatch.setattr(maintained, "start", lambda *given, **trigger: seen.append(shuffle_tasks(spark)) or start(*given, **trigger))
+    monkeypatch.setattr(
+        maintained, "start", lambda *given, **trigger: seen.append(shuffle_tasks(spark)) or start(*given, **trigger)
+    )
     with settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
         stream_feed_quality(spark, odd_data, str(tmp_path))
     assert seen == [2000]
@@ -217,7 +221,9 @@ def test_a_small_batch_writes_a_small_share_of_a_large_store(spark, large_data,
 
 def test_a_merchant_that_turns_hot_in_the_stream_is_spread(spark, odd_data, tmp_path, without_broadcasts):
     numbered = spark.range(0, 50_000, numPartitions=16).withColumnRenamed("id", "record_id")
-    numbered.join(deliveries(spark, 0, (0, None, 1.0)).drop("record_id").hint("broadcast")).write.parquet(str(tmp_path / "inbox"))
+    numbered.join(
+        deliveries(spark, 0, (0, None, 1.0)).drop("record_id").hint("broadcast")
+    ).write.parquet(str(tmp_path / "inbox"))
     enriched = EnrichedFeed(str(tmp_path / "table"), folders.merchants(spark, odd_data))
     with settings(spark, {**SMALL_TASKS, "spark.sql.files.maxPartitionBytes": "1m"}):
         enriched.catch_up(read_parquet_stream(spark, str(tmp_path / "inbox"), PURCHASE_FEED))

@@ -69,7 +69,9 @@ IN_ANY_ORDER = {
     "missing_merchant_names": [(1,)],
     "merchant_key_uniqueness": [(7, 5, 2)],
     "state_profile": [(9, 8, 4, 260 / 7), (-1, 1, 1, 80.0)],
-    "raw_data_profile": [(9, 7, 5, 2, 1, 2, 1, "2017-01-05 08:10:00", "not a date", 1, "Feb 2017,Jan 2017,Jan 2018", 1, 1)],
+    "raw_data_profile": [
+        (9, 7, 5, 2, 1, 2, 1, "2017-01-05 08:10:00", "not a date", 1, "Feb 2017,Jan 2017,Jan 2018", 1, 1)
+    ],
     "new_merchant_advice": [(10, "A", "Jan 2017", 8, 2)],
     "conflicting_merchant_records": [
         ("m1", 2, 2, "merchant_name,city_id,most_recent_sales_range", False),
@@ -163,7 +165,9 @@ def test_null_counts(spark, data_dir):
 def test_a_subtotal_is_told_from_a_missing_value(spark, data_dir):
     subtotals = QUERIES["revenue_subtotals"](spark, data_dir)
     assert_same_rows(
-        subtotals.where("coalesce(year_month, category) IS NULL AND state_id IS NULL").drop("year_month", "state_id", "category"),
+        subtotals.where(
+            "coalesce(year_month, category) IS NULL AND state_id IS NULL"
+        ).drop("year_month", "state_id", "category"),
         [("total", 9, 5, 340.0), ("year_month", 1, 1, -10.0)],
     )
 
@@ -177,7 +181,15 @@ def test_expected_profit_of_each_purchase(purchases):
     scored = installments.score_expected_profit(purchases, HARSH_TERMS)
     assert_same_rows(
         scored.select("installments", "cumulative_default", "expected_profit"),
-        [(-1, -1.0, -5.0), (0, 0.0, 50.0), (1, 0.5, 30.0), (1, 0.5, None), (2, 0.75, 5.0), (3, 0.875, -80 / 12), (12, 4095 / 4096, 0.0)],
+        [
+            (-1, -1.0, -5.0),
+            (0, 0.0, 50.0),
+            (1, 0.5, 30.0),
+            (1, 0.5, None),
+            (2, 0.75, 5.0),
+            (3, 0.875, -80 / 12),
+            (12, 4095 / 4096, 0.0),
+        ],
     )
 
 
@@ -185,7 +197,11 @@ def test_a_plan_that_just_breaks_even_is_not_losing(purchases):
     scenarios = [HARSH_TERMS, CreditTerms(0.5, 0.375), CreditTerms(0, 0.5)]
     assert_same_rows(
         installments.terms_sensitivity(tally(purchases, "installments"), scenarios),
-        [(0.5, 0.5, 80 - 80 / 12, 5 - 80 / 12, 1, 3), (0.5, 0.375, 56.25 - 50 / 3, -50 / 3, 2, 3), (0.0, 0.5, 135.0, 60.0, 0, None)],
+        [
+            (0.5, 0.5, 80 - 80 / 12, 5 - 80 / 12, 1, 3),
+            (0.5, 0.375, 56.25 - 50 / 3, -50 / 3, 2, 3),
+            (0.0, 0.5, 135.0, 60.0, 0, None),
+        ],
     )
 
 
@@ -198,11 +214,21 @@ def test_a_cap_affects_only_longer_plans(purchases):
 
 
 def test_payments_fall_due_across_the_turn_of_the_year(spark):
-    sales = [("2023-12-31", 90.0, 3), ("2024-01-01", 10.0, 0), ("2024-01-02", -5.0, 1), ("2024-01-03", 5.0, 999), (None, 5.0, 1)]
+    sales = [
+        ("2023-12-31", 90.0, 3),
+        ("2024-01-01", 10.0, 0),
+        ("2024-01-02", -5.0, 1),
+        ("2024-01-03", 5.0, 999),
+        (None, 5.0, 1),
+    ]
     purchases = frame(spark, "purchases", rows_of("purchase_date purchase_amount installments", *sales))
     assert_same_rows(
         installment_cash_flow(purchases, HARSH_TERMS),
-        [(None, "2023-12", 90.0, 30.0, 30.0, 60.0), (None, "2024-01", 10.0, 40.0, 13.75, 30.0), (None, "2024-02", 0.0, 30.0, 3.75, 0.0)],
+        [
+            (None, "2023-12", 90.0, 30.0, 30.0, 60.0),
+            (None, "2024-01", 10.0, 40.0, 13.75, 30.0),
+            (None, "2024-02", 0.0, 30.0, 3.75, 0.0),
+        ],
     )
 
 
@@ -231,8 +257,12 @@ def test_ties_between_places_go_to_the_smaller_and_unknown_places_do_not_count(s
 
 
 def test_rows_repeat_even_where_they_are_null(spark):
-    rows = rows_of("merchant_id purchase_amount", *[("a", 1.5)] * 3, *[("a", None)] * 2, ("a", 2.0), *[(None, None)] * 2)
-    assert_same_rows(quality.repeated_purchases(frame(spark, "purchases", rows)), [("a", 2, 3, 3.0, 3), (None, 1, 1, None, 2)])
+    rows = rows_of(
+        "merchant_id purchase_amount", *[("a", 1.5)] * 3, *[("a", None)] * 2, ("a", 2.0), *[(None, None)] * 2
+    )
+    assert_same_rows(
+        quality.repeated_purchases(frame(spark, "purchases", rows)), [("a", 2, 3, 3.0, 3), (None, 1, 1, None, 2)]
+    )
 
 
 def test_settlement_counts_calendar_days_up_to_the_last_delivery(spark):
@@ -245,19 +275,42 @@ def test_settlement_counts_calendar_days_up_to_the_last_delivery(spark):
 
 def test_history_keeps_the_last_entered_update_of_an_instant_and_skips_those_that_change_nothing(spark):
     may, june, july = (datetime(2023, month, 1) for month in (5, 6, 7))
-    changes = [(2, may, "a", None), (1, may, "a", "Overruled"), (3, june, "a", None), (0, july, "a", "First"), (4, june, "b", "New")]
+    changes = [
+        (2, may, "a", None),
+        (1, may, "a", "Overruled"),
+        (3, june, "a", None),
+        (0, july, "a", "First"),
+        (4, june, "b", "New"),
+    ]
     updates = frame(spark, "merchant_updates", rows_of("update_id effective_at merchant_id merchant_name", *changes))
-    periods = history.merchant_history(frame(spark, "merchants", [{"merchant_id": "a", "merchant_name": "First"}]), updates)
+    periods = history.merchant_history(
+        frame(spark, "merchants", [{"merchant_id": "a", "merchant_name": "First"}]), updates
+    )
     assert_same_rows(
         periods.drop("city_id", "most_recent_sales_range"),
-        [("a", 1, "First", None, may), ("a", 2, None, may, july), ("a", 3, "First", july, None), ("b", 1, "New", june, None)],
+        [
+            ("a", 1, "First", None, may),
+            ("a", 2, None, may, july),
+            ("a", 3, "First", july, None),
+            ("b", 1, "New", june, None),
+        ],
     )
 
 
 def test_types_widen_at_the_ends_of_their_ranges(spark):
     texts = ["a,b,c,d,e", "2147483647,2147483648,9223372036854775808,1,", '-2147483648,,1,"1,5",', "short,line"]
-    lines = frame(spark, "merchant_csv_lines", rows_of("file_name line_no line_text", *(("f", *line) for line in enumerate(texts, 1))))
+    lines = frame(
+        spark,
+        "merchant_csv_lines",
+        rows_of("file_name line_no line_text", *(("f", *line) for line in enumerate(texts, 1))),
+    )
     assert_same_rows(
         csv_export.infer_column_types(lines, width=5),
-        [(1, "a", "int", 0, 0), (2, "b", "bigint", 1, 0), (3, "c", "double", 0, 0), (4, "d", "string", 0, 1), (5, "e", "string", 2, 0)],
+        [
+            (1, "a", "int", 0, 0),
+            (2, "b", "bigint", 1, 0),
+            (3, "c", "double", 0, 0),
+            (4, "d", "string", 0, 1),
+            (5, "e", "string", 2, 0),
+        ],
     )

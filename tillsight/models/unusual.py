@@ -175,7 +175,9 @@ def _surprises(rows: DataFrame, chance: Column) -> DataFrame:
 
 def _main_reason(parts: list[Column]) -> Column:
     amount, largest = F.col("purchase_amount"), F.greatest(*parts)
-    unsized = F.when(amount.isNull(), "missing_amount").when(amount == 0, "zero_amount").when(amount < 0, "negative_amount")
+    unsized = F.when(
+        amount.isNull(), "missing_amount"
+    ).when(amount == 0, "zero_amount").when(amount < 0, "negative_amount")
     return F.coalesce(unsized, *[F.when(part == largest, name) for name, part in zip(FACETS, parts)])
 
 

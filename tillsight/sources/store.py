@@ -70,7 +70,9 @@ class Snapshot:
 
     def folders(self, table: str, partitions: Collection[int] | None = None) -> list[str]:
         """Where the table, or some of its partitions, is stored."""
-        return [f"{self._root.path}/{folder}" for layers in self._layers(table, partitions).values() for folder in layers]
+        return [
+            f"{self._root.path}/{folder}" for layers in self._layers(table, partitions).values() for folder in layers
+        ]
 
     def read(self, table: str, partitions: Collection[int] | None = None) -> DataFrame:
         """The rows of a table, or of some of its partitions."""
@@ -81,9 +83,13 @@ class Snapshot:
         columns = keys.rows.columns
         own = F.struct(*[derived.get(name, F.col(name)).alias(name) for name in columns])
         wanted = keys.rows.select(F.struct(*columns).alias("_wanted"))
-        return self._resolved(table, keys.partitions, lambda stored: stored.join(wanted, own == F.col("_wanted"), "semi"))
+        return self._resolved(
+            table, keys.partitions, lambda stored: stored.join(wanted, own == F.col("_wanted"), "semi")
+        )
 
-    def _resolved(self, table: str, partitions: Collection[int] | None, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def _resolved(
+        self, table: str, partitions: Collection[int] | None, narrow: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
         if table not in self._tables:
             raise LookupError(f"{self._root.path} has no table {table} yet")
         stored = narrow(self._scan(table, self.folders(table, partitions)))
@@ -154,7 +160,9 @@ class Transaction(Snapshot):
         for layer in written:
             layers = partitions.setdefault(layer.path.rpartition("=")[2], {})
             layers[layer.path.removeprefix(f"{self._root.path}/")] = layer.size()
-        self._tables[table.name] = {"schema": rows.schema.jsonValue(), "key": list(table.key), "writes": writes, "partitions": partitions}
+        self._tables[table.name] = {
+            "schema": rows.schema.jsonValue(), "key": list(table.key), "writes": writes, "partitions": partitions
+        }
         return [layer.path for layer in written]
 
 
@@ -203,7 +211,9 @@ class Store:
         """
         snapshot, tables = self.snapshot(), self.root / "tables"
         stored = {(tables / table / write).path for table in tables.names() for write in (tables / table).names()}
-        return sorted(stored - {layer.rpartition("/")[0] for table in tables.names() for layer in snapshot.folders(table)})
+        return sorted(
+            stored - {layer.rpartition("/")[0] for table in tables.names() for layer in snapshot.folders(table)}
+        )
 
     def expire(self) -> None:
         """Remove those `unused_folders` that this object wrote: between batches, when nobody reads them."""
