@@ -22,8 +22,8 @@ from tillsight.llm.ragged import binary_array, binary_parts, distinct, offsets_o
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_TYPE = "<u4"
 
-# Larger slices repeat more of their words.
-ENCODING_SLICE_BYTES = 4 * 2**20
+# Larger slices repeat more of their words, but a worker keeps some twenty times a slice in freed buffers.
+ENCODING_SLICE_BYTES = 2 * 2**20
 
 # A worker remembers at most twice so many segments, each of at most so many bytes.
 REMEMBERED_SEGMENTS = 350_000
