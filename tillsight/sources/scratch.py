@@ -31,11 +31,13 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_application_folder(spark, shared_folder(spark))}/{purpose}-{uuid4().hex}"
 
 
-def write_table(rows: DataFrame, folder: str, name: str, *, partition_by: tuple[str, ...] = ()) -> DataFrame:
+def write_table(
+    rows: DataFrame, folder: str, name: str, *, partition_by: tuple[str, ...] = (), compression: str | None = None
+) -> DataFrame:
     """Store the rows as the Parquet table ``name`` in the folder, in place of an earlier one, and return them."""
     path = f"{folder}/{name}"
     writer = rows.write.option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
@@ -67,10 +69,12 @@ class Workspace:
         """A fresh path inside the workspace."""
         return f"{self._folder.path}/{purpose}-{uuid4().hex}"
 
-    def keep(self, rows: DataFrame, purpose: str, *, partition_by: tuple[str, ...] = ()) -> DataFrame:
-        """Compute the rows once and cut their lineage."""
+    def keep(
+        self, rows: DataFrame, purpose: str, *, partition_by: tuple[str, ...] = (), compression: str | None = None
+    ) -> DataFrame:
+        """Compute the rows once and cut their lineage. The compression is the session's unless one is given."""
         folder, _, name = self.path(purpose).rpartition("/")
-        return write_table(rows, folder, name, partition_by=partition_by)
+        return write_table(rows, folder, name, partition_by=partition_by, compression=compression)
 
 
 @contextmanager
