@@ -84,7 +84,8 @@ class CorpusCounts:
             "chunk long, family int, range long, elsewhere binary, occurrences long, distinct long",
         )
         with without_shuffle_files(spark):
-            self._totals = work.keep(totals, "totals")
+            # Small counts shrink under entropy coding, which Snappy lacks.
+            self._totals = work.keep(totals, "totals", compression="zstd")
 
     def size(self, family: int) -> FamilySize:
         """How many n-grams of a family were counted, and how many different ones."""
