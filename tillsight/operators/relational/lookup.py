@@ -17,6 +17,10 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
     for a join that shares its shuffles with no aggregate or window, so the key is wrapped in a
     struct by which nothing else is partitioned.
 
+    The rows stream past a hash of the task's share of ``table`` and are never sorted, so a hot key costs
+    no memory even where it is too small to be split. Unique keys make those shares even. They cannot
+    spill, so ``spark.sql.shuffle.partitions`` must grow with the table.
+
     The plan is lazy and deterministic: later filters still reach the scan of ``rows``.
     """
     on = list(on)
@@ -24,7 +28,6 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
         return rows.join(table, on, "left")
 
     key = unused_name("_key", rows, table)
-    keyed_rows = rows.withColumn(key, F.struct(*on))
     keyed_table = table.dropna(subset=on).withColumn(key, F.struct(*on)).drop(*on)
-    joined = keyed_rows.join(keyed_table, key, "left")
+    joined = rows.join(keyed_table.hint("shuffle_hash"), F.struct(*on) == F.col(key), "left")
     return joined.select(*on, F.expr(f"* EXCEPT ({', '.join([key, *on])})"))
