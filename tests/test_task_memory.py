@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.observing import plan_text
-from tillsight.plans import audits
+from tillsight.plans import audits, preparation
 
 
 def sorts_purchases(plan: str) -> bool:
@@ -39,3 +39,7 @@ def test_validation_sorts_purchases_neither_to_join_nor_to_store_them(spark, odd
     assert not sorts_purchases(joining)
     assert not sorts_purchases(writing)
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_enrichment_does_not_sort_the_purchases(spark, odd_data, without_broadcasts):
+    assert not sorts_purchases(plan_text(preparation.enriched_transactions(spark, odd_data)))
