@@ -43,3 +43,7 @@ def test_validation_sorts_purchases_neither_to_join_nor_to_store_them(spark, odd
 
 def test_enrichment_does_not_sort_the_purchases(spark, odd_data, without_broadcasts):
     assert not sorts_purchases(plan_text(preparation.enriched_transactions(spark, odd_data)))
+
+
+def test_the_merchant_join_does_not_sort_the_purchases(spark, odd_data, without_broadcasts):
+    assert not sorts_purchases(plan_text(preparation.join_merchants(spark, odd_data)))
