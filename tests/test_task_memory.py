@@ -47,3 +47,7 @@ def test_enrichment_does_not_sort_the_purchases(spark, odd_data, without_broadca
 
 def test_the_merchant_join_does_not_sort_the_purchases(spark, odd_data, without_broadcasts):
     assert not sorts_purchases(plan_text(preparation.join_merchants(spark, odd_data)))
+
+
+def test_the_name_fallback_does_not_sort_the_purchases(spark, odd_data, without_broadcasts):
+    assert not sorts_purchases(plan_text(preparation.merchant_name_fallback(spark, odd_data)))
