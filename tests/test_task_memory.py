@@ -51,3 +51,7 @@ def test_the_merchant_join_does_not_sort_the_purchases(spark, odd_data, without_
 
 def test_the_name_fallback_does_not_sort_the_purchases(spark, odd_data, without_broadcasts):
     assert not sorts_purchases(plan_text(preparation.merchant_name_fallback(spark, odd_data)))
+
+
+def test_enrichment_from_an_export_does_not_sort_the_purchases(spark, odd_data, without_broadcasts):
+    assert not sorts_purchases(plan_text(preparation.enrich_from_merchant_csv(spark, odd_data)))
