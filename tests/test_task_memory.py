@@ -4,9 +4,12 @@ import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tests.observing import plan_text
+from tillsight.operators.trends import revenue_subtotals
 from tillsight.plans import audits, preparation
+from tillsight.sources.schemas import PURCHASES
 
 
 def sorts_purchases(plan: str) -> bool:
@@ -55,3 +58,12 @@ def test_the_name_fallback_does_not_sort_the_purchases(spark, odd_data, without_
 
 def test_enrichment_from_an_export_does_not_sort_the_purchases(spark, odd_data, without_broadcasts):
     assert not sorts_purchases(plan_text(preparation.enrich_from_merchant_csv(spark, odd_data)))
+
+
+def test_subtotals_get_more_tasks_as_the_purchases_grow(spark):
+    def tasks(size: int) -> int:
+        columns = [F.col("id").try_cast(field.dataType).alias(field.name) for field in PURCHASES]
+        plan = plan_text(revenue_subtotals(spark.range(size).select(*columns)))
+        return int(re.search(r"hashpartitioning\(merchant_id#\d+, (\d+)\)", plan)[1])
+
+    assert tasks(6 * 2**28) == 6 * tasks(2**28)

@@ -12,9 +12,13 @@ from tillsight.functions.dates import month_number, year_month
 from tillsight.functions.money import from_cents
 from tillsight.operators.merchants import merchant_ids
 from tillsight.operators.sales import dated_tally, roll_up, tally
+from tillsight.sizing import tasks_for
 
 HOURS_PER_DAY = 24
 
+# One task makes the subtotals of so many bytes of stored purchases.
+SUBTOTAL_TASK_BYTES = 4 * 2**20
+
 
 def merchant_monthly_growth(purchases: DataFrame) -> DataFrame:
     """Each merchant's revenue and growth in every month from its first to its last, quiet ones included."""
@@ -139,23 +143,30 @@ def revenue_subtotals(purchases: DataFrame) -> DataFrame:
     """Purchases, distinct merchants and revenue by month, state and category, with every subtotal.
 
     ``cube`` would shuffle eight copies of every tally to count the merchants. Here each merchant's
-    few tallies are brought together first, so its copies are made and reduced within one task.
+    few tallies are brought together first, so its copies are made and reduced within one task. The
+    number of those tasks follows the size of the purchases, which keeps the copies in each few.
     """
     dimensions = ["year_month", "state_id", "category"]
-    subsets = [",".join(subset) or "total" for size in range(4) for subset in combinations(dimensions, size)]
+    subsets = [subset for size in range(4) for subset in combinations(dimensions, size)]
+    labels = F.lit([",".join(subset) or "total" for subset in subsets])
+
+    def if_grouped_by(name: str) -> Column:
+        return F.when(F.col("subset").isin([at for at, subset in enumerate(subsets) if name in subset]), F.col(name))
+
     return (
         tally(purchases, "merchant_id", "month_start", "state_id", "category")
-        .repartition("merchant_id")
+        .repartition(tasks_for(purchases, SUBTOTAL_TASK_BYTES), "merchant_id")
         .withColumn("year_month", year_month())
-        .withColumn("grouped_by", F.explode(F.lit(subsets)))
-        .withColumns({name: F.when(F.col("grouped_by").contains(name), F.col(name)) for name in dimensions})
-        .transform(roll_up, "merchant_id", "grouped_by", *dimensions)
-        .groupBy("grouped_by", *dimensions)
+        .withColumn("subset", F.explode(F.lit(list(range(len(subsets))))))
+        .withColumns({name: if_grouped_by(name) for name in dimensions})
+        .transform(roll_up, "merchant_id", "subset", *dimensions)
+        .groupBy("subset", *dimensions)
         .agg(
             F.sum("transactions").alias("transactions"),
             F.count("merchant_id").alias("merchants"),
             from_cents(F.sum("cents")).alias("revenue"),
         )
+        .select(labels[F.col("subset")].alias("grouped_by"), *dimensions, "transactions", "merchants", "revenue")
     )
 
 

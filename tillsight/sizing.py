@@ -15,3 +15,17 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def tasks_for(rows: DataFrame, task_bytes: int) -> int:
+    """A task for every ``task_bytes`` of the tables that the rows come from, and at least one per core.
+
+    This is for steps that multiply their rows, which adaptive execution would size by their small input.
+    If a table's size is unknown, the session's number of shuffle partitions is used.
+    """
+    spark = rows.sparkSession
+    tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(int(str(tables.apply(at).stats().sizeInBytes())) for at in range(tables.size()))
+    if size >= spark._jsparkSession.sessionState().conf().defaultSizeInBytes():
+        return shuffle_tasks(spark)
+    return max(size // task_bytes, spark.sparkContext.defaultParallelism)
