@@ -21,6 +21,7 @@ from tillsight.functions.money import amount_band
 from tillsight.operators.merchants import merchant_attributes
 from tillsight.operators.relational.lookup import lookup
 from tillsight.operators.trends import HOURS_PER_DAY
+from tillsight.sizing import tasks_for
 from tillsight.sources.scratch import Workspace, materialize
 
 FACETS = ("amount", "installments", "hour", "city")
@@ -47,6 +48,15 @@ NORMAL_QUARTILE_RANGE = 1.349
 # The degrees of freedom of the curve that turns a distance into a chance; fewer give it heavier tails.
 TAIL_DEGREES = 30
 
+# A merchant's cities travel with its other habits if it has at most so many. More are joined one by one.
+PACKED_CITIES = 512
+
+# A merchant with more purchases than this has them counted where they lie, not brought together in one task.
+BUSY_PURCHASES = 20_000
+
+# One task works out the habits behind so many bytes of stored purchases.
+HABIT_TASK_BYTES = 8 * 2**20
+
 
 def score_unusual_purchases(purchases: DataFrame, merchants: DataFrame) -> DataFrame:
     """Every purchase with the surprise of each facet, their sum ``score``, the ``main_reason`` and a rank.
@@ -55,31 +65,30 @@ def score_unusual_purchases(purchases: DataFrame, merchants: DataFrame) -> DataF
     merchant id are compared with each other. A missing, zero or negative amount has no size to
     compare: it is named as the reason, and adds nothing to the score.
     """
-    facets = _facets()
+    facets, tasks = _facets(_readings()), tasks_for(purchases, HABIT_TASK_BYTES)
     with Workspace(purchases.sparkSession) as work:
-        own = work.keep(_habits(purchases, merchants, list(facets.values())), "habits")
+        own = work.keep(_habits(purchases, merchants, tasks, work), "habits")
         amounts, others = own.where(_is_facet("amount")), own.where(~_is_facet("amount"))
-        surprises = work.keep(_distance_surprises(amounts).union(_rarity_surprises(others)), "surprises")
-
-        # Amounts, payments and hours are few enough to travel as one map per merchant. Cities may not be.
-        outlets = surprises.where(_is_facet("city")).toDF("_seller", "_city", "city_surprise")
-        as_map = F.map_from_entries(F.collect_list(F.struct(F.xxhash64("seen"), "surprise")))
-        habits = surprises.where(~_is_facet("city")).groupBy("_seller").agg(as_map.alias("_habits"))
-        keyed = purchases.withColumns({"_seller": _seller(), "_city": facets["city"]})
-        from_habits = {
-            f"{name}_surprise": F.coalesce(F.col("_habits")[F.xxhash64(facets[name])], F.lit(0.0))
-            for name in FACETS
-            if name != "city"
-        }
-        joined = lookup(lookup(keyed, outlets, ["_seller", "_city"]), habits, ["_seller"]).withColumns(from_habits)
+        surprises = _distance_surprises(amounts, tasks, work).union(_rarity_surprises(others, tasks, work))
+        habits, outlets = _packed(surprises, work)
+
+        # The maps are many times larger in memory than in their files, by which Spark would size a broadcast.
+        joined = lookup(purchases.withColumn("_seller", _seller()), habits, ["_seller"], may_broadcast=False)
+        found = {name: F.col("_habits")[F.xxhash64(seen)] for name, seen in facets.items()}
+        if not outlets.isEmpty():
+            joined = joined.withColumns({f"_{name}": surprise for name, surprise in found.items()})
+            joined = lookup(joined.withColumn("_outlet", facets["city"]), outlets, ["_seller", "_outlet"])
+            found = {name: F.col(f"_{name}") for name in FACETS} | {"city": F.coalesce("_city", "_at_outlet")}
+        joined = joined.withColumns({f"{name}_surprise": F.coalesce(found[name], F.lit(0.0)) for name in FACETS})
 
         parts = [F.col(f"{name}_surprise") for name in FACETS]
         score, reason = _in_hundredths(sum(parts)).alias("score"), _main_reason(parts).alias("main_reason")
-        return _ranked(work.keep(joined.select(*purchases.columns, *parts, score, reason), "scored"), work)
+        scored = joined.select(*purchases.columns, *parts, score, reason)
+        return _ranked(materialize(scored, "unusual-purchases", compression="zstd"))
 
 
-def _facets() -> dict[str, Column]:
-    """What is seen of each facet: its ``value``, and the ``context`` that it is compared in."""
+def _readings() -> dict[str, Column]:
+    """The value of each facet of a purchase, and the ``band`` of its amount."""
     amount, installments = F.col("purchase_amount"), F.col("installments")
     # A single payment, a short plan, a long plan, or an invalid value.
     payment = (
@@ -88,39 +97,60 @@ def _facets() -> dict[str, Column]:
         .when(installments.between(6, LONGEST_PLAN), 2)
         .otherwise(3)
     )
-    values = {
+    return {
         "amount": F.when(amount > 0, F.rint(F.log(amount) * AMOUNT_STEPS)),
         "installments": payment,
         "hour": F.hour(purchase_time()),
         "city": F.col("city_id"),
+        "band": amount_band(resolution=2),
     }
-    contexts = {"installments": amount_band(resolution=2)}
+
+
+def _facets(readings: dict[str, Column]) -> dict[str, Column]:
+    """What is seen of each facet: its ``value``, and the ``context`` that it is compared in."""
+    contexts = {"installments": readings["band"]}
     return {
         name: F.struct(
             F.lit(number).alias("facet"),
             contexts.get(name, F.lit(0)).cast("long").alias("context"),
-            values[name].cast("long").alias("value"),
+            readings[name].cast("long").alias("value"),
         )
         for number, name in enumerate(FACETS)
     }
 
 
-def _habits(purchases: DataFrame, merchants: DataFrame, facets: list[Column]) -> DataFrame:
-    """The ``count`` of all that was ``seen`` at each seller, with the seller's ``peers``."""
-    shown = purchases.select(_seller().alias("_seller"), F.explode(F.array(*facets)).alias("seen"))
+def _habits(purchases: DataFrame, merchants: DataFrame, tasks: int, work: Workspace) -> DataFrame:
+    """The ``count`` of all that was ``seen`` at each seller, with the seller's ``peers``.
+
+    A small seller hardly repeats itself within a map task. Counting there would shuffle a row for each
+    facet of each purchase, so its purchases are shuffled first, as one narrow row each.
+    """
+    readings = _readings()
+    seen = F.explode(F.array(*_facets({name: F.col(name) for name in readings}).values())).alias("seen")
+
+    def count_seen(rows: DataFrame) -> DataFrame:
+        return rows.select("_seller", seen).groupBy("_seller", "seen").count()
+
+    shown = purchases.select(_seller().alias("_seller"), *[value.alias(name) for name, value in readings.items()])
+    busy = work.keep(shown.groupBy("_seller").count().where(F.col("count") > BUSY_PURCHASES), "busy-sellers")
+    sized = lookup(shown, busy, ["_seller"])
+    at_small = count_seen(sized.where(F.isnull("count")).repartition(tasks, "_seller"))
+    at_busy = count_seen(sized.where(F.isnotnull("count"))).repartition(tasks, "_seller")
     records = merchant_attributes(merchants, "subsector_id").select(_seller().alias("_seller"), "subsector_id")
-    counted = shown.groupBy("_seller", "seen").count().join(records, "_seller", "left")
+    counted = at_small.union(at_busy).join(records, "_seller", "left")
     return counted.select("_seller", F.xxhash64("subsector_id").alias("peers"), "seen", "count")
 
 
-def _distance_surprises(own: DataFrame) -> DataFrame:
+def _distance_surprises(own: DataFrame, tasks: int, work: Workspace) -> DataFrame:
     step, count = F.col("seen.value"), F.col("count")
     own = own.where(step.isNotNull())
     quartiles = F.percentile(step, [0.25, 0.5, 0.75], count)
     spread = (quartiles[2] - quartiles[0]) / NORMAL_QUARTILE_RANGE
     shape = F.struct(quartiles[1].alias("centre"), spread.alias("spread"))
+    usual = work.keep(own.groupBy("peers").agg(shape.alias("usual")), "usual-amounts")
+    own = own.repartition(tasks, "_seller")
     sellers = own.groupBy("_seller", "peers").agg(shape.alias("own"), F.sum(count).alias("sales"))
-    shapes = lookup(sellers, own.groupBy("peers").agg(shape.alias("usual")), ["peers"])
+    shapes = lookup(sellers, usual, ["peers"])
     others = F.col("sales") - 1
 
     def shrunk(figure: str) -> Column:
@@ -133,16 +163,21 @@ def _distance_surprises(own: DataFrame) -> DataFrame:
     others_as_far = F.sum(count).over(Window.partitionBy("_seller").orderBy(distance.desc())) - 1
     by_habit = F.greatest(others_as_far - STRAY_SHARE * others, F.lit(0.0))
     chance = (by_habit + PEER_WEIGHT * by_curve) / (others + PEER_WEIGHT)
-    return _surprises(own.join(shapes, "_seller").withColumn("distance", spreads_off), chance)
+    return _surprises(own.join(shapes, "_seller").withColumn("distance", spreads_off), chance, apart=F.lit(False))
 
 
-def _rarity_surprises(own: DataFrame) -> DataFrame:
-    shift, count = F.col("shift"), F.col("count")
-    hours = own.where(_is_facet("hour")).withColumn("shift", F.explode(F.lit([-1, 0, 1])))
+def _blurred(habits: DataFrame, *owner: str) -> DataFrame:
+    """Add up the owner's counts, after giving a part of each hour's to its neighbours."""
+    shift, is_hour = F.col("shift"), _is_facet("hour")
+    spread = habits.withColumn("shift", F.explode(F.when(is_hour, F.lit([-1, 0, 1])).otherwise(F.lit([0]))))
     shifted = F.col("seen").withField("value", F.pmod(F.col("seen.value") + shift, HOURS_PER_DAY))
-    share = F.when(shift == 0, 1 - 2 * NEIGHBOURING_HOUR).otherwise(NEIGHBOURING_HOUR)
-    blurred = hours.groupBy("_seller", "peers", shifted.alias("seen")).agg(F.sum(count * share).alias("count"))
-    own = own.where(~_is_facet("hour")).union(blurred)
+    seen = F.when(is_hour, shifted).otherwise(F.col("seen"))
+    share = F.when(~is_hour, 1.0).when(shift == 0, 1 - 2 * NEIGHBOURING_HOUR).otherwise(NEIGHBOURING_HOUR)
+    return spread.groupBy(*owner, seen.alias("seen")).agg(F.sum(F.col("count") * share).alias("count"))
+
+
+def _rarity_surprises(own: DataFrame, tasks: int, work: Workspace) -> DataFrame:
+    count = F.col("count")
 
     def but_one(purchases: Column) -> Column:
         return F.greatest(purchases - 1, F.lit(0.0))
@@ -158,19 +193,35 @@ def _rarity_surprises(own: DataFrame) -> DataFrame:
     def at_merchant(purchases_like_it: Column, peer_share: str) -> Column:
         return (purchases_like_it + PEER_WEIGHT * F.col(peer_share)) / (others("_seller") + PEER_WEIGHT)
 
-    peer_habits = own.groupBy("peers", "seen").agg(F.sum(count).alias("count"))
-    peer_shares = peer_habits.select(
+    peer_shares = _blurred(own, "peers").select(
         "peers",
         "seen",
         among_peers(but_one(count)).alias("peers_same"),
         among_peers(others("peers", up_to=count)).alias("peers_as_rare"),
     )
-    compared = lookup(own, peer_shares, ["peers", "seen"]).withColumn("same", at_merchant(but_one(count), "peers_same"))
-    return _surprises(compared, at_merchant(others("_seller", up_to=F.col("same")), "peers_as_rare"))
+    own = _blurred(own.repartition(tasks, "_seller"), "_seller", "peers")
+    # Once stored, the shares are known to be few, so the sellers' rows can stay where they are.
+    compared = lookup(own, work.keep(peer_shares, "peer-shares"), ["peers", "seen"])
+    values = F.count("*").over(Window.partitionBy("_seller", "seen.facet", "seen.context"))
+    return _surprises(
+        compared.withColumn("same", at_merchant(but_one(count), "peers_same")),
+        at_merchant(others("_seller", up_to=F.col("same")), "peers_as_rare"),
+        apart=_is_facet("city") & (values > PACKED_CITIES),
+    )
+
+
+def _surprises(rows: DataFrame, chance: Column, *, apart: Column) -> DataFrame:
+    return rows.select("_seller", "seen", _in_hundredths(F.log2(1 / chance)).alias("surprise"), apart.alias("apart"))
 
 
-def _surprises(rows: DataFrame, chance: Column) -> DataFrame:
-    return rows.select("_seller", "seen", _in_hundredths(F.log2(1 / chance)).alias("surprise"))
+def _packed(surprises: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:
+    """One map of surprises per seller, so that a purchase finds them in one join, and the cities that stay apart."""
+    outlet = F.when(F.col("apart"), F.col("seen")).alias("_outlet")
+    as_map = F.map_from_entries(F.collect_list(F.struct(F.xxhash64("seen"), "surprise")))
+    packed = work.keep(surprises.groupBy("_seller", outlet).agg(as_map.alias("_habits")), "surprises")
+    at_outlet = F.map_values("_habits")[0].alias("_at_outlet")
+    outlets = packed.where(F.isnotnull("_outlet")).select("_seller", "_outlet", at_outlet)
+    return packed.where(F.isnull("_outlet")).drop("_outlet"), work.keep(outlets, "outlets")
 
 
 def _main_reason(parts: list[Column]) -> Column:
@@ -181,12 +232,12 @@ def _main_reason(parts: list[Column]) -> Column:
     return F.coalesce(unsized, *[F.when(part == largest, name) for name, part in zip(FACETS, parts)])
 
 
-def _ranked(scored: DataFrame, work: Workspace) -> DataFrame:
+def _ranked(scored: DataFrame) -> DataFrame:
     """Scores in hundredths of a bit take some thousand values, so counting them replaces a global sort."""
     higher = Window.orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, -1)
     rank = F.coalesce(F.sum("count").over(higher), F.lit(0)) + 1
-    ranks = work.keep(scored.groupBy("score").count().select("score", rank.alias("review_rank")), "ranks")
-    return materialize(lookup(scored, ranks, ["score"]).select(*scored.columns, "review_rank"), "unusual-purchases")
+    ranks = materialize(scored.groupBy("score").count().select("score", rank.alias("review_rank")), "ranks")
+    return lookup(scored, ranks, ["score"]).select(*scored.columns, "review_rank")
 
 
 def _is_facet(name: str) -> Column:

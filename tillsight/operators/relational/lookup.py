@@ -9,7 +9,7 @@ from tillsight.functions.columns import unused_name
 from tillsight.sizing import fits_broadcast
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], *, may_broadcast: bool = True) -> DataFrame:
     """Left-join ``table``, which has at most one row per key. A null key matches nothing.
 
     A table within the session's broadcast threshold is left to Spark, which broadcasts it. Otherwise
@@ -21,10 +21,12 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
     no memory even where it is too small to be split. Unique keys make those shares even. They cannot
     spill, so ``spark.sql.shuffle.partitions`` must grow with the table.
 
+    Turn ``may_broadcast`` off for a table that is much larger in memory than in its files.
+
     The plan is lazy and deterministic: later filters still reach the scan of ``rows``.
     """
     on = list(on)
-    if fits_broadcast(table):
+    if may_broadcast and fits_broadcast(table):
         return rows.join(table, on, "left")
 
     key = unused_name("_key", rows, table)
