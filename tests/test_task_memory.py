@@ -6,10 +6,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from tests.made_up import frame, rows_of
 from tests.observing import plan_text
+from tillsight.jobs.loading import store_purchases_by_month
 from tillsight.operators.trends import revenue_subtotals
 from tillsight.plans import audits, preparation
 from tillsight.sources.schemas import PURCHASES
+from tillsight.sources.scratch import OPEN_FILES
 
 
 def sorts_purchases(plan: str) -> bool:
@@ -67,3 +70,16 @@ def test_subtotals_get_more_tasks_as_the_purchases_grow(spark):
         return int(re.search(r"hashpartitioning\(merchant_id#\d+, (\d+)\)", plan)[1])
 
     assert tasks(6 * 2**28) == 6 * tasks(2**28)
+
+
+def test_purchases_are_not_sorted_to_be_stored_by_month(spark, odd_data, partitioned_writes):
+    preparation.load_purchases_by_month(spark, odd_data)
+    ((_, writing),) = partitioned_writes
+    assert not sorts_purchases(writing)
+
+
+def test_a_task_stores_more_months_than_it_keeps_files_open(spark, tmp_path):
+    dates = [(f"{1950 + year}-03-01",) for year in range(OPEN_FILES + 5)]
+    purchases = frame(spark, "purchases", rows_of("purchase_date", *dates * 3)).coalesce(1)
+    stored = store_purchases_by_month(purchases, str(tmp_path))
+    assert dict(stored.groupBy("month_sort").count().collect()) == {date[:7]: 3 for (date,) in dates}

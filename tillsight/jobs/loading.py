@@ -32,7 +32,8 @@ class Validation(NamedTuple):
 def store_purchases_by_month(purchases: DataFrame, output_dir: str) -> DataFrame:
     """Store all purchases with their parsed time and calendar columns, in one folder per month.
 
-    Undated purchases get a folder of their own. Nothing is shuffled: each task writes its own files.
+    Undated purchases get a folder of their own. Nothing is shuffled: each task writes its own files,
+    and sorts its rows only if they span more months than it keeps files open.
     """
     return write_table(with_calendar(purchases), output_dir, "purchases_by_month", partition_by=("month_sort",))
 
