@@ -10,7 +10,7 @@ from tests.made_up import frame, rows_of
 from tests.observing import plan_text
 from tillsight.jobs.loading import store_purchases_by_month
 from tillsight.operators.trends import revenue_subtotals
-from tillsight.plans import audits, preparation
+from tillsight.plans import audits, incremental, preparation
 from tillsight.sources.schemas import PURCHASES
 from tillsight.sources.scratch import OPEN_FILES
 
@@ -83,3 +83,7 @@ def test_a_task_stores_more_months_than_it_keeps_files_open(spark, tmp_path):
     purchases = frame(spark, "purchases", rows_of("purchase_date", *dates * 3)).coalesce(1)
     stored = store_purchases_by_month(purchases, str(tmp_path))
     assert dict(stored.groupBy("month_sort").count().collect()) == {date[:7]: 3 for (date,) in dates}
+
+
+def test_the_as_of_join_does_not_sort_the_purchases(spark, odd_data, without_broadcasts):
+    assert not sorts_purchases(plan_text(incremental.enrich_as_of_purchase_time(spark, odd_data)))
