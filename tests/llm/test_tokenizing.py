@@ -1,5 +1,6 @@
 """Encoding by remembered segments against encoding whole texts."""
 
+import sys
 from pathlib import Path
 
 import pyarrow as pa
@@ -46,3 +47,15 @@ def test_forgetting_segments_changes_nothing(small_data, monkeypatch):
 def test_a_tokenizer_of_another_kind_encodes_whole_texts():
     texts = [text or "" for text in ODD_TEXTS]
     assert encoded(encoder("word_bpe_49k.json"), texts) == [plain_ids(text, "word_bpe_49k.json") for text in texts]
+
+
+def test_words_are_remembered_without_a_python_object_each(monkeypatch):
+    remembering, texts = encoder(), [" ".join(f"word{number}" for number in range(20_000))]
+    expected = [plain_ids(texts[0])]
+    encoded(remembering, ["first words"])
+    before = sys.getallocatedblocks()
+    assert encoded(remembering, texts) == expected
+    assert sys.getallocatedblocks() - before < 5_000
+
+    monkeypatch.setattr(remembering, "_run_tokenizer", lambda _: pytest.fail("a known word was encoded again"))
+    assert encoded(remembering, texts) == expected

@@ -13,6 +13,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -61,8 +62,9 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._recent: dict[bytes, bytes] = {}
-        self._older: dict[bytes, bytes] = {}
+        self._spellings = self._packed = pa.array([], pa.binary())
+        self._last_used = np.empty(0, np.int64)
+        self._calls = 0
 
         self._byte_level = _is_plain_byte_level(json.loads(definition))
         self._ending = _character_endings()
@@ -103,22 +105,33 @@ class Encoder:
         return self._needs[data[positions]] & self._ending[before] != 0
 
     def _recall(self, segments: pa.Array) -> pa.Array:
-        """The packed ids of distinct segments. Those not used during a whole generation are forgotten."""
-        if len(self._recent) > REMEMBERED_SEGMENTS:
-            self._older, self._recent = self._recent, {}
-        spellings = segments.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._recent.get, spellings))
-        stale = [index for index, ids in enumerate(packed) if ids is None]
-        for index in stale:
-            packed[index] = self._older.pop(spellings[index], None)
-
-        if unknown := [index for index in stale if packed[index] is None]:
-            for index, ids in zip(unknown, self._run_tokenizer(segments.take(unknown)).to_numpy(zero_copy_only=False)):
-                packed[index] = ids
-        self._recent.update(
-            (spellings[index], packed[index]) for index in stale if len(spellings[index]) <= LONGEST_REMEMBERED
-        )
-        return pa.array(packed, pa.binary())
+        """The packed ids of distinct segments. Arrow matches them in bulk, with no Python object for each."""
+        self._calls += 1
+        places = pc.index_in(self._spellings, value_set=segments)
+        used, known = pc.indices_nonzero(places.is_valid()).to_numpy(), places.drop_null().to_numpy()
+        self._last_used[used] = self._calls
+        order = np.full(len(segments), -1)
+        order[known] = np.arange(len(known))
+        unknown = np.flatnonzero(order < 0)
+        order[unknown] = np.arange(len(known), len(segments))
+
+        packed = [self._packed.take(used)]
+        if len(unknown):
+            new = segments.take(unknown)
+            packed.append(self._run_tokenizer(new))
+            self._remember(new, packed[-1])
+        return pa.concat_arrays(packed).take(order)
+
+    def _remember(self, segments: pa.Array, packed: pa.Array) -> None:
+        """Add the short segments. When the memory is full, only those used last are kept."""
+        short = np.flatnonzero(pc.binary_length(segments).to_numpy() <= LONGEST_REMEMBERED)
+        spellings = pa.concat_arrays([self._spellings, segments.take(short)])
+        packed = pa.concat_arrays([self._packed, packed.take(short)])
+        last_used = np.append(self._last_used, np.full(len(short), self._calls))
+        if len(last_used) > 2 * REMEMBERED_SEGMENTS:
+            kept = np.argsort(-last_used, kind="stable")[: REMEMBERED_SEGMENTS * 3 // 2]
+            spellings, packed, last_used = spellings.take(kept), packed.take(kept), last_used[kept]
+        self._spellings, self._packed, self._last_used = spellings, packed, last_used
 
     def _run_tokenizer(self, segments: pa.Array) -> pa.Array:
         """Encode segments. Neighbours with a cut between them share a call, which halves the time."""
