@@ -1,16 +1,18 @@
 """No task holds more rows in memory as the purchases grow."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.made_up import frame, rows_of
-from tests.observing import plan_text
+from tests.observing import SMALL_TASKS, plan_text
 from tillsight.jobs.loading import store_purchases_by_month
 from tillsight.operators.trends import revenue_subtotals
 from tillsight.plans import audits, incremental, preparation
+from tillsight.settings import settings
 from tillsight.sources.schemas import PURCHASES
 from tillsight.sources.scratch import OPEN_FILES
 
@@ -85,5 +87,35 @@ def test_a_task_stores_more_months_than_it_keeps_files_open(spark, tmp_path):
     assert dict(stored.groupBy("month_sort").count().collect()) == {date[:7]: 3 for (date,) in dates}
 
 
+def long_history(spark):
+    """Five years of purchases in no order, half of them in the first month."""
+    months = F.when(F.col("id") % 2 == 0, 0).otherwise(F.floor(F.col("id") / 2) % 60).cast("int")
+    date = F.add_months(F.lit("2019-01-15"), months).cast("string")
+    return spark.range(0, 60_000, numPartitions=16).select(date.alias("purchase_date"), F.xxhash64("id").alias("till"))
+
+
+def rows_by_task_and_month(stored) -> list[tuple[str, str, int]]:
+    task = F.regexp_extract(F.input_file_name(), r"/part-(\d+)", 1)
+    return stored.withColumn("task", task).groupBy("task", "month_sort").count().collect()
+
+
+def test_no_task_has_to_sort_a_long_history_to_store_it(spark, tmp_path):
+    with settings(spark, SMALL_TASKS):
+        files = rows_by_task_and_month(store_purchases_by_month(long_history(spark), str(tmp_path)))
+    assert max(Counter(task for task, _, _ in files).values()) < OPEN_FILES
+    assert len({month for _, month, _ in files}) == 60
+    assert sum(rows for _, _, rows in files) == 60_000
+
+
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_a_busy_month_is_stored_by_many_tasks(spark, tmp_path, adaptive):
+    purchases = long_history(spark).where("purchase_date < '2019-04'")
+    with settings(spark, {**SMALL_TASKS, "spark.sql.adaptive.enabled": adaptive}):
+        files = rows_by_task_and_month(store_purchases_by_month(purchases, str(tmp_path)))
+    busy = [rows for _, month, rows in files if month == "2019-01"]
+    assert sum(busy) == 30_500
+    assert max(busy) < sum(busy) / 4
+
+
 def test_the_as_of_join_does_not_sort_the_purchases(spark, odd_data, without_broadcasts):
     assert not sorts_purchases(plan_text(incremental.enrich_as_of_purchase_time(spark, odd_data)))

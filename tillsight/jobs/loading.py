@@ -32,10 +32,12 @@ class Validation(NamedTuple):
 def store_purchases_by_month(purchases: DataFrame, output_dir: str) -> DataFrame:
     """Store all purchases with their parsed time and calendar columns, in one folder per month.
 
-    Undated purchases get a folder of their own. Nothing is shuffled: each task writes its own files,
-    and sorts its rows only if they span more months than it keeps files open.
+    Undated purchases get a folder of their own. Adaptive execution deals the rows out by month, splitting
+    large months and combining small ones up to its advisory partition size. Only a task that combines more
+    months than it keeps files open has to sort, so that size bounds its memory however long the history is.
     """
-    return write_table(with_calendar(purchases), output_dir, "purchases_by_month", partition_by=("month_sort",))
+    by_month = with_calendar(purchases).hint("rebalance", "month_sort")
+    return write_table(by_month, output_dir, "purchases_by_month", partition_by=("month_sort",))
 
 
 def describe_months(stored: DataFrame) -> DataFrame:
