@@ -82,6 +82,43 @@ def test_reports_from_shared_tallies_match_their_sql(spark, odd_data, tmp_path):
         assert_matches_sql(written, duckdb_sql(report.build.__name__), odd_data)
 
 
+def test_shared_tallies_keep_null_empty_and_repeated_rows(spark, tmp_path):
+    # The purchases, the merchants and the unreadable date are made up for this test.
+    bought = rows_of(
+        "merchant_id purchase_date purchase_amount category city_id state_id",
+        *[("m1", "2023-01-05", 10.0, "A", 1, 1)] * 2,
+        ("m1", "2023-01-06", 4.0, None, 1, None),
+        ("m1", "soon", None, "A", None, 1),
+        ("m2", "2023-01-07", 1.0, "", 1, 1),
+        ("", "2023-01-07", 2.0, "A", 1, 2),
+        (None,) * 6,
+    )
+    listed = rows_of(
+        "merchant_id merchant_name city_id", ("m1", "Shop", 7), ("m1", "Stall", 8), ("m2", "Shop", 7), (None, "Lost", 9)
+    )
+    expected = {
+        "question_1": [
+            ("Jan 2023", 1, "Shop", 25.0, 4),
+            ("Jan 2023", 1, "", 2.0, 1),
+            (None, None, "Shop", None, 1),
+            (None, None, None, None, 1),
+        ],
+        "question_2": [("Shop", 1, 7.0), ("Shop", None, 4.0), ("", 2, 2.0), (None, None, None)],
+        "question_4_popular": [("Shop", 7, 5), ("", None, 1), (None, None, 1)],
+        "question_4_correlation": [
+            (7, "A", 3, 60.0),
+            (7, "", 1, 20.0),
+            (7, "Unknown category", 1, 20.0),
+            (None, "A", 1, None),
+            (None, "Unknown category", 1, None),
+        ],
+    }
+    purchases, merchants = frame(spark, "purchases", bought), frame(spark, "merchants", listed)
+    published = publish_reports(catalog.MARKET_REPORTS, purchases, merchants, str(tmp_path))
+    for name, rows in expected.items():
+        assert_same_rows(published[name], rows)
+
+
 def test_shared_tallies_are_released_when_a_report_fails(spark, odd_data, tmp_path, working_folders):
     def fail(sales):
         raise RuntimeError("no report today")

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from tests.made_up import frame, rows_of
 from tests.observing import SMALL_TASKS, plan_text
+from tillsight.jobs import report_catalog as catalog
+from tillsight.jobs import reporting
 from tillsight.jobs.loading import store_purchases_by_month
 from tillsight.operators.trends import revenue_subtotals
 from tillsight.plans import audits, incremental, preparation
 from tillsight.settings import settings
 from tillsight.sources.schemas import PURCHASES
-from tillsight.sources.scratch import OPEN_FILES
+from tillsight.sources.scratch import OPEN_FILES, working_table
 
 
 def sorts_purchases(plan: str) -> bool:
@@ -119,3 +121,16 @@ def test_a_busy_month_is_stored_by_many_tasks(spark, tmp_path, adaptive):
 
 def test_the_as_of_join_does_not_sort_the_purchases(spark, odd_data, without_broadcasts):
     assert not sorts_purchases(plan_text(incremental.enrich_as_of_purchase_time(spark, odd_data)))
+
+
+def test_the_suite_makes_no_more_merchant_tallies_than_there_are_purchases(spark, tmp_path, monkeypatch):
+    counts = []
+
+    def counted(tallies, *arguments, **options):
+        counts.append(tallies.where("merchant_id IS NOT NULL").count())
+        return working_table(tallies, *arguments, **options)
+
+    monkeypatch.setattr(reporting, "working_table", counted)
+    purchases = frame(spark, "purchases", [{"merchant_id": f"m{number}"} for number in range(50)])
+    reporting.publish_reports(catalog.ALL_REPORTS, purchases, frame(spark, "merchants", []), str(tmp_path))
+    assert counts == [50]

report_suite: share one tally among the merchant reports

Symptom: Tasks that tally the purchases fill their memory and spill on large inputs.
Evidence: One hash table held three separate merchant groupings, so the scan turned 5.02 million purchases into 5.25 million partial tallies.
Fix: Group once by merchant, month, city, state and category, and let each report add that up. A purchase now makes one merchant tally at most.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1482 -> 1105 s, shuffle 3.31 -> 2.98 GB, spill 1.05 -> 0.00 GB, read 2.04 -> 2.15 GB, longest task 62 -> 6 s, peak JVM execution memory of a task 738 -> 168 MB; at 6 GB of input CPU 7600 -> 4026 s, shuffle 20.34 -> 17.63 GB, spill 11.15 -> 0.00 GB, read 12.27 -> 13.01 GB, longest task 102 -> 18 s, peak JVM execution memory of a task 1007 -> 403 MB; with hot keys, at 1 GB of input CPU 1700 -> 1194 s, shuffle 3.52 -> 3.24 GB, spill 1.11 -> 0.00 GB, read 2.05 -> 2.17 GB, longest task 75 -> 7 s, peak JVM execution memory of a task 906 -> 134 MB.

@@ -154,7 +154,7 @@ def _compute_together(
 ) -> dict[str, DataFrame]:
     """Compute reports from one pass over each input, ``store`` each once, and return what ``finish`` makes of them.
 
-    The purchases are cleaned once and tallied at a few grains. Only those tallies are joined, and a
+    The purchases are cleaned once and tallied at two grains at most. Only those tallies are joined, and a
     report that another one sums up is not computed from them at all.
     """
     originals = [report for report in reports if not report.derives_from(reports)]
@@ -182,8 +182,10 @@ def _compute_together(
 
 
 def _shared_grain(report: Report, reports: Sequence[Report]) -> tuple[str, ...]:
-    """Grains without merchants are small even when united. Those with merchants only serve what they contain."""
-    if report.needs_merchants:
-        wider = [other.grain for other in reports if set(report.grain) < set(other.grain)]
-        return min(wider, key=lambda grain: (len(grain), grain), default=report.grain)
-    return tuple(sorted({column for other in reports if not other.needs_merchants for column in other.grain}))
+    """Reports with merchants share one grain, and those without share another, which stays small.
+
+    Most merchants have only a few purchases in a task, so every further grain with merchants would make
+    the task hold nearly one more tally for each purchase it reads.
+    """
+    alike = [other for other in reports if other.needs_merchants == report.needs_merchants]
+    return tuple(sorted({column for other in alike for column in other.grain}))
