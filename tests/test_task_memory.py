@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -15,6 +16,7 @@ from tillsight.jobs.loading import store_purchases_by_month
 from tillsight.operators.trends import revenue_subtotals
 from tillsight.plans import audits, incremental, preparation
 from tillsight.settings import settings
+from tillsight.sizing import shuffle_tasks, task_limits
 from tillsight.sources.schemas import PURCHASES
 from tillsight.sources.scratch import OPEN_FILES, working_table
 
@@ -134,3 +136,51 @@ def test_the_suite_makes_no_more_merchant_tallies_than_there_are_purchases(spark
     purchases = frame(spark, "purchases", [{"merchant_id": f"m{number}"} for number in range(50)])
     reporting.publish_reports(catalog.ALL_REPORTS, purchases, frame(spark, "merchants", []), str(tmp_path))
     assert counts == [50]
+
+
+def test_the_suite_gets_more_tasks_as_the_purchases_grow(spark, tmp_path, monkeypatch):
+    def tasks(size: int) -> list[int]:
+        path, counts = str(tmp_path / f"purchases-{size}"), []
+        columns = [F.col("id").try_cast(field.dataType).alias(field.name) for field in PURCHASES]
+        spark.range(size).coalesce(1).select(*columns).write.option("parquet.block.size", 8192).parquet(path)
+        purchases = spark.read.parquet(path)
+
+        def counted(tallies, *arguments, **options):
+            counts.extend(rows.rdd.getNumPartitions() for rows in (purchases, tallies))
+            return working_table(tallies, *arguments, **options)
+
+        monkeypatch.setattr(reporting, "working_table", counted)
+        reporting.publish_reports([catalog.POPULAR_MERCHANTS], purchases, frame(spark, "merchants", []), str(tmp_path))
+        return counts
+
+    monkeypatch.setattr(reporting, "REPORT_TASK_BYTES", 16_384)
+    size = 500 * max(shuffle_tasks(spark), spark.sparkContext.defaultParallelism)
+    by_size_alone = {
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    }
+    with settings(spark, by_size_alone):
+        (scanning, tallying), (more_scanning, more_tallying) = tasks(size), tasks(3 * size)
+    assert more_scanning > 2 * scanning
+    assert more_tallying > 2 * tallying
+
+
+def test_task_limits_keep_the_smaller_tasks_of_a_session(spark):
+    own = {
+        "spark.sql.files.maxPartitionBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+        "spark.sql.shuffle.partitions": "20000",
+    }
+    with settings(spark, own):
+        assert task_limits(spark.range(10), 4096) == dict(zip(own, ["1024", "2048", "20000"]))
+
+
+def test_the_session_gets_its_task_sizes_back_when_a_report_fails(spark, tmp_path):
+    def fail(sales):
+        raise RuntimeError("no report today")
+
+    purchases, merchants = frame(spark, "purchases", []), frame(spark, "merchants", [])
+    before = {key: spark.conf.get(key) for key in task_limits(purchases, 1)}
+    with pytest.raises(RuntimeError, match="no report today"):
+        reporting.publish_reports([replace(catalog.HOURS, build=fail)], purchases, merchants, str(tmp_path))
+    assert {key: spark.conf.get(key) for key in before} == before

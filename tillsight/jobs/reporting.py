report_suite: add tasks as the purchases grow

Symptom: With Spark's default task sizes, the tallies that one task holds grow with the input until they spill.
Evidence: Tallies by merchant barely shrink their input. A task holds 67 MB for half a million purchases, and a default file split has many times as many.
Fix: While the reports are computed, limit file splits and combined shuffle partitions to 16 MB, with a shuffle partition for every 16 MB of purchases. A session's smaller sizes stay, and its settings are restored afterwards.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1482 -> 1105 s, shuffle 3.31 -> 2.98 GB, spill 1.05 -> 0.00 GB, read 2.04 -> 2.15 GB, longest task 62 -> 6 s, peak JVM execution memory of a task 738 -> 168 MB; at 6 GB of input CPU 7600 -> 4026 s, shuffle 20.34 -> 17.63 GB, spill 11.15 -> 0.00 GB, read 12.27 -> 13.01 GB, longest task 102 -> 18 s, peak JVM execution memory of a task 1007 -> 403 MB; with hot keys, at 1 GB of input CPU 1700 -> 1194 s, shuffle 3.52 -> 3.24 GB, spill 1.11 -> 0.00 GB, read 2.05 -> 2.17 GB, longest task 75 -> 7 s, peak JVM execution memory of a task 906 -> 134 MB.

@@ -13,10 +13,15 @@ from tillsight.operators.advice import new_merchant_advice
 from tillsight.operators.relational.combining import stack
 from tillsight.operators.relational.ordered import with_position
 from tillsight.operators.sales import merchant_directory, tally, tally_at_grains, with_merchants
+from tillsight.settings import settings
+from tillsight.sizing import task_limits
 from tillsight.sources.csv_files import read_report, write_report
 from tillsight.sources.readers import read_merchants_csv, read_purchases
 from tillsight.sources.scratch import Workspace, materialize, working_table
 
+# Tallies by merchant barely shrink their input, and in a hash table they take many times its stored size.
+REPORT_TASK_BYTES = 16 * 2**20
+
 
 def run_report_suite(
     spark: SparkSession,
@@ -156,6 +161,9 @@ def _compute_together(
 
     The purchases are cleaned once and tallied at two grains at most. Only those tallies are joined, and a
     report that another one sums up is not computed from them at all.
+
+    The session's tasks are kept small meanwhile. A copy of the session would not do: files are split
+    by the settings of the session that opened them.
     """
     originals = [report for report in reports if not report.derives_from(reports)]
     grain_of = {report.name: _shared_grain(report, originals) for report in originals}
@@ -171,7 +179,8 @@ def _compute_together(
             finished |= with_derived(derived, store(summary(table), derived.name) if summary else table)
         return finished
 
-    with working_table(tallies, "sales", partition_by=("grain",)) as sales:
+    small_tasks = settings(purchases.sparkSession, task_limits(purchases, REPORT_TASK_BYTES))
+    with small_tasks, working_table(tallies, "sales", partition_by=("grain",)) as sales:
 
         def compute(report: Report) -> dict[str, DataFrame]:
             own_sales = sales.where(F.col("grain") == grains.index(grain_of[report.name]))

@@ -29,3 +29,16 @@ def tasks_for(rows: DataFrame, task_bytes: int) -> int:
     if size >= spark._jsparkSession.sessionState().conf().defaultSizeInBytes():
         return shuffle_tasks(spark)
     return max(size // task_bytes, spark.sparkContext.defaultParallelism)
+
+
+def task_limits(rows: DataFrame, task_bytes: int) -> dict[str, str]:
+    """Settings that split files and combine shuffle partitions into tasks of at most ``task_bytes``.
+
+    There is a shuffle partition for every ``task_bytes`` of the tables that the rows come from.
+    Where the session already asks for smaller or more tasks, its own values stay.
+    """
+    spark = rows.sparkSession
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    sizes = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    limits = {key: str(min(as_bytes(spark.conf.get(key)), task_bytes)) for key in sizes}
+    return limits | {"spark.sql.shuffle.partitions": str(max(shuffle_tasks(spark), tasks_for(rows, task_bytes)))}
