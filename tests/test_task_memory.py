@@ -184,3 +184,24 @@ def test_the_session_gets_its_task_sizes_back_when_a_report_fails(spark, tmp_pat
     with pytest.raises(RuntimeError, match="no report today"):
         reporting.publish_reports([replace(catalog.HOURS, build=fail)], purchases, merchants, str(tmp_path))
     assert {key: spark.conf.get(key) for key in before} == before
+
+
+def test_ordered_reports_are_numbered_once_and_sorted_in_small_tasks(spark, monkeypatch, capsys):
+    cores = spark.sparkContext.defaultParallelism
+    ids = [None, "", *(f"m{number:06}" for number in range(200 * cores))]
+    purchases = frame(spark, "purchases", [{"merchant_id": merchant} for merchant in ids[::-1] * 2])
+    monkeypatch.setattr(reporting, "SORT_TASK_BYTES", 1024)
+    ordered = reporting.ordered_reports(purchases, frame(spark, "merchants", []))
+    popular = ordered[catalog.POPULAR_MERCHANTS.name]
+    assert "Window" not in plan_text(popular)
+    assert plan_text(popular).count("Exchange") == 1
+    assert popular.collect() == [(merchant, None, 2, position) for position, merchant in enumerate(ids, 1)]
+
+    rows = reporting.as_one_table(ordered).select("report", "position", F.spark_partition_id()).collect()
+    assert rows == sorted(rows)
+    assert max(Counter(task for _, _, task in rows).values()) < len(rows) / (2 * cores)
+
+    reporting.show_reports(ordered)
+    preview = capsys.readouterr().out.split(catalog.POPULAR_MERCHANTS.name)[1].split(catalog.MERCHANT_CITIES.name)[0]
+    assert re.findall(r"m\d{6}", preview) == ids[2:20]
+    assert "only showing top 20 rows" in preview

reports_in_order: put the rows in order in small tasks

Symptom: Tasks that number and sort the long reports hold more rows as the merchants grow.
Evidence: These steps ran lazily, after the limits on task size had ended, and every preview and sort repeated the numbering. The query read 452 MB of shuffle for 396 MB written.
Fix: Store the positions while those limits hold, and sort the stored rows with one task for every 4 MB. Previews filter on the position before they sort.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1658 -> 1211 s, shuffle 4.31 -> 3.71 GB, spill 1.05 -> 0.00 GB, read 1.55 -> 1.82 GB, longest task 63 -> 6 s, peak JVM execution memory of a task 738 -> 168 MB; at 6 GB of input CPU 8073 -> 3915 s, shuffle 26.11 -> 21.84 GB, spill 11.15 -> 0.00 GB, read 9.34 -> 10.88 GB, longest task 94 -> 7 s, peak JVM execution memory of a task 1007 -> 252 MB; with hot keys, at 1 GB of input CPU 1736 -> 1188 s, shuffle 4.51 -> 3.97 GB, spill 1.11 -> 0.00 GB, read 1.56 -> 1.84 GB, longest task 91 -> 6 s, peak JVM execution memory of a task 906 -> 134 MB.

@@ -14,7 +14,7 @@ from tillsight.operators.relational.combining import stack
 from tillsight.operators.relational.ordered import with_position
 from tillsight.operators.sales import merchant_directory, tally, tally_at_grains, with_merchants
 from tillsight.settings import settings
-from tillsight.sizing import task_limits
+from tillsight.sizing import task_limits, tasks_for
 from tillsight.sources.csv_files import read_report, write_report
 from tillsight.sources.readers import read_merchants_csv, read_purchases
 from tillsight.sources.scratch import Workspace, materialize, working_table
@@ -22,6 +22,9 @@ from tillsight.sources.scratch import Workspace, materialize, working_table
 # Tallies by merchant barely shrink their input, and in a hash table they take many times its stored size.
 REPORT_TASK_BYTES = 16 * 2**20
 
+# So much of the stored reports goes to one task when they are sorted for the caller.
+SORT_TASK_BYTES = 4 * 2**20
+
 
 def run_report_suite(
     spark: SparkSession,
@@ -117,11 +120,11 @@ def ordered_reports(
     def number(report: Report, rows: DataFrame) -> DataFrame:
         layout = report.layout
         if layout.lists_merchants:
-            numbered = with_position(rows, order=layout.sort_keys())
-        else:
-            position = F.row_number().over(Window.orderBy(layout.sort_keys())).cast("long")
-            numbered = rows.coalesce(1).withColumn("position", position)
-        return numbered.select(*layout.headers, "position").orderBy("position")
+            numbered = with_position(rows, order=layout.sort_keys()).select(*layout.headers, "position")
+            # Unless they are stored, the rows are numbered again for every preview, and twice for every sort.
+            return _sorted_in_small_tasks(materialize(numbered, "numbered"), "position")
+        position = F.row_number().over(Window.orderBy(layout.sort_keys())).cast("long")
+        return rows.coalesce(1).select(*layout.headers, position.alias("position")).orderBy("position")
 
     reports = [report.under(terms) for report in catalog.ALL_REPORTS]
     return _compute_together(reports, purchases, merchants, materialize, number)
@@ -139,7 +142,7 @@ def as_one_table(ordered: Mapping[str, DataFrame]) -> DataFrame:
             F.array(*columns[report.key_columns :]).cast("array<double>").alias("figures"),
         )
 
-    return stack(map(flattened, catalog.ALL_REPORTS)).orderBy("report", "position")
+    return _sorted_in_small_tasks(stack(map(flattened, catalog.ALL_REPORTS)), "report", "position")
 
 
 def show_reports(ordered: Mapping[str, DataFrame]) -> None:
@@ -147,7 +150,14 @@ def show_reports(ordered: Mapping[str, DataFrame]) -> None:
     for report in catalog.ALL_REPORTS:
         print(report.name)
         headers = report.layout.headers
-        ordered[report.name].select(*headers).toDF(*headers.values()).show(report.rows_shown, truncate=False)
+        # One row more lets ``show`` say that the report goes on.
+        first = ordered[report.name].where(F.col("position") <= report.rows_shown + 1)
+        first.select(*headers).toDF(*headers.values()).show(report.rows_shown, truncate=False)
+
+
+def _sorted_in_small_tasks(stored: DataFrame, *order: str) -> DataFrame:
+    """Sort rows of stored tables in more tasks as they grow. The sort runs later, so their number is in the plan."""
+    return stored.repartitionByRange(tasks_for(stored, SORT_TASK_BYTES), *order).orderBy(*order)
 
 
 def _compute_together(
