@@ -80,6 +80,13 @@ def test_filters_after_the_merchant_join_prune_the_purchases(spark, small_data,
     assert re.search(r"PartitionFilters: \[[^\]]*= 2023-03", plan_of(joined.where("month_sort = '2023-03'")))
 
 
+def test_enrichment_shuffles_the_parsed_time_and_nothing_derived(inputs, plan_of):
+    plan = plan_of(enrich(*inputs).purchases)
+    shuffled = plan.split("FileScan")[0].rpartition("Exchange")[2]
+    assert re.findall(r" AS (\w+)#", shuffled) == ["purchase_date"]
+    assert plan.count("try_cast(purchase_date") == 1
+
+
 def test_the_profile_reads_each_input_in_full_only_twice(spark, small_data, plan_of, monkeypatch):
     plans = []
     watch_writes(monkeypatch, plans.append)

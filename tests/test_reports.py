@@ -3,7 +3,7 @@
 import pytest
 
 from tests import worked_example
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.made_up import frame, rows_of
 from tillsight.functions.credit import CreditTerms
 from tillsight.jobs import report_catalog as catalog
@@ -13,6 +13,7 @@ from tillsight.operators.enrichment import enrich
 from tillsight.operators.merchants import dedup_merchants
 from tillsight.operators.sales import merchant_sales, tally
 from tillsight.plans import folders
+from tillsight.plans.sql import duckdb_sql
 
 # Installments, cumulative default % and effective margin % under the standard terms.
 STANDARD_CURVE = [
@@ -93,6 +94,15 @@ def test_enrichment_names_every_purchase_and_hands_over_the_merchants(purchases,
     )
 
 
+@pytest.mark.parametrize("tables", ["odd_data", "no_data"])
+def test_shuffled_enrichment_keeps_odd_rows_and_extra_columns(spark, without_broadcasts, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    purchases = folders.purchases(spark, data_dir).selectExpr("*", "7 AS `till.no`")
+    enriched = enrich(purchases, folders.merchants(spark, data_dir)).purchases
+    assert enriched.columns[: len(purchases.columns)] == purchases.columns
+    assert_matches_sql(enriched.drop("till.no"), duckdb_sql("enriched_transactions"), data_dir)
+
+
 def test_deduplication_is_idempotent_and_ignores_row_order(spark, odd_data):
     merchants = folders.merchants(spark, odd_data)
     once = dedup_merchants(merchants)

@@ -50,5 +50,8 @@ def fill_category(purchases: DataFrame, label: str = UNKNOWN_CATEGORY) -> DataFr
 def enrich(purchases: DataFrame, merchants: DataFrame) -> Enriched:
     """Apply all cleaning steps to the raw inputs. Every purchase stays exactly one row."""
     deduplicated = dedup_merchants(merchants)
-    cleaned = purchases.transform(with_calendar).transform(fill_category)
-    return Enriched(fill_merchant_name(join_merchants(cleaned, deduplicated)), deduplicated)
+    joined = join_merchants(with_calendar(purchases), deduplicated)
+    # Replacing the calendar columns after the join keeps their places, and Spark then prunes them before it.
+    # Only the parsed time is shuffled, without its text or any label.
+    cleaned = joined.transform(with_calendar).transform(fill_category)
+    return Enriched(fill_merchant_name(cleaned), deduplicated)
